@@ -44,7 +44,7 @@ def daily_view_sketches(actions: DataFrame) -> DataFrame:
 
 
 def estimate_views(view_sketches: DataFrame, wanted: DataFrame) -> DataFrame:
-    """From ``daily_view_sketches`` alone, the views of each wanted ``view_date, item_id``, and all views of the date."""
+    """From ``daily_view_sketches`` alone, the views of each wanted ``view_date, item_id`` and of its whole date."""
     estimates = sketches.count_min_estimates(wanted, view_sketches, ["view_date"], "item_id")
     day_views = sketches.count_min_totals(view_sketches, ["view_date"]).withColumnRenamed("total", "day_views")
     return estimates.join(as_lookup(day_views), "view_date", "left").fillna(0, ["day_views"])

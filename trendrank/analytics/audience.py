@@ -1,38 +1,37 @@
 """Who is behind the views, and what else they do."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendrank.functions.time import DAY_S, floor_to, utc_date
 from trendrank.operators.events import select_behavior, signed_in_views
-from trendrank.operators.joins import as_lookup
-from trendrank.operators.ranking import top_items, top_n
-from trendrank.operators.windows import SPAN, each_window, pane_totals, with_first_new_end, with_span
+from trendrank.operators.joins import as_lookup, sized_for_join
+from trendrank.operators.ranking import top_items, top_n, top_n_of_spans
+from trendrank.operators.windows import SPAN, count_spans, each_window, first_appearances, pane_totals
 from trendrank.spec import BUY, CART, DEFAULT_SPEC, RankingSpec
+from trendrank.storage import materialize
 
 
 def traffic(actions: DataFrame, spec: RankingSpec = DEFAULT_SPEC) -> DataFrame:
     """Each window's views, exact distinct items and viewers, and the share of its views that its leaders take."""
-    views = select_behavior(actions, spec.behavior)
-    leaders = top_items(actions, spec).groupBy("window_end_ms").agg(F.sum("cnt").alias("top_five_views"))
+    items = count_spans(actions, spec)
+    of_items = items.groupBy(*SPAN).agg(F.sum("cnt").alias("view_count"), F.count("*").alias("viewed_items"))
+
+    users = pane_totals(signed_in_views(actions, spec.behavior), ["user_id"], spec)
+    of_users = first_appearances(users, ["user_id"], spec.slide_ms).groupBy(*SPAN).agg(F.count("*").alias("viewers"))
+
+    leaders = top_n_of_spans(items, spec.top_n, spec.slide_ms).withColumnRenamed("cnt", "top_five_views")
+    parts = each_window(of_items.unionByName(of_users, allowMissingColumns=True), spec.slide_ms)
+    totals = [F.sum(name).alias(name) for name in ("view_count", "viewed_items", "viewers", "top_five_views")]
     return (
-        _sum_per_window(pane_totals(views, [], spec), "view_count", spec)
-        .join(distinct_per_window(views, "item_id", "viewed_items", spec), "window_end_ms")
-        .join(distinct_per_window(views, "user_id", "viewers", spec), "window_end_ms", "left")
-        .join(leaders, "window_end_ms")
+        parts.unionByName(leaders, allowMissingColumns=True)
+        .groupBy("window_end_ms")
+        .agg(*totals)
         .fillna(0, ["viewers"])
         .withColumn("top_five_share", F.col("top_five_views") / F.col("view_count"))
     )
 
 
-def distinct_per_window(events: DataFrame, column: str, name: str, spec: RankingSpec = DEFAULT_SPEC) -> DataFrame:
-    """The exact number of a column's distinct non-null values per window, without a row per value and window."""
-    panes = with_first_new_end(pane_totals(events.dropna(subset=[column]), [column], spec), [column], spec.slide_ms)
-    newly_present = panes.where(F.col("first_new_end_ms") <= F.col("last_end_ms"))
-    spans = newly_present.groupBy(F.col("first_new_end_ms").alias("first_end_ms"), "last_end_ms")
-    return _sum_per_window(spans.agg(F.count("*").alias("cnt")), name, spec)
-
-
 def rollup(actions: DataFrame) -> DataFrame:
     """Views and exact distinct viewers at the grains ``item``, ``category``, ``day`` and ``all``."""
     levels = ["view_date", "category_id", "item_id"]
@@ -49,28 +48,23 @@ def funnel(actions: DataFrame, within_s: int = DAY_S, spec: RankingSpec = DEFAUL
 
     An action counts if it comes less than ``within_s`` after the user's first view of the item in that window.
     """
-    ranking = as_lookup(top_items(actions, spec).drop("cnt"))
     place, pair = ["item_id", "window_end_ms"], ["user_id", "item_id"]
+    ranking = materialize(top_items(actions, spec).drop("cnt"))
+    places = sized_for_join(ranking, ranking.count())
+    relevant = actions.join(as_lookup(ranking.select("item_id").distinct()), "item_id", "left_semi")
 
-    # A user's first view in a window lies in the first of their panes that reaches it.
-    ranked_items = as_lookup(ranking.select("item_id").distinct())
-    relevant = actions.join(ranked_items, "item_id", "left_semi")
     panes = pane_totals(signed_in_views(relevant, spec.behavior), pair, spec, viewed_at=F.min("ts_s"))
-    panes = with_first_new_end(panes, pair, spec.slide_ms).withColumn("first_end_ms", F.col("first_new_end_ms"))
-    first_views = each_window(panes.where(F.col("first_end_ms") <= F.col("last_end_ms")), spec.slide_ms)
-    first_views = first_views.join(ranking, place, "left_semi").withColumn("block_s", floor_to("viewed_at", within_s))
+    first_views = each_window(first_appearances(panes, pair, spec.slide_ms), spec.slide_ms)
+    first_views = first_views.join(places, place, "left_semi").withColumn("block_s", floor_to("viewed_at", within_s))
+
+    def users_who(step: str) -> Column:
+        in_same_block = F.col(f"last_{step}_s") >= F.col("viewed_at")
+        in_next_block = F.col(f"next_{step}_s") < F.col("viewed_at") + within_s
+        return F.count_if(in_same_block | in_next_block).alias(f"{step}_users")
 
     followed = first_views.join(_follow_ups(relevant, within_s), [*pair, "block_s"], "left")
-    counts = followed.groupBy(*place).agg(
-        F.count("*").alias("viewers"),
-        *[
-            F.count_if(
-                (F.col(f"last_{step}_s") >= F.col("viewed_at")) | (F.col(f"next_{step}_s") < F.col("viewed_at") + within_s)
-            ).alias(f"{step}_users")
-            for step in (CART, BUY)
-        ],
-    )
-    return counts.join(ranking.hint("merge"), place, "right").fillna(0).select(*place, "row_num", "viewers", "cart_users", "buy_users")
+    counts = followed.groupBy(*place).agg(F.count("*").alias("viewers"), users_who(CART), users_who(BUY))
+    return ranking.join(counts, place, "left").fillna(0)
 
 
 def _follow_ups(actions: DataFrame, within_s: int) -> DataFrame:
@@ -105,7 +99,3 @@ def viewed_with_leaders(actions: DataFrame, leaders: int = 5, companions: int =
     pairs = others.join(audiences, ["view_date", "user_id"]).where(F.col("item_id") != F.col("other_item_id"))
     shared = pairs.groupBy(*day_item, "other_item_id").agg(F.count("*").alias("shared_viewers"))
     return top_n(shared, companions, day_item, by="shared_viewers", key="other_item_id")
-
-
-def _sum_per_window(spans: DataFrame, name: str, spec: RankingSpec) -> DataFrame:
-    return each_window(spans, spec.slide_ms).groupBy("window_end_ms").agg(F.sum("cnt").alias(name))

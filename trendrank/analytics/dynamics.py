@@ -1,12 +1,12 @@
 """How rankings and items' counts move over time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendrank.functions.time import HOUR_S, floor_to
 from trendrank.operators.events import select_behavior
 from trendrank.operators.ranking import top_items, top_n
-from trendrank.operators.windows import add_spans, each_window, pane_totals, with_span
+from trendrank.operators.windows import add_spans, each_window, pane_totals, spread, with_span
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
 
 EXACT = "decimal(38, 0)"
@@ -67,7 +67,8 @@ def hit_rates(actions: DataFrame, spec: RankingSpec = DEFAULT_SPEC) -> DataFrame
         .join(total(following, "next_views"), "window_end_ms", "left")
         .join(total(best, "best_hits"), "window_end_ms", "left")
         .fillna(0)
-        .select("window_end_ms", "next_views", "hits", "best_hits", F.try_divide("hits", "next_views").alias("hit_rate"))
+        .select("window_end_ms", "next_views", "hits", "best_hits")
+        .withColumn("hit_rate", F.try_divide("hits", "next_views"))
     )
 
 
@@ -82,11 +83,12 @@ def refresh_changelog(actions: DataFrame, refresh_s: int = HOUR_S, spec: Ranking
     keys = ["item_id", "snapshot_ms"]
     gains = each_window(add_spans(pane_totals(arrivals, keys, spec), keys, spec.slide_ms), spec.slide_ms)
     so_far = Window.partitionBy("item_id", "window_end_ms").orderBy("snapshot_ms")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     contenders = top_n(gains.withColumn("cnt", F.sum("cnt").over(so_far)), spec.top_n, ["window_end_ms", "snapshot_ms"])
 
-    places = _places_around_each_refresh(contenders, spec.top_n)
+    places = _places_around_each_refresh(spread(contenders, ["window_end_ms"]), spec.top_n)
     changed = places.where(~F.col("before").eqNullSafe(F.col("after")))
-    rows = changed.select("*", F.explode(F.create_map(F.lit(False), "before", F.lit(True), "after")).alias("is_add", "held"))
+    rows = changed.selectExpr("*", "stack(2, false, before, true, after) AS (is_add, held)")
     return rows.where(F.col("held").isNotNull()).select(
         "snapshot_ms", "is_add", F.bitwise_not("held.tiebreak").alias("item_id"), "window_end_ms", "held.cnt", "row_num"
     )
@@ -144,16 +146,17 @@ def spikes(actions: DataFrame, history_hours: int = 24, deviations: int = 3, min
     hourly = select_behavior(actions).groupBy("item_id", hour_start_ms).agg(F.count("*").alias("cnt"))
     history = Window.partitionBy("item_id").orderBy("hour_start_ms").rangeBetween(-history_hours * HOUR_S * 1000, -1)
     cnt = F.col("cnt").cast(EXACT)
-    sums = hourly.withColumns({"total": _or_zero(F.sum(cnt).over(history)), "squares": _or_zero(F.sum(cnt * cnt).over(history))})
+    powers = {"total": cnt, "squares": cnt * cnt}
+    sums = hourly.withColumns({name: F.zeroifnull(F.sum(power).over(history)) for name, power in powers.items()})
 
     excess = cnt * history_hours - F.col("total")
-    spread = F.col("squares") * history_hours - F.col("total") * F.col("total")
-    return sums.where((F.col("cnt") >= min_views) & (excess > 0) & (excess * excess > spread * deviations**2)).select(
+    scatter = F.col("squares") * history_hours - F.col("total") * F.col("total")
+    return sums.where((F.col("cnt") >= min_views) & (excess > 0) & (excess * excess > scatter * deviations**2)).select(
         "item_id",
         "hour_start_ms",
         "cnt",
         (F.col("total").cast("double") / history_hours).alias("mean_cnt"),
-        (F.sqrt(spread) / history_hours).alias("sd_cnt"),
+        (F.sqrt(scatter) / history_hours).alias("sd_cnt"),
     )
 
 
@@ -165,14 +168,11 @@ def trailing_counts(actions: DataFrame, span_s: int = HOUR_S) -> DataFrame:
     """
     views = select_behavior(actions).select("action_id", "item_id", "ts_s")
     per_second = views.groupBy("item_id", "ts_s").agg(F.count("*").alias("views"))
-    edges = per_second.selectExpr("item_id", f"stack(2, ts_s, views, 0L, ts_s + {span_s}, 0L, views) AS (ts_s, came, went)")
+    came_and_went = f"stack(2, ts_s, views, 0L, ts_s + {span_s}, 0L, views) AS (ts_s, came, went)"
+    edges = per_second.selectExpr("item_id", came_and_went)
 
     block = Window.partitionBy("item_id", floor_to("ts_s", span_s)).orderBy("ts_s")
     whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     count = F.sum("went").over(whole_block) + F.sum(F.col("came") - F.col("went")).over(block)
     counts = edges.withColumn("hour_cnt", count).where(F.col("came") > 0)
     return views.join(counts, ["item_id", "ts_s"]).select(*views.columns, "hour_cnt")
-
-
-def _or_zero(value: Column) -> Column:
-    return F.coalesce(value, F.lit(0))

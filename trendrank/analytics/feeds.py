@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from trendrank.operators.events import with_valid_ts
 from trendrank.operators.joins import as_lookup
-from trendrank.operators.running import with_max_before
+from trendrank.operators.running import LINE_BLOCK_BITS, with_max_before
 from trendrank.sources.topics import decode_messages, latest_commits
 
 PARTITION = ["topic", "partition_no"]
-LINE_BLOCK_BITS = 16
 
 
 def check_files(lines: DataFrame) -> DataFrame:
@@ -29,7 +28,9 @@ def check_files(lines: DataFrame) -> DataFrame:
 def audit_partitions(messages: DataFrame) -> DataFrame:
     """Per partition, its redeliveries, offset gaps and bad messages, and how far its event time trails its topic's."""
     deliveries = with_valid_ts(decode_messages(messages))
-    distinct = deliveries.groupBy(*PARTITION, "msg_offset").agg(F.count("*").alias("copies"), F.max("ts_s").alias("ts_s"))
+    distinct = deliveries.groupBy(*PARTITION, "msg_offset").agg(
+        F.count("*").alias("copies"), F.max("ts_s").alias("ts_s")
+    )
     partitions = distinct.groupBy(*PARTITION).agg(
         F.sum("copies").alias("deliveries"),
         F.count("*").alias("message_count"),

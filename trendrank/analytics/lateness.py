@@ -7,6 +7,7 @@ Replaying the actions in order would take a global sort. Instead each window's c
 one row per pane, and every view is compared with the closing times of its own windows, wherever it lies.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,32 +17,32 @@ from trendrank.functions.time import HOUR_S, first_window_end_ms, floor_to, whol
 from trendrank.operators.events import is_counted, select_behavior
 from trendrank.operators.joins import as_lookup
 from trendrank.operators.ranking import top_n, top_n_of_spans
-from trendrank.operators.running import with_max_before
-from trendrank.operators.windows import SPAN, add_spans, each_window, with_span
+from trendrank.operators.running import ARRIVAL_BLOCK_BITS, WINDOW_BLOCK_BITS, with_max_before
+from trendrank.operators.windows import SPAN, add_spans, each_window, pane_totals, window_ends, with_span
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
 from trendrank.storage import materialize
 
 CANDIDATE_DELAYS_S = (0, 10, 60, 300, 1800, 7200, 86400)
 
-# Blocks of 2 ** 32: about seven weeks of window ends in milliseconds.
-WINDOW_BLOCK_BITS = 32
-# Blocks of 2 ** 28: about four minutes of arrival in microseconds.
-ARRIVAL_BLOCK_BITS = 28
+
+def watermark_steps(actions: DataFrame) -> DataFrame:
+    """Each arrival that moved event time forward: to ``watermark_s``, by ``advance_s``, which is null for the first."""
+    firsts = _with_received_us(actions).groupBy("ts_s").agg(F.min("received_us").alias("received_us"))
+    instants = firsts.groupBy("received_us").agg(F.max("ts_s").alias("watermark_s"))
+    steps = with_max_before(instants, "watermark_s", "received_us", "before_s", ARRIVAL_BLOCK_BITS)
+    advance_s = F.col("watermark_s") - F.col("before_s")
+    return steps.where(advance_s.isNull() | (advance_s > 0)).select(*instants.columns, advance_s.alias("advance_s"))
 
 
 def closing_times(actions: DataFrame, delays_s: Sequence[int] = (0,), spec: RankingSpec = DEFAULT_SPEC) -> DataFrame:
-    """``closed_at_us`` per ``delay_s`` and window that holds an action: when the first action that closes it arrived."""
-    closes = {d: first_window_end_ms(F.col("ts_s") - d, spec.size_s, spec.slide_s) - spec.slide_ms for d in delays_s}
-    firsts = (
-        with_span(actions.dropna(subset=["ts_s"]), spec.size_s, spec.slide_s)
-        .groupBy(*SPAN, *[end_ms.alias(f"closes_{d}") for d, end_ms in closes.items()])
-        .agg(F.min(F.unix_micros("received_at")).alias("first_us"))
+    """Per ``delay_s`` and window that holds an action, ``closed_at_us``: when the first action to close it arrived."""
+    per_delay = _with_received_us(actions).withColumn("delay_s", F.explode(F.lit(list(delays_s))))
+    closes_ms = first_window_end_ms(F.col("ts_s") - F.col("delay_s"), spec.size_s, spec.slide_s) - spec.slide_ms
+    firsts = pane_totals(
+        per_delay.withColumn("closes_ms", closes_ms), ["delay_s", "closes_ms"], spec, first_us=F.min("received_us")
     )
-    by_delay = F.create_map(*[part for d in delays_s for part in (F.lit(d), F.col(f"closes_{d}"))])
-    held_in = F.sequence("first_end_ms", "last_end_ms", F.lit(spec.slide_ms).cast("bigint"))
     points = (
-        firsts.select(*SPAN, "first_us", F.explode(by_delay).alias("delay_s", "closes_ms"))
-        .withColumn("window_end_ms", F.explode(F.array_append(held_in, F.col("closes_ms"))))
+        firsts.withColumn("window_end_ms", F.explode(F.array_append(window_ends(spec.slide_ms), F.col("closes_ms"))))
         .groupBy("delay_s", "window_end_ms")
         .agg(F.max(F.when(F.col("window_end_ms") == F.col("closes_ms"), -F.col("first_us"))).alias("earliness"))
     )
@@ -75,7 +76,7 @@ def counts_as_streamed(actions: DataFrame, delay_s: int = 0, spec: RankingSpec =
 
 def find_late_views(actions: DataFrame, spec: RankingSpec = DEFAULT_SPEC) -> DataFrame:
     """The views that miss a window when there is no delay, with their watermark and how many windows they miss."""
-    arrivals = with_span(actions, spec.size_s, spec.slide_s).withColumn("received_us", F.unix_micros("received_at"))
+    arrivals = with_span(_with_received_us(actions), spec.size_s, spec.slide_s)
     instants = arrivals.groupBy("received_us").agg(
         F.max("ts_s").alias("latest_ts_s"),
         F.min(F.when(is_counted(spec.behavior), F.col("first_end_ms"))).alias("earliest_end_ms"),
@@ -99,17 +100,17 @@ def delay_costs(
     """For each candidate delay: the views that miss some or all windows, the lost counts, and the changed rankings."""
     delays_s = sorted(set(delays_s))
     views = _with_first_open_end(actions, closing_times(actions, delays_s, spec), delays_s, spec)
-    panes = materialize(views.groupBy("item_id", *SPAN, *[f"open_{d}" for d in delays_s]).agg(F.count("*").alias("cnt")))
+    panes = materialize(views.groupBy(*views.columns).agg(F.count("*").alias("cnt")))
 
-    def views_where(weight: Column) -> Column:
-        return F.coalesce(F.sum(F.col("cnt") * weight.cast("bigint")), F.lit(0))
+    def over_views(value: Column) -> Column:
+        return F.coalesce(F.sum(F.col("cnt") * value.cast("bigint")), F.lit(0))
 
     losses = [
         F.struct(
             F.lit(d).cast("bigint").alias("delay_s"),
-            views_where(F.col(f"open_{d}") > F.col("first_end_ms")).alias("views_hit"),
-            views_where(F.col(f"open_{d}") > F.col("last_end_ms")).alias("views_lost"),
-            views_where(F.expr(f"(open_{d} - first_end_ms) div {spec.slide_ms}")).alias("counts_lost"),
+            over_views(F.col(f"open_{d}") > F.col("first_end_ms")).alias("views_hit"),
+            over_views(F.col(f"open_{d}") > F.col("last_end_ms")).alias("views_lost"),
+            over_views(F.expr(f"(open_{d} - first_end_ms) div {spec.slide_ms}")).alias("counts_lost"),
         )
         for d in delays_s
     ]
@@ -133,53 +134,60 @@ def delay_quantiles(actions: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def _with_first_open_end(actions: DataFrame, closings: DataFrame, delays_s: Sequence[int], spec: RankingSpec) -> DataFrame:
-    """The views with their span and, per delay, ``open_<delay>``: their first window that was still open on arrival.
+def _with_received_us(actions: DataFrame) -> DataFrame:
+    return actions.dropna(subset=["ts_s"]).withColumn("received_us", F.unix_micros("received_at"))
+
+
+def _with_first_open_end(
+    actions: DataFrame, closings: DataFrame, delays_s: Sequence[int], spec: RankingSpec
+) -> DataFrame:
+    """Each view's item and span and, per delay, ``open_<delay>``: its first window that was still open on arrival.
 
-    It lies one slide past the span if all had closed.
+    That lies one slide past the span if all had closed.
     """
     # Each window end gets the closing times of the windows from there on, as many as can hold one event.
-    reach_ms = (-(-spec.size_s // spec.slide_s) - 1) * spec.slide_ms
+    reach_ms = (math.ceil(spec.size_s / spec.slide_s) - 1) * spec.slide_ms
     reaching = F.sequence(F.col("window_end_ms") - reach_ms, "window_end_ms", F.lit(spec.slide_ms).cast("bigint"))
-    ahead = (
+    closings_ahead = (
         closings.withColumn("first_end_ms", F.explode(reaching))
         .groupBy("first_end_ms")
-        .agg(
-            *[
-                F.sort_array(F.collect_list(F.when(F.col("delay_s") == d, F.col("closed_at_us")))).alias(f"closings_{d}")
-                for d in delays_s
-            ]
-        )
+        .pivot("delay_s", list(delays_s))
+        .agg(F.sort_array(F.collect_list("closed_at_us")))
     )
-    received_us = F.unix_micros("received_at")
 
-    def first_open_end(times: Column) -> Column:
-        closed = F.when(received_us > F.get(times, 0), F.size(F.filter(times, lambda at_us: received_us > at_us)))
-        end_ms = F.col("first_end_ms") + closed.otherwise(0).cast("bigint") * spec.slide_ms
-        return F.least(end_ms, F.col("last_end_ms") + spec.slide_ms)
+    def first_open_end(closed_at_us: Column) -> Column:
+        received_us = F.col("received_us")
+        missed = F.size(F.filter(closed_at_us, lambda at_us: at_us < received_us)).cast("bigint")
+        missed_ms = F.when(F.get(closed_at_us, 0) < received_us, missed * spec.slide_ms).otherwise(0)
+        return F.least(F.col("first_end_ms") + missed_ms, F.col("last_end_ms") + spec.slide_ms)
 
-    views = with_span(select_behavior(actions, spec.behavior), spec.size_s, spec.slide_s)
-    open_ends = [first_open_end(F.col(f"closings_{d}")).alias(f"open_{d}") for d in delays_s]
-    return views.join(as_lookup(ahead), "first_end_ms").select("item_id", *SPAN, *open_ends)
+    views = with_span(select_behavior(_with_received_us(actions), spec.behavior), spec.size_s, spec.slide_s)
+    open_ends = [first_open_end(F.col(str(delay_s))).alias(f"open_{delay_s}") for delay_s in delays_s]
+    return views.join(as_lookup(closings_ahead), "first_end_ms").select("item_id", *SPAN, *open_ends)
 
 
 def _changed_rankings(panes: DataFrame, delays_s: Sequence[int], spec: RankingSpec) -> DataFrame:
     """``windows_changed`` for those of the ascending ``delays_s`` that change any window's order of leaders."""
-    kept = {f"kept_{d}": f"open_{d}" for d in delays_s}
+    kept = {f"kept_{delay_s}": f"open_{delay_s}" for delay_s in delays_s}
     spans = add_spans(panes.withColumns(dict.fromkeys(kept, F.col("cnt"))), ["item_id"], spec.slide_ms, starts=kept)
 
     # Of the items that lose nothing even under the shortest delay, only the leaders can place under any.
     spans = spans.withColumn("loser_id", F.when(F.col(f"kept_{delays_s[0]}") < F.col("cnt"), F.col("item_id")))
     contenders = top_n_of_spans(spans, spec.top_n, spec.slide_ms, ["loser_id"])
 
-    scenarios = contenders.select("item_id", "window_end_ms", F.posexplode(F.array("cnt", *kept)).alias("scenario", "cnt"))
-    rankings = top_n(scenarios.where(F.col("cnt") > 0), spec.top_n, ["window_end_ms", "scenario"])
-    holders = [F.max(F.when(F.col("scenario") == i, F.col("item_id"))) for i in range(len(delays_s) + 1)]
-    differing = F.array(*[F.when(~holder.eqNullSafe(holders[0]), d) for d, holder in zip(delays_s, holders[1:], strict=True)])
+    # Scenario 0 counts all views, and scenario i those that the i-th delay keeps.
+    scenarios = F.posexplode(F.array("cnt", *kept)).alias("scenario", "cnt")
+    counts = contenders.select("item_id", "window_end_ms", scenarios).where(F.col("cnt") > 0)
+
+    def holder(scenario: int) -> Column:
+        return F.max(F.when(F.col("scenario") == scenario, F.col("item_id")))
+
+    changed_by = [F.when(~holder(i).eqNullSafe(holder(0)), delay_s) for i, delay_s in enumerate(delays_s, 1)]
     return (
-        rankings.groupBy("window_end_ms", "row_num")
-        .agg(F.array_compact(differing).alias("delays_s"))
-        .select("window_end_ms", F.explode("delays_s").alias("delay_s"))
+        top_n(counts, spec.top_n, ["window_end_ms", "scenario"])
+        .groupBy("window_end_ms", "row_num")
+        .agg(F.array_compact(F.array(*changed_by)).alias("changed_by"))
+        .select("window_end_ms", F.explode("changed_by").alias("delay_s"))
         .groupBy("delay_s")
         .agg(F.count_distinct("window_end_ms").alias("windows_changed"))
     )

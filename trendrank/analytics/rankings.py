@@ -25,7 +25,9 @@ RANKED = ["item_id", "window_end_ms", "cnt", "row_num"]
 ENGAGEMENT_WEIGHTS = {VIEW: 1, FAVOURITE: 2, CART: 3, BUY: 5}
 
 
-def full_ranking(actions: DataFrame, spec: RankingSpec = DEFAULT_SPEC, items_per_task: int = KEYS_PER_TASK) -> DataFrame:
+def full_ranking(
+    actions: DataFrame, spec: RankingSpec = DEFAULT_SPEC, items_per_task: int = KEYS_PER_TASK
+) -> DataFrame:
     """Every item's count and position in every window, with no cut-off."""
     item_bounds = key_ranges(select_behavior(actions, spec.behavior), "item_id", items_per_task)
     return number_all(window_counts(actions, spec), item_bounds)
@@ -42,7 +44,9 @@ def top_by_viewers(actions: DataFrame, spec: RankingSpec = DEFAULT_SPEC) -> Data
     """The items with most distinct signed-in viewers per window, so that reloading a page cannot lift an item."""
     pair = ["item_id", "user_id"]
     panes = with_first_new_end(pane_totals(signed_in_views(actions, spec.behavior), pair, spec), pair, spec.slide_ms)
-    panes = panes.groupBy("item_id", *SPAN, "first_new_end_ms").agg(F.sum("cnt").alias("cnt"), F.count("*").alias("viewers"))
+    panes = panes.groupBy("item_id", *SPAN, "first_new_end_ms").agg(
+        F.sum("cnt").alias("cnt"), F.count("*").alias("viewers")
+    )
     spans = add_spans(panes, ["item_id"], spec.slide_ms, starts={"viewers": "first_new_end_ms"})
     ranked = top_n_of_spans(spans, spec.top_n, spec.slide_ms, by="viewers")
     return ranked.select("item_id", "window_end_ms", "viewers", "cnt", "row_num")
@@ -55,9 +59,14 @@ def top_by_engagement(
     behavior = F.col("behavior")
     weighted = actions.where(behavior.isin(list(weights))).dropna(subset=["item_id", "ts_s"])
     weight = F.coalesce(*[F.when(behavior == name, value) for name, value in weights.items()])
-    totals = {"score": F.sum(weight), "view_count": F.count_if(behavior == VIEW), "buy_count": F.count_if(behavior == BUY)}
+    totals = {
+        "score": F.sum(weight),
+        "view_count": F.count_if(behavior == VIEW),
+        "buy_count": F.count_if(behavior == BUY),
+    }
     spans = add_spans(pane_totals(weighted, ["item_id"], spec, **totals), ["item_id"], spec.slide_ms)
-    return top_n_of_spans(spans, spec.top_n, spec.slide_ms, by="score").select("item_id", "window_end_ms", *totals, "row_num")
+    ranked = top_n_of_spans(spans, spec.top_n, spec.slide_ms, by="score")
+    return ranked.select("item_id", "window_end_ms", *totals, "row_num")
 
 
 def top_with_ties(actions: DataFrame, spec: RankingSpec = DEFAULT_SPEC) -> DataFrame:
@@ -67,8 +76,8 @@ def top_with_ties(actions: DataFrame, spec: RankingSpec = DEFAULT_SPEC) -> DataF
     items are then matched to their place where they lie.
     """
     spans = materialize(count_spans(actions, spec))
-    per_count = spans.groupBy(*SPAN, "cnt").agg(F.count("*").alias("items"))
-    levels = each_window(per_count, spec.slide_ms).groupBy("window_end_ms", "cnt").agg(F.sum("items").alias("tied_items"))
+    per_count = each_window(spans.groupBy(*SPAN, "cnt").agg(F.count("*").alias("items")), spec.slide_ms)
+    levels = per_count.groupBy("window_end_ms", "cnt").agg(F.sum("items").alias("tied_items"))
     at_or_above = F.sum("tied_items").over(Window.partitionBy("window_end_ms").orderBy(F.desc("cnt")))
     places = levels.withColumn("place", at_or_above - F.col("tied_items") + 1).where(F.col("place") <= spec.top_n)
     placed = each_window(spans, spec.slide_ms).join(as_lookup(places), ["window_end_ms", "cnt"])
@@ -87,7 +96,8 @@ def top_without_users(actions: DataFrame, users: DataFrame, spec: RankingSpec =
     marked = select_behavior(actions, spec.behavior).join(
         as_lookup(users.select("user_id", F.lit(True).alias("removed"))), "user_id", "left"
     )
-    panes = pane_totals(marked, ["item_id"], spec, cnt=F.count("*") - F.count("removed"), removed_cnt=F.count("removed"))
+    removed_cnt = F.count("removed")
+    panes = pane_totals(marked, ["item_id"], spec, cnt=F.count("*") - removed_cnt, removed_cnt=removed_cnt)
     spans = add_spans(panes, ["item_id"], spec.slide_ms).where(F.col("cnt") > 0)
     return top_n_of_spans(spans, spec.top_n, spec.slide_ms).select(*RANKED, "removed_cnt")
 
@@ -128,7 +138,7 @@ def daily_top(actions: DataFrame, zone: str, n: int = 5) -> DataFrame:
 
 
 def decayed_scores(actions: DataFrame, half_life_s: int = 6 * HOUR_S, horizon_s: int = 30 * DAY_S) -> DataFrame:
-    """Each item's views, weighing half as much per ``half_life_s`` before the latest view and nothing past the horizon."""
+    """Each item's views, whose weight halves per ``half_life_s`` before the latest view, up to ``horizon_s``."""
     views = select_behavior(actions)
     latest_ts_s = views.agg(F.max("ts_s")).first()[0] or 0
     age_s = latest_ts_s - F.col("ts_s")

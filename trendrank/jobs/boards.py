@@ -10,6 +10,7 @@ from trendrank.sinks.output import publish_table
 from trendrank.spec import DEFAULT_SPEC
 
 KEY_FIELDS = ["item_id", "category_id", "user_id"]
+TALLY = ["key_field", "behavior", "size_s", "slide_s"]
 MIN_SLIDE_S = 60
 MAX_SIZE_S = 86400
 
@@ -39,8 +40,7 @@ def rank_boards(actions: DataFrame, boards: DataFrame) -> DataFrame:
 
     Boards that differ at most in their length share a tally, which is counted once.
     """
-    tallies = boards.groupBy("key_field", "behavior", "size_s", "slide_s").agg(F.min("board_id").alias("tally_id"))
-    tallies = as_lookup(tallies)
+    tallies = as_lookup(boards.groupBy(*TALLY).agg(F.min("board_id").alias("tally_id")))
     longest = boards.agg(F.max("top_n")).first()[0] or 1
 
     key_value = F.coalesce(*[F.when(F.col("key_field") == name, F.col(name).cast("bigint")) for name in KEY_FIELDS])
@@ -49,7 +49,7 @@ def rank_boards(actions: DataFrame, boards: DataFrame) -> DataFrame:
     panes = with_span(counted, F.col("size_s"), F.col("slide_s")).groupBy(*keys, *SPAN).agg(F.count("*").alias("cnt"))
     ranked = top_n_of_spans(add_spans(panes, keys, slide_ms), longest, slide_ms, ["tally_id"], key="key_value")
 
-    members = boards.join(tallies, ["key_field", "behavior", "size_s", "slide_s"]).select("tally_id", "board_id", "top_n")
+    members = boards.join(tallies, TALLY).select("tally_id", "board_id", "top_n")
     places = ranked.join(members, "tally_id").where(F.col("row_num") <= F.col("top_n"))
     return places.select("board_id", "window_end_ms", "key_value", "cnt", "row_num")
 

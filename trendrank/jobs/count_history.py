@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trendrank.functions.time import DAY_S, HOUR_S, floor_to, utc_date_of_ms
 from trendrank.operators.events import select_behavior
+from trendrank.sinks.output import by_partition
 from trendrank.sinks.versioned import VersionedTable
 
 FINEST_PERIOD_S = 300
@@ -23,7 +24,7 @@ def write_history(actions: DataFrame, table: str) -> None:
     period_start_ms = (floor_to("ts_s", FINEST_PERIOD_S) * 1000).alias("period_start_ms")
     counts = select_behavior(actions).groupBy("item_id", period_start_ms).agg(F.count("*").alias("cnt"))
     counts = counts.withColumns({"period_s": F.lit(FINEST_PERIOD_S), "period_date": utc_date_of_ms("period_start_ms")})
-    history_table(actions.sparkSession, table).replace(counts, folded_to={})
+    history_table(actions.sparkSession, table).replace(by_partition(counts, ["period_date"]), folded_to={})
 
 
 def downsample_history(spark: SparkSession, table: str, hourly_before: date, daily_before: date) -> None:
@@ -42,4 +43,4 @@ def downsample_history(spark: SparkSession, table: str, hourly_before: date, dai
     period_s = F.when(F.col("period_date") < daily_before, DAY_S).otherwise(HOUR_S)
     period = [floor_to("period_start_ms", period_s * 1000).alias("period_start_ms"), period_s.alias("period_s")]
     folded = stored.read(due).groupBy("item_id", "period_date", *period).agg(F.sum("cnt").alias("cnt"))
-    stored.replace(folded, due, folded_to=folded_to | due)
+    stored.replace(by_partition(folded, ["period_date"]), due, folded_to=folded_to | due)

@@ -13,11 +13,12 @@ from trendrank.operators.sql import RANK_EVENTS, create_events_view, run_sql
 from trendrank.operators.windows import add_spans, pane_totals
 from trendrank.schemas import RANKING_CHANGES, RESULT_LABEL
 from trendrank.sinks.batch_log import BatchLog
+from trendrank.sinks.console import print_changes, print_reports
 from trendrank.sinks.output import labelled, publish_table
 from trendrank.sinks.quarantine import publish_quarantine, quarantine_rows
-from trendrank.sinks.reports import print_reports, write_reports
+from trendrank.sinks.reports import write_reports
 from trendrank.sources.lines import read_lines
-from trendrank.sources.topics import decode_messages
+from trendrank.sources.topics import decode_messages, of_topic
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
 
 
@@ -44,24 +45,37 @@ def sql_changelog(spark: SparkSession, output: str) -> BatchLog:
 
 
 def rank_files_with_sql(
-    spark: SparkSession, input_dir: str, output: str, spec: RankingSpec = DEFAULT_SPEC, strict: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output: str,
+    spec: RankingSpec = DEFAULT_SPEC,
+    strict: bool = False,
+    console: bool = False,
 ) -> None:
     """Rank log files with one SQL statement and append what changed since the last run, as add and retract rows."""
     create_events_view(_checked_events(spark, input_dir, output, strict))
     ranking = run_sql(spark, RANK_EVENTS, spec)
     log = sql_changelog(spark, output)
     changes = changes_between(net_rows(log.read().drop("label")), ranking)
-    log.append(labelled(changes, RESULT_LABEL), max(log.batch_ids(), default=-1) + 1)
+    run = max(log.batch_ids(), default=-1) + 1
+    log.append(labelled(changes, RESULT_LABEL), run)
+    if console:
+        print_changes(log.read([run]))
 
 
 def rank_all_feeds(
-    lines: DataFrame, messages: DataFrame, output: str, spec: RankingSpec = DEFAULT_SPEC, strict: bool = False
+    lines: DataFrame,
+    messages: DataFrame,
+    topic: str,
+    output: str,
+    spec: RankingSpec = DEFAULT_SPEC,
+    strict: bool = False,
 ) -> DataFrame:
     """Rank items over log lines and one topic's messages together, showing what each contributed.
 
     A message that was delivered again counts once. Returns the table that it writes to ``output/ranking``.
     """
-    message_lines = decode_messages(messages)
+    message_lines = decode_messages(of_topic(messages, topic))
     rejected = quarantine_rows(lines).unionByName(quarantine_rows(message_lines).distinct())
     publish_quarantine(rejected, f"{output}/quarantine", strict)
 

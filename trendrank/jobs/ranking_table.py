@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendrank.functions.time import DAY_S, midnight_s, utc_date_of_ms
 from trendrank.operators.ranking import top_items
 from trendrank.schemas import RANKING
+from trendrank.sinks.output import by_partition
 from trendrank.sinks.versioned import VersionedTable
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
 
@@ -22,7 +23,9 @@ def publish_rankings(actions: DataFrame, table: str, spec: RankingSpec = DEFAULT
     ranking_table(actions.sparkSession, table).replace(_dated_rankings(actions, spec, backfilled=False))
 
 
-def backfill(actions: DataFrame, table: str, first_date: date, last_date: date, spec: RankingSpec = DEFAULT_SPEC) -> None:
+def backfill(
+    actions: DataFrame, table: str, first_date: date, last_date: date, spec: RankingSpec = DEFAULT_SPEC
+) -> None:
     """Recompute the windows that end within a range of UTC dates, both included, and leave all others as stored.
 
     Only the events that those windows hold are read.
@@ -37,6 +40,7 @@ def backfill(actions: DataFrame, table: str, first_date: date, last_date: date,
 
 
 def _dated_rankings(actions: DataFrame, spec: RankingSpec, backfilled: bool) -> DataFrame:
-    return top_items(actions, spec).withColumns(
+    rankings = top_items(actions, spec).withColumns(
         {"backfilled": F.lit(backfilled), "window_date": utc_date_of_ms("window_end_ms")}
     )
+    return by_partition(rankings, ["window_date"])

@@ -63,19 +63,16 @@ def forecast_views(actions: DataFrame, cutoff_s: int) -> DataFrame:
     last_cnt = F.col("last_cnt")
     in_rhythm = last_cnt * F.least(next_share / last_share, F.lit(SURGE_FACTOR))
     is_steady = (F.col("active_hours") >= STEADY_HOURS) & (last_cnt <= SURGE_FACTOR * F.col("day_cnt") * last_share)
+    rows = rows.withColumns({"is_steady": is_steady, "in_rhythm": in_rhythm})
 
-    terms = [F.lit(1), last_cnt, in_rhythm, F.col("quarter_cnt"), F.col("recent_cnt"), F.col("viewers")]
-    rows = rows.withColumns({"is_steady": is_steady, "terms": F.array(*terms)})
-    features = [F.col("terms")[i] * (F.col("is_steady") == kind).cast("double") for kind in (True, False) for i in range(len(terms))]
-    foreseeable = F.col("actual_cnt") <= SURGE_FACTOR * in_rhythm + SURGE_MARGIN
+    terms = [F.lit(1), *map(F.col, ["last_cnt", "in_rhythm", "quarter_cnt", "recent_cnt", "viewers"])]
+    features = [term * kind.cast("double") for kind in (F.col("is_steady"), ~F.col("is_steady")) for term in terms]
+    foreseeable = F.col("actual_cnt") <= SURGE_FACTOR * F.col("in_rhythm") + SURGE_MARGIN
     training = rows.where((F.col("hour_s") < cutoff_s) & foreseeable)
 
-    if training.where(F.col("actual_cnt") > 0).isEmpty():
-        predicted = F.lit(0.0)
-    else:
-        model = LinearRegression(fitIntercept=False, regParam=RIDGE, solver="normal")
-        predicted = F.greatest(_fit(model, training, features, F.col("actual_cnt")), F.lit(0.0))
-        predicted = F.when(F.col("is_steady"), predicted).otherwise(F.least(predicted, last_cnt))
+    model = LinearRegression(fitIntercept=False, regParam=RIDGE, solver="normal")
+    predicted = F.greatest(_fit(model, training, features, "actual_cnt"), F.lit(0.0))
+    predicted = F.when(F.col("is_steady"), predicted).otherwise(F.least(predicted, last_cnt))
     return _predictions(rows, cutoff_s, predicted.alias("predicted_cnt"), "actual_cnt")
 
 
@@ -83,23 +80,20 @@ def predict_leaders(actions: DataFrame, cutoff_s: int, n: int = 5) -> DataFrame:
     """The ``probability`` of being among an hour's ``n`` most viewed items, by logistic regression, and the outcome."""
     rows = hourly_features(actions, cutoff_s)
     leaders = top_n(rows.select("hour_s", "item_id", "last_cnt"), n, ["hour_s"], by="last_cnt")
-    hours = as_lookup(leaders.groupBy("hour_s").agg(F.collect_list("item_id").alias("led"), F.min("last_cnt").alias("bar")))
+    hours = as_lookup(
+        leaders.groupBy("hour_s").agg(F.collect_list("item_id").alias("led"), F.min("last_cnt").alias("entry_cnt"))
+    )
     next_hours = hours.select((F.col("hour_s") - HOUR_S).alias("hour_s"), F.col("led").alias("will_lead"))
     rows = rows.join(hours, "hour_s").join(next_hours, "hour_s", "left")
     rows = rows.withColumn("in_next_top", F.array_contains("will_lead", F.col("item_id")).eqNullSafe(True))
 
     features = [
-        *[F.log1p(name) for name in ("last_cnt", "quarter_cnt", "viewers", "day_cnt", "bar")],
+        *[F.log1p(name) for name in ("last_cnt", "quarter_cnt", "viewers", "day_cnt", "entry_cnt")],
         F.col("active_hours") / 24,
         F.array_contains("led", F.col("item_id")).cast("double"),
     ]
     training = rows.where(F.col("hour_s") < cutoff_s)
-    base_rate = training.agg(F.avg(F.col("in_next_top").cast("double"))).first()[0] or 0.0
-    if 0 < base_rate < 1:
-        log_odds = _fit(LogisticRegression(regParam=RIDGE, maxIter=25), training, features, F.col("in_next_top"))
-        probability = 1 / (1 + F.exp(-log_odds))
-    else:
-        probability = F.lit(base_rate)
+    probability = _fit(LogisticRegression(regParam=RIDGE, maxIter=20), training, features, "in_next_top")
     return _predictions(rows, cutoff_s, probability.alias("probability"), "in_next_top")
 
 
@@ -111,12 +105,17 @@ def _daily_rhythm(rows: DataFrame) -> list[float]:
     return [count / sum(views) for count in views]
 
 
-def _fit(estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: list[Column], label: Column) -> Column:
-    """Fit a linear model and return its score as a plain expression, so that predicting needs no vectors."""
-    examples = rows.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
-    model = estimator.fit(examples)
-    weighted = (float(weight) * feature for weight, feature in zip(model.coefficients.toArray(), features, strict=True))
-    return sum(weighted, F.lit(model.intercept))
+def _fit(learner: LinearRegression | LogisticRegression, rows: DataFrame, features: list[Column], label: str) -> Column:
+    """Fit a model and return its prediction as a plain expression. With no variety to learn from, it is a constant."""
+    vector = array_to_vector(F.array(*features))
+    examples = rows.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
+    least, greatest = examples.agg(F.min("label"), F.max("label")).first()
+    if least == greatest:
+        return F.lit(least or 0.0)
+    model = learner.fit(examples)
+    weights = model.coefficients.toArray().tolist()
+    score = sum((weight * feature for weight, feature in zip(weights, features)), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-score)) if isinstance(learner, LogisticRegression) else score
 
 
 def _predictions(rows: DataFrame, cutoff_s: int, prediction: Column, outcome: str) -> DataFrame:

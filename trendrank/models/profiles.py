@@ -1,5 +1,10 @@
 """Clustering items by the time of day at which they are viewed."""
 
+import math
+
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,47 +12,57 @@ from trendrank.functions.time import utc_hour_of_day
 from trendrank.operators.events import select_behavior
 from trendrank.storage import materialize
 
-HOURS = range(24)
-QUARTERS = [range(0, 6), range(6, 12), range(12, 18), range(18, 24)]
+QUARTER_HOURS = 6
 
 
-def cluster_profiles(actions: DataFrame, min_views: int = 20, max_iterations: int = 12, tolerance: float = 2e-3) -> DataFrame:
+def cluster_profiles(
+    actions: DataFrame, min_views: int = 20, max_iterations: int = 12, tolerance: float = 0.01
+) -> DataFrame:
     """Put each item with enough views into one of four clusters by its shares of views per UTC hour of the day.
 
     This is k-means started from the items' busiest quarters of the day. No iteration raises the cost, so the result
-    is never worse than that grouping, and it is the same on every run. It stops once an iteration saves less than
-    ``tolerance`` of the cost.
+    is never worse than that grouping, and it is the same on every run. It stops once no centre moves further than
+    ``tolerance``.
     """
+    hourly = F.col("hourly")
     items = _hourly_views(actions, min_views)
-    counts = F.col("hourly")
-    shares = [counts[hour] / F.col("view_count") for hour in HOURS]
-    items = items.withColumn("profile", F.array(*shares))
-    means = F.array(*[F.avg(share) for share in shares])
-    cost = F.count("*") * sum(F.var_pop(share) for share in shares)
-
-    cluster = _first_greatest(F.array(*[sum(counts[hour] for hour in quarter) for quarter in QUARTERS]))
-    previous_cost = float("inf")
+    quarters = [F.slice(hourly, first_hour + 1, QUARTER_HOURS) for first_hour in range(0, 24, QUARTER_HOURS)]
+    cluster = _first_greatest(F.array(*map(_total, quarters)))
+
+    centres: list[list[float]] = []
     for _ in range(max_iterations):
-        clusters = sorted(items.groupBy(cluster).agg(means.alias("centre"), cost.alias("cost")).collect())
-        total_cost = sum(row.cost for row in clusters)
-        if not clusters or total_cost >= previous_cost * (1 - tolerance):
+        previous, centres = centres, _mean_profiles(items, cluster)
+        if len(centres) == len(previous) and all(math.dist(*pair) <= tolerance for pair in zip(centres, previous)):
             break
-        cluster = _first_greatest(F.array(*[-_squared_distance(F.col("profile"), row.centre) for row in clusters]))
-        previous_cost = total_cost
-    return items.select("item_id", "view_count", _first_greatest(counts).alias("peak_hour"), cluster.alias("cluster_no"))
+        cluster = _nearest(centres)
+    peak_hour = _first_greatest(hourly)
+    return items.select("item_id", "view_count", peak_hour.alias("peak_hour"), cluster.alias("cluster_no"))
 
 
 def _hourly_views(actions: DataFrame, min_views: int) -> DataFrame:
+    """The items with enough views, with their ``hourly`` counts and those as shares, their ``profile``."""
     per_hour = select_behavior(actions).groupBy("item_id", utc_hour_of_day("ts_s").alias("hour")).count()
-    hourly = F.array(*[F.expr(f"sum(if(hour = {hour}, count, 0))") for hour in HOURS])
+    hourly = F.array(*[F.expr(f"sum(if(hour = {hour}, count, 0))") for hour in range(24)])
     items = per_hour.groupBy("item_id").agg(F.sum("count").alias("view_count"), hourly.alias("hourly"))
-    return materialize(items.where(F.col("view_count") >= min_views))
+    profile = F.transform("hourly", lambda views: views / F.col("view_count"))
+    return materialize(items.where(F.col("view_count") >= min_views).withColumn("profile", profile))
+
+
+def _mean_profiles(items: DataFrame, cluster: Column) -> list[list[float]]:
+    means = items.groupBy(cluster.alias("cluster_no")).agg(Summarizer.mean(array_to_vector(F.col("profile"))))
+    return [mean.toArray().tolist() for _, mean in sorted(means.collect())]
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    def closeness(centre: Column) -> Column:
+        return -_total(F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean)))
+
+    return _first_greatest(F.transform(F.array(*[F.lit(np.array(centre)) for centre in centres]), closeness))
 
 
 def _first_greatest(values: Column) -> Column:
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")
 
 
-def _squared_distance(profile: Column, centre: list[float]) -> Column:
-    squares = F.zip_with(profile, F.lit(centre), lambda share, mean: (share - mean) * (share - mean))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -18,22 +18,21 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     nodes = materialize(ends.groupBy("node").agg(*[F.sum(name).alias(name) for name in ("weight_out", "weight_in")]))
     node_count = max(nodes.count(), 1)
 
-    senders = sized_for_join(nodes.select(F.col("node").alias("src"), "weight_out"), node_count)
-    share = (F.col("weight") / F.col("weight_out")).alias("share")
-    links = materialize(edges.join(senders, "src").select(F.col("src").alias("node"), "dst", share))
+    # A link without any share keeps a node that nothing points to among the receivers.
+    unreached = nodes.where(F.col("weight_in") == 0).selectExpr("node", "node AS dst", "0D AS share")
+    links = edges.withColumnRenamed("src", "node").join(sized_for_join(nodes, node_count), "node")
+    links = links.select("node", "dst", (F.col("weight") / F.col("weight_out")).alias("share"))
+    links = materialize(links.unionByName(unreached))
 
-    def with_score(rows: DataFrame, inflows: DataFrame, even_part: float) -> DataFrame:
-        joined = rows.join(sized_for_join(inflows, node_count), "node", "left")
-        return joined.withColumn("score", even_part + damping * F.coalesce("inflow", F.lit(0.0)))
-
-    inflows, even_part = nodes.select("node", F.lit(0.0).alias("inflow")), 1 / node_count
+    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
     for _ in range(iterations):
-        sent = with_score(links, inflows, even_part).groupBy(F.col("dst").alias("node"))
-        received = sent.agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
+        sent = links.join(sized_for_join(scores, node_count), "node")
+        received = sent.groupBy("dst").agg(F.expr("sum(score * share) AS inflow"))
         flow = Observation()
-        inflows = materialize(received.observe(flow, F.sum("inflow").alias("total")))
-        even_part = (1 - damping * (flow.get["total"] or 0.0)) / node_count
-    return with_score(nodes, inflows, even_part).select("node", "score", "weight_in")
+        inflows = materialize(received.observe(flow, F.expr("coalesce(sum(inflow), 0) AS total")))
+        even_part = (1 - damping * flow.get.get("total", 0.0)) / node_count
+        scores = inflows.select("dst", even_part + damping * F.col("inflow")).toDF("node", "score")
+    return nodes.join(sized_for_join(scores, node_count), "node").select("node", "score", "weight_in")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Block sizes for three kinds of position: 65,536 lines, four minutes in microseconds, seven weeks in milliseconds.
+LINE_BLOCK_BITS = 16
+ARRIVAL_BLOCK_BITS = 28
+WINDOW_BLOCK_BITS = 32
+
 
 def with_max_before(
     rows: DataFrame, value: str, position: str, name: str, block_bits: int, groups: Sequence[str] = ()

@@ -1,6 +1,6 @@
 """A user's views in order: visits, and steps from one item to the next. No task ever holds all views of one user."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendrank.functions.time import floor_to
@@ -30,7 +30,9 @@ def merge_pieces(pieces: DataFrame) -> DataFrame:
 
 def with_session_bounds(pieces: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
     """Add ``start_ts_s`` and ``end_ts_s`` of each piece's session. A pause of more than ``gap_s`` ends a session."""
-    slots = pieces.groupBy("user_id", "slot_s").agg(F.min("first_ts_s").alias("from_s"), F.max("last_ts_s").alias("to_s"))
+    slots = pieces.groupBy("user_id", "slot_s").agg(
+        F.min("first_ts_s").alias("from_s"), F.max("last_ts_s").alias("to_s")
+    )
     in_time = Window.partitionBy("user_id").orderBy("slot_s")
     continues = F.col("from_s") - F.lag("to_s").over(in_time) <= gap_s
     bounds = (
@@ -74,7 +76,7 @@ def item_steps(views: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
     )
 
 
-def _with_previous_view(views: DataFrame, in_order: Window) -> DataFrame:
+def _with_previous_view(views: DataFrame, in_order: WindowSpec) -> DataFrame:
     return views.withColumns(
         {"src": F.lag("item_id").over(in_order), "pause_s": F.col("ts_s") - F.lag("ts_s").over(in_order)}
     )

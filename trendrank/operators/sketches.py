@@ -48,7 +48,7 @@ def count_min_totals(sketches: DataFrame, groups: Sequence[str]) -> DataFrame:
 def frequent_keys(rows: DataFrame, groups: Sequence[str], key: str) -> DataFrame:
     """Each group's frequent keys with ``est_cnt``, from a Misra-Gries sketch that tasks fill before the shuffle.
 
-    An estimate is off by less than 1/2000 of the group's rows, and a key that is left out holds less than 1/1000.
+    An estimate is off by less than 1/2000 of the group's rows, and a key that is left out holds less than 1/700.
     A sketch of many equally rare keys lists none, so a few witnesses are added: keys that are known to occur.
     """
     listed = F.call_function("approx_top_k", F.col(key), F.lit(FREQUENT_KEYS_LISTED), F.lit(FREQUENT_KEYS_TRACKED))

@@ -115,10 +115,20 @@ def with_first_new_end(panes: DataFrame, keys: Sequence[str], slide_ms: int) ->
     return panes.withColumn("first_new_end_ms", F.greatest("first_end_ms", reached_ms + slide_ms))
 
 
+def first_appearances(panes: DataFrame, keys: Sequence[str], slide_ms: int) -> DataFrame:
+    """Each pane as the span of just those windows in which it is its key's earliest."""
+    shortened = with_first_new_end(panes, keys, slide_ms).withColumn("first_end_ms", F.col("first_new_end_ms"))
+    return shortened.where(F.col("first_end_ms") <= F.col("last_end_ms")).drop("first_new_end_ms")
+
+
+def window_ends(slide_ms: Column | int) -> Column:
+    """The ends of all windows in a span, as an array."""
+    return F.sequence("first_end_ms", "last_end_ms", F.lit(slide_ms).cast("bigint"))
+
+
 def each_window(spans: DataFrame, slide_ms: Column | int) -> DataFrame:
     """One row per span and window in it, with ``window_end_ms`` in place of the span's bounds."""
-    ends = F.sequence("first_end_ms", "last_end_ms", F.lit(slide_ms).cast("bigint"))
-    return spans.withColumn("window_end_ms", F.explode(ends)).drop(*SPAN)
+    return spans.withColumn("window_end_ms", F.explode(window_ends(slide_ms))).drop(*SPAN)
 
 
 def count_spans(events: DataFrame, spec: RankingSpec = DEFAULT_SPEC, keys: Sequence[str] = ("item_id",)) -> DataFrame:

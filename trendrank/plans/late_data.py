@@ -15,6 +15,11 @@ from trendrank.sources.tables import read_actions
 from trendrank.storage import scratch_folder
 
 
+def ascending_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every step that event time took as the actions arrived, whatever their behavior."""
+    return lateness.watermark_steps(read_actions(spark, data_dir))
+
+
 def window_close_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each window closes under a watermark without delay, and how many of its views came after that."""
     return lateness.window_closings(read_actions(spark, data_dir))

@@ -12,7 +12,8 @@ scores AS (
     SELECT iteration + 1, item_id, steps_in, is_dead_end, n,
            0.15 / n + 0.85 * (coalesce(inflow, 0) + sum(if(is_dead_end, score, 0)) OVER () / n)
     FROM scores
-    LEFT JOIN (SELECT dst, sum(score * share) AS inflow FROM scores JOIN links ON src = item_id GROUP BY dst) ON dst = item_id
+    LEFT JOIN (SELECT dst, sum(score * share) AS inflow FROM scores JOIN links ON src = item_id GROUP BY dst)
+           ON dst = item_id
     WHERE iteration < 20
 )
 SELECT item_id, score, steps_in FROM scores WHERE iteration = 20

@@ -6,7 +6,8 @@ SELECT file_name, line_no, line_text,
             WHEN coalesce(TRY_CAST(n[5] AS BIGINT), -1) NOT BETWEEN 0 AND 9999999999 THEN 'bad_ts_s'
        END AS reason
 FROM (
-    SELECT *, list_transform(string_split(line_text, ','), lambda f: if(regexp_full_match(f, '[+-]?[0-9]+'), f, NULL)) AS n
+    SELECT *, list_transform(string_split(line_text, ','), lambda f: if(regexp_full_match(f, '[+-]?[0-9]+'), f, NULL))
+           AS n
     FROM action_lines
 )
 WHERE reason IS NOT NULL

@@ -45,7 +45,8 @@ message_lines AS (
     SELECT DISTINCT topic, partition_no, msg_offset, coalesce(TRY(decode(msg_value)), array_to_string(list_transform(
         regexp_extract_all(
             hex(msg_value),
-            '(C[2-F]|D.)[89AB].|(E0[AB].|ED[89].|E[1-CEF][89AB].)([89AB].)?|(F0[9AB].|F48.|F[1-3][89AB].)([89AB].){0,2}|..'
+            '(C[2-F]|D.)[89AB].|(E0[AB].|ED[89].|E[1-CEF][89AB].)([89AB].)?'
+            || '|(F0[9AB].|F48.|F[1-3][89AB].)([89AB].){0,2}|..'
         ),
         lambda digits: coalesce(TRY(decode(unhex(digits))), chr(65533))
     ), '')) AS line_text
@@ -60,7 +61,8 @@ message_events AS (
       AND user_id IS NOT NULL AND item_id IS NOT NULL AND category_id IS NOT NULL AND ts_s BETWEEN 0 AND 9999999999
 ),
 latest_commits AS (
-    SELECT group_name, topic, partition_no, first(next_offset ORDER BY committed_at DESC, next_offset DESC) AS next_offset
+    SELECT group_name, topic, partition_no,
+           first(next_offset ORDER BY committed_at DESC, next_offset DESC) AS next_offset
     FROM offset_commits
     GROUP BY ALL
 )

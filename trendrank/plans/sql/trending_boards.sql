@@ -5,8 +5,8 @@ WITH boards AS (
 ),
 starts AS (
     SELECT board_id, top_n, ts_s, size_s,
-           CASE key_field WHEN 'item_id' THEN item_id WHEN 'user_id' THEN user_id WHEN 'category_id' THEN category_id END
-           AS key_value,
+           CASE key_field WHEN 'item_id' THEN item_id WHEN 'user_id' THEN user_id
+                          WHEN 'category_id' THEN category_id END AS key_value,
            (ts_s // slide_s - unnest(range(size_s // slide_s + 1))) * slide_s AS start_s
     FROM shop_actions JOIN boards USING (behavior)
     WHERE top_n >= 1 AND slide_s BETWEEN 60 AND size_s AND size_s <= 86400

@@ -102,5 +102,6 @@ def stream_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay(spark: SparkSession, data_dir: str, order: str, *more_columns: str) -> tuple[Replay, str, str]:
     """A replay of only the columns that a job reads, and new places for its table and its checkpoint."""
     columns = dict.fromkeys(["action_id", "item_id", "behavior", "ts_s", order, *more_columns])
+    replay = Replay(read_actions(spark, data_dir).select(*columns), [order, "action_id"])
     work = scratch_folder(spark, "stream")
-    return Replay(read_actions(spark, data_dir).select(*columns), [order, "action_id"]), f"{work}/table", f"{work}/checkpoint"
+    return replay, f"{work}/table", f"{work}/checkpoint"

@@ -34,7 +34,7 @@ def trending_resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, replay = _replayed_topic(spark, data_dir)
     commits, work = read_table(spark, data_dir, "offset_commits"), scratch_folder(spark, "takeover")
     locations = f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint"
-    topics.takeover_job(spark, topic, commits, RANKING_GROUP, *locations).play(replay)
+    topics.takeover_job(spark, topic, commits, *locations).play(replay)
     return BatchLog(spark, f"{work}/table", RANKING).read()
 
 
@@ -49,8 +49,8 @@ def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's top five over the log files and the topic together, with the views that each contributed."""
-    lines = read_table(spark, data_dir, "action_lines")
-    return rank_all_feeds(lines, _shop_messages(spark, data_dir), scratch_folder(spark, "all-feeds"))
+    lines, messages = read_table(spark, data_dir, "action_lines"), read_table(spark, data_dir, "action_messages")
+    return rank_all_feeds(lines, messages, SHOP_TOPIC, scratch_folder(spark, "all-feeds"))
 
 
 def partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +71,4 @@ def _shop_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replayed_topic(spark: SparkSession, data_dir: str) -> tuple[RecordedTopic, Replay]:
     messages = _shop_messages(spark, data_dir)
     replay = Replay.of_messages(messages)
-    return RecordedTopic(SHOP_TOPIC, messages, replay.stream()), replay
+    return RecordedTopic(SHOP_TOPIC, messages, replay.stream(), RANKING_GROUP), replay

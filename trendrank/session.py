@@ -1,4 +1,7 @@
-"""Building a session for the jobs, and reading the few settings that shape their plans."""
+"""Building a session for the jobs, and the few settings that shape their plans.
+
+The defaults here apply only to settings that the deployment leaves unset.
+"""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -14,22 +17,27 @@ DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
-CLUSTER_DEFAULTS = {
-    # Open windows of a large assortment do not fit the executors' heaps.
+CLUSTER_STREAM_DEFAULTS = {
+    # The open windows of a large assortment do not fit the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+LOCAL_STREAM_DEFAULTS = {
+    # On a local disk the stock manager starts several processes for every checkpoint file.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
-def build_session(app_name: str = "trendrank", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's defaults for whatever the deployment and ``settings`` leave unset."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    defaults = DEFAULTS if is_local(spark) else DEFAULTS | CLUSTER_DEFAULTS
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+
+def build_session(app_name: str = "trendrank", config: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session with ``config`` and the library's defaults."""
+    spark = SparkSession.builder.appName(app_name).config(map=dict(config or {})).getOrCreate()
+    for key, value in _unset(spark, DEFAULTS).items():
+        spark.conf.set(key, value)
     return spark
 
 
@@ -45,15 +53,27 @@ def parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """The settings to start a stream with."""
+    defaults = DEFAULTS | (LOCAL_STREAM_DEFAULTS if is_local(spark) else CLUSTER_STREAM_DEFAULTS)
+    return _unset(spark, defaults | {SHUFFLE_PARTITIONS: str(parallelism(spark))})
+
+
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Hold a session setting for the length of a block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def configured(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
+    """Hold session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in config}
     try:
+        for key, value in config.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -1,6 +1,6 @@
 """Where results go.
 
 Every sink writes to a staging folder and publishes it with a rename, so a job that dies leaves no half-written
-result, and one that is run again doubles nothing. No sink deletes or overwrites a file. Each expects one writer at a
-time and a file system with atomic renames, as streaming checkpoints do.
+result, and one that is run again doubles nothing. No sink overwrites a file or removes one that it found. Each expects
+one writer at a time and a file system with atomic renames, as streaming checkpoints do.
 """

@@ -1,11 +1,12 @@
 """Append-only tables that take each numbered batch exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trendrank.sinks.output import by_partition
+from trendrank.sinks.ownership import claim_for_stream
 from trendrank.storage import Folder
 
 
@@ -19,7 +20,8 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless an earlier attempt has added it."""
-        target = self.folder / f"batch={batch_id}"
+        claim_for_stream(self.folder)
+        target = self._location(batch_id)
         if target.exists():
             return
         staged = self.folder.staging()
@@ -29,7 +31,10 @@ class BatchLog:
     def batch_ids(self) -> list[int]:
         return sorted(map(int, self.folder.values_of("batch")))
 
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """The rows of one batch, or of all."""
-        folder = self.folder if batch_id is None else self.folder / f"batch={batch_id}"
-        return folder.spark.read.schema(self.schema).parquet(folder.path).select(*self.schema.names)
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given batches, or of all."""
+        folders = [self.folder] if batch_ids is None else filter(Folder.exists, map(self._location, batch_ids))
+        return self.folder.read_parquet(folders, self.schema)
+
+    def _location(self, batch_id: int) -> Folder:
+        return self.folder / f"batch={batch_id}"

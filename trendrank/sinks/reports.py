@@ -1,4 +1,4 @@
-"""Text reports in files and on the console. A blank line follows each report."""
+"""Text reports in files. A blank line follows each report."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,3 @@ def read_reports(spark: SparkSession, output: str, zone: str = "UTC") -> DataFra
         report_window_end_ms(F.col("value"), zone).alias("window_end_ms"),
         F.concat("value", F.lit("\n")).alias("report"),
     )
-
-
-def print_reports(reports: DataFrame) -> None:
-    """Print reports in window order, fetching one partition at a time."""
-    for row in reports.orderBy("window_end_ms").toLocalIterator():
-        print(row.report)

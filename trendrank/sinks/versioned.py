@@ -1,15 +1,19 @@
 """Tables that are updated from their own content, a few partitions at a time and all or nothing."""
 
+from collections import deque
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from trendrank.sinks.output import by_partition
+from trendrank.sinks.ownership import claim_for_stream
 from trendrank.storage import Folder
 
 MANIFEST = "_manifest.json"
 
+# How many updates a reader has to finish before the files that it started with may go.
+RETAINED_UPDATES = 10
+
 
 class VersionedTable:
     """A Parquet table whose every update is a new ``version=N`` folder holding only the replaced partitions.
@@ -17,27 +21,27 @@ class VersionedTable:
     The folder's manifest says which version holds each partition, and which updates have been applied, so that a
     retry can tell whether its first attempt went through. Read the table with ``read``: the folders also hold the
     partitions that were replaced. The partition column, if any, must be a date or an integer and never null.
+
+    A long-running writer removes those of its own versions that are no longer in use. What earlier runs wrote is left
+    to the table's owner, and ``superseded`` lists what of it can go.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
+        self._own_versions: set[int] = set()
+        self._recently_used: deque[set[int]] = deque(maxlen=RETAINED_UPDATES)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all. Later updates do not change the result."""
-        spark = self.folder.spark
-        held = self._manifest()["partitions"]
+        held = _manifest(self.folder)["partitions"]
         wanted = held.keys() if partitions is None else held.keys() & set(map(str, partitions))
-        if not wanted:
-            return spark.createDataFrame([], self.schema).limit(0)
-        paths = [self._location(value, held[value]).path for value in sorted(wanted)]
-        reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return self.folder.read_parquet([self._location(value, held[value]) for value in sorted(wanted)], self.schema)
 
     def partitions(self) -> list[str]:
         """The values of the partition column that have rows, as text."""
-        return sorted(self._manifest()["partitions"])
+        return sorted(_manifest(self.folder)["partitions"])
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into."""
@@ -45,19 +49,19 @@ class VersionedTable:
 
     def progress(self) -> dict:
         """What the updates so far have recorded about themselves."""
-        return self._manifest()["progress"]
+        return _manifest(self.folder)["progress"]
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch has been applied, by an update that recorded ``batch_id``."""
+        claim_for_stream(self.folder)
         return batch_id <= self.progress().get("batch_id", -1)
 
     def replace(self, rows: DataFrame, partitions: Collection | None = None, **progress) -> None:
         """Make ``rows`` the content of the given partitions, or of the table, and record ``progress`` with them."""
-        before = self._manifest()
+        before = _manifest(self.folder)
         version = before["version"] + 1
         staged = self.folder.staging()
-        partition_by = [self.partition_by] if self.partition_by else []
-        by_partition(rows.to(self.schema), partition_by).write.partitionBy(*partition_by).parquet(staged.path)
+        rows.to(self.schema).write.parquet(staged.path, partitionBy=self.partition_by)
 
         written = staged.values_of(self.partition_by) if self.partition_by else [""]
         kept = {}
@@ -67,16 +71,44 @@ class VersionedTable:
                 raise ValueError(f"rows lie outside the partitions to replace: {sorted(set(written) - replaced)}")
             kept = {value: held_in for value, held_in in before["partitions"].items() if value not in replaced}
 
-        held = kept | dict.fromkeys(written, version)
-        staged.write_json(MANIFEST, {"version": version, "partitions": held, "progress": before["progress"] | progress})
+        manifest = {
+            "version": version,
+            "partition_by": self.partition_by,
+            "partitions": kept | dict.fromkeys(written, version),
+            "progress": before["progress"] | progress,
+        }
+        staged.write_json(MANIFEST, manifest)
         staged.move_to(self.folder / f"version={version}")
+        self._own_versions.add(version)
+        self._remove_own_unused(in_use={version, *kept.values()})
 
-    def _manifest(self) -> dict:
-        version = max(map(int, self.folder.values_of("version")), default=0)
-        if not version:
-            return {"version": 0, "partitions": {}, "progress": {}}
-        return (self.folder / f"version={version}").read_json(MANIFEST)
+    def _remove_own_unused(self, in_use: set[int]) -> None:
+        self._recently_used.append(in_use)
+        for version in self._own_versions.difference(*self._recently_used):
+            (self.folder / f"version={version}").remove()
+            self._own_versions.remove(version)
 
     def _location(self, value: str, version: int) -> Folder:
         folder = self.folder / f"version={version}"
         return folder / f"{self.partition_by}={value}" if self.partition_by else folder
+
+
+def superseded(spark: SparkSession, table: str) -> list[str]:
+    """The folders of a versioned table that hold none of its current rows."""
+    root = Folder(spark, table)
+    manifest = _manifest(root)
+    held, column, unused = manifest["partitions"], manifest["partition_by"], []
+    for version in sorted(v for v in map(int, root.values_of("version")) if v < manifest["version"]):
+        folder = root / f"version={version}"
+        if version in held.values():
+            unused += [folder / f"{column}={value}" for value in folder.values_of(column) if held.get(value) != version]
+        else:
+            unused.append(folder)
+    return [folder.path for folder in unused]
+
+
+def _manifest(root: Folder) -> dict:
+    version = max(map(int, root.values_of("version")), default=0)
+    if not version:
+        return {"version": 0, "partition_by": None, "partitions": {}, "progress": {}}
+    return (root / f"version={version}").read_json(MANIFEST)

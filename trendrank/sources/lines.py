@@ -3,12 +3,12 @@
 A log file is either a plain text file or, when it was written in parallel, a ``file_name=<name>`` folder of parts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendrank.sinks.output import by_partition
-
-PARTS_FOLDER = r"/file_name=([^/]+)/[^/]+\z"
+PARTS_FOLDER = "file_name="
+PART_LINE_BITS = 18
+BYTE_ORDER_MARK = "\ufeff"
 
 # Spark would skip files more than a week older than the newest, but a log that is delivered late still counts.
 ANY_FILE_AGE = "36500d"
@@ -28,14 +28,31 @@ def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None)
 
 
 def write_lines(lines: DataFrame, folder: str) -> str:
-    """Restore a table of lines to log files in a new folder, and return the folder. Line order is not kept."""
-    named = lines.select(F.url_encode("file_name").alias("file_name"), "line_text")
-    by_partition(named, ["file_name"]).write.partitionBy("file_name").text(folder)
+    """Restore a table of lines to log files in a new folder, long ones in several parts, and return the folder."""
+    parts = lines.withColumn("part", F.shiftright("line_no", PART_LINE_BITS))
+    parts = parts.withColumn("file_name", F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20")))
+    is_first = F.row_number().over(Window.partitionBy("file_name", "part").orderBy("line_no")) == 1
+    text = parts.select("file_name", "part", as_written(F.col("line_text"), is_first))
+    text.write.partitionBy("file_name", "part").text(folder)
     return folder
 
 
+def as_written(line_text: Column, is_first_in_file: Column) -> Column:
+    """What to write so that a line is read back as it is: readers skip one byte order mark at the start of a file."""
+    needs_mark = is_first_in_file & line_text.startswith(BYTE_ORDER_MARK)
+    return F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), line_text)).otherwise(line_text).alias("line_text")
+
+
 def _with_file_name(text: DataFrame) -> DataFrame:
-    # The name is escaped by write_lines, again as a partition value, and a third time as part of a URI.
-    escaped = F.nullif(F.regexp_extract("_metadata.file_path", PARTS_FOLDER, 1), F.lit(""))
-    parts_of = F.try_url_decode(F.try_url_decode(F.try_url_decode(escaped)))
-    return text.select(F.coalesce(parts_of, "_metadata.file_name").alias("file_name"), F.col("value").alias("line_text"))
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
+    # Any name is escaped as part of a URI. That of a parts folder was escaped twice before, to make it a safe one.
+    parts_of = _unescaped(F.substr(folder, F.lit(len(PARTS_FOLDER) + 1)), times=3)
+    name = F.when(folder.startswith(PARTS_FOLDER), parts_of).otherwise(_unescaped(F.col("_metadata.file_name")))
+    return text.select(name.alias("file_name"), F.col("value").alias("line_text"))
+
+
+def _unescaped(name: Column, times: int = 1) -> Column:
+    plain = F.replace(name, F.lit("+"), F.lit("%2B"))
+    for _ in range(times):
+        plain = F.url_decode(plain)
+    return F.when(name.contains("%"), plain).otherwise(name)

@@ -6,25 +6,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendrank.functions.time import whole_steps
 from trendrank.operators.events import with_valid_ts
 from trendrank.session import parallelism
+from trendrank.sources.lines import as_written
 from trendrank.sources.topics import decode_messages
 from trendrank.storage import Folder, scratch_folder
 
 ROWS_PER_TASK = 125_000
 MIN_SLICES = 2
+# Beyond this, files grow rather than their number.
+MAX_SLICES = 64
+
+# Spark's increasing ids count a partition's rows in their lower 33 bits.
+ROWS_PER_PARTITION_ID = 2**33
 
 
 class Replay:
     """A table cut into consecutive slices of ``order``, which appear in the ``inbox`` folder one at a time.
 
-    A slice is one micro-batch's worth of files, so a job's state stays as small in a replay as it is live. The last
-    column of ``order`` should break ties, so that a crowded instant can be cut too. With ``text``, the files are log
-    files of that column; otherwise they are Parquet.
+    A slice is one micro-batch's worth of files, so a job holds the state of one slice at a time. The last
+    column of ``order`` should break ties, so that a crowded instant can be cut too. The files are Parquet, or with
+    ``as_log_files`` the text of the column ``line_text``.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], text: str | None = None, slices: int | None = None):
+    def __init__(self, rows: DataFrame, order: Sequence[str], as_log_files: bool = False, slices: int | None = None):
         spark = rows.sparkSession
         root = Folder(spark, scratch_folder(spark, "replay"))
         self._waiting = root / "waiting"
@@ -32,16 +37,20 @@ class Replay:
         self._schema = rows.schema
 
         files_per_slice = parallelism(spark)
-        slices = slices or max(MIN_SLICES, math.ceil(rows.count() / (files_per_slice * ROWS_PER_TASK)))
+        slices = slices or min(max(math.ceil(rows.count() / (files_per_slice * ROWS_PER_TASK)), MIN_SLICES), MAX_SLICES)
         ordered = rows.repartitionByRange(slices * files_per_slice, *order)
-        sliced = ordered.select(text or "*", whole_steps(F.spark_partition_id(), files_per_slice).alias("slice"))
-        sliced.write.format("text" if text else "parquet").partitionBy("slice").save(self._waiting.path)
+        sliced = ordered.withColumn("slice", F.expr(f"spark_partition_id() div {files_per_slice}"))
+        if as_log_files:
+            numbered = sliced.withColumn("row_no", F.monotonically_increasing_id() % ROWS_PER_PARTITION_ID)
+            line_text = as_written(F.col("line_text"), F.col("row_no") == 0)
+            sliced = numbered.sortWithinPartitions("slice", "row_no").select("slice", line_text)
+        sliced.write.format("text" if as_log_files else "parquet").partitionBy("slice").save(self._waiting.path)
         self._slices = sorted(map(int, self._waiting.values_of("slice")))
 
     @classmethod
     def of_lines(cls, lines: DataFrame, slices: int | None = None) -> "Replay":
         """A table of lines as log files in event-time order. Invalid lines have no time and come first."""
-        return cls(with_valid_ts(lines), ["ts_s", "line_no"], text="line_text", slices=slices)
+        return cls(with_valid_ts(lines), ["ts_s", "line_no"], as_log_files=True, slices=slices)
 
     @classmethod
     def of_messages(cls, messages: DataFrame, slices: int | None = None) -> "Replay":

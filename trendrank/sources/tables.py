@@ -11,25 +11,29 @@ SCHEMAS = {
     "action_messages": (
         "topic STRING, partition_no BIGINT, msg_offset BIGINT, appended_at TIMESTAMP, msg_key BINARY, msg_value BINARY"
     ),
-    "offset_commits": "group_name STRING, topic STRING, partition_no BIGINT, next_offset BIGINT, committed_at TIMESTAMP",
+    "offset_commits": (
+        "group_name STRING, topic STRING, partition_no BIGINT, next_offset BIGINT, committed_at TIMESTAMP"
+    ),
     "board_settings": "board_id BIGINT, key_field STRING, behavior STRING, size_s BIGINT, slide_s BIGINT, top_n INT",
     "events": "event_id BIGINT, ts TIMESTAMP, user_id BIGINT, event_type STRING, value DOUBLE, props STRING",
 }
 
 
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files with the declared schema of table ``name``. Timestamps stored without a zone are read as UTC."""
+    return spark.read.schema(SCHEMAS[name]).parquet(str(path))
+
+
+def stream_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Rows with the declared schema of table ``name``, as their Parquet files appear in ``folder``."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(str(folder), recursiveFileLookup=True)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder, with its declared schema. Timestamps stored without a zone are read as UTC."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One table of a data folder."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed actions of a data folder."""
     return read_table(spark, data_dir, "shop_actions")
-
-
-def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Rows of a table as its Parquet files appear in ``folder``, at most ``max_files`` in a micro-batch."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)

@@ -12,6 +12,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendrank.sources.tables import read_parquet, stream_parquet
+
 EARLIEST = "earliest"
 LATEST = "latest"
 
@@ -22,7 +24,10 @@ Start = str | Mapping[int, int]
 
 
 class Topic(Protocol):
+    """A topic as one consumer group reads it."""
+
     name: str
+    group: str | None
 
     def offsets(self, position: str) -> dict[int, int]:
         """For every partition, the offset that stands for ``"earliest"`` or ``"latest"``."""
@@ -89,6 +94,13 @@ class RecordedTopic:
     name: str
     stored: DataFrame
     feed: DataFrame
+    group: str | None = None
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str, name: str, group: str | None = None) -> "RecordedTopic":
+        """The topic whose messages appear as Parquet files in ``folder``."""
+        stored, feed = read_parquet(spark, folder, "action_messages"), stream_parquet(spark, folder, "action_messages")
+        return cls(name, stored, feed, group)
 
     def offsets(self, position: str) -> dict[int, int]:
         offset = {EARLIEST: F.min("msg_offset"), LATEST: F.max("msg_offset") + 1}[position]

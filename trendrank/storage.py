@@ -3,10 +3,12 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trendrank.session import is_local
 
@@ -24,17 +26,17 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        files, path = self._locate()
+        files, path = self._hadoop
         return files.exists(path)
 
     def create(self) -> "Folder":
-        files, path = self._locate()
+        files, path = self._hadoop
         files.mkdirs(path)
         return self
 
     def values_of(self, column: str) -> list[str]:
         """The sorted values of this folder's ``column=value`` subfolders."""
-        files, path = self._locate()
+        files, path = self._hadoop
         if not files.exists(path):
             return []
         names = (status.getPath().getName() for status in files.listStatus(path))
@@ -42,20 +44,32 @@ class Folder:
 
     def move_to(self, target: "Folder") -> None:
         """Rename to a path that is not taken."""
-        files, path = self._locate()
-        _, target_path = target._locate()
+        files, path = self._hadoop
+        _, target_path = target._hadoop
         if files.exists(target_path):
             raise FileExistsError(target.path)
         if not files.rename(path, target_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Delete this folder. Only for a caller that made it in this run."""
+        files, path = self._hadoop
+        files.delete(path, True)
+
     def staging(self) -> "Folder":
         """A fresh path inside this folder that readers skip, for writing what one rename will publish."""
         return self / f"_staging-{uuid.uuid4().hex}"
 
+    def read_parquet(self, parts: Iterable["Folder"], schema: StructType) -> DataFrame:
+        """The rows in some ``parts`` of the partitioned table at this path. No others are listed."""
+        paths = [part.path for part in parts]
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
+
     def read_json(self, name: str) -> dict | None:
         """The content of a small JSON file in this folder, or ``None`` if there is no such file."""
-        files, path = (self / name)._locate()
+        files, path = (self / name)._hadoop
         if not files.exists(path):
             return None
         stream = files.open(path)
@@ -67,7 +81,7 @@ class Folder:
     def write_json(self, name: str, content: dict) -> None:
         """Add a small JSON file to this folder. It appears whole or not at all."""
         staged = self.staging()
-        files, path = staged._locate()
+        files, path = staged._hadoop
         stream = files.create(path, False)
         try:
             stream.write(json.dumps(content).encode())
@@ -75,7 +89,8 @@ class Folder:
             stream.close()
         staged.move_to(self / name)
 
-    def _locate(self):
+    @cached_property
+    def _hadoop(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
@@ -83,7 +98,7 @@ class Folder:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir``. It goes away when the application ends."""
     folder = (Folder(spark, _shared_root(spark)) / f"trendrank-{purpose}-{uuid.uuid4().hex}").create()
-    files, path = folder._locate()
+    files, path = folder._hadoop
     files.deleteOnExit(path)
     return folder.path
 

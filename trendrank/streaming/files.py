@@ -11,6 +11,7 @@ from trendrank.operators.sql import RANK_COUNTS, create_counts_view, run_sql
 from trendrank.operators.windows import window_counts
 from trendrank.schemas import COUNTS, COUNTS_LABEL, EVENTS, RANKING, RANKING_CHANGES, RESULT_LABEL
 from trendrank.sinks.batch_log import BatchLog
+from trendrank.sinks.console import print_changes, print_rows
 from trendrank.sinks.output import labelled
 from trendrank.sinks.quarantine import quarantine_log, quarantine_rows
 from trendrank.sources.lines import stream_lines
@@ -35,6 +36,7 @@ def counts_and_ranking_job(
     output: str,
     spec: RankingSpec = DEFAULT_SPEC,
     strict: bool = False,
+    console: bool = False,
     delay_s: int = 0,
     max_files: int | None = None,
 ) -> StreamJob:
@@ -53,6 +55,9 @@ def counts_and_ranking_job(
         counts_log.append(labelled(create_counts_view(closed), COUNTS_LABEL), batch_id)
         ranking = run_sql(closed.sparkSession, RANK_COUNTS, spec)
         result_log.append(labelled(as_additions(ranking), RESULT_LABEL), batch_id)
+        if console:
+            print_rows(counts_log.read([batch_id]).orderBy("window_end_ms", "item_id"))
+            print_changes(result_log.read([batch_id]))
 
     job = StreamJob(counts, publish, checkpoint, end_of_input=end_of_input)
     return job.validating(lines, f"{output}/quarantine", strict)
@@ -110,4 +115,4 @@ def load_job(
         rejects_log.append(quarantine_rows(lines).hint("rebalance"), batch_id)
         events_log.append(with_event_time(valid_events(lines)).withColumn("event_date", utc_date("ts_s")), batch_id)
 
-    return StreamJob(stream_lines(spark, input_dir, max_files), publish, f"{table}/_checkpoint")
+    return StreamJob(stream_lines(spark, input_dir, max_files), publish, f"{table}/_checkpoint", stateful=False)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendrank.session import SHUFFLE_PARTITIONS, parallelism, setting
+from trendrank.session import configured, stream_defaults
 from trendrank.sinks.quarantine import quarantine_log, quarantine_rows, refuse_any
 from trendrank.sources.replay import Replay
 from trendrank.storage import cached
@@ -15,28 +15,30 @@ from trendrank.streaming.event_time import EndOfInput
 
 ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
 
+Publisher = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of ``rows`` whose micro-batches go to ``publish``.
 
     After a crash Spark hands over the last batch again under the same number, so ``publish`` must be idempotent.
+
+    Computing a ``stateful`` stream's batch is what advances its state, which must happen once and in full even if
+    ``publish`` reads the batch twice or not at all. Such a batch is therefore cached first. Most of them close no
+    window and are empty, and those are not published.
     """
 
     rows: DataFrame
-    publish: Callable[[DataFrame, int], None]
+    publish: Publisher
     checkpoint: str
     output_mode: str = "append"
+    stateful: bool = True
     end_of_input: EndOfInput | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job and leave it running. Keywords are those of ``DataStreamWriter.trigger``."""
-        spark = self.rows.sparkSession
-        writer = self.rows.writeStream.outputMode(self.output_mode).option("checkpointLocation", str(self.checkpoint))
-        if trigger:
-            writer = writer.trigger(**trigger)
-        with setting(spark, SHUFFLE_PARTITIONS, str(parallelism(spark))):
-            return writer.foreachBatch(self._handle).start()
+        return self._start(self._handle, **trigger)
 
     def catch_up(self) -> None:
         """Process the input that is there now, then stop. Open windows stay in the checkpoint."""
@@ -53,12 +55,12 @@ class StreamJob:
     def play(self, replay: Replay) -> None:
         """Run over the rest of a replay, a slice per micro-batch. If the job's input can end, it ends there."""
 
-        def publish_and_deliver(batch: DataFrame, batch_id: int) -> None:
-            self.publish(batch, batch_id)
+        def handle_and_deliver(batch: DataFrame, batch_id: int) -> None:
+            self._handle(batch, batch_id)
             replay.deliver()
 
         replay.deliver()
-        query = replace(self, publish=publish_and_deliver).start()
+        query = self._start(handle_and_deliver)
         try:
             query.processAllAvailable()
             if self.end_of_input:
@@ -74,18 +76,34 @@ class StreamJob:
         """
         log = quarantine_log(lines.sparkSession, quarantine)
         rejects = quarantine_rows(lines).select(F.struct("*").alias("reject"))
+        may_be_redelivered = "msg_offset" in lines.columns
 
         def publish_both(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
+            row_count, reject_count = batch.agg(F.count("*"), F.count("reject")).first()
+            if reject_count:
                 rejected = batch.where(F.col("reject").isNotNull()).select("reject.*")
                 if strict:
                     refuse_any(rejected)
-                log.append(rejected.hint("rebalance"), batch_id)
+                log.append(rejected.distinct() if may_be_redelivered else rejected.hint("rebalance"), batch_id)
+            if row_count > reject_count:
                 self.publish(batch.where(F.col("reject").isNull()).drop("reject"), batch_id)
 
         return replace(self, rows=self.rows.unionByName(rejects, allowMissingColumns=True), publish=publish_both)
 
+    def _start(self, handle: Publisher, **trigger) -> StreamingQuery:
+        spark = self.rows.sparkSession
+        writer = self.rows.writeStream.outputMode(self.output_mode).option("checkpointLocation", str(self.checkpoint))
+        if trigger:
+            writer = writer.trigger(**trigger)
+        with configured(spark, stream_defaults(spark)):
+            return writer.foreachBatch(handle).start()
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off for stateful streams. What follows here is ordinary batch work.
-        with setting(batch.sparkSession, ADAPTIVE_EXECUTION, self.rows.sparkSession.conf.get(ADAPTIVE_EXECUTION)):
-            self.publish(batch, batch_id)
+        # Spark turns adaptive execution off for stateful streams, but what follows here is ordinary batch work.
+        with configured(batch.sparkSession, {ADAPTIVE_EXECUTION: self.rows.sparkSession.conf.get(ADAPTIVE_EXECUTION)}):
+            if not self.stateful:
+                self.publish(batch, batch_id)
+                return
+            with cached(batch):
+                if batch.count():
+                    self.publish(batch, batch_id)

@@ -9,6 +9,7 @@ from trendrank.operators.ranking import top_n
 from trendrank.operators.windows import window_counts
 from trendrank.schemas import RANKING, RANKING_CHANGES
 from trendrank.sinks.batch_log import BatchLog
+from trendrank.sinks.output import by_partition
 from trendrank.sinks.versioned import VersionedTable
 from trendrank.spec import BUY, CART, DEFAULT_SPEC, FAVOURITE, VIEW, RankingSpec
 from trendrank.storage import cached
@@ -107,6 +108,6 @@ def item_totals_job(events: DataFrame, table: str, checkpoint: str, buckets: int
             return
         touched = stored.partitions_of(batch)
         totals = batch.unionByName(stored.read(touched)).groupBy("item_id", "bucket").agg(*merged)
-        stored.replace(totals, touched, batch_id=batch_id, buckets=buckets)
+        stored.replace(by_partition(totals, ["bucket"]), touched, batch_id=batch_id, buckets=buckets)
 
-    return StreamJob(contributions, publish, checkpoint)
+    return StreamJob(contributions, publish, checkpoint, stateful=False)

@@ -43,4 +43,4 @@ def sessions_job(
             still_open.replace(bounded.where(~is_over), batch_id=batch_id)
 
     stream = end_of_input.follow(events.select("user_id", "item_id", "behavior", "ts_s"))
-    return StreamJob(stream, publish, checkpoint, end_of_input=end_of_input)
+    return StreamJob(stream, publish, checkpoint, stateful=False, end_of_input=end_of_input)

@@ -5,10 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendrank.functions.time import first_window_end_ms
 from trendrank.operators.events import is_counted, select_behavior
 from trendrank.operators.ranking import top_n
-from trendrank.operators.running import with_max_before
-from trendrank.operators.windows import sliding_window, window_counts, with_span
+from trendrank.operators.running import WINDOW_BLOCK_BITS, with_max_before
+from trendrank.operators.windows import aggregate_windows, window_counts, with_span
 from trendrank.schemas import COUNTS
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.versioned import VersionedTable
@@ -21,8 +22,7 @@ LEADER_CHANGES = "window_end_ms BIGINT, item_id BIGINT, cnt BIGINT, prev_item_id
 ALERTS = f"{COUNTS}, prev_cnt BIGINT, reached_ts_s BIGINT"
 TAGGED_PURCHASES = "action_id BIGINT, item_id BIGINT, ts_s BIGINT, window_end_ms BIGINT, row_num BIGINT, cnt BIGINT"
 
-# Blocks of 2 ** 32 ms, about seven weeks of windows.
-WINDOW_BLOCK_BITS = 32
+ITEM_WINDOW = ["item_id", "window_end_ms"]
 
 
 def leader_changes_job(
@@ -42,7 +42,7 @@ def leader_changes_job(
         before = latest.read()
         with cached(top_n(counts, 1)) as leaders:
             log.append(_leader_changes(leaders, before), batch_id)
-        after = before.unionByName(log.read(batch_id)).orderBy(F.desc("window_end_ms")).limit(1)
+        after = before.unionByName(log.read([batch_id])).orderBy(F.desc("window_end_ms")).limit(1)
         latest.replace(after, batch_id=batch_id)
 
     return StreamJob(window_counts(with_watermark(events, delay_s), spec), publish, checkpoint)
@@ -72,33 +72,27 @@ def threshold_alerts_job(
 
     A window stretched back by one slide holds both a count and the one before it, so no history is needed. A count
     that was below the threshold a slide ago can only have reached it within the newest slide, so only that slide's
-    events are kept by the second.
+    events are also counted by the second, until the same window closes.
     """
     counted = select_behavior(with_watermark(events, delay_s), spec.behavior)
-    stretched = counted.select("item_id", "ts_s", sliding_window(replace(spec, size_s=spec.size_s + spec.slide_s)))
     age_s = F.unix_seconds("window.end") - F.col("ts_s")
-    parts = (
-        stretched.groupBy("window", "item_id", F.when(age_s <= spec.slide_s, F.col("ts_s")).alias("new_ts_s"))
-        .agg(F.count_if(age_s <= spec.size_s).alias("now"), F.count_if(age_s > spec.slide_s).alias("before"))
-        .select("item_id", F.unix_millis("window.end").alias("window_end_ms"), "new_ts_s", "now", "before")
-    )
+    both_counts = [F.count_if(age_s <= spec.size_s).alias("cnt"), F.count_if(age_s > spec.slide_s).alias("prev_cnt")]
+    counts = aggregate_windows(counted, ["item_id"], both_counts, replace(spec, size_s=spec.size_s + spec.slide_s))
+    crossings = counts.where((F.col("cnt") >= threshold) & (F.col("prev_cnt") < threshold))
+
+    by_first_window = retimed(counted, F.timestamp_millis(first_window_end_ms("ts_s", spec.size_s, spec.slide_s)))
+    seconds = by_first_window.groupBy("event_time", "item_id", "ts_s").agg(F.count("*").alias("views"))
+    seconds = seconds.withColumn("window_end_ms", F.unix_millis("event_time")).drop("event_time")
     log = BatchLog(events.sparkSession, table, ALERTS)
 
     def publish(closed: DataFrame, batch_id: int) -> None:
-        log.append(_crossings(closed, threshold), batch_id)
-
-    return StreamJob(parts, publish, checkpoint)
+        alerts = closed.select(*crossings.columns).dropna().join(closed.select(*seconds.columns).dropna(), ITEM_WINDOW)
+        later = Window.partitionBy(*ITEM_WINDOW).orderBy(F.desc("ts_s")).rowsBetween(Window.unboundedPreceding, -1)
+        alerts = alerts.withColumn("cnt_by_then", F.col("cnt") - F.coalesce(F.sum("views").over(later), F.lit(0)))
+        reached = alerts.where(F.col("cnt_by_then") >= threshold).groupBy(*crossings.columns)
+        log.append(reached.agg(F.min("ts_s").alias("reached_ts_s")), batch_id)
 
-
-def _crossings(parts: DataFrame, threshold: int) -> DataFrame:
-    oldest_first = Window.partitionBy("item_id", "window_end_ms").orderBy(F.asc_nulls_first("new_ts_s"))
-    so_far = F.sum("now").over(oldest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (
-        parts.withColumn("reached_ts_s", F.when(so_far >= threshold, F.col("new_ts_s")))
-        .groupBy("item_id", "window_end_ms")
-        .agg(F.sum("now").alias("cnt"), F.sum("before").alias("prev_cnt"), F.min("reached_ts_s").alias("reached_ts_s"))
-        .where((F.col("cnt") >= threshold) & (F.col("prev_cnt") < threshold))
-    )
+    return StreamJob(crossings.unionByName(seconds, allowMissingColumns=True), publish, checkpoint)
 
 
 def purchase_attribution_job(
@@ -122,14 +116,14 @@ def purchase_attribution_job(
         retimed(entries, F.timestamp_millis(F.col("window_end_ms") + spec.slide_ms))
         .groupBy("event_time", "item_id", *purchase)
         .agg(F.count("*").alias("cnt"))
-        .select("action_id", "item_id", "ts_s", (F.unix_millis("event_time") - spec.slide_ms).alias("window_end_ms"), "cnt")
+        .withColumn("window_end_ms", F.unix_millis("event_time") - spec.slide_ms)
+        .drop("event_time")
     )
     log = BatchLog(events.sparkSession, table, TAGGED_PURCHASES)
 
     def publish(released: DataFrame, batch_id: int) -> None:
-        with cached(released):
-            ranking = top_n(released.where(F.col("ts_s").isNull()).drop("action_id", "ts_s"), spec.top_n)
-            purchases = released.where(F.col("ts_s").isNotNull()).drop("cnt")
-            log.append(purchases.join(ranking, ["item_id", "window_end_ms"], "left"), batch_id)
+        ranking = top_n(released.where(F.col("ts_s").isNull()).drop("action_id", "ts_s"), spec.top_n)
+        purchases = released.where(F.col("ts_s").isNotNull()).drop("cnt")
+        log.append(purchases.join(ranking, ITEM_WINDOW, "left"), batch_id)
 
     return StreamJob(held, publish, checkpoint, end_of_input=end_of_input)

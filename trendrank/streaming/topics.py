@@ -1,24 +1,23 @@
 """Jobs that consume a message topic. A message that is delivered again counts once."""
 
+import bisect
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendrank.functions.time import utc_date
-from trendrank.operators.events import select_behavior, valid_events
+from trendrank.operators.events import valid_events
 from trendrank.operators.ranking import as_reports, top_n
-from trendrank.operators.windows import window_counts
 from trendrank.schemas import EVENTS, REPORTS
 from trendrank.sinks.batch_log import BatchLog
+from trendrank.sinks.console import print_reports
 from trendrank.sinks.quarantine import quarantine_log, quarantine_rows
-from trendrank.sinks.reports import print_reports
 from trendrank.sources.topics import EARLIEST, LATEST, Start, Topic, committed_offsets, decode_messages
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
 from trendrank.storage import Folder, cached
-from trendrank.streaming.event_time import drop_repeats, with_watermark
 from trendrank.streaming.job import StreamJob
-from trendrank.streaming.windows import ranking_job
+from trendrank.streaming.windows import distinct_counts, ranking_of_counts
 
 MESSAGE_ID = ["partition_no", "msg_offset"]
 START_FILE = "start-position.json"
@@ -40,14 +39,13 @@ def report_job(
     """Consume a topic without end and append each window's text report once event time has passed its end."""
     lines = decode_messages(topic.stream(_first_start(spark, checkpoint, lambda: topic.pinned(start))))
     # Times are whole seconds, so passing a window's end takes one second more than reaching it.
-    counted = select_behavior(with_watermark(valid_events(lines), delay_s + 1), spec.behavior)
-    counts = window_counts(drop_repeats(counted, MESSAGE_ID, spec), spec)
+    counts = distinct_counts(valid_events(lines), MESSAGE_ID, spec, delay_s + 1)
     log = BatchLog(spark, table, REPORTS)
 
     def publish(closed: DataFrame, batch_id: int) -> None:
         log.append(as_reports(top_n(closed, spec.top_n), zone), batch_id)
         if console:
-            print_reports(log.read(batch_id))
+            print_reports(log.read([batch_id]))
 
     return StreamJob(counts, publish, checkpoint).validating(lines, quarantine, strict)
 
@@ -56,7 +54,6 @@ def takeover_job(
     spark: SparkSession,
     topic: Topic,
     commits: DataFrame,
-    group: str,
     table: str,
     quarantine: str,
     checkpoint: str,
@@ -64,17 +61,20 @@ def takeover_job(
     spec: RankingSpec = DEFAULT_SPEC,
     delay_s: int = 0,
 ) -> StreamJob:
-    """Take over from a stopped consumer group and append the ranking of what it left unread.
+    """Take over from the topic's stopped consumer group and append the ranking of what it left unread.
 
     Each partition starts at the group's latest commit, or at the ``uncommitted`` position if it has none. Only the
     first run looks at ``commits``; later runs continue from the checkpoint.
     """
+    if topic.group is None:
+        raise ValueError("name the consumer group to take over from")
 
     def where_the_group_stopped() -> Start:
-        return topic.offsets(uncommitted) | committed_offsets(commits, group, topic.name)
+        return topic.offsets(uncommitted) | committed_offsets(commits, topic.group, topic.name)
 
     lines = decode_messages(topic.stream(_first_start(spark, checkpoint, where_the_group_stopped)))
-    return ranking_job(valid_events(lines), table, checkpoint, spec, delay_s, MESSAGE_ID).validating(lines, quarantine)
+    counts = distinct_counts(valid_events(lines), MESSAGE_ID, spec, delay_s)
+    return ranking_of_counts(counts, table, checkpoint, spec.top_n).validating(lines, quarantine)
 
 
 def archive_table(spark: SparkSession, table: str) -> BatchLog:
@@ -88,31 +88,41 @@ def archive_job(
     """Archive a topic's messages as typed events partitioned by UTC event date, each exactly once.
 
     A message may come again after any length of time, so the job keeps no list of those it has seen. It looks a
-    batch's offsets up in what it has written, which Parquet's statistics narrow to the files that overlap them.
+    batch's messages up in what it has written, but only in the batches that had already reached their offsets.
     """
     archive, rejects = archive_table(spark, table), quarantine_log(spark, quarantine)
+    marks = Folder(spark, checkpoint) / "greatest-offsets"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            first_offsets = batch.groupBy("partition_no").agg(F.min("msg_offset")).collect()
+            overlapping = _overlapping_batches(marks, batch, batch_id)
             lines = decode_messages(batch)
             events = valid_events(lines).withColumn("event_date", utc_date("ts_s")).select(*archive.schema.names)
             for log, rows in ((rejects, quarantine_rows(lines)), (archive, events)):
-                written = log.read().where(_from_offsets(first_offsets))
-                log.append(rows.distinct().join(written, MESSAGE_ID, "left_anti"), batch_id)
+                log.append(rows.distinct().join(log.read(overlapping), MESSAGE_ID, "left_anti"), batch_id)
 
-    return StreamJob(topic.stream(_first_start(spark, checkpoint, lambda: topic.pinned(start))), publish, checkpoint)
+    messages = topic.stream(_first_start(spark, checkpoint, lambda: topic.pinned(start)))
+    return StreamJob(messages, publish, checkpoint, stateful=False)
 
 
-def _from_offsets(first_offsets: list) -> Column:
-    """Whether a message lies at or after its partition's offset. The tree is balanced, as partitions may be many."""
-    if not first_offsets:
-        return F.lit(False)
-    if len(first_offsets) == 1:
-        partition_no, offset = first_offsets[0]
-        return (F.col("partition_no") == partition_no) & (F.col("msg_offset") >= offset)
-    half = len(first_offsets) // 2
-    return _from_offsets(first_offsets[:half]) | _from_offsets(first_offsets[half:])
+def _overlapping_batches(marks: Folder, batch: DataFrame, batch_id: int) -> range:
+    """The earlier batches that may hold one of this batch's messages.
+
+    For that, each batch leaves a file in ``marks`` with the greatest offset so far of every partition.
+    """
+    ranges = batch.groupBy(F.col("partition_no").cast("string")).agg(F.min("msg_offset"), F.max("msg_offset")).collect()
+
+    def reached_by(number: int) -> dict[str, int]:
+        return marks.read_json(f"{number}.json") or {}
+
+    def reaches_this_batch(number: int) -> bool:
+        reached = reached_by(number)
+        return any(partition in reached and first <= reached[partition] for partition, first, _ in ranges)
+
+    if not (marks / f"{batch_id}.json").exists():
+        before = reached_by(batch_id - 1)
+        marks.write_json(f"{batch_id}.json", before | {p: max(last, before.get(p, last)) for p, _, last in ranges})
+    return range(bisect.bisect_left(range(batch_id), True, key=reaches_this_batch), batch_id)
 
 
 def _first_start(spark: SparkSession, checkpoint: str, choose: Callable[[], Start]) -> Start:

@@ -56,27 +56,26 @@ def category_audience_job(
 
 
 def ranking_job(
-    events: DataFrame,
-    table: str,
-    checkpoint: str,
-    spec: RankingSpec = DEFAULT_SPEC,
-    delay_s: int = 0,
-    identity: Sequence[str] = (),
+    events: DataFrame, table: str, checkpoint: str, spec: RankingSpec = DEFAULT_SPEC, delay_s: int = 0
 ) -> StreamJob:
-    """Append each window's leading items. Events that are equal in the ``identity`` columns, if any, count once."""
-    counted = select_behavior(with_watermark(events, delay_s), spec.behavior)
-    if identity:
-        counted = drop_repeats(counted, identity, spec)
-    log = BatchLog(events.sparkSession, table, RANKING)
-
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        log.append(top_n(counts, spec.top_n), batch_id)
-
-    return StreamJob(window_counts(counted, spec), publish, checkpoint)
+    """Append each window's leading items."""
+    return ranking_of_counts(window_counts(with_watermark(events, delay_s), spec), table, checkpoint, spec.top_n)
 
 
 def deduplicated_ranking_job(
     events: DataFrame, table: str, checkpoint: str, spec: RankingSpec = DEFAULT_SPEC, delay_s: int = 0
 ) -> StreamJob:
     """Append each window's leading items, counting an event that its sender retried only once."""
-    return ranking_job(events, table, checkpoint, spec, delay_s, EVENT_IDENTITY)
+    return ranking_of_counts(distinct_counts(events, EVENT_IDENTITY, spec, delay_s), table, checkpoint, spec.top_n)
+
+
+def distinct_counts(events: DataFrame, identity: Sequence[str], spec: RankingSpec, delay_s: int) -> DataFrame:
+    """The stream of closed windows' counts when events that are equal in the ``identity`` columns count once."""
+    counted = select_behavior(with_watermark(events, delay_s), spec.behavior)
+    return aggregate_windows(drop_repeats(counted, identity, spec), ["item_id"], [F.count("*").alias("cnt")], spec)
+
+
+def ranking_of_counts(counts: DataFrame, table: str, checkpoint: str, n: int) -> StreamJob:
+    """Append the first ``n`` items of each window in a stream of closed windows' counts."""
+    log = BatchLog(counts.sparkSession, table, RANKING)
+    return StreamJob(counts, lambda closed, batch_id: log.append(top_n(closed, n), batch_id), checkpoint)
