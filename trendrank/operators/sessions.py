@@ -8,6 +8,9 @@ from trendrank.session import parallelism
 from trendrank.spec import VISIT_GAP_S
 from trendrank.storage import materialize
 
+# Stretches are hashed to tasks, which evens out only if there are several for each.
+RANGES_PER_TASK = 4
+
 
 def as_pieces(views: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
     """Views as pieces of sessions. A piece lies in one slot of ``gap_s`` seconds, in which a session cannot break."""
@@ -59,7 +62,7 @@ def item_steps(views: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
     """
     order = ["ts_s", "action_id"]
     ranged = views.select("user_id", *order, "item_id").repartitionByRange(
-        parallelism(views.sparkSession), "user_id", *order
+        RANGES_PER_TASK * parallelism(views.sparkSession), "user_id", *order
     )
     in_stretch = Window.partitionBy("user_id", "range_no").orderBy(*order)
     linked = materialize(
