@@ -28,6 +28,10 @@ def test_a_ranking_reads_three_columns_and_is_cut_before_each_shuffle(spark, sam
     assert "partial_count" in plan and plan.count("row_number(), 5, Partial") == 2
 
 
+def test_the_sql_ranking_is_cut_before_its_shuffle(spark, sample_dir, plan_of):
+    assert "row_number(), 5, Partial" in plan_of(QUERIES["counts_view"](spark, sample_dir))
+
+
 def test_a_line_is_split_only_once(spark, sample_dir, plan_of):
     assert plan_of(QUERIES["parse_events"](spark, sample_dir)).count("split(") == 1
 

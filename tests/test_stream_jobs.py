@@ -166,6 +166,14 @@ def test_a_watched_folder_is_flushed_once_when_its_input_ends(spark, rig):
     assert rig.rejected("file_name", "line_text", "reason") == [("early.csv", "header", "too_few_fields")]
 
 
+def test_lines_after_the_end_of_input_are_reported_as_dropped(spark, rig, caplog):
+    job = files.folder_watch_job(spark, rig.inbox, rig.table, rig.quarantine, rig.checkpoint)
+    job.finish()
+    drop_log(rig.inbox, [line(1, 0)])
+    job.catch_up()
+    assert "12 updates came after their windows had closed" in caplog.text
+
+
 def test_a_strict_stream_fails_before_it_writes(spark, rig):
     drop_log(rig.inbox, [*SMALL_LOG, line("x", 0, "buy")])
     with pytest.raises(StreamingQueryException, match="bad_item_id"):

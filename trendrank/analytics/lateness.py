@@ -146,13 +146,15 @@ def _with_first_open_end(
     That lies one slide past the span if all had closed.
     """
     # Each window end gets the closing times of the windows from there on, as many as can hold one event.
-    reach_ms = (math.ceil(spec.size_s / spec.slide_s) - 1) * spec.slide_ms
+    windows_per_event = math.ceil(spec.size_s / spec.slide_s)
+    reach_ms = (windows_per_event - 1) * spec.slide_ms
     reaching = F.sequence(F.col("window_end_ms") - reach_ms, "window_end_ms", F.lit(spec.slide_ms).cast("bigint"))
-    closings_ahead = (
+    closings_ahead = as_lookup(
         closings.withColumn("first_end_ms", F.explode(reaching))
         .groupBy("first_end_ms")
         .pivot("delay_s", list(delays_s))
-        .agg(F.sort_array(F.collect_list("closed_at_us")))
+        .agg(F.sort_array(F.collect_list("closed_at_us"))),
+        entries_per_row=windows_per_event * len(delays_s),
     )
 
     def first_open_end(closed_at_us: Column) -> Column:
@@ -163,7 +165,7 @@ def _with_first_open_end(
 
     views = with_span(select_behavior(_with_received_us(actions), spec.behavior), spec.size_s, spec.slide_s)
     open_ends = [first_open_end(F.col(str(delay_s))).alias(f"open_{delay_s}") for delay_s in delays_s]
-    return views.join(as_lookup(closings_ahead), "first_end_ms").select("item_id", *SPAN, *open_ends)
+    return views.join(closings_ahead, "first_end_ms").select("item_id", *SPAN, *open_ends)
 
 
 def _changed_rankings(panes: DataFrame, delays_s: Sequence[int], spec: RankingSpec) -> DataFrame:

@@ -22,7 +22,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     unreached = nodes.where(F.col("weight_in") == 0).selectExpr("node", "node AS dst", "0D AS share")
     links = edges.withColumnRenamed("src", "node").join(sized_for_join(nodes, node_count), "node")
     links = links.select("node", "dst", (F.col("weight") / F.col("weight_out")).alias("share"))
-    links = materialize(links.unionByName(unreached))
+    # With links stored by their target, an iteration adds nearly everything up before its shuffle.
+    links = materialize(links.unionByName(unreached).hint("rebalance", "dst"))
 
     scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
     for _ in range(iterations):

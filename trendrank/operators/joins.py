@@ -9,14 +9,15 @@ BROADCAST_ROWS_SETTING = "spark.trendrank.broadcastRows"
 BROADCAST_ROWS = 1_000_000
 
 
-def as_lookup(rows: DataFrame) -> DataFrame:
+def as_lookup(rows: DataFrame, entries_per_row: int = 1) -> DataFrame:
     """Store a table of narrow rows, count it, and mark it for broadcast only if it is small.
 
     A broadcast spares the other side its shuffle. A larger table is joined by shuffle, and as it is then read from
-    storage rather than from an aggregate, adaptive execution is free to split the other side's hot keys.
+    storage rather than from an aggregate, adaptive execution is free to split the other side's hot keys. A row that
+    holds arrays counts as ``entries_per_row`` rows.
     """
     stored = materialize(rows)
-    return sized_for_join(stored, stored.count())
+    return sized_for_join(stored, stored.count() * entries_per_row)
 
 
 def sized_for_join(rows: DataFrame, max_rows: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """A streaming job, and the ways to run one."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -17,6 +18,8 @@ ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
 
 Publisher = Callable[[DataFrame, int], None]
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -42,7 +45,11 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process the input that is there now, then stop. Open windows stay in the checkpoint."""
-        self.start(availableNow=True).awaitTermination()
+        query = self.start(availableNow=True)
+        query.awaitTermination()
+        states = [state for batch in query.recentProgress for state in batch.stateOperators]
+        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+            logger.warning("%d updates came after their windows had closed and were dropped", dropped)
 
     def finish(self) -> None:
         """Process the input that is there now as the last there will be, closing whatever is open."""
