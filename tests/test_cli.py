@@ -36,6 +36,11 @@ def test_the_report_command_prints_reports_in_order(run, log_file, tmp_path):
     assert run(f"report --input-dir {log_file} --output {tmp_path}/out --console --strict").startswith(FIRST_REPORT)
 
 
+def test_a_refusal_ends_the_command_with_its_reason(run, log_file, tmp_path):
+    with pytest.raises(SystemExit, match="trendrank report: need 0 < slide_s"):
+        run(f"report --input-dir {log_file} --output {tmp_path}/out --slide-s 0")
+
+
 def test_the_sql_command_takes_the_rankings_settings(run, log_file, tmp_path):
     settings = "--behavior buy --size-s 60 --slide-s 60 --top-n 1"
     printed = run(f"sql --input-dir {log_file} --output {tmp_path}/out --console {settings}")

@@ -26,7 +26,7 @@ def test_a_long_file_is_restored_in_parts_under_one_name(spark, tmp_path):
 
 def test_a_replay_delivers_every_row_once_in_order(spark, sample_dir):
     actions = read_actions(spark, sample_dir)
-    replay = Replay(actions, ["ts_s", "action_id"], slices=4)
+    replay = Replay(actions, "ts_s", slices=4)
     assert [replay.deliver() for _ in range(5)] == [True] * 4 + [False]
 
     delivered = spark.read.parquet(replay.inbox)
@@ -36,6 +36,14 @@ def test_a_replay_delivers_every_row_once_in_order(spark, sample_dir):
     assert bounds == sorted(bounds)
 
 
+def test_a_replay_spreads_copies_of_one_row_over_many_files(spark):
+    replay = Replay(spark.range(8000, numPartitions=8).select(F.lit(T0).alias("ts_s")), "ts_s")
+    while replay.deliver():
+        pass
+    rows_per_file = spark.read.parquet(replay.inbox).groupBy("_metadata.file_path").count()
+    assert [row["count"] for row in rows_per_file.collect()] == [1000] * 8
+
+
 def test_kafka_options_name_the_topic_the_group_and_the_start(spark):
     topic = KafkaTopic(spark, "broker.example:9092", "clicks", "rankers", {"maxOffsetsPerTrigger": "1000"})
     assert topic.source_options(LATEST) == {

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.helpers import (
     FIRST_REPORT,
@@ -28,7 +29,7 @@ from trendrank.session import CLUSTER_STREAM_DEFAULTS, configured
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.quarantine import quarantine_log
 from trendrank.sources.tables import read_parquet, stream_parquet
-from trendrank.sources.topics import EARLIEST, LATEST, RecordedTopic
+from trendrank.sources.topics import EARLIEST, LATEST, KafkaTopic, RecordedTopic
 from trendrank.streaming import files, serving, sessions, topics, windows
 
 HOURLY = RankingSpec(slide_s=3600)
@@ -110,7 +111,7 @@ def test_a_repeat_is_recognised_until_its_last_window_closes(spark, rig, state_s
     first, late = action(1, T0, user=None), action(1, T0, user=2)
     with configured(spark, state_store):
         rig.send(job, first, action(9, T0 + 600, "buy"))
-        assert rig.send(job, first, late, late, action(9, T0 + 3600, "buy")) == [0, 0]
+        assert rig.send(job, first, late, late, action(9, T0 + 3600, "buy")) == [0, 0, 0]
     assert [cnt for _, _, cnt, _ in rig.written(RANKING)] == [1] * 2 + [2] * 10
 
 
@@ -135,6 +136,12 @@ def test_a_live_ranking_retracts_a_displaced_item_however_late_the_views(spark,
     assert rows_of(serving.live_ranking_table(spark, rig.table).read().select("item_id", "cnt")) == [(2, 2), (5, 1)]
 
 
+def test_a_live_ranking_with_a_delay_forgets_old_counts_but_keeps_their_ranking(spark, rig, tmp_path):
+    job = serving.live_ranking_job(rig.events(), rig.table, tmp_path / "log", rig.checkpoint, HOURLY, delay_s=60)
+    assert rig.send(job, action(1, T0), action(9, T0 + 3660, "buy")) == [0]
+    assert rows_of(serving.live_ranking_table(spark, rig.table).read().select("item_id", "cnt")) == [(1, 1)]
+
+
 def test_a_newer_shorter_ranking_clears_a_categorys_other_positions(spark, rig):
     job = serving.category_leaderboard_job(rig.events(), rig.table, rig.checkpoint, HOURLY)
     rig.send(job, action(1, T0), action(2, T0), action(3, T0, category=2), action(4, T0 + 3600))
@@ -214,6 +221,18 @@ def test_a_topic_report_starts_at_the_latest_message_and_waits_for_time_to_pass(
     assert rig.rejected("partition_no", "msg_offset", "reason") == [(0, 13, "no_value")]
 
 
+def test_a_topic_report_reads_records_in_the_shape_of_kafkas(spark, rig, monkeypatch):
+    # Made-up records in a folder stand in for the connector.
+    schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    records = [(None, text.encode(), "clicks", 0, offset, instant(T0)) for offset, text in enumerate(SMALL_LOG)]
+    spark.createDataFrame(records, schema).write.mode("append").parquet(rig.inbox)
+    monkeypatch.setattr(DataStreamReader, "load", lambda _: spark.readStream.schema(schema).parquet(rig.inbox))
+
+    topic = KafkaTopic(spark, "broker.example:9092", "clicks")
+    topics.report_job(spark, topic, rig.table, rig.quarantine, rig.checkpoint).catch_up()
+    assert rig.written(REPORTS) == [(end_ms(300), FIRST_REPORT)]
+
+
 def test_a_strict_topic_job_names_the_invalid_message(spark, rig):
     rig.produce(message(3, 17, b"\xff"))
     job = topics.report_job(spark, rig.topic(), rig.table, rig.quarantine, rig.checkpoint, EARLIEST, strict=True)

@@ -57,12 +57,12 @@ def crash_in_each_write(job):
 def test_crashes_neither_lose_nor_double_a_row(spark, sample_dir, monkeypatch, name):
     play = StreamJob.play
 
-    def play_with_crashes(job, replay):
+    def play_with_crashes(job, replay, finish=False):
         replay.deliver()
         job.catch_up()
         replay.deliver()
         assert crash_in_each_write(job) >= 1
-        play(job, replay)
+        play(job, replay, finish)
 
     monkeypatch.setattr(replay_module, "MIN_SLICES", 4)
     monkeypatch.setattr(StreamJob, "play", play_with_crashes)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from trendrank.functions.time import DAY_S, floor_to, utc_date
 from trendrank.operators.events import select_behavior, signed_in_views
-from trendrank.operators.joins import as_lookup, sized_for_join
+from trendrank.operators.joins import as_lookup
 from trendrank.operators.ranking import top_items, top_n, top_n_of_spans
-from trendrank.operators.windows import SPAN, count_spans, each_window, first_appearances, pane_totals
+from trendrank.operators.windows import SPAN, add_spans, count_spans, each_window, first_appearances, pane_totals
 from trendrank.spec import BUY, CART, DEFAULT_SPEC, RankingSpec
 from trendrank.storage import materialize
 
@@ -50,12 +50,9 @@ def funnel(actions: DataFrame, within_s: int = DAY_S, spec: RankingSpec = DEFAUL
     """
     place, pair = ["item_id", "window_end_ms"], ["user_id", "item_id"]
     ranking = materialize(top_items(actions, spec).drop("cnt"))
-    places = sized_for_join(ranking, ranking.count())
     relevant = actions.join(as_lookup(ranking.select("item_id").distinct()), "item_id", "left_semi")
-
     panes = pane_totals(signed_in_views(relevant, spec.behavior), pair, spec, viewed_at=F.min("ts_s"))
-    first_views = each_window(first_appearances(panes, pair, spec.slide_ms), spec.slide_ms)
-    first_views = first_views.join(places, place, "left_semi").withColumn("block_s", floor_to("viewed_at", within_s))
+    first_views = first_appearances(panes, pair, spec.slide_ms).withColumn("block_s", floor_to("viewed_at", within_s))
 
     def users_who(step: str) -> Column:
         in_same_block = F.col(f"last_{step}_s") >= F.col("viewed_at")
@@ -63,7 +60,8 @@ def funnel(actions: DataFrame, within_s: int = DAY_S, spec: RankingSpec = DEFAUL
         return F.count_if(in_same_block | in_next_block).alias(f"{step}_users")
 
     followed = first_views.join(_follow_ups(relevant, within_s), [*pair, "block_s"], "left")
-    counts = followed.groupBy(*place).agg(F.count("*").alias("viewers"), users_who(CART), users_who(BUY))
+    spans = followed.groupBy("item_id", *SPAN).agg(F.count("*").alias("viewers"), users_who(CART), users_who(BUY))
+    counts = each_window(add_spans(spans, ["item_id"], spec.slide_ms), spec.slide_ms)
     return ranking.join(counts, place, "left").fillna(0)
 
 

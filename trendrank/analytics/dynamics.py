@@ -81,7 +81,8 @@ def refresh_changelog(actions: DataFrame, refresh_s: int = HOUR_S, spec: Ranking
     snapshot_ms = (floor_to(F.unix_seconds("received_at"), refresh_s) + refresh_s) * 1000
     arrivals = select_behavior(actions, spec.behavior).withColumn("snapshot_ms", snapshot_ms)
     keys = ["item_id", "snapshot_ms"]
-    gains = each_window(add_spans(pane_totals(arrivals, keys, spec), keys, spec.slide_ms), spec.slide_ms)
+    spans = add_spans(pane_totals(arrivals, keys, spec), keys, spec.slide_ms, spread_by=["item_id"])
+    gains = each_window(spans, spec.slide_ms)
     so_far = Window.partitionBy("item_id", "window_end_ms").orderBy("snapshot_ms")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     contenders = top_n(gains.withColumn("cnt", F.sum("cnt").over(so_far)), spec.top_n, ["window_end_ms", "snapshot_ms"])

@@ -18,7 +18,16 @@ from trendrank.operators.events import is_counted, select_behavior
 from trendrank.operators.joins import as_lookup
 from trendrank.operators.ranking import top_n, top_n_of_spans
 from trendrank.operators.running import ARRIVAL_BLOCK_BITS, WINDOW_BLOCK_BITS, with_max_before
-from trendrank.operators.windows import SPAN, add_spans, each_window, pane_totals, window_ends, with_span
+from trendrank.operators.windows import (
+    SPAN,
+    add_spans,
+    each_window,
+    non_empty,
+    pane_totals,
+    starting_later,
+    window_ends,
+    with_span,
+)
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
 from trendrank.storage import materialize
 
@@ -69,7 +78,7 @@ def window_closings(actions: DataFrame, spec: RankingSpec = DEFAULT_SPEC) -> Dat
 def counts_as_streamed(actions: DataFrame, delay_s: int = 0, spec: RankingSpec = DEFAULT_SPEC) -> DataFrame:
     """Each item's count per window when a late view is lost from the windows that have closed, and from no others."""
     views = _with_first_open_end(actions, closing_times(actions, [delay_s], spec), [delay_s], spec)
-    counted = views.withColumn("first_end_ms", F.col(f"open_{delay_s}")).where("first_end_ms <= last_end_ms")
+    counted = non_empty(views.withColumn("first_end_ms", F.col(f"open_{delay_s}")))
     spans = add_spans(counted.groupBy("item_id", *SPAN).agg(F.count("*").alias("cnt")), ["item_id"], spec.slide_ms)
     return each_window(spans, spec.slide_ms).select("item_id", "window_end_ms", "cnt")
 
@@ -171,7 +180,8 @@ def _with_first_open_end(
 def _changed_rankings(panes: DataFrame, delays_s: Sequence[int], spec: RankingSpec) -> DataFrame:
     """``windows_changed`` for those of the ascending ``delays_s`` that change any window's order of leaders."""
     kept = {f"kept_{delay_s}": f"open_{delay_s}" for delay_s in delays_s}
-    spans = add_spans(panes.withColumns(dict.fromkeys(kept, F.col("cnt"))), ["item_id"], spec.slide_ms, starts=kept)
+    parts = starting_later(panes.withColumns(dict.fromkeys(kept, F.col("cnt"))), ["item_id"], spec.slide_ms, kept)
+    spans = add_spans(parts, ["item_id"], spec.slide_ms)
 
     # Of the items that lose nothing even under the shortest delay, only the leaders can place under any.
     spans = spans.withColumn("loser_id", F.when(F.col(f"kept_{delays_s[0]}") < F.col("cnt"), F.col("item_id")))

@@ -14,7 +14,10 @@ from trendrank.operators.windows import (
     add_spans,
     count_spans,
     each_window,
+    non_empty,
     pane_totals,
+    spread,
+    starting_later,
     window_counts,
     with_first_new_end,
 )
@@ -47,7 +50,8 @@ def top_by_viewers(actions: DataFrame, spec: RankingSpec = DEFAULT_SPEC) -> Data
     panes = panes.groupBy("item_id", *SPAN, "first_new_end_ms").agg(
         F.sum("cnt").alias("cnt"), F.count("*").alias("viewers")
     )
-    spans = add_spans(panes, ["item_id"], spec.slide_ms, starts={"viewers": "first_new_end_ms"})
+    parts = starting_later(panes, ["item_id"], spec.slide_ms, {"viewers": "first_new_end_ms"})
+    spans = add_spans(parts, ["item_id"], spec.slide_ms)
     ranked = top_n_of_spans(spans, spec.top_n, spec.slide_ms, by="viewers")
     return ranked.select("item_id", "window_end_ms", "viewers", "cnt", "row_num")
 
@@ -105,12 +109,11 @@ def top_without_users(actions: DataFrame, users: DataFrame, spec: RankingSpec =
 def top_newcomers(actions: DataFrame, new_for_s: int = DAY_S, spec: RankingSpec = DEFAULT_SPEC) -> DataFrame:
     """The leading items among those first viewed at most ``new_for_s`` before the window's end."""
     views = select_behavior(actions, spec.behavior)
-    panes = pane_totals(views, ["item_id"], spec, cnt=F.count("*"), first_ts_s=F.min("ts_s"))
+    panes = spread(pane_totals(views, ["item_id"], spec, cnt=F.count("*"), first_ts_s=F.min("ts_s")), ["item_id"])
     panes = panes.withColumn("first_ts_s", F.min("first_ts_s").over(Window.partitionBy("item_id")))
     first_old_end_ms = first_window_end_ms(F.col("first_ts_s") + new_for_s, spec.size_s, spec.slide_s)
     while_new = panes.withColumn("last_end_ms", F.least("last_end_ms", first_old_end_ms - spec.slide_ms))
-    while_new = while_new.where(F.col("first_end_ms") <= F.col("last_end_ms"))
-    spans = add_spans(while_new, ["item_id", "first_ts_s"], spec.slide_ms)
+    spans = add_spans(non_empty(while_new), ["item_id", "first_ts_s"], spec.slide_ms, spread_by=["item_id"])
     return top_n_of_spans(spans, spec.top_n, spec.slide_ms).select(*RANKED, "first_ts_s")
 
 

@@ -111,9 +111,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     spark = build_session(f"trendrank {options.command}")
     job = COMMANDS[options.command]
-    outcome = job(**{name: _argument(spark, options, p) for name, p in inspect.signature(job).parameters.items()})
-    if isinstance(outcome, StreamJob):
-        _run_stream(outcome, options)
+    try:
+        outcome = job(**{name: _argument(spark, options, p) for name, p in inspect.signature(job).parameters.items()})
+        if isinstance(outcome, StreamJob):
+            _run_stream(outcome, options)
+    except ValueError as refusal:
+        raise SystemExit(f"trendrank {options.command}: {refusal}") from refusal
 
 
 def build_parser() -> argparse.ArgumentParser:

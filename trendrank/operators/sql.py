@@ -1,30 +1,48 @@
 """Events and counts as SQL views, and the ranking as SQL statements over them.
 
-The statements take ``:behavior``, ``:size``, ``:slide``, ``:pane`` and ``:top_n`` from a ``RankingSpec``.
+The statements take ``:behavior``, ``:size_ms``, ``:slide_ms`` and ``:top_n`` from a ``RankingSpec``.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trendrank.operators.events import with_event_time
+from trendrank.session import parallelism
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
 
 EVENTS_VIEW = "item_events"
 COUNTS_VIEW = "agg"
 
-# Events are counted per pane first, so that it is panes and not events that are copied into every window.
-COUNT_EVENTS = f"""
-    SELECT item_id, unix_millis(window.end) AS window_end_ms, sum(cnt) AS cnt
-    FROM (
-        SELECT item_id, window.start AS pane_start, count(item_id) AS cnt
-        FROM {EVENTS_VIEW}
-        WHERE behavior = :behavior AND item_id IS NOT NULL
-        GROUP BY item_id, window(event_time, :pane)
-    )
-    GROUP BY item_id, window(pane_start, :size, :slide)
+# Each item's count as runs of windows, by the method of the windows module. Grouping by window() gives the same
+# counts, but shuffles a row for every window.
+SPANS = f"""
+    panes AS (
+        SELECT /*+ REPARTITION(:partitions, item_id) */
+            item_id,
+            event_ms - pmod(event_ms - :size_ms, :slide_ms) + :slide_ms AS first_end_ms,
+            event_ms - pmod(event_ms, :slide_ms) + :size_ms AS last_end_ms,
+            count(item_id) AS views
+        FROM (SELECT item_id, unix_millis(event_time) AS event_ms FROM {EVENTS_VIEW} WHERE behavior = :behavior)
+        WHERE item_id IS NOT NULL AND event_ms IS NOT NULL
+        GROUP BY ALL
+    ),
+    edges AS (
+        SELECT item_id, stack(2, first_end_ms, views, last_end_ms + :slide_ms, -views) AS (edge_ms, change) FROM panes
+    ),
+    stretches AS (
+        SELECT
+            item_id,
+            edge_ms AS first_end_ms,
+            lead(edge_ms) OVER (PARTITION BY item_id ORDER BY edge_ms) - :slide_ms AS last_end_ms,
+            sum(change) OVER (PARTITION BY item_id ORDER BY edge_ms ROWS UNBOUNDED PRECEDING) AS cnt
+        FROM edges
+    ),
+    spans AS (SELECT * FROM stretches WHERE first_end_ms <= last_end_ms AND cnt > 0)
 """
 
+EACH_WINDOW = "SELECT item_id, explode(sequence(first_end_ms, last_end_ms, :slide_ms)) AS window_end_ms, cnt"
+
+COUNT_EVENTS = f"WITH {SPANS} {EACH_WINDOW} FROM spans"
+
 RANK_COUNTS = f"""
     SELECT item_id, window_end_ms, cnt, CAST(place AS BIGINT) AS row_num
     FROM (
@@ -34,7 +52,15 @@ RANK_COUNTS = f"""
     WHERE place <= :top_n
 """
 
-RANK_EVENTS = f"WITH {COUNTS_VIEW} AS ({COUNT_EVENTS}) {RANK_COUNTS}"
+RANK_EVENTS = f"""
+    WITH {SPANS},
+    placed_spans AS (
+        SELECT *, row_number() OVER (PARTITION BY first_end_ms, last_end_ms ORDER BY cnt DESC, item_id) AS place
+        FROM spans
+    ),
+    {COUNTS_VIEW} AS ({EACH_WINDOW} FROM placed_spans WHERE place <= :top_n)
+    {RANK_COUNTS}
+"""
 
 
 def create_events_view(events: DataFrame, name: str = EVENTS_VIEW) -> DataFrame:
@@ -55,9 +81,9 @@ def run_sql(spark: SparkSession, statement: str, spec: RankingSpec = DEFAULT_SPE
     """Run a statement with the ranking's settings bound to its named parameters."""
     parameters = {
         "behavior": spec.behavior,
-        "size": f"{spec.size_s} seconds",
-        "slide": f"{spec.slide_s} seconds",
-        "pane": f"{math.gcd(spec.size_s, spec.slide_s)} seconds",
+        "size_ms": spec.size_ms,
+        "slide_ms": spec.slide_ms,
         "top_n": spec.top_n,
+        "partitions": parallelism(spark),
     }
     return spark.sql(statement, args=parameters)

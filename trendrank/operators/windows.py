@@ -70,40 +70,48 @@ def pane_totals(events: DataFrame, keys: Sequence[str], spec: RankingSpec, **agg
 
 
 def add_spans(
-    spans: DataFrame, keys: Sequence[str], slide_ms: Column | int, starts: Mapping[str, str] | None = None
+    spans: DataFrame, keys: Sequence[str], slide_ms: Column | int, spread_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add up each key's overlapping spans into disjoint ones. Every column but the keys and the bounds is summed.
 
     A span raises the totals at its first window and lowers them after its last, so a running sum over these edges
-    gives the totals between any two of them. Stretches where all totals are zero are left out. A measure that counts
-    only from a later window on is given in ``starts``, with the column that holds that window's end.
+    gives the totals between any two of them. Stretches where all totals are zero are left out. The result is
+    partitioned by the keys, or by those of them in ``spread_by``, which can spare the next step its shuffle.
     """
-    starts = starts or {}
-    measures = [name for name in spans.columns if name not in (*keys, *SPAN, *starts.values())]
-
-    def edge(at_ms: Column, changes: Mapping[str, Column]) -> Column:
-        return F.struct(at_ms.alias("edge_ms"), *[changes.get(name, F.lit(0)).alias(name) for name in measures])
-
-    is_delayed = {name: F.col(start) > F.col("first_end_ms") for name, start in starts.items()}
-    rises = {name: F.col(name) for name in measures}
-    rises |= {name: F.when(delayed, 0).otherwise(F.col(name)) for name, delayed in is_delayed.items()}
-    edges = F.array(
-        edge(F.col("first_end_ms"), rises),
-        edge(F.col("last_end_ms") + slide_ms, {name: -F.col(name) for name in measures}),
-        *[edge(F.when(is_delayed[name], F.col(start)), {name: F.col(name)}) for name, start in starts.items()],
-    )
-    changes = spread(spans, keys).select(*keys, F.inline(edges)).where(F.col("edge_ms").isNotNull())
+    measures = _measures(spans, keys)
+    rise = F.struct(F.col("first_end_ms").alias("edge_ms"), *measures)
+    fall = F.struct((F.col("last_end_ms") + slide_ms).alias("edge_ms"), *[(-F.col(m)).alias(m) for m in measures])
+    edges = spread(spans, spread_by or keys).select(*keys, F.inline(F.array(rise, fall)))
 
     in_time = Window.partitionBy(*keys).orderBy("edge_ms")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = changes.select(
+    totals = edges.select(
         *keys,
         F.col("edge_ms").alias("first_end_ms"),
         (F.lead("edge_ms").over(in_time) - slide_ms).alias("last_end_ms"),
         *[F.sum(name).over(so_far).alias(name) for name in measures],
     )
-    has_any = reduce(operator.or_, [F.col(name) != 0 for name in measures])
-    return totals.where((F.col("first_end_ms") <= F.col("last_end_ms")) & has_any)
+    return non_empty(totals).where(reduce(operator.or_, [F.col(name) != 0 for name in measures]))
+
+
+def starting_later(spans: DataFrame, keys: Sequence[str], slide_ms: int, starts: Mapping[str, str]) -> DataFrame:
+    """Let each measure in ``starts`` count only from the window whose end the given column holds.
+
+    The spans stay as they are, and a negative one is added that cancels the measure in the windows before that.
+    """
+    measures = _measures(spans, [*keys, *starts.values()])
+
+    def cancellation(measure: str, start: str) -> Column:
+        amounts = [(-F.col(name) if name == measure else F.lit(0)).alias(name) for name in measures]
+        return F.struct("first_end_ms", (F.col(start) - slide_ms).alias("last_end_ms"), *amounts)
+
+    parts = [F.struct(*SPAN, *measures), *[cancellation(measure, start) for measure, start in starts.items()]]
+    return non_empty(spans.select(*keys, F.inline(F.array(*parts))))
+
+
+def non_empty(spans: DataFrame) -> DataFrame:
+    """The spans that hold at least one window."""
+    return spans.where(F.col("first_end_ms") <= F.col("last_end_ms"))
 
 
 def with_first_new_end(panes: DataFrame, keys: Sequence[str], slide_ms: int) -> DataFrame:
@@ -118,7 +126,7 @@ def with_first_new_end(panes: DataFrame, keys: Sequence[str], slide_ms: int) ->
 def first_appearances(panes: DataFrame, keys: Sequence[str], slide_ms: int) -> DataFrame:
     """Each pane as the span of just those windows in which it is its key's earliest."""
     shortened = with_first_new_end(panes, keys, slide_ms).withColumn("first_end_ms", F.col("first_new_end_ms"))
-    return shortened.where(F.col("first_end_ms") <= F.col("last_end_ms")).drop("first_new_end_ms")
+    return non_empty(shortened).drop("first_new_end_ms")
 
 
 def window_ends(slide_ms: Column | int) -> Column:
@@ -146,3 +154,7 @@ def window_counts(events: DataFrame, spec: RankingSpec = DEFAULT_SPEC, keys: Seq
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` ahead of a fan-out, which adaptive execution cannot see and would give too few tasks."""
     return rows.repartition(parallelism(rows.sparkSession), *keys)
+
+
+def _measures(spans: DataFrame, others: Sequence[str]) -> list[str]:
+    return [name for name in spans.columns if name not in (*SPAN, *others)]

@@ -55,7 +55,7 @@ def trending_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both outputs of one stream of the log files: all final counts (``agg``) and the net top five (``result``)."""
     replay, output = Replay.of_lines(_lines(spark, data_dir)), scratch_folder(spark, "two-outputs")
-    files.counts_and_ranking_job(spark, replay.inbox, output).play(replay)
+    files.counts_and_ranking_job(spark, replay.inbox, output).play(replay, finish=True)
     counts, ranking = files.counts_output(spark, output).read(), net_rows(files.result_output(spark, output).read())
     both = counts.unionByName(ranking, allowMissingColumns=True)
     return both.select("label", "item_id", "cnt", "window_end_ms", "row_num")
@@ -67,7 +67,7 @@ def trending_folder_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     job = files.folder_watch_job(spark, replay.inbox, f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint")
     replay.deliver()
     job.catch_up()
-    job.play(replay)
+    job.play(replay, finish=True)
     return files.watched_ranking(spark, f"{work}/table").read()
 
 

@@ -34,6 +34,13 @@ def top_n_on_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return BatchLog(spark, table, RANKING).read()
 
 
+def final_flush(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top five of all windows when the stream's input ends, which closes those that event time has not."""
+    replay, table, checkpoint = _replay(spark, data_dir, EVENT_ORDER)
+    windows.ranking_job(replay.stream(), table, checkpoint).play(replay, finish=True)
+    return BatchLog(spark, table, RANKING).read()
+
+
 def stream_dedup_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each closed window's top five when an event that was sent again counts once."""
     replay, table, checkpoint = _replay(spark, data_dir, EVENT_ORDER, "user_id", "category_id")
@@ -65,15 +72,15 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_buy_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase with the place that its item held in the top five on show at that moment."""
-    replay, table, checkpoint = _replay(spark, data_dir, EVENT_ORDER)
-    signals.purchase_attribution_job(replay.stream(), table, checkpoint).play(replay)
+    replay, table, checkpoint = _replay(spark, data_dir, EVENT_ORDER, "action_id")
+    signals.purchase_attribution_job(replay.stream(), table, checkpoint).play(replay, finish=True)
     return BatchLog(spark, table, signals.TAGGED_PURCHASES).read()
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, with their views and distinct items. More than half an hour's pause starts a new one."""
     replay, table, checkpoint = _replay(spark, data_dir, EVENT_ORDER, "user_id")
-    sessions.sessions_job(replay.stream(), table, checkpoint).play(replay)
+    sessions.sessions_job(replay.stream(), table, checkpoint).play(replay, finish=True)
     return BatchLog(spark, table, sessions.SESSIONS).read()
 
 
@@ -101,7 +108,7 @@ def stream_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replay(spark: SparkSession, data_dir: str, order: str, *more_columns: str) -> tuple[Replay, str, str]:
     """A replay of only the columns that a job reads, and new places for its table and its checkpoint."""
-    columns = dict.fromkeys(["action_id", "item_id", "behavior", "ts_s", order, *more_columns])
-    replay = Replay(read_actions(spark, data_dir).select(*columns), [order, "action_id"])
+    columns = dict.fromkeys(["item_id", "behavior", "ts_s", order, *more_columns])
+    replay = Replay(read_actions(spark, data_dir).select(*columns), order)
     work = scratch_folder(spark, "stream")
     return replay, f"{work}/table", f"{work}/checkpoint"

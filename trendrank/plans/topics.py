@@ -41,7 +41,7 @@ def trending_resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of the topic, read in the order in which the broker stored it: each valid message once."""
     messages, work = _shop_messages(spark, data_dir), scratch_folder(spark, "archive")
-    replay = Replay(messages.drop("msg_key"), ["appended_at", *topics.MESSAGE_ID])
+    replay = Replay(messages.drop("msg_key"), "appended_at")
     topic = RecordedTopic(SHOP_TOPIC, messages, replay.stream())
     topics.archive_job(spark, topic, f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint").play(replay)
     return topics.archive_table(spark, f"{work}/table").read().drop("event_date")

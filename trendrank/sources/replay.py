@@ -1,7 +1,6 @@
 """Playing stored history to a streaming job, to rebuild its output or to try it before it goes live."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +21,13 @@ ROWS_PER_PARTITION_ID = 2**33
 
 
 class Replay:
-    """A table cut into consecutive slices of ``order``, which appear in the ``inbox`` folder one at a time.
+    """A table cut into consecutive slices by its ``order`` column, which appear in the ``inbox`` folder one by one.
 
-    A slice is one micro-batch's worth of files, so a job holds the state of one slice at a time. The last
-    column of ``order`` should break ties, so that a crowded instant can be cut too. The files are Parquet, or with
-    ``as_log_files`` the text of the column ``line_text``.
+    A slice is one micro-batch's worth of files, so a job holds the state of one slice at a time. The files are
+    Parquet, or with ``as_log_files`` the text of the column ``line_text``.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], as_log_files: bool = False, slices: int | None = None):
+    def __init__(self, rows: DataFrame, order: str, as_log_files: bool = False, slices: int | None = None):
         spark = rows.sparkSession
         root = Folder(spark, scratch_folder(spark, "replay"))
         self._waiting = root / "waiting"
@@ -38,7 +36,8 @@ class Replay:
 
         files_per_slice = parallelism(spark)
         slices = slices or min(max(math.ceil(rows.count() / (files_per_slice * ROWS_PER_TASK)), MIN_SLICES), MAX_SLICES)
-        ordered = rows.repartitionByRange(slices * files_per_slice, *order)
+        # Breaking ties by input partition lets a crowded instant be cut too.
+        ordered = rows.repartitionByRange(slices * files_per_slice, order, F.spark_partition_id())
         sliced = ordered.withColumn("slice", F.expr(f"spark_partition_id() div {files_per_slice}"))
         if as_log_files:
             numbered = sliced.withColumn("row_no", F.monotonically_increasing_id() % ROWS_PER_PARTITION_ID)
@@ -50,13 +49,13 @@ class Replay:
     @classmethod
     def of_lines(cls, lines: DataFrame, slices: int | None = None) -> "Replay":
         """A table of lines as log files in event-time order. Invalid lines have no time and come first."""
-        return cls(with_valid_ts(lines), ["ts_s", "line_no"], as_log_files=True, slices=slices)
+        return cls(with_valid_ts(lines), "ts_s", as_log_files=True, slices=slices)
 
     @classmethod
     def of_messages(cls, messages: DataFrame, slices: int | None = None) -> "Replay":
         """A table of messages in event-time order. Invalid messages have no time and come first."""
         timed = with_valid_ts(decode_messages(messages)).drop("line_text")
-        return cls(timed, ["ts_s", "partition_no", "msg_offset"], slices=slices)
+        return cls(timed, "ts_s", slices=slices)
 
     @property
     def inbox(self) -> str:

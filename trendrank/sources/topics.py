@@ -7,7 +7,7 @@ Both kinds stream ``topic, partition_no, msg_offset, appended_at, msg_key, msg_v
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +24,11 @@ Start = str | Mapping[int, int]
 
 
 class Topic(Protocol):
-    """A topic as one consumer group reads it."""
+    """A topic as one consumer group reads it. If it ``redelivers``, a stream may hold the same offset again."""
 
     name: str
     group: str | None
+    redelivers: ClassVar[bool]
 
     def offsets(self, position: str) -> dict[int, int]:
         """For every partition, the offset that stands for ``"earliest"`` or ``"latest"``."""
@@ -52,6 +53,9 @@ class KafkaTopic:
     group: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
+    # Spark reads a broker by ranges of offsets, each of them once.
+    redelivers: ClassVar[bool] = False
+
     def offsets(self, position: str) -> dict[int, int]:
         return dict.fromkeys(self._partitions(), KAFKA_POSITIONS[position])
 
@@ -96,6 +100,8 @@ class RecordedTopic:
     feed: DataFrame
     group: str | None = None
 
+    redelivers: ClassVar[bool] = True
+
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, name: str, group: str | None = None) -> "RecordedTopic":
         """The topic whose messages appear as Parquet files in ``folder``."""

@@ -56,6 +56,11 @@ class Folder:
         files, path = self._hadoop
         files.delete(path, True)
 
+    def remove_at_exit(self) -> None:
+        """Delete this folder when the application ends. Only for a caller that made it in this run."""
+        files, path = self._hadoop
+        files.deleteOnExit(path)
+
     def staging(self) -> "Folder":
         """A fresh path inside this folder that readers skip, for writing what one rename will publish."""
         return self / f"_staging-{uuid.uuid4().hex}"
@@ -98,8 +103,7 @@ class Folder:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir``. It goes away when the application ends."""
     folder = (Folder(spark, _shared_root(spark)) / f"trendrank-{purpose}-{uuid.uuid4().hex}").create()
-    files, path = folder._hadoop
-    files.deleteOnExit(path)
+    folder.remove_at_exit()
     return folder.path
 
 

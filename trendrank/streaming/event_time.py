@@ -11,6 +11,7 @@ from trendrank.spec import MAX_TS_S, RankingSpec
 from trendrank.storage import Folder
 
 END_OF_TIME_S = 2 * MAX_TS_S
+SALTS = 4096
 
 
 class EndOfInput:
@@ -59,7 +60,12 @@ def drop_repeats(events: DataFrame, identity: Sequence[str], spec: RankingSpec)
 
     An event is remembered until its last window closes. That is as long as it can count anywhere, so one that is
     late for only some of its windows still gets through, once.
+
+    Spark shuffles all rows before it drops any, so a flood of copies would meet in one task. They are first salted
+    and thinned to one per salt. The salts are seeded, so a retried task draws the same ones.
     """
     last_window_end = F.timestamp_millis(last_window_end_ms("ts_s", spec.size_s, spec.slide_s))
-    distinct = retimed(events, last_window_end).dropDuplicates([*identity, "event_time"])
-    return retimed(distinct, F.timestamp_seconds("ts_s"))
+    key = [*identity, "event_time"]
+    salt = F.floor(F.rand(seed=0) * SALTS)
+    thinned = retimed(events, last_window_end).withColumn("salt", salt).dropDuplicates([*key, "salt"])
+    return retimed(thinned.drop("salt").dropDuplicates(key), F.timestamp_seconds("ts_s"))

@@ -53,14 +53,13 @@ class StreamJob:
 
     def finish(self) -> None:
         """Process the input that is there now as the last there will be, closing whatever is open."""
-        if self.end_of_input is None:
-            raise ValueError("this job has no end of input; only event time closes its windows")
+        end_of_input = self._end_of_input()
         self.catch_up()
-        self.end_of_input.declare()
+        end_of_input.declare()
         self.catch_up()
 
-    def play(self, replay: Replay) -> None:
-        """Run over the rest of a replay, a slice per micro-batch. If the job's input can end, it ends there."""
+    def play(self, replay: Replay, finish: bool = False) -> None:
+        """Run over the rest of a replay, a slice per micro-batch. With ``finish``, the job's input ends there."""
 
         def handle_and_deliver(batch: DataFrame, batch_id: int) -> None:
             self._handle(batch, batch_id)
@@ -70,8 +69,8 @@ class StreamJob:
         query = self._start(handle_and_deliver)
         try:
             query.processAllAvailable()
-            if self.end_of_input:
-                self.end_of_input.declare()
+            if finish:
+                self._end_of_input().declare()
                 query.processAllAvailable()
         finally:
             query.stop()
@@ -97,6 +96,11 @@ class StreamJob:
 
         return replace(self, rows=self.rows.unionByName(rejects, allowMissingColumns=True), publish=publish_both)
 
+    def _end_of_input(self) -> EndOfInput:
+        if self.end_of_input is None:
+            raise ValueError("this job cannot be finished; it has nothing open, or only event time closes it")
+        return self.end_of_input
+
     def _start(self, handle: Publisher, **trigger) -> StreamingQuery:
         spark = self.rows.sparkSession
         writer = self.rows.writeStream.outputMode(self.output_mode).option("checkpointLocation", str(self.checkpoint))

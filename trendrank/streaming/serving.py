@@ -25,13 +25,18 @@ def live_ranking_table(spark: SparkSession, table: str) -> VersionedTable:
 
 
 def live_ranking_job(
-    events: DataFrame, table: str, changelog: str, checkpoint: str, spec: RankingSpec = DEFAULT_SPEC
+    events: DataFrame,
+    table: str,
+    changelog: str,
+    checkpoint: str,
+    spec: RankingSpec = DEFAULT_SPEC,
+    delay_s: int | None = None,
 ) -> StreamJob:
     """Keep every window's ranking current as views arrive, however late, and log each revision.
 
     Counts only grow, so a window's new leaders are among its stored ones and the items whose counts just changed. A
-    batch therefore costs what it brings, not what came before. As no view may be dropped, the counts are never
-    evicted from the stream's state.
+    batch therefore costs what it brings, not what came before. The counts stay in the stream's state for good,
+    unless a ``delay_s`` says how long after its end a window may still be revised.
     """
     stored = live_ranking_table(events.sparkSession, table)
     log = BatchLog(events.sparkSession, changelog, RANKING_CHANGES)
@@ -48,7 +53,8 @@ def live_ranking_job(
             log.append(changes_between(before, after), batch_id)
             stored.replace(after.select("*", window_date), dates, batch_id=batch_id)
 
-    return StreamJob(window_counts(events, spec), publish, checkpoint, output_mode="update")
+    timed = events if delay_s is None else with_watermark(events, delay_s)
+    return StreamJob(window_counts(timed, spec), publish, checkpoint, output_mode="update")
 
 
 def category_leaderboard(spark: SparkSession, table: str) -> VersionedTable:

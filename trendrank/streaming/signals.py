@@ -86,15 +86,24 @@ def threshold_alerts_job(
     log = BatchLog(events.sparkSession, table, ALERTS)
 
     def publish(closed: DataFrame, batch_id: int) -> None:
-        alerts = closed.select(*crossings.columns).dropna().join(closed.select(*seconds.columns).dropna(), ITEM_WINDOW)
-        later = Window.partitionBy(*ITEM_WINDOW).orderBy(F.desc("ts_s")).rowsBetween(Window.unboundedPreceding, -1)
-        alerts = alerts.withColumn("cnt_by_then", F.col("cnt") - F.coalesce(F.sum("views").over(later), F.lit(0)))
-        reached = alerts.where(F.col("cnt_by_then") >= threshold).groupBy(*crossings.columns)
-        log.append(reached.agg(F.min("ts_s").alias("reached_ts_s")), batch_id)
+        alerts, newest_seconds = (closed.select(*part.columns).dropna() for part in (crossings, seconds))
+        log.append(_with_reached_ts(alerts, newest_seconds, threshold), batch_id)
 
     return StreamJob(crossings.unionByName(seconds, allowMissingColumns=True), publish, checkpoint)
 
 
+def _with_reached_ts(alerts: DataFrame, newest_seconds: DataFrame, threshold: int) -> DataFrame:
+    """Add the first second by which each alert's count, less the views of later seconds, was at the threshold."""
+    later = Window.partitionBy(*ITEM_WINDOW).orderBy(F.desc("ts_s")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        alerts.join(newest_seconds, ITEM_WINDOW)
+        .withColumn("cnt_by_then", F.col("cnt") - F.zeroifnull(F.sum("views").over(later)))
+        .where(F.col("cnt_by_then") >= threshold)
+        .groupBy(*alerts.columns)
+        .agg(F.min("ts_s").alias("reached_ts_s"))
+    )
+
+
 def purchase_attribution_job(
     events: DataFrame, table: str, checkpoint: str, spec: RankingSpec = DEFAULT_SPEC, delay_s: int = 0
 ) -> StreamJob:

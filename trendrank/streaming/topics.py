@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from trendrank.functions.time import utc_date
 from trendrank.operators.events import valid_events
 from trendrank.operators.ranking import as_reports, top_n
+from trendrank.operators.windows import window_counts
 from trendrank.schemas import EVENTS, REPORTS
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.console import print_reports
@@ -16,6 +17,7 @@ from trendrank.sinks.quarantine import quarantine_log, quarantine_rows
 from trendrank.sources.topics import EARLIEST, LATEST, Start, Topic, committed_offsets, decode_messages
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
 from trendrank.storage import Folder, cached
+from trendrank.streaming.event_time import with_watermark
 from trendrank.streaming.job import StreamJob
 from trendrank.streaming.windows import distinct_counts, ranking_of_counts
 
@@ -39,7 +41,7 @@ def report_job(
     """Consume a topic without end and append each window's text report once event time has passed its end."""
     lines = decode_messages(topic.stream(_first_start(spark, checkpoint, lambda: topic.pinned(start))))
     # Times are whole seconds, so passing a window's end takes one second more than reaching it.
-    counts = distinct_counts(valid_events(lines), MESSAGE_ID, spec, delay_s + 1)
+    counts = _closed_counts(topic, lines, spec, delay_s + 1)
     log = BatchLog(spark, table, REPORTS)
 
     def publish(closed: DataFrame, batch_id: int) -> None:
@@ -73,7 +75,7 @@ def takeover_job(
         return topic.offsets(uncommitted) | committed_offsets(commits, topic.group, topic.name)
 
     lines = decode_messages(topic.stream(_first_start(spark, checkpoint, where_the_group_stopped)))
-    counts = distinct_counts(valid_events(lines), MESSAGE_ID, spec, delay_s)
+    counts = _closed_counts(topic, lines, spec, delay_s)
     return ranking_of_counts(counts, table, checkpoint, spec.top_n).validating(lines, quarantine)
 
 
@@ -105,6 +107,12 @@ def archive_job(
     return StreamJob(messages, publish, checkpoint, stateful=False)
 
 
+def _closed_counts(topic: Topic, lines: DataFrame, spec: RankingSpec, delay_s: int) -> DataFrame:
+    if topic.redelivers:
+        return distinct_counts(valid_events(lines), MESSAGE_ID, spec, delay_s)
+    return window_counts(with_watermark(valid_events(lines), delay_s), spec)
+
+
 def _overlapping_batches(marks: Folder, batch: DataFrame, batch_id: int) -> range:
     """The earlier batches that may hold one of this batch's messages.
 

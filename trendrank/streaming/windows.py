@@ -1,10 +1,11 @@
 """Jobs that append a result for each window of a stream of typed events, once, when event time closes it.
 
 A window's state is dropped as it closes, and all its rows come out in one micro-batch, where they can be ranked like
-a table. The end of the input closes nothing.
+a table.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from trendrank.operators.windows import aggregate_windows, window_counts
 from trendrank.schemas import RANKING
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
-from trendrank.streaming.event_time import drop_repeats, with_watermark
+from trendrank.streaming.event_time import EndOfInput, drop_repeats, with_watermark
 from trendrank.streaming.job import StreamJob
 
 EVENT_IDENTITY = ["user_id", "item_id", "category_id", "ts_s"]
@@ -58,8 +59,10 @@ def category_audience_job(
 def ranking_job(
     events: DataFrame, table: str, checkpoint: str, spec: RankingSpec = DEFAULT_SPEC, delay_s: int = 0
 ) -> StreamJob:
-    """Append each window's leading items."""
-    return ranking_of_counts(window_counts(with_watermark(events, delay_s), spec), table, checkpoint, spec.top_n)
+    """Append each window's leading items. ``finish`` closes the windows that are still open."""
+    end_of_input = EndOfInput(events.sparkSession, checkpoint)
+    counts = window_counts(with_watermark(end_of_input.follow(events), delay_s), spec)
+    return replace(ranking_of_counts(counts, table, checkpoint, spec.top_n), end_of_input=end_of_input)
 
 
 def deduplicated_ranking_job(
