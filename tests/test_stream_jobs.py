@@ -14,6 +14,8 @@ from tests.helpers import (
     T0,
     action,
     arrow_table,
+    brute_counts,
+    brute_ranking,
     drop_log,
     drop_parquet,
     instant,
@@ -136,6 +138,16 @@ def test_a_live_ranking_retracts_a_displaced_item_however_late_the_views(spark,
     assert rows_of(serving.live_ranking_table(spark, rig.table).read().select("item_id", "cnt")) == [(2, 2), (5, 1)]
 
 
+@pytest.mark.parametrize("spec", [RankingSpec(size_s=25, slide_s=10, top_n=2), RankingSpec(size_s=200, slide_s=7)])
+def test_a_live_ranking_agrees_with_brute_force_on_uneven_windows(spark, rig, tmp_path, spec):
+    views = [(i % 7, 37 * i % 400) for i in range(90)]
+    job = serving.live_ranking_job(rig.events(), rig.table, tmp_path / "log", rig.checkpoint, spec)
+    for part in (views[:50], views[50:]):
+        rig.send(job, *[action(*view) for view in part])
+    stored = serving.live_ranking_table(spark, rig.table).read().drop("window_date")
+    assert rows_of(stored) == brute_ranking(brute_counts(views, spec), spec.top_n)
+
+
 def test_a_live_ranking_with_a_delay_forgets_old_counts_but_keeps_their_ranking(spark, rig, tmp_path):
     job = serving.live_ranking_job(rig.events(), rig.table, tmp_path / "log", rig.checkpoint, HOURLY, delay_s=60)
     assert rig.send(job, action(1, T0), action(9, T0 + 3660, "buy")) == [0]

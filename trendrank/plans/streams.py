@@ -100,7 +100,7 @@ def category_leaderboard_upsert(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of each item's all-time totals and latest category."""
-    replay, table, checkpoint = _replay(spark, data_dir, ARRIVAL_ORDER, "category_id")
+    replay, table, checkpoint = _replay(spark, data_dir, ARRIVAL_ORDER, "action_id", "category_id")
     serving.item_totals_job(replay.stream(), table, checkpoint).play(replay)
     totals = serving.item_totals_table(spark, table).read()
     return totals.select("item_id", *serving.TOTALS, "last_ts_s", "category.category_id")

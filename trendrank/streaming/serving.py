@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from trendrank.functions.time import utc_date_of_ms
 from trendrank.operators.changelog import changes_between
+from trendrank.operators.events import select_behavior, with_event_time
 from trendrank.operators.ranking import top_n
-from trendrank.operators.windows import window_counts
+from trendrank.operators.windows import SPAN, window_counts, with_span
 from trendrank.schemas import RANKING, RANKING_CHANGES
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.output import by_partition
 from trendrank.sinks.versioned import VersionedTable
 from trendrank.spec import BUY, CART, DEFAULT_SPEC, FAVOURITE, VIEW, RankingSpec
 from trendrank.storage import cached
-from trendrank.streaming.event_time import with_watermark
+from trendrank.streaming.event_time import retimed, with_watermark
 from trendrank.streaming.job import StreamJob
 
+MAX_WINDOWS_PER_BLOCK = 24
 TOTALS = {"view_count": VIEW, "fav_count": FAVOURITE, "cart_count": CART, "buy_count": BUY}
 
 
@@ -36,16 +38,16 @@ def live_ranking_job(
 
     Counts only grow, so a window's new leaders are among its stored ones and the items whose counts just changed. A
     batch therefore costs what it brings, not what came before. The counts stay in the stream's state for good,
-    unless a ``delay_s`` says how long after its end a window may still be revised.
+    unless a ``delay_s`` says how long after its end a window must stay open to revision.
     """
     stored = live_ranking_table(events.sparkSession, table)
     log = BatchLog(events.sparkSession, changelog, RANKING_CHANGES)
     window_date = utc_date_of_ms("window_end_ms").alias("window_date")
 
-    def publish(changed_counts: DataFrame, batch_id: int) -> None:
+    def publish(changed_blocks: DataFrame, batch_id: int) -> None:
         if stored.has_batch(batch_id):
             return
-        with cached(top_n(changed_counts, spec.top_n)) as challengers:
+        with cached(top_n(_counts_in(changed_blocks, spec), spec.top_n)) as challengers:
             dates = stored.partitions_of(challengers.select(window_date))
             before = stored.read(dates).drop("window_date")
             latest = challengers.unionByName(before).groupBy("item_id", "window_end_ms").agg(F.max("cnt").alias("cnt"))
@@ -53,8 +55,31 @@ def live_ranking_job(
             log.append(changes_between(before, after), batch_id)
             stored.replace(after.select("*", window_date), dates, batch_id=batch_id)
 
+    return StreamJob(_count_blocks(events, spec, delay_s), publish, checkpoint, output_mode="update")
+
+
+def _count_blocks(events: DataFrame, spec: RankingSpec, delay_s: int | None) -> DataFrame:
+    """Each item's ``counts`` for a block of consecutive windows, latest first. The latest ends at ``event_time``.
+
+    No window has to come out on its own, so a state row can hold many, and a view updates two rows and not twelve.
+    """
     timed = events if delay_s is None else with_watermark(events, delay_s)
-    return StreamJob(window_counts(timed, spec), publish, checkpoint, output_mode="update")
+    views = with_span(select_behavior(timed, spec.behavior), spec.size_s, spec.slide_s)
+    windows_per_block = min(spec.size_s // spec.slide_s, MAX_WINDOWS_PER_BLOCK)
+    block_ms = windows_per_block * spec.slide_ms
+    block_ends = [F.col(end) + F.pmod(spec.size_ms - F.col(end), F.lit(block_ms)) for end in SPAN]
+    blocks = views.withColumn("block_end_ms", F.explode(F.sequence(*block_ends, F.lit(block_ms).cast("bigint"))))
+
+    window_ends = [F.col("block_end_ms") - back * spec.slide_ms for back in range(windows_per_block)]
+    counts = F.array(*[F.count_if(end_ms.between(*map(F.col, SPAN))) for end_ms in window_ends])
+    by_block = retimed(with_event_time(blocks), F.timestamp_millis("block_end_ms")).groupBy("item_id", "event_time")
+    return by_block.agg(counts.alias("counts"))
+
+
+def _counts_in(blocks: DataFrame, spec: RankingSpec) -> DataFrame:
+    windows = blocks.select("item_id", "event_time", F.posexplode("counts").alias("back", "cnt"))
+    window_end_ms = F.unix_millis("event_time") - F.col("back").cast("bigint") * spec.slide_ms
+    return windows.where(F.col("cnt") > 0).select("item_id", window_end_ms.alias("window_end_ms"), "cnt")
 
 
 def category_leaderboard(spark: SparkSession, table: str) -> VersionedTable:
