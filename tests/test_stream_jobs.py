@@ -32,9 +32,10 @@ from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.quarantine import quarantine_log
 from trendrank.sources.tables import read_parquet, stream_parquet
 from trendrank.sources.topics import EARLIEST, LATEST, KafkaTopic, RecordedTopic
-from trendrank.streaming import files, serving, sessions, topics, windows
+from trendrank.streaming import files, serving, sessions, signals, topics, windows
 
 HOURLY = RankingSpec(slide_s=3600)
+UNEVEN = RankingSpec(size_s=25, slide_s=10, top_n=2)
 
 
 class Rig:
@@ -138,8 +139,8 @@ def test_a_live_ranking_retracts_a_displaced_item_however_late_the_views(spark,
     assert rows_of(serving.live_ranking_table(spark, rig.table).read().select("item_id", "cnt")) == [(2, 2), (5, 1)]
 
 
-@pytest.mark.parametrize("spec", [RankingSpec(size_s=25, slide_s=10, top_n=2), RankingSpec(size_s=200, slide_s=7)])
-def test_a_live_ranking_agrees_with_brute_force_on_uneven_windows(spark, rig, tmp_path, spec):
+@pytest.mark.parametrize("spec", [UNEVEN, RankingSpec(size_s=200, slide_s=7)])
+def test_a_live_ranking_and_its_changelog_agree_with_brute_force(spark, rig, tmp_path, spec):
     views = [(i % 7, 37 * i % 400) for i in range(90)]
     job = serving.live_ranking_job(rig.events(), rig.table, tmp_path / "log", rig.checkpoint, spec)
     for part in (views[:50], views[50:]):
@@ -147,6 +148,15 @@ def test_a_live_ranking_agrees_with_brute_force_on_uneven_windows(spark, rig, tm
     stored = serving.live_ranking_table(spark, rig.table).read().drop("window_date")
     assert rows_of(stored) == brute_ranking(brute_counts(views, spec), spec.top_n)
 
+    log, replayed = BatchLog(spark, tmp_path / "log", RANKING_CHANGES), []
+    for batch_id in log.batch_ids():
+        for is_add, *row in rows_of(log.read([batch_id])):
+            if is_add:
+                replayed.append(tuple(row))
+            else:
+                replayed.remove(tuple(row))
+    assert sorted(replayed) == rows_of(stored)
+
 
 def test_a_live_ranking_with_a_delay_forgets_old_counts_but_keeps_their_ranking(spark, rig, tmp_path):
     job = serving.live_ranking_job(rig.events(), rig.table, tmp_path / "log", rig.checkpoint, HOURLY, delay_s=60)
@@ -162,6 +172,32 @@ def test_a_newer_shorter_ranking_clears_a_categorys_other_positions(spark, rig):
     assert rows_of(board) == [(1, 4, end_ms(7200), 1, 1), (2, 3, end_ms(3600), 1, 1)]
 
 
+def test_alerts_agree_with_brute_force_on_uneven_windows(rig):
+    views = [(i % 2, i * i % 131) for i in range(50)]
+    job = signals.threshold_alerts_job(rig.events(), rig.table, rig.checkpoint, threshold=4, spec=UNEVEN)
+    rig.send(job, *[action(*view) for view in views], action(9, 999, "buy"))
+
+    counts, expected = brute_counts(views, UNEVEN), []
+    for (item, end), cnt in sorted(counts.items()):
+        if cnt >= 4 > counts[item, end - UNEVEN.slide_ms]:
+            times = sorted(ts_s for of, ts_s in views if of == item and 0 < end // 1000 - ts_s <= UNEVEN.size_s)
+            expected.append((item, end, cnt, counts[item, end - UNEVEN.slide_ms], times[3]))
+    assert len(expected) > 2 and rig.written(signals.ALERTS) == expected
+
+
+def test_a_purchase_gets_the_ranking_that_ended_last_even_if_that_closed_batches_ago(rig):
+    job = signals.purchase_attribution_job(rig.events(), rig.table, rig.checkpoint, UNEVEN)
+    rig.send(job, action(1, 14), action(1, 14, "buy"), action(2, 15))
+    rig.send(job, action(1, 24, "buy"), action(2, 24, "buy"), action(2, 25, "buy"))
+    job.finish()
+    assert {row[1:] for row in rig.written(signals.TAGGED_PURCHASES)} == {
+        (1, 14, 5000, None, None),
+        (1, 24, 15000, 1, 1),
+        (2, 24, 15000, None, None),
+        (2, 25, 25000, 2, 1),
+    }
+
+
 def test_a_session_is_over_only_after_more_than_the_gap(rig):
     job = sessions.sessions_job(rig.events(), rig.table, rig.checkpoint)
     rig.send(job, action(1, T0), action(9, T0 + 1800, "buy"))

@@ -13,6 +13,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 DEFAULTS = {
     # Split a hot join key even when the following aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows fan out into windows after a shuffle, so even a small partition is worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Sketches and short lists are small; the stock limit of 128 groups a task falls back to sorting far too early.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }

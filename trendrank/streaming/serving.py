@@ -52,6 +52,7 @@ def live_ranking_job(
             before = stored.read(dates).drop("window_date")
             latest = challengers.unionByName(before).groupBy("item_id", "window_end_ms").agg(F.max("cnt").alias("cnt"))
             after = top_n(latest, spec.top_n)
+            # The log comes first: once the table has the batch, a retry could no longer tell what changed.
             log.append(changes_between(before, after), batch_id)
             stored.replace(after.select("*", window_date), dates, batch_id=batch_id)
 

@@ -128,8 +128,10 @@ def _overlapping_batches(marks: Folder, batch: DataFrame, batch_id: int) -> rang
         return any(partition in reached and first <= reached[partition] for partition, first, _ in ranges)
 
     if not (marks / f"{batch_id}.json").exists():
-        before = reached_by(batch_id - 1)
-        marks.write_json(f"{batch_id}.json", before | {p: max(last, before.get(p, last)) for p, _, last in ranges})
+        greatest = reached_by(batch_id - 1)
+        for partition, _, last in ranges:
+            greatest[partition] = max(last, greatest.get(partition, last))
+        marks.write_json(f"{batch_id}.json", greatest)
     return range(bisect.bisect_left(range(batch_id), True, key=reaches_this_batch), batch_id)
 
 
