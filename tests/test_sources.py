@@ -26,7 +26,7 @@ def test_a_long_file_is_restored_in_parts_under_one_name(spark, tmp_path):
 
 def test_a_replay_delivers_every_row_once_in_order(spark, sample_dir):
     actions = read_actions(spark, sample_dir)
-    replay = Replay(actions, "ts_s", slices=4)
+    replay = Replay(actions, "ts_s", min_slices=4)
     assert [replay.deliver() for _ in range(5)] == [True] * 4 + [False]
 
     delivered = spark.read.parquet(replay.inbox)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendrank.functions.time import HOUR_S, first_window_end_ms, floor_to, whole_steps
-from trendrank.operators.events import is_counted, select_behavior
+from trendrank.operators.events import select_behavior
 from trendrank.operators.joins import as_lookup
 from trendrank.operators.ranking import top_n, top_n_of_spans
 from trendrank.operators.running import ARRIVAL_BLOCK_BITS, WINDOW_BLOCK_BITS, with_max_before
@@ -36,11 +36,11 @@ CANDIDATE_DELAYS_S = (0, 10, 60, 300, 1800, 7200, 86400)
 
 def watermark_steps(actions: DataFrame) -> DataFrame:
     """Each arrival that moved event time forward: to ``watermark_s``, by ``advance_s``, which is null for the first."""
-    firsts = _with_received_us(actions).groupBy("ts_s").agg(F.min("received_us").alias("received_us"))
-    instants = firsts.groupBy("received_us").agg(F.max("ts_s").alias("watermark_s"))
-    steps = with_max_before(instants, "watermark_s", "received_us", "before_s", ARRIVAL_BLOCK_BITS)
-    advance_s = F.col("watermark_s") - F.col("before_s")
-    return steps.where(advance_s.isNull() | (advance_s > 0)).select(*instants.columns, advance_s.alias("advance_s"))
+    instants = _watermarks(_first_arrivals(actions))
+    advance_s = F.col("latest_ts_s") - F.col("watermark_s")
+    return instants.where(advance_s.isNull() | (advance_s > 0)).select(
+        "received_us", F.col("latest_ts_s").alias("watermark_s"), advance_s.alias("advance_s")
+    )
 
 
 def closing_times(actions: DataFrame, delays_s: Sequence[int] = (0,), spec: RankingSpec = DEFAULT_SPEC) -> DataFrame:
@@ -85,22 +85,14 @@ def counts_as_streamed(actions: DataFrame, delay_s: int = 0, spec: RankingSpec =
 
 def find_late_views(actions: DataFrame, spec: RankingSpec = DEFAULT_SPEC) -> DataFrame:
     """The views that miss a window when there is no delay, with their watermark and how many windows they miss."""
-    arrivals = with_span(_with_received_us(actions), spec.size_s, spec.slide_s)
-    instants = arrivals.groupBy("received_us").agg(
-        F.max("ts_s").alias("latest_ts_s"),
-        F.min(F.when(is_counted(spec.behavior), F.col("first_end_ms"))).alias("earliest_end_ms"),
-    )
-    watermarks = with_max_before(instants, "latest_ts_s", "received_us", "watermark_s", ARRIVAL_BLOCK_BITS)
-    watermark_ms = F.col("watermark_s") * 1000
-    with_late_views = watermarks.where(F.col("earliest_end_ms") <= watermark_ms).select("received_us", "watermark_s")
+    firsts = materialize(_first_arrivals(actions))
+    views = _with_first_open_end(actions, closing_times(firsts, [0], spec), [0], spec)
+    missed = whole_steps(F.col("open_0") - F.col("first_end_ms"), spec.slide_ms).alias("windows_missed")
+    late = materialize(views.select("action_id", "item_id", "ts_s", "received_at", missed).where("windows_missed > 0"))
 
-    missed = whole_steps(F.least("last_end_ms", watermark_ms) - F.col("first_end_ms"), spec.slide_ms) + 1
-    return (
-        select_behavior(arrivals, spec.behavior)
-        .join(as_lookup(with_late_views), "received_us")
-        .where(F.col("first_end_ms") <= watermark_ms)
-        .select("action_id", "item_id", "ts_s", "watermark_s", missed.alias("windows_missed"))
-    )
+    watermarks = _watermarks(firsts.unionByName(late.select(*firsts.columns)))
+    marked = _with_received_us(late).join(watermarks, "received_us")
+    return marked.select("action_id", "item_id", "ts_s", "watermark_s", "windows_missed")
 
 
 def delay_costs(
@@ -109,7 +101,8 @@ def delay_costs(
     """For each candidate delay: the views that miss some or all windows, the lost counts, and the changed rankings."""
     delays_s = sorted(set(delays_s))
     views = _with_first_open_end(actions, closing_times(actions, delays_s, spec), delays_s, spec)
-    panes = materialize(views.groupBy(*views.columns).agg(F.count("*").alias("cnt")))
+    open_ends = [f"open_{delay_s}" for delay_s in delays_s]
+    panes = materialize(views.groupBy("item_id", *SPAN, *open_ends).agg(F.count("*").alias("cnt")))
 
     def over_views(value: Column) -> Column:
         return F.coalesce(F.sum(F.col("cnt") * value.cast("bigint")), F.lit(0))
@@ -147,10 +140,21 @@ def _with_received_us(actions: DataFrame) -> DataFrame:
     return actions.dropna(subset=["ts_s"]).withColumn("received_us", F.unix_micros("received_at"))
 
 
+def _first_arrivals(actions: DataFrame) -> DataFrame:
+    """The first action of each second of event time to arrive. No other action can move the watermark."""
+    return actions.groupBy("ts_s").agg(F.min("received_at").alias("received_at"))
+
+
+def _watermarks(actions: DataFrame) -> DataFrame:
+    """Per instant of arrival, the ``latest_ts_s`` that came then and the ``watermark_s`` that it met."""
+    instants = _with_received_us(actions).groupBy("received_us").agg(F.max("ts_s").alias("latest_ts_s"))
+    return with_max_before(instants, "latest_ts_s", "received_us", "watermark_s", ARRIVAL_BLOCK_BITS)
+
+
 def _with_first_open_end(
     actions: DataFrame, closings: DataFrame, delays_s: Sequence[int], spec: RankingSpec
 ) -> DataFrame:
-    """Each view's item and span and, per delay, ``open_<delay>``: its first window that was still open on arrival.
+    """Each view with its span and, per delay, ``open_<delay>``: its first window that was still open on arrival.
 
     That lies one slide past the span if all had closed.
     """
@@ -174,7 +178,7 @@ def _with_first_open_end(
 
     views = with_span(select_behavior(_with_received_us(actions), spec.behavior), spec.size_s, spec.slide_s)
     open_ends = [first_open_end(F.col(str(delay_s))).alias(f"open_{delay_s}") for delay_s in delays_s]
-    return views.join(closings_ahead, "first_end_ms").select("item_id", *SPAN, *open_ends)
+    return views.join(closings_ahead, "first_end_ms").select(*views.columns, *open_ends)
 
 
 def _changed_rankings(panes: DataFrame, delays_s: Sequence[int], spec: RankingSpec) -> DataFrame:

@@ -39,8 +39,7 @@ def full_ranking(
 def top_per_category(actions: DataFrame, spec: RankingSpec = DEFAULT_SPEC) -> DataFrame:
     """The leading items of each category and window. A view counts under its own category, if it names one."""
     spans = count_spans(actions.where(F.col("category_id").isNotNull()), spec, ["category_id", "item_id"])
-    ranked = top_n(each_window(spans, spec.slide_ms), spec.top_n, ["window_end_ms", "category_id"])
-    return ranked.select("category_id", *RANKED)
+    return top_n_of_spans(spans, spec.top_n, spec.slide_ms, ["category_id"]).select("category_id", *RANKED)
 
 
 def top_by_viewers(actions: DataFrame, spec: RankingSpec = DEFAULT_SPEC) -> DataFrame:

@@ -22,7 +22,8 @@ def append_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lateness_counts(spark: SparkSession, data_dir: str, delay_s: int = 600) -> DataFrame:
     """The window counts of the actions as they really arrived, waiting ten minutes for stragglers."""
-    replay, table, checkpoint = _replay(spark, data_dir, ARRIVAL_ORDER)
+    # Spark finds a row late only from the third micro-batch on.
+    replay, table, checkpoint = _replay(spark, data_dir, ARRIVAL_ORDER, min_slices=4)
     windows.counts_job(replay.stream(), table, checkpoint, delay_s=delay_s).play(replay)
     return BatchLog(spark, table, COUNTS).read()
 
@@ -106,9 +107,11 @@ def stream_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("item_id", *serving.TOTALS, "last_ts_s", "category.category_id")
 
 
-def _replay(spark: SparkSession, data_dir: str, order: str, *more_columns: str) -> tuple[Replay, str, str]:
+def _replay(
+    spark: SparkSession, data_dir: str, order: str, *more_columns: str, min_slices: int | None = None
+) -> tuple[Replay, str, str]:
     """A replay of only the columns that a job reads, and new places for its table and its checkpoint."""
     columns = dict.fromkeys(["item_id", "behavior", "ts_s", order, *more_columns])
-    replay = Replay(read_actions(spark, data_dir).select(*columns), order)
+    replay = Replay(read_actions(spark, data_dir).select(*columns), order, min_slices=min_slices)
     work = scratch_folder(spark, "stream")
     return replay, f"{work}/table", f"{work}/checkpoint"

@@ -27,7 +27,7 @@ class Replay:
     Parquet, or with ``as_log_files`` the text of the column ``line_text``.
     """
 
-    def __init__(self, rows: DataFrame, order: str, as_log_files: bool = False, slices: int | None = None):
+    def __init__(self, rows: DataFrame, order: str, as_log_files: bool = False, min_slices: int | None = None):
         spark = rows.sparkSession
         root = Folder(spark, scratch_folder(spark, "replay"))
         self._waiting = root / "waiting"
@@ -35,7 +35,8 @@ class Replay:
         self._schema = rows.schema
 
         files_per_slice = parallelism(spark)
-        slices = slices or min(max(math.ceil(rows.count() / (files_per_slice * ROWS_PER_TASK)), MIN_SLICES), MAX_SLICES)
+        needed = math.ceil(rows.count() / (files_per_slice * ROWS_PER_TASK))
+        slices = max(min(needed, MAX_SLICES), min_slices or MIN_SLICES)
         # Breaking ties by input partition lets a crowded instant be cut too.
         ordered = rows.repartitionByRange(slices * files_per_slice, order, F.spark_partition_id())
         sliced = ordered.withColumn("slice", F.expr(f"spark_partition_id() div {files_per_slice}"))
@@ -47,15 +48,15 @@ class Replay:
         self._slices = sorted(map(int, self._waiting.values_of("slice")))
 
     @classmethod
-    def of_lines(cls, lines: DataFrame, slices: int | None = None) -> "Replay":
+    def of_lines(cls, lines: DataFrame) -> "Replay":
         """A table of lines as log files in event-time order. Invalid lines have no time and come first."""
-        return cls(with_valid_ts(lines), "ts_s", as_log_files=True, slices=slices)
+        return cls(with_valid_ts(lines), "ts_s", as_log_files=True)
 
     @classmethod
-    def of_messages(cls, messages: DataFrame, slices: int | None = None) -> "Replay":
+    def of_messages(cls, messages: DataFrame) -> "Replay":
         """A table of messages in event-time order. Invalid messages have no time and come first."""
         timed = with_valid_ts(decode_messages(messages)).drop("line_text")
-        return cls(timed, "ts_s", slices=slices)
+        return cls(timed, "ts_s")
 
     @property
     def inbox(self) -> str:
