@@ -61,6 +61,12 @@ def test_the_topic_command_starts_at_given_offsets(run, tmp_path):
     assert run(f"topic-report {source} {locations} --console --run catch-up") == f"{FIRST_REPORT}\n"
 
 
+def test_a_loaded_table_feeds_a_ranking_stream(spark, run, log_file, tmp_path):
+    run(f"load --input-dir {log_file.parent} --table {tmp_path}/events --quarantine {tmp_path}/q")
+    run(f"ranking --events {tmp_path}/events --table {tmp_path}/t --checkpoint {tmp_path}/c --run finish")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/t").drop("batch")) == SMALL_LOG_RANKING
+
+
 def test_the_backfill_command_takes_a_date_range(spark, run, sample_dir, tmp_path):
     dates = "--first-date 2025-10-23 --last-date 2025-10-24"
     run(f"backfill --actions {sample_dir}/shop_actions.parquet --table {tmp_path} {dates}")

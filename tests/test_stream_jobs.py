@@ -1,5 +1,6 @@
 """When streaming jobs emit, what they remember, and how they treat invalid input, which is made up for the tests."""
 
+import os
 from datetime import date
 
 import pytest
@@ -236,11 +237,12 @@ def test_a_strict_stream_fails_before_it_writes(spark, rig):
     assert files.counts_output(spark, rig.table).batch_ids() == []
 
 
-def test_a_file_is_loaded_once_and_late_lines_join_their_own_date(spark, rig):
+def test_a_file_of_any_age_is_loaded_once_and_late_lines_join_their_own_date(spark, rig):
     drop_log(rig.inbox, [line(1, 0), line(1, 0), "header"], "monday.csv")
     files.load_job(spark, rig.inbox, rig.table, rig.quarantine).catch_up()
     drop_log(rig.inbox, [line(1, 0), line(1, 0), "header"], "monday.csv")
     drop_log(rig.inbox, [line(2, 86400), line(3, 5)], "tuesday.csv")
+    os.utime(f"{rig.inbox}/tuesday.csv", (T0, T0))
     files.load_job(spark, rig.inbox, rig.table, rig.quarantine).catch_up()
 
     stored = files.event_table(spark, rig.table).read().select("event_date", "item_id", "file_name")

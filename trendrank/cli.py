@@ -99,6 +99,17 @@ HELP = {
     "max_files": "most files to take in one micro-batch",
     "start": 'earliest, latest, or first offsets by partition such as {"0": 120, "1": 88}',
     "uncommitted": "where partitions without a commit start",
+    "topic": "name of the topic",
+    "changelog": "folder for the add and retract rows",
+    "threshold": "count at which an item raises an alert",
+    "buckets": "partitions of the table, fixed by its first run",
+    "load_date": "date that names the load, as YYYY-MM-DD",
+    "first_date": "first UTC date to recompute, as YYYY-MM-DD",
+    "last_date": "last UTC date to recompute",
+    "hourly_before": "fold earlier UTC dates into hours, as YYYY-MM-DD",
+    "daily_before": "fold earlier UTC dates into days",
+    "name": "the query to run",
+    "data_dir": "folder of the shop's Parquet tables",
     "behavior": "the behavior to count",
     "size_s": "window length in seconds",
     "slide_s": "seconds between windows",
@@ -148,12 +159,14 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         for setting in inspect.signature(RankingSpec).parameters.values():
             _add_options(command, setting)
     elif kind is Topic:
-        command.add_argument("--topic", required=True, help="name of the topic")
+        command.add_argument("--topic", required=True, help=HELP["topic"])
         command.add_argument("--group", help="consumer group")
         location = command.add_mutually_exclusive_group(required=True)
         location.add_argument("--brokers", help="Kafka brokers as host:port,...")
         location.add_argument("--recorded", help="folder in which Parquet files of recorded messages appear")
-        command.add_argument("--source-option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
+        command.add_argument(
+            "--source-option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="for Kafka"
+        )
     elif kind is bool:
         command.add_argument(flag, action="store_true", help=about)
     elif kind is not SparkSession:

@@ -6,13 +6,12 @@ A log file is either a plain text file or, when it was written in parallel, a ``
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendrank.sources.tables import folder_stream_reader
+
 PARTS_FOLDER = "file_name="
 PART_LINE_BITS = 18
 BYTE_ORDER_MARK = "\ufeff"
 
-# Spark would skip files more than a week older than the newest, but a log that is delivered late still counts.
-ANY_FILE_AGE = "36500d"
-
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of one log file, or of all under a folder."""
@@ -21,10 +20,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The lines of log files as they appear under a folder: each file once, oldest first."""
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _with_file_name(reader.text(str(folder), recursiveFileLookup=True))
+    return _with_file_name(folder_stream_reader(spark, max_files).text(str(folder)))
 
 
 def write_lines(lines: DataFrame, folder: str) -> str:

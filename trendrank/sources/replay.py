@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendrank.operators.events import with_valid_ts
 from trendrank.session import parallelism
 from trendrank.sources.lines import as_written
+from trendrank.sources.tables import folder_stream_reader
 from trendrank.sources.topics import decode_messages
 from trendrank.storage import Folder, scratch_folder
 
@@ -64,8 +65,7 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """The rows of a Parquet replay, as they are delivered."""
-        reader = self._inbox.spark.readStream.schema(self._schema)
-        return reader.option("recursiveFileLookup", True).parquet(self.inbox)
+        return folder_stream_reader(self._inbox.spark).schema(self._schema).parquet(self.inbox)
 
     def deliver(self) -> bool:
         """Move the next slice into the inbox, all of its files at once. Returns whether there was one."""

@@ -1,6 +1,7 @@
 """The shop's Parquet tables. A data folder holds each as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SCHEMAS = {
     "shop_actions": (
@@ -18,6 +19,15 @@ SCHEMAS = {
     "events": "event_id BIGINT, ts TIMESTAMP, user_id BIGINT, event_type STRING, value DOUBLE, props STRING",
 }
 
+# Spark would skip files more than a week older than the newest, but one that is delivered late still counts.
+ANY_FILE_AGE = "36500d"
+
+
+def folder_stream_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader of all files that appear under a folder, at most ``max_files`` of them in a micro-batch."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Parquet files with the declared schema of table ``name``. Timestamps stored without a zone are read as UTC."""
@@ -26,7 +36,7 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Rows with the declared schema of table ``name``, as their Parquet files appear in ``folder``."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(str(folder), recursiveFileLookup=True)
+    return folder_stream_reader(spark).schema(SCHEMAS[name]).parquet(str(folder))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
