@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trendrank.operators.joins import sized_for_join
-from trendrank.storage import materialize
+from trendrank.storage import materialize, scratch_tables
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -43,11 +43,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in MapReduce and Beyond", 2014). Edges never multiply, and a chain takes iterations logarithmic in its length.
     """
     links = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    links = materialize(links.where("high <> low").distinct())
-    while not _is_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    roots = links.select(F.col("low").alias("high"), "low").distinct()
-    return links.unionByName(roots).toDF("node", "component")
+    with scratch_tables(edges.sparkSession) as scratch:
+        links = scratch.table(links.where("high <> low").distinct())
+        while not _is_stars(links):
+            before, halfway = links, scratch.table(_large_star(links))
+            links = scratch.table(_small_star(halfway))
+            scratch.drop(before, halfway)
+        roots = links.select(F.col("low").alias("high"), "low").distinct()
+        return materialize(links.unionByName(roots).toDF("node", "component"))
 
 
 def _least_neighbours(links: DataFrame, name: str) -> DataFrame:

@@ -10,10 +10,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from trendrank.session import is_local
+from trendrank.session import configured, is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+STEP_SETTINGS = {
+    # Once a step's result is stored, its shuffle files only take up disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 class Folder:
     """A path on the file system that Spark reads and writes."""
@@ -85,11 +91,15 @@ class Folder:
 
     def write_json(self, name: str, content: dict) -> None:
         """Add a small JSON file to this folder. It appears whole or not at all."""
+        self.write_bytes(name, json.dumps(content).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file to this folder. It appears whole or not at all."""
         staged = self.staging()
         files, path = staged._hadoop
         stream = files.create(path, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         staged.move_to(self / name)
@@ -109,10 +119,41 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that back, which cuts the lineage reliably."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+class Scratch:
+    """The intermediate tables of one computation."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, Folder] = {}
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for a table that the computation's result does not read."""
+        folder = Folder(self._spark, scratch_folder(self._spark, "step"))
+        stored = _store(rows, folder.path)
+        self._folders[stored] = folder
+        return stored
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that ``table`` returned."""
+        for stored in tables:
+            self._folders.pop(stored).remove()
+
+    def drop_all(self) -> None:
+        self.drop(*self._folders)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Scratch]:
+    """A block of steps that leave neither their intermediate tables nor their shuffle files behind."""
+    scratch = Scratch(spark)
+    try:
+        with configured(spark, STEP_SETTINGS):
+            yield scratch
+    finally:
+        scratch.drop_all()
 
 
 @contextmanager
@@ -125,6 +166,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/data")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:
