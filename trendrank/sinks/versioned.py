@@ -1,7 +1,9 @@
-"""Tables that are updated from their own content, a few partitions at a time and all or nothing."""
+"""Tables that are updated a few partitions at a time, all or nothing."""
 
 from collections import deque
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,34 +16,63 @@ MANIFEST = "_manifest.json"
 # How many updates a reader has to finish before the files that it started with may go.
 RETAINED_UPDATES = 10
 
+# Appended parts are merged once so many of comparable size have gathered.
+PARTS_PER_MERGE = 8
+
+
+class Part(NamedTuple):
+    """The files that one version wrote for one partition."""
+
+    partition: str
+    version: int
+    files: int
+    size: int
+
+
+class Manifest(NamedTuple):
+    version: int
+    partition_by: str | None
+    parts: list[Part]
+    progress: dict
+
 
 class VersionedTable:
-    """A Parquet table whose every update is a new ``version=N`` folder holding only the replaced partitions.
+    """A Parquet table whose every update is a new ``version=N`` folder holding only the rows that it writes.
 
-    The folder's manifest says which version holds each partition, and which updates have been applied, so that a
-    retry can tell whether its first attempt went through. Read the table with ``read``: the folders also hold the
-    partitions that were replaced. The partition column, if any, must be a date or an integer and never null.
+    The folder's manifest says which parts make up the table, and which updates have been applied, so that a retry can
+    tell whether its first attempt went through. Read the table with ``read``: the folders also hold the parts that
+    were retired. The partition column, if any, must be a date or an integer.
+
+    Writers may overlap. One that finds its version number taken tries the next, and fails only if the parts that it
+    meant to retire are gone.
 
     A long-running writer removes those of its own versions that are no longer in use. What earlier runs wrote is left
     to the table's owner, and ``superseded`` lists what of it can go.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: str | None = None):
         self.folder = Folder(spark, path)
-        self.schema = StructType.fromDDL(schema)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.partition_by = partition_by
         self._own_versions: set[int] = set()
         self._recently_used: deque[set[int]] = deque(maxlen=RETAINED_UPDATES)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all. Later updates do not change the result."""
-        held = _manifest(self.folder)["partitions"]
-        wanted = held.keys() if partitions is None else held.keys() & set(map(str, partitions))
-        return self.folder.read_parquet([self._location(value, held[value]) for value in sorted(wanted)], self.schema)
+        return self.read_parts(self.parts(partitions))
+
+    def parts(self, partitions: Collection | None = None) -> list[Part]:
+        """The current parts of the given partitions, or of all, by partition and then by age."""
+        wanted = None if partitions is None else set(map(str, partitions))
+        return sorted(part for part in _manifest(self.folder).parts if wanted is None or part.partition in wanted)
+
+    def read_parts(self, parts: Collection[Part]) -> DataFrame:
+        folders = [self._within(self.folder / f"version={part.version}", part.partition) for part in parts]
+        return self.folder.read_parquet(folders, self.schema)
 
     def partitions(self) -> list[str]:
         """The values of the partition column that have rows, as text."""
-        return sorted(_manifest(self.folder)["partitions"])
+        return sorted({part.partition for part in self.parts()})
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into."""
@@ -49,7 +80,7 @@ class VersionedTable:
 
     def progress(self) -> dict:
         """What the updates so far have recorded about themselves."""
-        return _manifest(self.folder)["progress"]
+        return _manifest(self.folder).progress
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch has been applied, by an update that recorded ``batch_id``."""
@@ -58,29 +89,60 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, partitions: Collection | None = None, **progress) -> None:
         """Make ``rows`` the content of the given partitions, or of the table, and record ``progress`` with them."""
-        before = _manifest(self.folder)
-        version = before["version"] + 1
+        retired, staged = self.parts(partitions), self._stage(rows)
+        if partitions is not None and (stray := set(self._partitions_in(staged)) - set(map(str, partitions))):
+            raise ValueError(f"rows lie outside the partitions to replace: {sorted(stray)}")
+        self._commit(staged, retired, progress)
+
+    def append(self, rows: DataFrame, **progress) -> None:
+        """Add ``rows`` without touching the others, and record ``progress`` with them."""
+        self._commit(self._stage(rows), [], progress)
+
+    def adopt(self, written: Mapping[str, Folder]) -> None:
+        """Append folders that were written in the table's layout, each as an update that records its name."""
+        latest = None
+        for name, folder in written.items():
+            latest = self._commit(folder, [], {name: True}, latest)
+
+    def rewrite(self, parts: Collection[Part], arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Retire ``parts`` in favour of what ``arrange`` makes of their rows. Parts that are added meanwhile stay."""
+        if parts:
+            self._commit(self._stage(arrange(self.read_parts(parts))), parts, {})
+
+    def merge_small_parts(self, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Keep appended parts few. None is merged before the newer ones outweigh it, so a row is seldom rewritten."""
+        crowded = []
+        for _, parts in groupby(self.parts(), key=lambda part: part.partition):
+            parts = list(parts)
+            while parts and parts[0].size > sum(part.size for part in parts[1:]):
+                del parts[0]
+            crowded += parts if len(parts) >= PARTS_PER_MERGE else []
+        self.rewrite(crowded, combine)
+
+    def _stage(self, rows: DataFrame) -> Folder:
         staged = self.folder.staging()
         rows.to(self.schema).write.parquet(staged.path, partitionBy=self.partition_by)
-
-        written = staged.values_of(self.partition_by) if self.partition_by else [""]
-        kept = {}
-        if partitions is not None:
-            replaced = set(map(str, partitions))
-            if not replaced.issuperset(written):
-                raise ValueError(f"rows lie outside the partitions to replace: {sorted(set(written) - replaced)}")
-            kept = {value: held_in for value, held_in in before["partitions"].items() if value not in replaced}
-
-        manifest = {
-            "version": version,
-            "partition_by": self.partition_by,
-            "partitions": kept | dict.fromkeys(written, version),
-            "progress": before["progress"] | progress,
-        }
-        staged.write_json(MANIFEST, manifest)
-        staged.move_to(self.folder / f"version={version}")
+        return staged
+
+    def _commit(
+        self, staged: Folder, retired: Collection[Part], progress: dict, before: Manifest | None = None
+    ) -> Manifest:
+        before = before or _manifest(self.folder)
+        if not set(retired).issubset(before.parts):
+            raise ValueError(f"another writer has replaced the same rows of {self.folder.path}")
+        version = before.version + 1
+        added = [Part(value, version, *self._within(staged, value).usage()) for value in self._partitions_in(staged)]
+        parts = sorted(set(before.parts).difference(retired)) + added
+        manifest = Manifest(version, self.partition_by, parts, before.progress | progress)
+        staged.write_json(MANIFEST, manifest._asdict())
+        try:
+            staged.move_to(self.folder / f"version={version}")
+        except FileExistsError:
+            (staged / MANIFEST).remove()
+            return self._commit(staged, retired, progress)
         self._own_versions.add(version)
-        self._remove_own_unused(in_use={version, *kept.values()})
+        self._remove_own_unused(in_use={version, *(part.version for part in parts)})
+        return manifest
 
     def _remove_own_unused(self, in_use: set[int]) -> None:
         self._recently_used.append(in_use)
@@ -88,27 +150,30 @@ class VersionedTable:
             (self.folder / f"version={version}").remove()
             self._own_versions.remove(version)
 
-    def _location(self, value: str, version: int) -> Folder:
-        folder = self.folder / f"version={version}"
-        return folder / f"{self.partition_by}={value}" if self.partition_by else folder
+    def _partitions_in(self, version: Folder) -> list[str]:
+        return version.values_of(self.partition_by) if self.partition_by else [""]
+
+    def _within(self, version: Folder, partition: str) -> Folder:
+        return version / f"{self.partition_by}={partition}" if self.partition_by else version
 
 
 def superseded(spark: SparkSession, table: str) -> list[str]:
     """The folders of a versioned table that hold none of its current rows."""
     root = Folder(spark, table)
     manifest = _manifest(root)
-    held, column, unused = manifest["partitions"], manifest["partition_by"], []
-    for version in sorted(v for v in map(int, root.values_of("version")) if v < manifest["version"]):
+    column, unused = manifest.partition_by, []
+    for version in sorted(v for v in map(int, root.values_of("version")) if v < manifest.version):
         folder = root / f"version={version}"
-        if version in held.values():
-            unused += [folder / f"{column}={value}" for value in folder.values_of(column) if held.get(value) != version]
+        if held := {part.partition for part in manifest.parts if part.version == version}:
+            unused += [folder / f"{column}={value}" for value in folder.values_of(column) if value not in held]
         else:
             unused.append(folder)
     return [folder.path for folder in unused]
 
 
-def _manifest(root: Folder) -> dict:
+def _manifest(root: Folder) -> Manifest:
     version = max(map(int, root.values_of("version")), default=0)
     if not version:
-        return {"version": 0, "partition_by": None, "partitions": {}, "progress": {}}
-    return (root / f"version={version}").read_json(MANIFEST)
+        return Manifest(0, None, [], {})
+    stored = Manifest(**(root / f"version={version}").read_json(MANIFEST))
+    return stored._replace(parts=[Part(*part) for part in stored.parts])

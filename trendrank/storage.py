@@ -3,7 +3,7 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -48,6 +48,12 @@ class Folder:
         names = (status.getPath().getName() for status in files.listStatus(path))
         return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files under this folder, and their bytes."""
+        files, path = self._hadoop
+        summary = files.getContentSummary(path)
+        return summary.getFileCount(), summary.getLength()
+
     def move_to(self, target: "Folder") -> None:
         """Rename to a path that is not taken."""
         files, path = self._hadoop
@@ -56,6 +62,11 @@ class Folder:
             raise FileExistsError(target.path)
         if not files.rename(path, target_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
+        # If another writer took the path just now, the rename has moved this folder inside that writer's.
+        strayed = target / path.getName()
+        if files.isDirectory(target_path) and strayed.exists():
+            strayed.move_to(self)
+            raise FileExistsError(target.path)
 
     def remove(self) -> None:
         """Delete this folder. Only for a caller that made it in this run."""
@@ -89,6 +100,12 @@ class Folder:
         finally:
             stream.close()
 
+    def settle(self, name: str, choose: Callable[[], dict]) -> dict:
+        """The content of a small JSON file in this folder, which ``choose`` supplies the first time."""
+        if not (self / name).exists():
+            self.write_json(name, choose())
+        return self.read_json(name)
+
     def write_json(self, name: str, content: dict) -> None:
         """Add a small JSON file to this folder. It appears whole or not at all."""
         self.write_bytes(name, json.dumps(content).encode())
@@ -129,10 +146,10 @@ class Scratch:
         self._spark = spark
         self._folders: dict[DataFrame, Folder] = {}
 
-    def table(self, rows: DataFrame) -> DataFrame:
+    def table(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Like ``materialize``, for a table that the computation's result does not read."""
         folder = Folder(self._spark, scratch_folder(self._spark, "step"))
-        stored = _store(rows, folder.path)
+        stored = _store(rows, folder.path, partition_by)
         self._folders[stored] = folder
         return stored
 
@@ -166,8 +183,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/data")
+def _store(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/data", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
 
 
