@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trendrank.functions.time import DAY_S, floor_to, utc_date
 from trendrank.operators.events import select_behavior, signed_in_views
-from trendrank.operators.joins import as_lookup
+from trendrank.operators.joins import as_lookup, salted_join
 from trendrank.operators.ranking import top_items, top_n, top_n_of_spans
 from trendrank.operators.windows import SPAN, add_spans, count_spans, each_window, first_appearances, pane_totals
 from trendrank.spec import BUY, CART, DEFAULT_SPEC, RankingSpec
@@ -94,6 +94,6 @@ def viewed_with_leaders(actions: DataFrame, leaders: int = 5, companions: int =
     viewed = views.dropna(subset=["user_id"])
     audiences = viewed.join(as_lookup(leading), day_item).distinct()
     others = viewed.withColumnRenamed("item_id", "other_item_id").distinct()
-    pairs = others.join(audiences, ["view_date", "user_id"]).where(F.col("item_id") != F.col("other_item_id"))
+    pairs = salted_join(others, audiences, ["view_date", "user_id"]).where("item_id <> other_item_id")
     shared = pairs.groupBy(*day_item, "other_item_id").agg(F.count("*").alias("shared_viewers"))
     return top_n(shared, companions, day_item, by="shared_viewers", key="other_item_id")

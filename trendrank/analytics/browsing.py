@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from trendrank.operators.events import signed_in_views
 from trendrank.operators.graph import connected_components, page_rank
-from trendrank.operators.joins import as_lookup
+from trendrank.operators.joins import join_lookup, join_stored
 from trendrank.operators.sessions import item_steps
+from trendrank.storage import materialize
 
 
 def flow_scores(actions: DataFrame, iterations: int = 20) -> DataFrame:
@@ -24,11 +25,11 @@ def substitute_groups(actions: DataFrame, min_users: int = 2, one_viewer_in: int
     views = signed_in_views(actions)
     pairs = item_steps(views).groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
     links = pairs.agg(F.count_distinct("user_id").alias("users")).where(F.col("users") >= min_users)
-    audiences = as_lookup(views.groupBy("item_id").agg(F.count_distinct("user_id").alias("viewers")))
+    audiences = materialize(views.groupBy("item_id").agg(F.count_distinct("user_id").alias("viewers")))
     for end in ("a", "b"):
-        links = links.join(audiences.withColumnRenamed("item_id", end), end)
+        links = join_stored(links, audiences.withColumnRenamed("item_id", end), [end])
         links = links.where(F.col("users") * one_viewer_in >= F.col("viewers")).drop("viewers")
 
     members = connected_components(links).toDF("item_id", "group_id")
-    sizes = as_lookup(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
-    return members.join(sizes, "group_id").select("item_id", "group_id", "group_size")
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return join_lookup(members, sizes, ["group_id"]).select("item_id", "group_id", "group_size")

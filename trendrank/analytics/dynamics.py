@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trendrank.functions.time import HOUR_S, floor_to
 from trendrank.operators.events import select_behavior
+from trendrank.operators.joins import salted_join
 from trendrank.operators.ranking import top_items, top_n
 from trendrank.operators.windows import add_spans, each_window, pane_totals, spread, with_span
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
@@ -176,4 +177,4 @@ def trailing_counts(actions: DataFrame, span_s: int = HOUR_S) -> DataFrame:
     whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     count = F.sum("went").over(whole_block) + F.sum(F.col("came") - F.col("went")).over(block)
     counts = edges.withColumn("hour_cnt", count).where(F.col("came") > 0)
-    return views.join(counts, ["item_id", "ts_s"]).select(*views.columns, "hour_cnt")
+    return salted_join(views, counts, ["item_id", "ts_s"]).select(*views.columns, "hour_cnt")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trendrank.functions.time import HOUR_S, first_window_end_ms, floor_to, whole_steps
 from trendrank.operators.events import select_behavior
-from trendrank.operators.joins import as_lookup
+from trendrank.operators.joins import join_stored
 from trendrank.operators.ranking import top_n, top_n_of_spans
 from trendrank.operators.running import ARRIVAL_BLOCK_BITS, WINDOW_BLOCK_BITS, with_max_before
 from trendrank.operators.windows import (
@@ -156,19 +156,21 @@ def _with_first_open_end(
 ) -> DataFrame:
     """Each view with its span and, per delay, ``open_<delay>``: its first window that was still open on arrival.
 
-    That lies one slide past the span if all had closed.
+    That lies one slide past the span if all had closed. Most views arrive before any of their windows can close, which
+    one time per pane tells. Only the others are joined with all the closing times of their windows.
     """
     # Each window end gets the closing times of the windows from there on, as many as can hold one event.
     windows_per_event = math.ceil(spec.size_s / spec.slide_s)
     reach_ms = (windows_per_event - 1) * spec.slide_ms
     reaching = F.sequence(F.col("window_end_ms") - reach_ms, "window_end_ms", F.lit(spec.slide_ms).cast("bigint"))
-    closings_ahead = as_lookup(
+    closings_ahead = materialize(
         closings.withColumn("first_end_ms", F.explode(reaching))
         .groupBy("first_end_ms")
         .pivot("delay_s", list(delays_s))
-        .agg(F.sort_array(F.collect_list("closed_at_us"))),
-        entries_per_row=windows_per_event * len(delays_s),
+        .agg(F.sort_array(F.collect_list("closed_at_us")))
     )
+    pane_count = closings_ahead.count()
+    first_closings = closings_ahead.select("first_end_ms", F.get(str(min(delays_s)), 0).alias("first_closed_us"))
 
     def first_open_end(closed_at_us: Column) -> Column:
         received_us = F.col("received_us")
@@ -177,8 +179,12 @@ def _with_first_open_end(
         return F.least(F.col("first_end_ms") + missed_ms, F.col("last_end_ms") + spec.slide_ms)
 
     views = with_span(select_behavior(_with_received_us(actions), spec.behavior), spec.size_s, spec.slide_s)
-    open_ends = [first_open_end(F.col(str(delay_s))).alias(f"open_{delay_s}") for delay_s in delays_s]
-    return views.join(closings_ahead, "first_end_ms").select(*views.columns, *open_ends)
+    timed = join_stored(views, first_closings, ["first_end_ms"], max_rows=pane_count)
+    is_late = (F.col("first_closed_us") < F.col("received_us")).eqNullSafe(True)
+    entries = pane_count * windows_per_event * len(delays_s)
+    late = join_stored(timed.where(is_late), closings_ahead, ["first_end_ms"], max_rows=entries)
+    late = late.select(*views.columns, *(first_open_end(F.col(str(d))).alias(f"open_{d}") for d in delays_s))
+    return late.union(timed.where(~is_late).select(*views.columns, *["first_end_ms"] * len(delays_s)))
 
 
 def _changed_rankings(panes: DataFrame, delays_s: Sequence[int], spec: RankingSpec) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendrank.functions.time import DAY_S, HOUR_S, first_window_end_ms, floor_to, wall_clock
 from trendrank.operators.events import select_behavior, signed_in_views
-from trendrank.operators.joins import as_lookup
+from trendrank.operators.joins import as_lookup, join_lookup
 from trendrank.operators.ranking import KEYS_PER_TASK, key_ranges, number_all, top_n, top_n_of_spans
 from trendrank.operators.windows import (
     SPAN,
@@ -83,7 +83,7 @@ def top_with_ties(actions: DataFrame, spec: RankingSpec = DEFAULT_SPEC) -> DataF
     levels = per_count.groupBy("window_end_ms", "cnt").agg(F.sum("items").alias("tied_items"))
     at_or_above = F.sum("tied_items").over(Window.partitionBy("window_end_ms").orderBy(F.desc("cnt")))
     places = levels.withColumn("place", at_or_above - F.col("tied_items") + 1).where(F.col("place") <= spec.top_n)
-    placed = each_window(spans, spec.slide_ms).join(as_lookup(places), ["window_end_ms", "cnt"])
+    placed = join_lookup(each_window(spans, spec.slide_ms), places, ["window_end_ms", "cnt"])
     return placed.select("item_id", "window_end_ms", "cnt", "place", "tied_items")
 
 

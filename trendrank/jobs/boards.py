@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendrank.operators.joins import as_lookup
-from trendrank.operators.ranking import top_n_of_spans
+from trendrank.operators.ranking import GROUP_LIMIT_THRESHOLD, top_n_of_spans
 from trendrank.operators.windows import SPAN, add_spans, with_span
 from trendrank.sinks.output import publish_table
 from trendrank.spec import DEFAULT_SPEC
+from trendrank.storage import materialize
 
 KEY_FIELDS = ["item_id", "category_id", "user_id"]
 TALLY = ["key_field", "behavior", "size_s", "slide_s"]
@@ -38,16 +39,26 @@ def check_boards(settings: DataFrame) -> DataFrame:
 def rank_boards(actions: DataFrame, boards: DataFrame) -> DataFrame:
     """``board_id, window_end_ms, key_value, cnt, row_num`` for usable boards.
 
-    Boards that differ at most in their length share a tally, which is counted once.
+    Boards that differ at most in their length share a tally, which is counted once. Spark can cut short rankings
+    within each task, so tallies with a very long board are ranked apart and do not slow the others.
     """
-    tallies = as_lookup(boards.groupBy(*TALLY).agg(F.min("board_id").alias("tally_id")))
-    longest = boards.agg(F.max("top_n")).first()[0] or 1
+    tallies = as_lookup(boards.groupBy(*TALLY).agg(F.min("board_id").alias("tally_id"), F.max("top_n").alias("places")))
+    is_long = F.col("places") >= int(actions.sparkSession.conf.get(GROUP_LIMIT_THRESHOLD))
+    short_n, long_n = tallies.agg(*(F.max(F.when(kind, F.col("places"))) for kind in (~is_long, is_long))).first()
 
     key_value = F.coalesce(*[F.when(F.col("key_field") == name, F.col(name).cast("bigint")) for name in KEY_FIELDS])
     counted = actions.join(tallies, "behavior").withColumn("key_value", key_value).dropna(subset=["key_value", "ts_s"])
-    keys, slide_ms = ["tally_id", "slide_s", "key_value"], F.col("slide_s") * 1000
+    keys, slide_ms = ["tally_id", "slide_s", "places", "key_value"], F.col("slide_s") * 1000
     panes = with_span(counted, F.col("size_s"), F.col("slide_s")).groupBy(*keys, *SPAN).agg(F.count("*").alias("cnt"))
-    ranked = top_n_of_spans(add_spans(panes, keys, slide_ms), longest, slide_ms, ["tally_id"], key="key_value")
+
+    def rank(some_panes: DataFrame, n: int) -> DataFrame:
+        return top_n_of_spans(add_spans(some_panes, keys, slide_ms), n, slide_ms, ["tally_id"], key="key_value")
+
+    if long_n:
+        panes = materialize(panes)
+        ranked = rank(panes.where(~is_long), short_n or 1).unionByName(rank(panes.where(is_long), long_n))
+    else:
+        ranked = rank(panes, short_n or 1)
 
     members = boards.join(tallies, TALLY).select("tally_id", "board_id", "top_n")
     places = ranked.join(members, "tally_id").where(F.col("row_num") <= F.col("top_n"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from trendrank.operators.joins import sized_for_join
+from trendrank.operators.joins import join_stored
 from trendrank.storage import materialize, scratch_tables
 
 
@@ -13,27 +13,30 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     Scores sum to 1, so whatever does not flow along edges is shared by all nodes alike. That is a single number per
     iteration, and it covers the nodes without outgoing edges.
     """
-    edges = materialize(edges)
-    ends = edges.selectExpr("stack(2, src, weight, 0L, dst, 0L, weight) AS (node, weight_out, weight_in)")
-    nodes = materialize(ends.groupBy("node").agg(*[F.sum(name).alias(name) for name in ("weight_out", "weight_in")]))
-    node_count = max(nodes.count(), 1)
-
-    # A link without any share keeps a node that nothing points to among the receivers.
-    unreached = nodes.where(F.col("weight_in") == 0).selectExpr("node", "node AS dst", "0D AS share")
-    links = edges.withColumnRenamed("src", "node").join(sized_for_join(nodes, node_count), "node")
-    links = links.select("node", "dst", (F.col("weight") / F.col("weight_out")).alias("share"))
-    # With links stored by their target, an iteration adds nearly everything up before its shuffle.
-    links = materialize(links.unionByName(unreached).hint("rebalance", "dst"))
-
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
-    for _ in range(iterations):
-        sent = links.join(sized_for_join(scores, node_count), "node")
-        received = sent.groupBy("dst").agg(F.expr("sum(score * share) AS inflow"))
-        flow = Observation()
-        inflows = materialize(received.observe(flow, F.expr("coalesce(sum(inflow), 0) AS total")))
-        even_part = (1 - damping * flow.get.get("total", 0.0)) / node_count
-        scores = inflows.select("dst", even_part + damping * F.col("inflow")).toDF("node", "score")
-    return nodes.join(sized_for_join(scores, node_count), "node").select("node", "score", "weight_in")
+    with scratch_tables(edges.sparkSession) as scratch:
+        edges = scratch.table(edges.withColumnRenamed("src", "node"))
+        ends = edges.selectExpr("stack(2, node, weight, 0L, dst, 0L, weight) AS (node, weight_out, weight_in)")
+        nodes = scratch.table(ends.groupBy("node").agg(*[F.sum(name).alias(name) for name in ends.columns[1:]]))
+        node_count = max(nodes.count(), 1)
+
+        # A link without any share keeps a node that nothing points to among the receivers.
+        unreached = nodes.where(F.col("weight_in") == 0).selectExpr("node", "node AS dst", "0D AS share")
+        links = join_stored(edges, nodes, ["node"], max_rows=node_count)
+        links = links.select("node", "dst", (F.col("weight") / F.col("weight_out")).alias("share"))
+        # With links stored by their target, an iteration adds nearly everything up before its shuffle.
+        links = scratch.table(links.unionByName(unreached).hint("rebalance", "dst"))
+
+        scores, outdated = nodes.select("node", F.lit(1 / node_count).alias("score")), edges
+        for _ in range(iterations):
+            sent = join_stored(links, scores, ["node"], max_rows=node_count)
+            received = sent.groupBy("dst").agg(F.expr("sum(score * share) AS inflow"))
+            flow = Observation()
+            inflows = scratch.table(received.observe(flow, F.expr("coalesce(sum(inflow), 0) AS total")))
+            scratch.drop(outdated)
+            even_part = (1 - damping * flow.get.get("total", 0.0)) / node_count
+            scores = inflows.select("dst", even_part + damping * F.col("inflow")).toDF("node", "score")
+            outdated = inflows
+        return materialize(nodes.join(scores, "node").select("node", "score", "weight_in"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Joining a large, possibly skewed table with a derived one that is usually small."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,19 +10,62 @@ from trendrank.storage import materialize
 BROADCAST_ROWS_SETTING = "spark.trendrank.broadcastRows"
 BROADCAST_ROWS = 1_000_000
 
+ROWS_PER_SALT_SETTING = "spark.trendrank.rowsPerSalt"
+ROWS_PER_SALT = 1_000_000
+
+# Bounds the list of salted keys that is broadcast. A key beyond it holds at most one in so many rows.
+SALTED_KEYS = 10_000
 
-def as_lookup(rows: DataFrame, entries_per_row: int = 1) -> DataFrame:
+
+def as_lookup(rows: DataFrame) -> DataFrame:
     """Store a table of narrow rows, count it, and mark it for broadcast only if it is small.
 
-    A broadcast spares the other side its shuffle. A larger table is joined by shuffle, and as it is then read from
-    storage rather than from an aggregate, adaptive execution is free to split the other side's hot keys. A row that
-    holds arrays counts as ``entries_per_row`` rows.
+    A broadcast spares the other side its shuffle. Use ``join_lookup`` where that side may have hot keys.
     """
     stored = materialize(rows)
-    return sized_for_join(stored, stored.count() * entries_per_row)
+    return sized_for_join(stored, stored.count())
 
 
 def sized_for_join(rows: DataFrame, max_rows: int) -> DataFrame:
     """Mark a table of at most ``max_rows`` narrow rows for broadcast if that is within the session's limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
-    return F.broadcast(rows) if max_rows <= limit else rows.hint("merge")
+    return F.broadcast(rows) if fits_broadcast(rows, max_rows) else rows.hint("merge")
+
+
+def fits_broadcast(rows: DataFrame, max_rows: int) -> bool:
+    return max_rows <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Store ``lookup`` and ``join_stored`` it."""
+    return join_stored(rows, materialize(lookup), keys, how)
+
+
+def join_stored(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", max_rows: int | None = None
+) -> DataFrame:
+    """Join a stored ``lookup`` by broadcast if it is small, and else by ``salted_join``.
+
+    It is counted unless ``max_rows`` gives its size, in which each entry of an array counts as a row.
+    """
+    if fits_broadcast(lookup, lookup.count() if max_rows is None else max_rows):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join that spreads each hot key of ``rows`` over as many tasks as its size calls for.
+
+    Only the partners of hot keys are copied. Finding those keys takes a further pass over the keys of ``rows``.
+    """
+    rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("key_hash")
+    sizes = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
+    hot = F.broadcast(sizes.where("salts > 1").orderBy(F.desc("salts"), "key_hash").limit(SALTED_KEYS))
+
+    salts = F.coalesce("salts", F.lit(1))
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
+    left, right = (
+        side.select("*", key_hash).join(hot, "key_hash", "left").select(*side.columns, own_salt.alias("salt"))
+        for side, own_salt in ((rows, salt), (other, F.explode(F.sequence(F.lit(0), salts - 1))))
+    )
+    return left.join(right, [*keys, "salt"], how).drop("salt")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendrank.functions.time import floor_to
+from trendrank.operators.joins import salted_join
 from trendrank.session import parallelism
 from trendrank.spec import VISIT_GAP_S
 from trendrank.storage import materialize
@@ -44,7 +45,7 @@ def with_session_bounds(pieces: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFram
         .withColumn("end_ts_s", F.max("to_s").over(Window.partitionBy("user_id", "start_ts_s")))
         .select("user_id", "slot_s", "start_ts_s", "end_ts_s")
     )
-    return pieces.join(bounds, ["user_id", "slot_s"])
+    return salted_join(pieces, bounds, ["user_id", "slot_s"])
 
 
 def summarise_sessions(pieces: DataFrame) -> DataFrame:
