@@ -51,6 +51,12 @@ def test_the_forecast_beats_repeating_the_last_hour(spark, held_out_dir):
     assert ((predicted - actual) ** 2).sum() < 0.8 * ((last - actual) ** 2).sum()
 
 
+def test_an_item_whose_views_pick_up_within_the_hour_is_forecast_to_rise(spark, held_out_dir):
+    surge = [action(-5, CUTOFF_S - 1 - 7 * user, user=user) for user in range(40)]
+    forecast = next_hour.forecast_views(read_actions(spark, held_out_dir).union(actions_frame(spark, surge)), CUTOFF_S)
+    assert forecast.where("item_id = -5").first().predicted_cnt > 40
+
+
 def test_chances_beat_a_constant_and_the_last_hours_leaders(spark, held_out_dir):
     result = estimates.predict_next_top_five(spark, held_out_dir)
     (chance, reported), (_, led, _, leads) = predictions_and_truth(result, held_out_dir)
@@ -91,6 +97,8 @@ def test_clusters_are_tighter_than_the_busiest_quarters(spark, held_out_dir):
     assert (result[:, :3] == np.column_stack([items[:, 0], counts.sum(axis=1), counts.argmax(axis=1)])).all()
     assert set(result[:, 3]) == {0, 1, 2, 3}
     assert cost(result[:, 3]) < cost(counts.reshape(-1, 4, 6).sum(axis=2).argmax(axis=1))
+    centres = np.array([shares[result[:, 3] == label].mean(axis=0) for label in range(4)])
+    assert (((shares[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == result[:, 3]).all()
 
 
 def test_equal_profiles_share_a_cluster_and_rare_items_have_none(spark):
@@ -139,6 +147,13 @@ def test_a_companion_of_ones_own_item_comes_before_a_more_popular_item(spark):
     assert rows_of(lists.where("user_id <= 2")) == [(1, 1, 2), (1, 2, 3), (1, 3, 4), (2, 1, 3), (2, 2, 1), (2, 3, 2)]
 
 
+def test_a_list_is_read_as_far_down_as_a_user_has_seen_it(spark):
+    spokes = [action(item, T0 + step, user=spoke) for spoke in range(1, 201) for step, item in enumerate([0, spoke])]
+    crawler = [action(item, T0 + 3600 * item, user=0) for item in range(199)]
+    lists = recommend.recommend(actions_frame(spark, spokes + crawler))
+    assert rows_of(lists.where("user_id = 0")) == [(0, 1, 199), (0, 2, 200)]
+
+
 def test_forged_audiences_are_flagged_and_a_real_rush_is_not(spark, sample_dir):
     actions = read_actions(spark, sample_dir)
     shoppers = [user for (user,) in ask(sample_dir, "SELECT user_id FROM steps GROUP BY 1 ORDER BY 1 LIMIT 50")]
@@ -146,6 +161,7 @@ def test_forged_audiences_are_flagged_and_a_real_rush_is_not(spark, sample_dir):
     # Four audiences made up for the test, the last of them honest.
     audiences = {-11: [shoppers[0]] * 60, -12: [None] * 60, -13: range(-100, -40), -14: shoppers}
     added = [action(item, noon_s + i, user=user) for item, users in audiences.items() for i, user in enumerate(users)]
+    added += [action(10 * user - decoy, noon_s - decoy, user=user) for user in audiences[-13] for decoy in range(3)]
 
     audit = inflation.audit_ranking(actions.union(actions_frame(spark, added))).collect()
     verdicts = {row.item_id: row for row in audit if row.window_end_ms == (noon_s + 300) * 1000}

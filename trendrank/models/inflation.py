@@ -1,8 +1,9 @@
 """Finding places in a ranking that seem to be owed to manipulated views.
 
 Views are forged in three ways: one account reloading a page, a flood of signed-out requests, and throwaway accounts
-that look at nothing else. All three also occur innocently, so how much of each is normal is learned from the data.
-What an item has beyond that in a window is excess, and the rest are its plausible views.
+that buy nothing and are gone within a day, whatever decoys they view. All three also occur innocently, so how much of
+each is normal is learned from the data. What an item has beyond that in a window is excess, and the rest are its
+plausible views.
 """
 
 from dataclasses import dataclass
@@ -10,11 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendrank.operators.events import select_behavior
-from trendrank.operators.joins import as_lookup
+from trendrank.functions.time import DAY_S
+from trendrank.operators.joins import join_lookup
 from trendrank.operators.ranking import top_n_of_spans
 from trendrank.operators.windows import SPAN, add_spans, count_spans
-from trendrank.spec import DEFAULT_SPEC, RankingSpec
+from trendrank.spec import BUY, DEFAULT_SPEC, RankingSpec
 from trendrank.storage import materialize
 
 REPEAT_QUANTILE = 0.995
@@ -31,11 +32,11 @@ class NormalAudience:
 
 
 def viewer_spans(actions: DataFrame, spec: RankingSpec = DEFAULT_SPEC) -> DataFrame:
-    """Each user's views of each item, as spans of windows. ``is_throwaway`` marks users who viewed only one item."""
-    views = select_behavior(actions, spec.behavior)
-    users = views.groupBy("user_id").agg((F.min("item_id") == F.max("item_id")).alias("is_throwaway"))
+    """Each user's views of each item, as spans of windows. ``is_throwaway`` marks accounts without a history."""
+    is_throwaway = (F.max("ts_s") - F.min("ts_s") < DAY_S) & (F.count_if(F.col("behavior") == BUY) == 0)
+    users = actions.dropna(subset=["user_id"]).groupBy("user_id").agg(is_throwaway.alias("is_throwaway"))
     spans = count_spans(actions, spec, ["item_id", "user_id"])
-    return spans.join(as_lookup(users.where("is_throwaway")), "user_id", "left").fillna(False)
+    return join_lookup(spans, users.where("is_throwaway"), ["user_id"], "left").fillna(False)
 
 
 def learn_normal_audience(viewers: DataFrame) -> NormalAudience:

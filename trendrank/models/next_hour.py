@@ -6,7 +6,7 @@ at ``H`` is made from views before ``H``, for the items that had any in the hour
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,13 +14,8 @@ from trendrank.functions.time import DAY_S, HOUR_S, floor_to, utc_hour_of_day
 from trendrank.operators.events import select_behavior
 from trendrank.operators.joins import as_lookup
 from trendrank.operators.ranking import top_n
-from trendrank.storage import materialize
+from trendrank.storage import cached, materialize
 
-# An item is steady if it was viewed in this many of the past 24 hours and is not surging.
-STEADY_HOURS = 22
-# Growth beyond this factor, plus a few views, is a surge.
-SURGE_FACTOR = 3
-SURGE_MARGIN = 10
 # Just enough regularisation to keep a fit defined when features coincide or classes separate.
 RIDGE = 1e-6
 
@@ -52,27 +47,23 @@ def hourly_features(actions: DataFrame, cutoff_s: int) -> DataFrame:
 
 
 def forecast_views(actions: DataFrame, cutoff_s: int) -> DataFrame:
-    """``predicted_cnt`` beside ``actual_cnt`` for the 24 hours from ``cutoff_s``, by linear regression.
+    """``predicted_cnt`` beside ``actual_cnt`` for the 24 hours from ``cutoff_s``, by Poisson regression.
 
-    Steady items follow the shop's daily rhythm and the others fade, so each kind has its own coefficients. The onset
-    of a surge cannot be foreseen and would swamp the squared error, so such hours are left out of the training.
+    Items that are viewed all day follow the shop's daily rhythm and the others fade, so every coefficient shifts with
+    the share of the past day's hours in which the item was viewed. All hours before the cut-off are learned from, and
+    an item whose views are picking up within the hour is forecast to rise.
     """
     rows = hourly_features(actions, cutoff_s)
     rhythm = F.lit(_daily_rhythm(rows.where(F.col("hour_s") <= cutoff_s)))
     last_share, next_share = rhythm[utc_hour_of_day(F.col("hour_s") - HOUR_S)], rhythm[utc_hour_of_day("hour_s")]
-    last_cnt = F.col("last_cnt")
-    in_rhythm = last_cnt * F.least(next_share / last_share, F.lit(SURGE_FACTOR))
-    is_steady = (F.col("active_hours") >= STEADY_HOURS) & (last_cnt <= SURGE_FACTOR * F.col("day_cnt") * last_share)
-    rows = rows.withColumns({"is_steady": is_steady, "in_rhythm": in_rhythm})
-
-    terms = [F.lit(1), *map(F.col, ["last_cnt", "in_rhythm", "quarter_cnt", "recent_cnt", "viewers"])]
-    features = [term * kind.cast("double") for kind in (F.col("is_steady"), ~F.col("is_steady")) for term in terms]
-    foreseeable = F.col("actual_cnt") <= SURGE_FACTOR * F.col("in_rhythm") + SURGE_MARGIN
-    training = rows.where((F.col("hour_s") < cutoff_s) & foreseeable)
-
-    model = LinearRegression(fitIntercept=False, regParam=RIDGE, solver="normal")
-    predicted = F.greatest(_fit(model, training, features, "actual_cnt"), F.lit(0.0))
-    predicted = F.when(F.col("is_steady"), predicted).otherwise(F.least(predicted, last_cnt))
+    rows = rows.withColumns({"usual_cnt": F.col("day_cnt") * next_share, "swing": next_share / last_share})
+
+    counts = map(F.log1p, ["quarter_cnt", "recent_cnt", "viewers", "usual_cnt"])
+    terms = [F.log("last_cnt"), F.log("swing"), *counts]
+    steadiness = F.col("active_hours") / 24
+    features = [*terms, steadiness, *(term * steadiness for term in terms)]
+    model = GeneralizedLinearRegression(family="poisson", regParam=RIDGE, tol=1e-4)
+    predicted = _fit(model, rows.where(F.col("hour_s") < cutoff_s), features, "actual_cnt")
     return _predictions(rows, cutoff_s, predicted.alias("predicted_cnt"), "actual_cnt")
 
 
@@ -105,17 +96,20 @@ def _daily_rhythm(rows: DataFrame) -> list[float]:
     return [count / sum(views) for count in views]
 
 
-def _fit(learner: LinearRegression | LogisticRegression, rows: DataFrame, features: list[Column], label: str) -> Column:
+def _fit(
+    learner: GeneralizedLinearRegression | LogisticRegression, rows: DataFrame, features: list[Column], label: str
+) -> Column:
     """Fit a model and return its prediction as a plain expression. With no variety to learn from, it is a constant."""
     vector = array_to_vector(F.array(*features))
     examples = rows.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
     least, greatest = examples.agg(F.min("label"), F.max("label")).first()
     if least == greatest:
         return F.lit(least or 0.0)
-    model = learner.fit(examples)
+    with cached(examples):
+        model = learner.fit(examples)
     weights = model.coefficients.toArray().tolist()
     score = sum((weight * feature for weight, feature in zip(weights, features)), F.lit(model.intercept))
-    return 1 / (1 + F.exp(-score)) if isinstance(learner, LogisticRegression) else score
+    return 1 / (1 + F.exp(-score)) if isinstance(learner, LogisticRegression) else F.exp(score)
 
 
 def _predictions(rows: DataFrame, cutoff_s: int, prediction: Column, outcome: str) -> DataFrame:

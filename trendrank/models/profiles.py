@@ -15,14 +15,12 @@ from trendrank.storage import materialize
 QUARTER_HOURS = 6
 
 
-def cluster_profiles(
-    actions: DataFrame, min_views: int = 20, max_iterations: int = 12, tolerance: float = 0.01
-) -> DataFrame:
+def cluster_profiles(actions: DataFrame, min_views: int = 20, tolerance: float = 0.0) -> DataFrame:
     """Put each item with enough views into one of four clusters by its shares of views per UTC hour of the day.
 
     This is k-means started from the items' busiest quarters of the day. No iteration raises the cost, so the result
-    is never worse than that grouping, and it is the same on every run. It stops once no centre moves further than
-    ``tolerance``.
+    is never worse than that grouping, and it is the same on every run. It runs until no centre moves further than
+    ``tolerance``, which by default means until no item changes its cluster.
     """
     hourly = F.col("hourly")
     items = _hourly_views(actions, min_views)
@@ -30,7 +28,7 @@ def cluster_profiles(
     cluster = _first_greatest(F.array(*map(_total, quarters)))
 
     centres: list[list[float]] = []
-    for _ in range(max_iterations):
+    while True:
         previous, centres = centres, _mean_profiles(items, cluster)
         if len(centres) == len(previous) and all(math.dist(*pair) <= tolerance for pair in zip(centres, previous)):
             break

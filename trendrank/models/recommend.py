@@ -1,7 +1,12 @@
 """A personal list of items for each user, from what users with the same items went on to view.
 
-An item's score for a user estimates the chance that it is the next one they view: its share of all viewers, plus the
-mean, over the user's views, of how much more often than that it is the neighbouring page of the viewed item.
+Every item has a list of all its neighbours, by the chance that a step from it leads there, and one more list holds all
+items by their share of the viewers. A user follows that list and those of their own items.
+
+A user's shortlist holds the unseen items that any one of their lists rates highest. Lists are read from the top, a page
+at a time, until nothing further down can enter it (Fagin et al., "Optimal Aggregation Algorithms for Middleware",
+2001), so the many viewers of a hub are not paired with all its neighbours. The shortlist is then ranked by the evidence
+of the user's whole history together.
 """
 
 from pyspark.sql import DataFrame
@@ -9,43 +14,40 @@ from pyspark.sql import functions as F
 
 from trendrank.functions.time import DAY_S
 from trendrank.operators.events import signed_in_views
-from trendrank.operators.joins import as_lookup
+from trendrank.operators.joins import join_stored
 from trendrank.operators.ranking import key_ranges, number_all, top_n
 from trendrank.operators.sessions import item_steps
-from trendrank.storage import materialize
+from trendrank.storage import Scratch, materialize, scratch_tables
 
 PAIR = ["user_id", "item_id"]
+LIST = ["is_personal", "source_id"]
 
 # Imagined steps and views without any preference, which temper what is concluded from a few real ones.
 PRIOR_STEPS = 10
+PRIOR_MEETINGS = 2
 PRIOR_VIEWS = 3
-# Weaker affinities are taken for noise. An item's affinities sum to less than 1, so it has fewer than 100.
-MIN_AFFINITY = 0.01
+
+SHORTLISTED_PER_PLACE = 3
+PAGE_GROWTH = 8
 
 
 def recommend(history: DataFrame, n: int = 5) -> DataFrame:
-    """``user_id, row_num, item_id``: the ``n`` best-scoring items of signed-in views that each user has not viewed.
+    """``user_id, row_num, item_id``: the ``n`` best items of signed-in views that each user has not viewed.
 
-    An item with no affinity to a user scores its popularity alone, so of those only the most popular ones that the
-    user has not viewed can place. The lists are thus exact without scoring every item for every user.
+    An item's score estimates the chance that it is the next one they view: its share of all viewers, plus the mean,
+    over the user's views, of how much more often than that it is the neighbouring page of the viewed item.
     """
-    seen = materialize(history.groupBy(*PAIR).agg(F.count("*").alias("views")))
-    users = as_lookup(seen.groupBy("user_id").agg(F.count("*").alias("seen_items")))
-    popularity = _popularity(seen)
-
-    related = seen.join(as_lookup(_affinities(history, popularity)), "item_id").select(
-        "user_id", F.col("related_id").alias("item_id"), (F.col("views") * F.col("affinity")).alias("affinity")
-    )
-    candidates = related.unionByName(_popular_candidates(seen, users, popularity, n), allowMissingColumns=True)
-    unseen = (
-        candidates.unionByName(seen, allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(F.coalesce(F.sum("affinity"), F.lit(0.0)).alias("affinity"), F.max("views").alias("views"))
-        .where(F.col("views").isNull())
-    )
-    score = F.col("share") + F.col("affinity") / (F.col("seen_items") + PRIOR_VIEWS)
-    scored = unseen.join(popularity, "item_id").join(users, "user_id").select(*PAIR, score.alias("score"))
-    return top_n(scored, n, ["user_id"], by="score").select("user_id", "row_num", "item_id")
+    with scratch_tables(history.sparkSession) as scratch:
+        seen = scratch.table(history.groupBy(*PAIR).agg(F.count("*").alias("views")))
+        lists, readers = _lists(history, seen, scratch), _readers(seen, scratch)
+        shares = lists.where("NOT is_personal").selectExpr("item_id", "chance AS share")
+        shortlists = _shortlists(readers, lists, seen, SHORTLISTED_PER_PLACE * n, scratch)
+        shortlists = scratch.table(join_stored(shortlists, shares, ["item_id"]))
+
+        evidence = join_stored(join_stored(readers, shortlists, ["user_id"]), lists, [*LIST, "item_id"])
+        part = F.expr("if(is_personal, weight * greatest(chance - share, 0), share)")
+        scored = evidence.groupBy(*PAIR).agg(F.round(F.sum(part), 12).alias("score"))
+        return materialize(top_n(scored, n, ["user_id"], by="score").select("user_id", "row_num", "item_id"))
 
 
 def backtest_recommendations(actions: DataFrame, cutoff_s: int, n: int = 5) -> DataFrame:
@@ -57,37 +59,45 @@ def backtest_recommendations(actions: DataFrame, cutoff_s: int, n: int = 5) -> D
     return lists.join(outcomes, PAIR, "left").fillna(False).select(*lists.columns, "viewed_next_day")
 
 
-def _popularity(seen: DataFrame) -> DataFrame:
-    """Each item's ``share`` of all viewers and its ``place`` by that."""
-    viewers = seen.groupBy("item_id").agg(F.count("*").alias("cnt"))
-    placed = number_all(viewers, key_ranges(seen, "item_id"), groups=[])
-    share = F.col("cnt") / max(seen.count(), 1)
-    return as_lookup(placed.select("item_id", share.alias("share"), F.col("row_num").alias("place")))
-
-
-def _affinities(history: DataFrame, popularity: DataFrame) -> DataFrame:
-    """The share of an item's steps, in either direction, that lead to ``related_id`` beyond its popularity."""
-    both_ways = item_steps(history).selectExpr("stack(2, src, dst, dst, src) AS (item_id, related_id)")
-    steps = materialize(both_ways.groupBy("item_id", "related_id").agg(F.count("*").alias("steps")))
-    totals = as_lookup(steps.groupBy("item_id").agg(F.sum("steps").alias("total")))
-    # Any two items may meet once by chance, so the first step counts for nothing.
-    affinity = (F.col("steps") - 1 - F.col("total") * F.col("share")) / (F.col("total") + PRIOR_STEPS)
-    return (
-        steps.where(F.col("steps") > 1)
-        .join(totals, "item_id")
-        .join(popularity.withColumnRenamed("item_id", "related_id"), "related_id")
-        .select("item_id", "related_id", affinity.alias("affinity"))
-        .where(F.col("affinity") >= MIN_AFFINITY)
-    )
-
-
-def _popular_candidates(seen: DataFrame, users: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
-    """Pairs that include each user's ``n`` most popular unseen items.
-
-    Each of those lies within ``n`` places after the top of the list or after an item that the user has seen, and
-    never further down than the user has seen items, plus ``n``.
-    """
-    near_top = seen.join(popularity, "item_id").join(users, "user_id").where(F.col("place") < F.col("seen_items") + n)
-    marks = near_top.select("user_id", "place").unionByName(users.select("user_id", F.lit(0).alias("place")))
-    places = marks.select("user_id", F.explode(F.sequence(F.col("place") + 1, F.col("place") + n)).alias("place"))
-    return places.join(popularity, "place").select(*PAIR)
+def _lists(history: DataFrame, seen: DataFrame, scratch: Scratch) -> DataFrame:
+    """The entries of all lists: ``item_id``, its ``place`` in the list, and a ``chance`` that falls with the place."""
+    both_ways = item_steps(history).selectExpr("stack(2, src, dst, dst, src) AS (source_id, item_id)")
+    entries = both_ways.selectExpr("true AS is_personal", "*").union(seen.selectExpr("false", "0L", "item_id"))
+    counts = scratch.table(entries.groupBy(*LIST, "item_id").agg(F.count("*").alias("cnt")))
+    totals = scratch.table(counts.groupBy(*LIST).agg(F.sum("cnt").alias("total")))
+
+    # Any two items may meet once or twice by chance, so few meetings count for less than their number.
+    credible = F.col("cnt") / (F.col("cnt") + PRIOR_MEETINGS) * F.col("cnt")
+    chance = credible / (F.col("total") + PRIOR_STEPS)
+    placed = join_stored(number_all(counts, key_ranges(seen, "item_id"), LIST), totals, LIST)
+    return scratch.table(placed.select(*LIST, "item_id", F.col("row_num").alias("place"), chance.alias("chance")))
+
+
+def _readers(seen: DataFrame, scratch: Scratch) -> DataFrame:
+    """Which lists each user follows, with a ``weight``. The popular items weigh as much as a user's only view would."""
+    totals = scratch.table(seen.groupBy("user_id").agg(F.sum("views").alias("total")))
+    weight = F.col("views") / (F.col("total") + PRIOR_VIEWS)
+    personal = join_stored(seen, totals, ["user_id"]).select("user_id", F.lit(True), "item_id", weight)
+    popular = totals.selectExpr("user_id", "false", "0L", f"1 / {1 + PRIOR_VIEWS}")
+    return scratch.table(personal.union(popular).toDF("user_id", *LIST, "weight").hint("rebalance", "user_id"))
+
+
+def _shortlists(readers: DataFrame, lists: DataFrame, seen: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """Exactly the ``size`` unseen items of each user with the highest weighted chance in any one of their lists."""
+
+    def offers(first_place: int, last_place: int) -> DataFrame:
+        page = lists.where(F.col("place").between(first_place, last_place))
+        return join_stored(readers, page, LIST).withColumn("score", F.col("weight") * F.col("chance"))
+
+    best, read, depth = seen.selectExpr(*PAIR, "0D AS score").limit(0), 0, size
+    merit = F.struct("score", F.bitwise_not("item_id").alias("lowness"))
+    while not readers.isEmpty():
+        unseen = offers(read + 1, depth).select(*PAIR, "score").join(seen, PAIR, "left_anti")
+        scored = unseen.union(best.select(*PAIR, "score")).groupBy(*PAIR).agg(F.max("score").alias("score"))
+        best = scratch.table(top_n(scored, size, ["user_id"], by="score"))
+
+        to_beat = best.where(F.col("row_num") == size).select("user_id", merit.alias("to_beat"))
+        last_read = join_stored(offers(depth, depth), to_beat, ["user_id"], "left")
+        going_on = last_read.where(F.col("to_beat").isNull() | (merit > F.col("to_beat")))
+        readers, read, depth = scratch.table(going_on.select(*readers.columns)), depth, depth * PAGE_GROWTH
+    return best.select(*PAIR)
