@@ -105,6 +105,10 @@ def tables(seed=7):
     actions += [action(100 + i % 3, start_s + i, user=60 + extra) for extra in (0, 1) for i in range(60 + extra)]
     actions += [action(200 + (5 * i) % 9, start_s + 1800 * i, user=user) for user in (20, 21) for i in range(9)]
 
+    crews = [(300 + shift, range(shift, shift + 10)) for shift in range(6)]
+    crews += [(LONG_MIN + 1, range(3, 10)), (None, [1])]
+    referrals = [action(item, start_s + item, user=user) for user, items in crews for item in items]
+
     texts = [any_line() for _ in range(400)] + ODD_LINES * 2
     names = ["a.csv", "a.csv", "b c%20+=.csv", "d/日志.csv"]
     lines = [(pick(names), 1 + 977 * position, text) for position, text in enumerate(texts)]
@@ -135,6 +139,7 @@ def tables(seed=7):
     events = [(1, ts, None, kind, None, props) for props in PAYLOADS for ts in times for kind in ("view", "View", None)]
     return {
         "shop_actions": with_ids(actions),
+        "referral_actions": with_ids(referrals),
         "action_lines": lines,
         "action_messages": messages,
         "offset_commits": commits,

@@ -11,6 +11,10 @@ EXACT = [name for name in QUERIES if plain_sql(name)]
 # Queries that fit, iterate, divide by a total or read back a table that was never written.
 NEED_CARE_WITHOUT_ROWS = [
     "trending_report",
+    "trending_file_replay",
+    "consumer_group_handover",
+    "compact_event_table",
+    "find_account_rings",
     "archive_topic",
     "live_ranking_upsert",
     "merge_window_counts",

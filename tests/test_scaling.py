@@ -3,13 +3,27 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql
-from trendrank.operators.joins import BROADCAST_ROWS_SETTING, as_lookup
+from tests.helpers import T0, assert_matches_sql, rows_of
+from trendrank.analytics import lateness
+from trendrank.operators.joins import BROADCAST_ROWS_SETTING, ROWS_PER_SALT_SETTING, as_lookup, salted_join
 from trendrank.plans.catalog import QUERIES
-from trendrank.session import configured
+from trendrank.session import SHUFFLE_PARTITIONS, configured
 
-NO_BROADCASTS = {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCASTS = {BROADCAST_ROWS_SETTING: "0", ROWS_PER_SALT_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+JOINS_WITH_HOT_KEYS = [
+    "late_views",
+    "late_data_counts",
+    "trending_funnel",
+    "trending_without_crawlers",
+    "trending_with_ties",
+    "trailing_hour_views",
+    "viewed_with_trending",
+    "browsed_item_groups",
+    "find_account_rings",
+]
 
 
 @pytest.fixture
@@ -60,7 +74,31 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, plan_of):
         assert "Broadcast" not in plan_of(spark.range(99).join(as_lookup(spark.range(11)), "id"))
 
 
-@pytest.mark.parametrize("name", ["late_views", "late_data_counts", "trending_funnel", "trending_without_crawlers"])
+@pytest.mark.parametrize("name", JOINS_WITH_HOT_KEYS)
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, odd_dir, name):
     with configured(spark, NO_BROADCASTS):
         assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, name)
+
+
+def test_a_key_with_a_third_of_the_rows_is_spread_without_adaptive_execution(spark):
+    rows, other = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key"), spark.range(29_000).toDF("key")
+    with configured(spark, NO_BROADCASTS | {ROWS_PER_SALT_SETTING: "100", "spark.sql.adaptive.enabled": "false"}):
+        per_task = salted_join(rows, other, ["key"], "left").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in per_task) == 30_000 and max(size for _, size in per_task) < 5_000
+
+
+def test_views_that_came_in_time_are_not_shuffled_over_400_days(spark, capsys):
+    views = spark.range(400 * 288).selectExpr("1L AS item_id", "'pv' AS behavior", f"{T0} + 300 * id AS ts_s")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lateness.counts_as_streamed(views.selectExpr("*", "timestamp_seconds(ts_s) AS received_at")).explain()
+    plan = capsys.readouterr().out
+    on_time = plan[plan.rindex("BroadcastHashJoin [first_end_ms") :]
+    assert plan.count("SortMergeJoin") == 1 and "NOT" in on_time and "Exchange hash" not in on_time
+
+
+def test_lateness_on_a_stream_does_not_depend_on_the_number_of_partitions(spark, sample_dir):
+    results = []
+    for partitions in ("2", "16"):
+        with configured(spark, {SHUFFLE_PARTITIONS: partitions}):
+            results.append(rows_of(QUERIES["stream_lateness_counts"](spark, sample_dir)))
+    assert results[0] == results[1]

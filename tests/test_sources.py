@@ -1,12 +1,18 @@
 import json
+from dataclasses import dataclass
+from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import T0, arrow_table, drop_log, instant, message, rows_of
-from trendrank.sources.lines import PART_LINE_BITS, read_lines, write_lines
-from trendrank.sources.replay import Replay
+from trendrank.session import configured
+from trendrank.sources import topics
+from trendrank.sources.lines import PART_LINE_BITS, read_lines, read_numbered_lines, write_lines
+from trendrank.sources.replay import SLICE_ROWS_SETTING, Replay
 from trendrank.sources.tables import read_actions
-from trendrank.sources.topics import EARLIEST, LATEST, KafkaTopic, RecordedTopic, from_kafka_columns
+from trendrank.sources.topics import EARLIEST, LATEST, KafkaTopic, RecordedTopic, from_kafka_columns, group_positions
+from trendrank.storage import scratch_tables
 
 
 def test_lines_are_read_from_a_folder_or_a_single_file(spark, tmp_path):
@@ -24,10 +30,25 @@ def test_a_long_file_is_restored_in_parts_under_one_name(spark, tmp_path):
     assert rows_of(read_lines(spark, folder)) == [(name, text) for name, _, text in lines]
 
 
+def test_any_file_name_comes_back_unchanged(spark, tmp_path):
+    names = ["", "华东区域边缘节点用户行为日志采集文件-20251022.csv", "x" * 5000, "../a/b", "__HIVE_DEFAULT_PARTITION__", "a.csv"]
+    lines = spark.createDataFrame(arrow_table("action_lines", [(name, 1, "text") for name in names]))
+    assert [name for name, _ in rows_of(read_lines(spark, write_lines(lines, f"{tmp_path}/logs")))] == sorted(names)
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    drop_log(tmp_path, map(str, range(1, 501)), "long.csv")
+    drop_log(tmp_path, ["1"], "short.csv")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "300"}), scratch_tables(spark) as scratch:
+        lines = rows_of(read_numbered_lines(spark, tmp_path, scratch))
+    assert lines == [*(("long.csv", n, n == 500, str(n)) for n in range(1, 501)), ("short.csv", 1, True, "1")]
+
+
 def test_a_replay_delivers_every_row_once_in_order(spark, sample_dir):
     actions = read_actions(spark, sample_dir)
-    replay = Replay(actions, "ts_s", min_slices=4)
-    assert [replay.deliver() for _ in range(5)] == [True] * 4 + [False]
+    with configured(spark, {SLICE_ROWS_SETTING: "50"}):
+        replay = Replay(actions, "ts_s")
+    assert sum(iter(replay.deliver, False)) >= actions.count() // 50 > 64
 
     delivered = spark.read.parquet(replay.inbox)
     assert rows_of(delivered.drop("slice")) == rows_of(actions)
@@ -56,6 +77,54 @@ def test_kafka_options_name_the_topic_the_group_and_the_start(spark):
     assert json.loads(topic.source_options({0: 17, 1: -1})["startingOffsets"]) == {"clicks": {"0": 17, "1": -1}}
 
 
+@dataclass(frozen=True)
+class TopicPartition:
+    name: str
+    number: int
+
+    def topic(self):
+        return self.name
+
+    def partition(self):
+        return self.number
+
+
+@pytest.fixture
+def kafka(monkeypatch):
+    """A stand-in for Kafka's client classes, with a made-up topic of two partitions."""
+
+    def at(offset):
+        return Mock(offset=lambda: offset)
+
+    def list_offsets(asked):
+        return Mock(all=lambda: Mock(get=lambda: {of: at(end + of.number) for of, end in asked.items()}))
+
+    package = Mock()
+    package.common.TopicPartition, package.clients.consumer.OffsetAndMetadata = TopicPartition, int
+    package.clients.admin.OffsetSpec = Mock(earliest=lambda: 10, latest=lambda: 90)
+    admin = package.clients.admin.AdminClient.create.return_value
+    partitions = [TopicPartition("clicks", 0), TopicPartition("clicks", 1)]
+    admin.describeTopics().allTopicNames().get.return_value = {"clicks": Mock(partitions=lambda: partitions)}
+    commits = {partitions[0]: at(17), partitions[1]: None, TopicPartition("other", 1): at(5)}
+    admin.listConsumerGroupOffsets().partitionsToOffsetAndMetadata().get.return_value = commits
+    admin.listOffsets = list_offsets
+    monkeypatch.setattr(topics, "kafka_package", lambda _: package)
+    return package
+
+
+def test_a_groups_positions_come_from_the_broker_and_go_back_to_it(spark, kafka):
+    topic = KafkaTopic(spark, "broker.example:9092", "clicks", "rankers", {"kafka.security.protocol": "SSL"})
+    assert group_positions(topic, LATEST) == {0: 17, 1: 91}
+    assert group_positions(topic, EARLIEST) == {0: 17, 1: 11}
+    topic.commit({1: 95})
+
+    create = kafka.clients.admin.AdminClient.create
+    assert create.call_args.args[0].items() >= {("bootstrap.servers", topic.brokers), ("security.protocol", "SSL")}
+    create.return_value.listConsumerGroupOffsets.assert_called_with("rankers")
+    create.return_value.alterConsumerGroupOffsets.assert_called_once_with("rankers", {TopicPartition("clicks", 1): 95})
+    assert create.return_value.close.call_count == create.call_count
+
+
 def test_kafka_records_take_the_shape_of_recorded_messages(spark):
     schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
     records = spark.createDataFrame([(None, b"line", "shop-actions", 3, 17, instant(T0))], schema)

@@ -1,6 +1,7 @@
 """When streaming jobs emit, what they remember, and how they treat invalid input, which is made up for the tests."""
 
 import os
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -26,14 +27,16 @@ from tests.helpers import (
 )
 from trendrank import RankingSpec
 from trendrank.operators.events import select_behavior
-from trendrank.operators.windows import aggregate_windows
+from trendrank.operators.windows import aggregate_windows, each_window
 from trendrank.schemas import COUNTS, RANKING, RANKING_CHANGES, REPORTS
 from trendrank.session import CLUSTER_STREAM_DEFAULTS, configured
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.quarantine import quarantine_log
+from trendrank.sinks.versioned import PARTS_PER_MERGE, VersionedTable
 from trendrank.sources.tables import read_parquet, stream_parquet
 from trendrank.sources.topics import EARLIEST, LATEST, KafkaTopic, RecordedTopic
 from trendrank.streaming import files, serving, sessions, signals, topics, windows
+from trendrank.streaming.closing import OPEN_PANES, late_views_table
 
 HOURLY = RankingSpec(slide_s=3600)
 UNEVEN = RankingSpec(size_s=25, slide_s=10, top_n=2)
@@ -60,6 +63,14 @@ class Rig:
         query.awaitTermination()
         return [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]]
 
+    def open_counts(self, checkpoint=None):
+        """The number of counts that a job holds for windows that are still open."""
+        path, spans = f"{checkpoint or self.checkpoint}/{OPEN_PANES}", "first_end_ms BIGINT, last_end_ms BIGINT"
+        return each_window(VersionedTable(self.spark, path, spans).read(), 300_000).count()
+
+    def late(self, *schema):
+        return rows_of(late_views_table(self.spark, self.table, *schema).read())
+
     def produce(self, *messages):
         drop_parquet(self.inbox, "action_messages", messages)
 
@@ -85,14 +96,50 @@ def end_ms(after_s):
 
 def test_any_event_closes_windows_and_a_late_view_counts_in_the_open_ones(rig):
     job = windows.counts_job(rig.events(), rig.table, rig.checkpoint)
-    assert rig.send(job, action(1, T0), action(None, T0 + 299, "buy")) == [12]
-    assert rig.written(COUNTS) == []
+    rig.send(job, action(1, T0), action(None, T0 + 299, "buy"))
+    assert (rig.written(COUNTS), rig.open_counts()) == ([], 12)
+
+    rig.send(job, action(None, T0 + 600, None))
+    assert (rig.written(COUNTS), rig.open_counts()) == ([(1, end_ms(300), 1), (1, end_ms(600), 1)], 10)
+
+    rig.send(job, action(1, T0 + 1), *[action(2, T0 - 9000)] * 2, action(9, T0 + 3600, "buy"))
+    assert ([cnt for *_, cnt in rig.written(COUNTS)], rig.open_counts()) == ([1] * 2 + [2] * 10, 0)
+    assert rig.late() == [(1, T0 + 1, 1, 2), (2, T0 - 9000, 2, 12)]
 
-    assert rig.send(job, action(None, T0 + 600, None)) == [10]
-    assert rig.written(COUNTS) == [(1, end_ms(300), 1), (1, end_ms(600), 1)]
 
-    assert rig.send(job, action(1, T0 + 1), action(9, T0 + 3600, "buy")) == [0]
+@pytest.mark.parametrize("state_store", [{}, CLUSTER_STREAM_DEFAULTS], ids=["heap", "rocksdb"])
+def test_a_callers_aggregate_closes_windows_alike_and_warns_of_what_it_drops(spark, rig, state_store, caplog):
+    job = windows.aggregates_job(rig.events(), ["item_id"], [F.count("*").alias("cnt")], rig.table, rig.checkpoint)
+    with configured(spark, state_store):
+        assert rig.send(job, action(1, T0), action(None, T0 + 299, "buy")) == [12]
+        assert rig.send(job, action(None, T0 + 600, None)) == [10]
+        drop_parquet(rig.inbox, "shop_actions", with_ids([action(1, T0 + 1)]))
+        job.catch_up()
+        assert rig.send(job, action(9, T0 + 3600, "buy")) == [0]
     assert [cnt for *_, cnt in rig.written(COUNTS)] == [1] * 2 + [2] * 10
+    assert "2 updates came after their windows had closed" in caplog.text
+
+
+def test_counted_and_late_views_add_up_to_the_input_on_uneven_windows(rig):
+    views = [(i % 3, 3 * i - 47 * (i % 4 == 0) - 9 * (i % 5 == 0) + 99) for i in range(90)]
+    job = windows.counts_job(rig.events(), rig.table, rig.checkpoint, UNEVEN, delay_s=2)
+    for start in range(0, 90, 30):
+        rig.send(job, *[action(*view) for view in views[start : start + 30]])
+    job.finish()
+    missed = sum(count * windows_missed for *_, count, windows_missed in rig.late())
+    assert missed > 0 and sum(cnt for *_, cnt in rig.written(COUNTS)) + missed == brute_counts(views, UNEVEN).total()
+
+
+@pytest.mark.parametrize("days", [1, 20])
+def test_overlapping_files_lose_no_view_and_more_days_leave_no_more_state(spark, rig, days):
+    times = range(0, days * 86400, 100)
+    for collector in range(3):
+        drop_log(rig.inbox, [line(collector, after_s) for after_s in times])
+    job = files.counts_and_ranking_job(spark, rig.inbox, rig.table)
+    job.catch_up()
+    assert rig.open_counts(f"{rig.table}/_checkpoint") == 3 * sum(range(13))
+    job.finish()
+    assert files.counts_output(spark, rig.table).read().agg(F.sum("cnt")).first()[0] == 3 * 12 * len(times)
 
 
 @pytest.mark.parametrize("new_job", [windows.counts_job, serving.item_totals_job])
@@ -109,13 +156,13 @@ def test_a_delay_waits_for_stragglers(rig):
     assert rig.written(COUNTS) == [(1, end_ms(3600), 2)]
 
 
-@pytest.mark.parametrize("state_store", [{}, CLUSTER_STREAM_DEFAULTS], ids=["heap", "rocksdb"])
-def test_a_repeat_is_recognised_until_its_last_window_closes(spark, rig, state_store):
+def test_a_repeat_is_recognised_until_its_last_window_closes(rig):
     job = windows.deduplicated_ranking_job(rig.events(), rig.table, rig.checkpoint)
     first, late = action(1, T0, user=None), action(1, T0, user=2)
-    with configured(spark, state_store):
-        rig.send(job, first, action(9, T0 + 600, "buy"))
-        assert rig.send(job, first, late, late, action(9, T0 + 3600, "buy")) == [0, 0, 0]
+    rig.send(job, *[first] * 5000, action(9, T0 + 600, "buy"))
+    assert rig.open_counts() == 10
+    rig.send(job, first, late, late, action(9, T0 + 3600, "buy"))
+    assert (rig.open_counts(), rig.late()) == (0, [(1, T0, 1, 2)])
     assert [cnt for _, _, cnt, _ in rig.written(RANKING)] == [1] * 2 + [2] * 10
 
 
@@ -159,10 +206,26 @@ def test_a_live_ranking_and_its_changelog_agree_with_brute_force(spark, rig, tmp
     assert sorted(replayed) == rows_of(stored)
 
 
-def test_a_live_ranking_with_a_delay_forgets_old_counts_but_keeps_their_ranking(spark, rig, tmp_path):
-    job = serving.live_ranking_job(rig.events(), rig.table, tmp_path / "log", rig.checkpoint, HOURLY, delay_s=60)
-    assert rig.send(job, action(1, T0), action(9, T0 + 3660, "buy")) == [0]
-    assert rows_of(serving.live_ranking_table(spark, rig.table).read().select("item_id", "cnt")) == [(1, 1)]
+def test_a_live_ranking_holds_no_state_and_rewrites_only_the_dates_that_it_touches(spark, rig, tmp_path):
+    job = serving.live_ranking_job(rig.events(), rig.table, tmp_path / "log", rig.checkpoint, HOURLY)
+    assert rig.send(job, *[action(1, T0 + 86400 * day) for day in range(3)]) == []
+    rig.send(job, action(1, T0 + 86400))
+    stored = serving.live_ranking_table(spark, rig.table)
+    assert [part.version for part in stored.parts()] == [1, 2, 1]
+    assert [row[2] for row in rows_of(stored.read())] == [1, 2, 1]
+
+
+def test_item_totals_write_a_row_for_each_changed_item_and_fold_them_now_and_then(spark, rig):
+    job = serving.item_totals_job(rig.events(), rig.table, rig.checkpoint)
+    stored = serving.item_totals_table(spark, rig.table)
+    rig.send(job, *[action(item, T0 + item) for item in range(3000)])
+    for batch in range(PARTS_PER_MERGE):
+        assert len(stored.parts()) == 1 + batch
+        rig.send(job, action(0, T0 - 1, category=7), action(0, T0 - 1, "buy"), action(1, T0 + 2, category=batch))
+        assert stored.read_parts(stored.parts()[-1:]).count() == 2
+    assert [part.version for part in stored.parts()] == [1, PARTS_PER_MERGE + 2]
+    totals = rows_of(serving.read_item_totals(spark, rig.table))
+    assert len(totals) == 3000 and totals[:2] == [(0, 9, 0, 0, 8, T0, 1), (1, 9, 0, 0, 0, T0 + 2, 7)]
 
 
 def test_a_newer_shorter_ranking_clears_a_categorys_other_positions(spark, rig):
@@ -208,6 +271,28 @@ def test_a_session_is_over_only_after_more_than_the_gap(rig):
     assert rig.written(sessions.SESSIONS)[1:] == [(1, T0 + 3601, T0 + 3601, 1, 1)]
 
 
+def test_a_view_that_is_sent_again_after_its_session_goes_to_the_late_views(rig):
+    job = sessions.sessions_job(rig.events(), rig.table, rig.checkpoint)
+    rig.send(job, action(1, T0), action(9, T0 + 9000, "buy"))
+    rig.send(job, action(1, T0))
+    job.finish()
+    assert (rig.written(sessions.SESSIONS), rig.late(sessions.LATE_VIEWS)) == ([(1, T0, T0, 1, 1)], [(1, 1, T0)])
+
+
+def test_the_sql_stream_extends_its_changelog_as_any_behavior_closes_windows(spark, rig):
+    def changes():
+        return [row[2:] for row in rows_of(files.result_output(spark, rig.table).read())]
+
+    job = files.sql_ranking_job(spark, rig.inbox, rig.table, rig.checkpoint)
+    drop_log(rig.inbox, [*SMALL_LOG[:11], "header", line(9, 300, "buy")])
+    job.catch_up()
+    assert changes() == [row for row in SMALL_LOG_RANKING if row[1] == end_ms(300)]
+    drop_log(rig.inbox, SMALL_LOG[11:])
+    job.finish()
+    assert changes() == SMALL_LOG_RANKING
+    assert quarantine_log(spark, f"{rig.table}/quarantine").read().count() == 1
+
+
 def test_a_watched_folder_is_flushed_once_when_its_input_ends(spark, rig):
     def new_job():
         return files.folder_watch_job(spark, rig.inbox, rig.table, rig.quarantine, rig.checkpoint)
@@ -296,7 +381,7 @@ def test_a_takeover_heeds_the_commits_only_on_its_first_run(spark, rig, uncommit
         commit = ("rankers", "shop-actions", 0, next_offset, instant(T0))
         commits = spark.createDataFrame(arrow_table("offset_commits", [commit]))
         locations = rig.table, rig.quarantine, rig.checkpoint
-        topics.takeover_job(spark, rig.topic(), commits, *locations, uncommitted, HOURLY).catch_up()
+        topics.takeover_job(spark, replace(rig.topic(), commits=commits), *locations, uncommitted, HOURLY).catch_up()
 
     rig.produce(message(0, 0, line(1, 0)), message(0, 1, line(2, 0)), message(1, 0, line(3, 0)))
     catch_up(next_offset=1)
@@ -313,3 +398,34 @@ def test_the_archive_takes_a_message_once_however_late_it_comes_again(spark, rig
     archived = topics.archive_table(spark, rig.table).read().select("partition_no", "msg_offset", "item_id")
     assert rows_of(archived) == [(0, 0, 1), (0, 3, 3), (0, 5, 2), (1, 0, 1)]
     assert rig.rejected("partition_no", "msg_offset", "msg_value") == [(0, 1, b"1,\xff")]
+
+
+def test_an_old_message_that_comes_again_opens_only_its_own_batch(spark, rig, monkeypatch):
+    job = topics.archive_job(spark, rig.topic(), rig.table, rig.quarantine, rig.checkpoint)
+    for offset in range(3):
+        rig.produce(message(0, offset, line(1, 0)))
+        job.catch_up()
+    opened, read = set(), BatchLog.read
+    monkeypatch.setattr(BatchLog, "read", lambda log, batch_ids: opened.update(batch_ids) or read(log, batch_ids))
+    rig.produce(message(0, 0, line(1, 0)), message(0, 3, line(1, 0)))
+    job.catch_up()
+    assert opened == {0} and read(topics.archive_table(spark, rig.table)).count() == 4
+
+
+def test_a_consumer_that_stops_before_its_commit_is_followed_without_loss_or_doubling(spark, rig, monkeypatch):
+    def consume(run):
+        return topics.consume_job(spark, rig.topic(), rig.table, f"{rig.checkpoint}/{run}", EARLIEST)
+
+    rig.produce(message(0, 4, "a"), message(0, 6, "b"), message(0, 9, "elsewhere", topic="other"))
+    first = consume(1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        patch.setattr(RecordedTopic, "commit", lambda *_: 1 / 0)
+        first.catch_up()
+    assert rig.topic().committed() == {0: 4}
+
+    rig.produce(message(0, 7, "c"), message(1, 0, None))
+    consume(2).catch_up()
+    consumed = rows_of(topics.consumed_table(spark, rig.table).read())
+    assert consumed == [(0, 4, 1, "a"), (0, 6, 1, "b"), (0, 7, 2, "c"), (1, 0, 2, None)]
+    assert rig.topic().committed() == {0: 8, 1: 1}
+    assert replace(rig.topic(), group="others").committed() == replace(rig.topic(), name="other").committed() == {}

@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, rows_of
 from trendrank.plans.catalog import QUERIES
 from trendrank.sources import replay as replay_module
 from trendrank.storage import Folder
@@ -14,11 +14,15 @@ from trendrank.streaming.job import StreamJob
 
 STREAMING_QUERIES = [
     "trending_table",
+    "trending_sql_stream",
     "trending_folder_watch",
     "trending_report_topic",
     "trending_resume_offsets",
     "archive_topic",
+    "topic_lines",
     "append_counts",
+    "top_n_on_close",
+    "final_flush",
     "stream_dedup_trending",
     "stream_leader_changes",
     "stream_threshold_alerts",
@@ -53,8 +57,7 @@ def crash_in_each_write(job):
                 return len(tried)
 
 
-@pytest.mark.parametrize("name", STREAMING_QUERIES)
-def test_crashes_neither_lose_nor_double_a_row(spark, sample_dir, monkeypatch, name):
+def crash_on_the_way(monkeypatch):
     play = StreamJob.play
 
     def play_with_crashes(job, replay, finish=False):
@@ -66,4 +69,16 @@ def test_crashes_neither_lose_nor_double_a_row(spark, sample_dir, monkeypatch, n
 
     monkeypatch.setattr(replay_module, "MIN_SLICES", 4)
     monkeypatch.setattr(StreamJob, "play", play_with_crashes)
+
+
+@pytest.mark.parametrize("name", STREAMING_QUERIES)
+def test_crashes_neither_lose_nor_double_a_row(spark, sample_dir, monkeypatch, name):
+    crash_on_the_way(monkeypatch)
     assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, name)
+
+
+@pytest.mark.parametrize("name", ["stream_lateness_counts", "approx_window_viewers"])
+def test_crashes_do_not_change_a_result_that_has_no_exact_statement(spark, sample_dir, monkeypatch, name):
+    undisturbed = rows_of(QUERIES[name](spark, sample_dir))
+    crash_on_the_way(monkeypatch)
+    assert rows_of(QUERIES[name](spark, sample_dir)) == undisturbed

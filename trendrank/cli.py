@@ -9,16 +9,16 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from trendrank.jobs import boards, count_history, count_table, log_files, ranking_table
+from trendrank.jobs import boards, count_history, count_table, event_table, log_files, ranking_table, ring_review
 from trendrank.plans.catalog import QUERIES
 from trendrank.session import build_session
 from trendrank.sinks.output import publish_table
 from trendrank.sinks.versioned import superseded
 from trendrank.sources.lines import read_lines
 from trendrank.sources.tables import read_parquet, stream_parquet
-from trendrank.sources.topics import EARLIEST, LATEST, KafkaTopic, RecordedTopic, Start, Topic
+from trendrank.sources.topics import COMMITTED, EARLIEST, LATEST, KafkaTopic, RecordedTopic, Start, Topic
 from trendrank.spec import RankingSpec
-from trendrank.streaming import files, serving, sessions, signals, topics, windows
+from trendrank.streaming import file_replay, files, serving, sessions, signals, topics, windows
 from trendrank.streaming.job import StreamJob
 
 
@@ -41,13 +41,19 @@ COMMANDS: dict[str, Callable] = {
     "report": log_files.report_files,
     "sql": log_files.rank_files_with_sql,
     "table": files.counts_and_ranking_job,
+    "sql-stream": files.sql_ranking_job,
+    "replay": file_replay.replay_files,
     "topic-report": topics.report_job,
     "watch": files.folder_watch_job,
     "load": files.load_job,
     "take-over": topics.takeover_job,
+    "consume": topics.consume_job,
     "archive": topics.archive_job,
     "all-feeds": log_files.rank_all_feeds,
     "boards": boards.publish_boards,
+    "rings": ring_review.publish_rings,
+    "load-actions": event_table.load_actions,
+    "compact": event_table.compact,
     "merge-counts": count_table.merge_load,
     "publish-rankings": ranking_table.publish_rankings,
     "backfill": ranking_table.backfill,
@@ -75,7 +81,6 @@ INPUTS = {
     "actions": lambda spark, path: read_parquet(spark, path, "shop_actions"),
     "events": lambda spark, path: stream_parquet(spark, path, "shop_actions"),
     "messages": lambda spark, path: read_parquet(spark, path, "action_messages"),
-    "commits": lambda spark, path: read_parquet(spark, path, "offset_commits"),
     "settings": lambda spark, path: read_parquet(spark, path, "board_settings"),
     "lines": read_lines,
 }
@@ -84,7 +89,6 @@ HELP = {
     "actions": "Parquet table of typed actions",
     "events": "folder in which Parquet files of typed actions appear",
     "messages": "Parquet table of recorded messages",
-    "commits": "Parquet table of the consumer groups' commits",
     "settings": "Parquet table of board settings",
     "lines": "log file, or folder of log files",
     "input_dir": "folder of log files",
@@ -97,12 +101,15 @@ HELP = {
     "zone": "time zone of the reports",
     "delay_s": "seconds of event time to wait for stragglers",
     "max_files": "most files to take in one micro-batch",
-    "start": 'earliest, latest, or first offsets by partition such as {"0": 120, "1": 88}',
+    "start": 'committed (by the group), earliest, latest, or first offsets by partition such as {"0": 120, "1": 88}',
     "uncommitted": "where partitions without a commit start",
     "topic": "name of the topic",
     "changelog": "folder for the add and retract rows",
     "threshold": "count at which an item raises an alert",
-    "buckets": "partitions of the table, fixed by its first run",
+    "piece_lines": "lines of each file to take at a time, fixed by the first run",
+    "rows_per_file": "rows wanted in a file",
+    "min_marks": "fewest pairs of item and hour that an account must have viewed",
+    "min_percent": "percentage of those that two linked accounts share",
     "load_date": "date that names the load, as YYYY-MM-DD",
     "first_date": "first UTC date to recompute, as YYYY-MM-DD",
     "last_date": "last UTC date to recompute",
@@ -144,7 +151,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def start_position(text: str) -> Start:
-    if text in (EARLIEST, LATEST):
+    if text in (COMMITTED, EARLIEST, LATEST):
         return text
     return {int(partition): int(offset) for partition, offset in json.loads(text).items()}
 
@@ -164,6 +171,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         location = command.add_mutually_exclusive_group(required=True)
         location.add_argument("--brokers", help="Kafka brokers as host:port,...")
         location.add_argument("--recorded", help="folder in which Parquet files of recorded messages appear")
+        command.add_argument("--commits", help="Parquet table of the groups' commits, for recorded messages")
         command.add_argument(
             "--source-option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="for Kafka"
         )
@@ -191,7 +199,7 @@ def _run_stream(job: StreamJob, options: argparse.Namespace) -> None:
     elif options.run == "catch-up":
         job.catch_up()
     else:
-        job.start(processingTime=f"{options.every_s} seconds").awaitTermination()
+        job.run(processingTime=f"{options.every_s} seconds")
 
 
 def _argument(spark: SparkSession, options: argparse.Namespace, parameter: inspect.Parameter) -> object:
@@ -202,6 +210,7 @@ def _argument(spark: SparkSession, options: argparse.Namespace, parameter: inspe
     if parameter.annotation is Topic:
         if options.brokers:
             return KafkaTopic(spark, options.brokers, options.topic, options.group, dict(options.source_option))
-        return RecordedTopic.in_folder(spark, options.recorded, options.topic, options.group)
+        commits = read_parquet(spark, options.commits, "offset_commits") if options.commits else None
+        return RecordedTopic.in_folder(spark, options.recorded, options.topic, options.group, commits)
     value = getattr(options, parameter.name)
     return INPUTS[parameter.name](spark, value) if parameter.name in INPUTS else value

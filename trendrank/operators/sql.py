@@ -1,6 +1,6 @@
 """Events and counts as SQL views, and the ranking as SQL statements over them.
 
-The statements take ``:behavior``, ``:size_ms``, ``:slide_ms`` and ``:top_n`` from a ``RankingSpec``.
+The statements take their named parameters, such as ``:behavior`` and ``:top_n``, from a ``RankingSpec``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +43,15 @@ EACH_WINDOW = "SELECT item_id, explode(sequence(first_end_ms, last_end_ms, :slid
 
 COUNT_EVENTS = f"WITH {SPANS} {EACH_WINDOW} FROM spans"
 
+# Streams allow no analytic windows, so their counts come from grouping by window(), which a watermark can close.
+COUNT_STREAM = f"""
+    SELECT item_id, unix_millis(window.end) AS window_end_ms, count(item_id) AS cnt
+    FROM {EVENTS_VIEW}
+    -- Naming the event time keeps this filter above the watermark, so that every behavior moves time forward.
+    WHERE if(behavior = :behavior AND item_id IS NOT NULL, event_time, NULL) IS NOT NULL
+    GROUP BY item_id, window(event_time, :size, :slide)
+"""
+
 RANK_COUNTS = f"""
     SELECT item_id, window_end_ms, cnt, CAST(place AS BIGINT) AS row_num
     FROM (
@@ -83,6 +92,8 @@ def run_sql(spark: SparkSession, statement: str, spec: RankingSpec = DEFAULT_SPE
         "behavior": spec.behavior,
         "size_ms": spec.size_ms,
         "slide_ms": spec.slide_ms,
+        "size": f"{spec.size_s} seconds",
+        "slide": f"{spec.slide_s} seconds",
         "top_n": spec.top_n,
         "partitions": parallelism(spark),
     }

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendrank.functions.time import first_window_end_ms, last_window_end_ms
+from trendrank.functions.time import first_window_end_ms, last_window_end_ms, whole_steps
 from trendrank.operators.events import select_behavior, with_event_time
 from trendrank.session import parallelism
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
@@ -114,6 +114,21 @@ def non_empty(spans: DataFrame) -> DataFrame:
     return spans.where(F.col("first_end_ms") <= F.col("last_end_ms"))
 
 
+def ending_from(spans: DataFrame, end_ms: Column | int) -> DataFrame:
+    """The spans cut down to the window that ends at ``end_ms`` and the later ones."""
+    return non_empty(spans.withColumn("first_end_ms", F.greatest("first_end_ms", F.lit(end_ms))))
+
+
+def ending_before(spans: DataFrame, end_ms: Column | int, slide_ms: int) -> DataFrame:
+    """The spans cut down to the windows before the one that ends at ``end_ms``."""
+    return non_empty(spans.withColumn("last_end_ms", F.least("last_end_ms", F.lit(end_ms - slide_ms))))
+
+
+def windows_before(end_ms: Column | int, slide_ms: int) -> Column:
+    """How many of its windows a span has before the one that ends at ``end_ms``, if it starts no later than that."""
+    return whole_steps(F.least(F.lit(end_ms), F.col("last_end_ms") + slide_ms) - F.col("first_end_ms"), slide_ms)
+
+
 def with_first_new_end(panes: DataFrame, keys: Sequence[str], slide_ms: int) -> DataFrame:
     """Add ``first_new_end_ms``: the first of a pane's windows that no earlier pane of the same key reaches.
 

@@ -13,7 +13,7 @@ from trendrank.sources.lines import read_lines, write_lines
 from trendrank.sources.replay import Replay
 from trendrank.sources.tables import read_table
 from trendrank.storage import scratch_folder
-from trendrank.streaming import files
+from trendrank.streaming import file_replay, files
 
 
 def text_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,20 @@ def trending_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("label", "item_id", "cnt", "window_end_ms", "row_num")
 
 
+def trending_sql_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window's top five by SQL over a stream of the log files: the net rows of the changelog that it extends."""
+    replay, work = Replay.of_lines(_lines(spark, data_dir)), scratch_folder(spark, "sql-stream")
+    files.sql_ranking_job(spark, replay.inbox, f"{work}/output", f"{work}/checkpoint").play(replay, finish=True)
+    return net_rows(files.result_output(spark, f"{work}/output").read().drop("label"))
+
+
+def trending_file_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's own top five per window when it is read in line order, so that a late view misses closed windows."""
+    work = scratch_folder(spark, "file-replay")
+    file_replay.replay_files(spark, _log_folder(spark, data_dir), f"{work}/output", f"{work}/checkpoint")
+    return file_replay.file_rankings(spark, f"{work}/output").read()
+
+
 def trending_folder_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's top five from a watched folder, by a job that is stopped on the way and flushed at the end."""
     replay, work = Replay.of_lines(_lines(spark, data_dir)), scratch_folder(spark, "folder-watch")

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trendrank.analytics import audience, browsing, dynamics
-from trendrank.sources.tables import read_actions
+from trendrank.jobs.ring_review import publish_rings
+from trendrank.sources.tables import read_actions, read_table
+from trendrank.storage import scratch_folder
 
 
 def view_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +51,9 @@ def item_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def browsed_item_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near substitutes: items that shoppers keep switching between."""
     return browsing.substitute_groups(read_actions(spark, data_dir))
+
+
+def find_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts, of the shop and of its referrals, that view the same items in the same hours as others do."""
+    actions = read_actions(spark, data_dir).union(read_table(spark, data_dir, "referral_actions"))
+    return publish_rings(actions, scratch_folder(spark, "rings"))

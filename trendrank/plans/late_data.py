@@ -9,6 +9,7 @@ from trendrank.analytics import lateness
 from trendrank.functions.time import midnight_s
 from trendrank.jobs.count_history import downsample_history, history_table, write_history
 from trendrank.jobs.count_table import count_table, merge_daily_loads
+from trendrank.jobs.event_table import compact, describe_dates, load_actions
 from trendrank.jobs.ranking_table import backfill, publish_rankings, ranking_table
 from trendrank.sinks.output import publish_table
 from trendrank.sources.tables import read_actions
@@ -72,3 +73,13 @@ def downsample_count_history(
     write_history(read_actions(spark, data_dir), table)
     downsample_history(spark, table, hourly_before, daily_before)
     return history_table(spark, table).read().drop("period_date")
+
+
+def compact_event_table(spark: SparkSession, data_dir: str, day: date = date(2025, 10, 27)) -> DataFrame:
+    """What each date of the action table holds after hourly loads, compacted before ``day`` and after the last."""
+    actions, table = read_actions(spark, data_dir), scratch_folder(spark, "actions")
+    is_early = F.unix_seconds("received_at") < midnight_s(day)
+    for arrivals in (actions.where(is_early), actions.where(~is_early)):
+        load_actions(arrivals, table)
+        compact(spark, table)
+    return describe_dates(spark, table)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendrank.functions.time import DAY_S
 from trendrank.schemas import COUNTS, RANKING
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sources.replay import Replay
@@ -20,10 +21,12 @@ def append_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return BatchLog(spark, table, COUNTS).read()
 
 
-def stream_lateness_counts(spark: SparkSession, data_dir: str, delay_s: int = 600) -> DataFrame:
-    """The window counts of the actions as they really arrived, waiting ten minutes for stragglers."""
-    # Spark finds a row late only from the third micro-batch on.
-    replay, table, checkpoint = _replay(spark, data_dir, ARRIVAL_ORDER, min_slices=4)
+def stream_lateness_counts(spark: SparkSession, data_dir: str, delay_s: int = 600, batch_s: int = DAY_S) -> DataFrame:
+    """The window counts of the actions as they really arrived, waiting ten minutes for stragglers.
+
+    A view is late only against earlier batches, and a batch holds the arrivals of ``batch_s`` seconds.
+    """
+    replay, table, checkpoint = _replay(spark, data_dir, ARRIVAL_ORDER, span_s=batch_s)
     windows.counts_job(replay.stream(), table, checkpoint, delay_s=delay_s).play(replay)
     return BatchLog(spark, table, COUNTS).read()
 
@@ -103,15 +106,14 @@ def stream_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of each item's all-time totals and latest category."""
     replay, table, checkpoint = _replay(spark, data_dir, ARRIVAL_ORDER, "action_id", "category_id")
     serving.item_totals_job(replay.stream(), table, checkpoint).play(replay)
-    totals = serving.item_totals_table(spark, table).read()
-    return totals.select("item_id", *serving.TOTALS, "last_ts_s", "category.category_id")
+    return serving.read_item_totals(spark, table)
 
 
 def _replay(
-    spark: SparkSession, data_dir: str, order: str, *more_columns: str, min_slices: int | None = None
+    spark: SparkSession, data_dir: str, order: str, *more_columns: str, span_s: int | None = None
 ) -> tuple[Replay, str, str]:
     """A replay of only the columns that a job reads, and new places for its table and its checkpoint."""
     columns = dict.fromkeys(["item_id", "behavior", "ts_s", order, *more_columns])
-    replay = Replay(read_actions(spark, data_dir).select(*columns), order, min_slices=min_slices)
+    replay = Replay(read_actions(spark, data_dir).select(*columns), order, span_s=span_s)
     work = scratch_folder(spark, "stream")
     return replay, f"{work}/table", f"{work}/checkpoint"

@@ -1,24 +1,46 @@
 """Queries over the messages in ``action_messages``, which stand in for the broker."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendrank.analytics.feeds import audit_partitions, consumer_backlog
+from trendrank.functions.time import midnight_s
 from trendrank.jobs.log_files import rank_all_feeds
 from trendrank.schemas import RANKING, REPORTS
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sources.replay import Replay
 from trendrank.sources.tables import read_table
-from trendrank.sources.topics import EARLIEST, RecordedTopic, decode_messages, of_topic
+from trendrank.sources.topics import EARLIEST, LATEST, RecordedTopic, of_topic, position_in
 from trendrank.storage import scratch_folder
 from trendrank.streaming import topics
 
 SHOP_TOPIC = "shop-actions"
 RANKING_GROUP = "consumer-group"
+HANDOVER_DAY = date(2025, 10, 28)
 
 
 def topic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message of the shop's topic once, decoded to a line of text, valid or not."""
-    return decode_messages(_shop_messages(spark, data_dir)).select(*topics.MESSAGE_ID, "line_text").distinct()
+    """Each message of the shop's topic once, as a new consumer group streams it and decodes it to a line of text."""
+    work = scratch_folder(spark, "lines")
+    _consume(_shop_messages(spark, data_dir), None, work, f"{work}/checkpoint", EARLIEST)
+    return topics.consumed_table(spark, f"{work}/table").read().drop("run_no")
+
+
+def consumer_group_handover(spark: SparkSession, data_dir: str, day: date = HANDOVER_DAY) -> DataFrame:
+    """The messages that two successive consumers of the ranking group store, with its positions around each run.
+
+    The first sees the topic as it was before ``day``. The second knows of the first only what that committed.
+    """
+    messages, commits = _shop_messages(spark, data_dir), read_table(spark, data_dir, "offset_commits")
+    work, runs = scratch_folder(spark, "handover"), []
+    for seen in (messages.where(F.unix_seconds("appended_at") < midnight_s(day)), messages):
+        runs.append(_consume(seen, commits, work, f"{work}/checkpoint-{len(runs)}", LATEST))
+    start, committed = (F.element_at(F.array(*map(position_in, of_runs)), F.col("run_no")) for of_runs in zip(*runs))
+    positions = start.alias("start_offset"), committed.alias("committed_offset")
+    consumed = topics.consumed_table(spark, f"{work}/table").read()
+    return consumed.select(*topics.MESSAGE_ID, "run_no", *positions, "line_text")
 
 
 def trending_report_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +54,8 @@ def trending_report_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_resume_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five of each closed window among the messages that the stopped ranking group left unread."""
     topic, replay = _replayed_topic(spark, data_dir)
-    commits, work = read_table(spark, data_dir, "offset_commits"), scratch_folder(spark, "takeover")
-    locations = f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint"
-    topics.takeover_job(spark, topic, commits, *locations).play(replay)
+    work = scratch_folder(spark, "takeover")
+    topics.takeover_job(spark, topic, f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint").play(replay)
     return BatchLog(spark, f"{work}/table", RANKING).read()
 
 
@@ -69,6 +90,18 @@ def _shop_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed_topic(spark: SparkSession, data_dir: str) -> tuple[RecordedTopic, Replay]:
-    messages = _shop_messages(spark, data_dir)
+    messages, commits = _shop_messages(spark, data_dir), read_table(spark, data_dir, "offset_commits")
     replay = Replay.of_messages(messages)
-    return RecordedTopic(SHOP_TOPIC, messages, replay.stream(), RANKING_GROUP), replay
+    return RecordedTopic(SHOP_TOPIC, messages, replay.stream(), RANKING_GROUP, commits), replay
+
+
+def _consume(
+    messages: DataFrame, commits: DataFrame | None, work: str, checkpoint: str, uncommitted: str
+) -> tuple[dict[int, int], dict[int, int]]:
+    """Run one consumer over ``messages`` in offset order, and return the group's positions before and after."""
+    replay = Replay(messages.drop("msg_key"), "msg_offset")
+    topic = RecordedTopic(SHOP_TOPIC, messages, replay.stream(), RANKING_GROUP, commits, f"{work}/commits")
+    job = topics.consume_job(messages.sparkSession, topic, f"{work}/table", checkpoint, uncommitted)
+    before = topic.committed()
+    job.play(replay)
+    return before, topic.committed()

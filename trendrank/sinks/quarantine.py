@@ -1,10 +1,12 @@
 """Keeping invalid lines and messages, so that their source can be repaired."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trendrank.operators.events import invalid_lines
+from trendrank.operators.events import EVENT_FIELDS, invalid_lines, parse_lines
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.output import publish_table
 
@@ -20,8 +22,21 @@ class InvalidInputError(ValueError):
 
 def quarantine_rows(lines: DataFrame) -> DataFrame:
     """The invalid ones of a file's lines or a topic's decoded messages. What a source does not have is null."""
-    source = "topic" if "topic" in lines.columns else "file"
-    return invalid_lines(lines).withColumn("source", F.lit(source)).to(StructType.fromDDL(QUARANTINE_SCHEMA))
+    return _with_source(invalid_lines(lines)).to(StructType.fromDDL(QUARANTINE_SCHEMA))
+
+
+def checked_events(lines: DataFrame) -> DataFrame:
+    """All lines from a single pass: a valid one with its five fields, any other with its quarantine row, ``reject``."""
+    parsed, is_valid = _with_source(parse_lines(lines)), F.col("reason").isNull()
+    reject = [
+        F.col(field.name) if field.name in parsed.columns else F.lit(None).cast(field.dataType).alias(field.name)
+        for field in StructType.fromDDL(QUARANTINE_SCHEMA)
+    ]
+    return parsed.select(
+        *lines.drop("line_text", "msg_value").columns,
+        *(F.when(is_valid, F.col(name)).alias(name) for name in EVENT_FIELDS),
+        F.when(~is_valid, F.struct(*reject)).alias("reject"),
+    )
 
 
 def publish_quarantine(rejected: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
@@ -37,10 +52,27 @@ def quarantine_log(spark: SparkSession, quarantine: str) -> BatchLog:
     return BatchLog(spark, quarantine, QUARANTINE_SCHEMA)
 
 
+def quarantining(spark: SparkSession, quarantine: str, strict: bool = False) -> Callable[[DataFrame, int], None]:
+    """What takes the quarantine rows of a stream's numbered batches. For a strict job it fails on them instead."""
+    log = quarantine_log(spark, quarantine)
+
+    def take(rejected: DataFrame, batch_id: int) -> None:
+        if strict:
+            refuse_any(rejected)
+        log.append(rejected.hint("rebalance"), batch_id)
+
+    return take
+
+
 def refuse_any(rejected: DataFrame) -> None:
     """Fail with the place and the fault of one of the ``quarantine_rows``, if there is one."""
     row = rejected.first()
     if row is None:
         return
     place = row.file_name if row.source == "file" else f"{row.topic}/{row.partition_no} at offset {row.msg_offset}"
-    raise InvalidInputError(f"{row.reason} in {place}: {row.line_text!r}")
+    line = f" at line {row.line_no}" if row.line_no else ""
+    raise InvalidInputError(f"{row.reason} in {place}{line}: {row.line_text!r}")
+
+
+def _with_source(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("source", F.lit("topic" if "topic" in lines.columns else "file"))

@@ -1,35 +1,70 @@
 """Log files as rows of ``file_name`` and ``line_text``.
 
 A log file is either a plain text file or, when it was written in parallel, a ``file_name=<name>`` folder of parts.
+A name that no folder can safely have is replaced there by its digest, and kept in a table beside the files.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendrank.operators.joins import sized_for_join
 from trendrank.sources.tables import folder_stream_reader
+from trendrank.storage import Folder, Scratch
 
 PARTS_FOLDER = "file_name="
 PART_LINE_BITS = 18
 BYTE_ORDER_MARK = "\ufeff"
 
+PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,99}\z"
+NAMES_TABLE = "_file_names/data"
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of one log file, or of all under a folder."""
-    return _with_file_name(spark.read.text(str(folder), recursiveFileLookup=True))
+    return _with_file_name(spark.read.text(str(folder), recursiveFileLookup=True), folder)
+
+
+def read_numbered_lines(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
+    """Like ``read_lines``, with ``line_no``, from 1, and ``is_last``. The result reads tables of ``scratch``.
+
+    Tasks number the lines of their own splits of a file, and each split is then shifted by the lines before it.
+    """
+    text = spark.read.text(str(folder), recursiveFileLookup=True)
+    part = F.regexp_extract("_metadata.file_path", "/part=(-?[0-9]+)/[^/]*$", 1).try_cast("bigint").alias("part")
+    split = F.struct(part, "_metadata.file_path", "_metadata.file_block_start").alias("split")
+    lines = scratch.table(_with_file_name(text, folder, split, F.monotonically_increasing_id().alias("row_id")))
+
+    in_file = Window.partitionBy("file_name")
+    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))
+    shift = F.sum("size").over(in_file.orderBy("split")) - F.col("last_id")
+    splits = scratch.table(splits.select("split", shift.alias("shift"), F.sum("size").over(in_file).alias("length")))
+    line_no = F.col("row_id") + F.col("shift")
+    return lines.join(sized_for_join(splits, splits.count()), "split").select(
+        "file_name", line_no.alias("line_no"), (line_no == F.col("length")).alias("is_last"), "line_text"
+    )
 
 
 def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The lines of log files as they appear under a folder: each file once, oldest first."""
-    return _with_file_name(folder_stream_reader(spark, max_files).text(str(folder)))
+    return _with_file_name(folder_stream_reader(spark, max_files).text(str(folder)), folder)
 
 
 def write_lines(lines: DataFrame, folder: str) -> str:
     """Restore a table of lines to log files in a new folder, long ones in several parts, and return the folder."""
-    parts = lines.withColumn("part", F.shiftright("line_no", PART_LINE_BITS))
-    parts = parts.withColumn("file_name", F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20")))
+    is_plain, digest = F.col("file_name").rlike(PLAIN_NAME), F.concat(F.lit("-"), F.sha2("file_name", 256))
+    renamed = Observation()
+    parts = lines.observe(renamed, F.count_if(~is_plain).alias("lines")).withColumns(
+        {
+            "file_name": F.when(is_plain, F.col("file_name")).otherwise(digest),
+            "part": F.shiftright("line_no", PART_LINE_BITS),
+        }
+    )
     is_first = F.row_number().over(Window.partitionBy("file_name", "part").orderBy("line_no")) == 1
     text = parts.select("file_name", "part", as_written(F.col("line_text"), is_first))
     text.write.partitionBy("file_name", "part").text(folder)
+    if renamed.get.get("lines"):
+        names = lines.where(~is_plain).select("file_name").distinct()
+        names.select(digest, "file_name").toDF("file_name", "real_name").write.parquet(f"{folder}/{NAMES_TABLE}")
     return folder
 
 
@@ -39,16 +74,20 @@ def as_written(line_text: Column, is_first_in_file: Column) -> Column:
     return F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), line_text)).otherwise(line_text).alias("line_text")
 
 
-def _with_file_name(text: DataFrame) -> DataFrame:
+def _with_file_name(text: DataFrame, root: str, *more: Column) -> DataFrame:
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
-    # Any name is escaped as part of a URI. That of a parts folder was escaped twice before, to make it a safe one.
-    parts_of = _unescaped(F.substr(folder, F.lit(len(PARTS_FOLDER) + 1)), times=3)
+    parts_of = F.substr(folder, F.lit(len(PARTS_FOLDER) + 1))
     name = F.when(folder.startswith(PARTS_FOLDER), parts_of).otherwise(_unescaped(F.col("_metadata.file_name")))
-    return text.select(name.alias("file_name"), F.col("value").alias("line_text"))
+    lines = text.select(name.alias("file_name"), F.col("value").alias("line_text"), *more)
+
+    names_table = Folder(text.sparkSession, root) / NAMES_TABLE
+    if not names_table.exists():
+        return lines
+    names = text.sparkSession.read.parquet(names_table.path)
+    named = lines.join(sized_for_join(names, names.count()), "file_name", "left")
+    return named.withColumn("file_name", F.coalesce("real_name", "file_name")).drop("real_name")
 
 
-def _unescaped(name: Column, times: int = 1) -> Column:
-    plain = F.replace(name, F.lit("+"), F.lit("%2B"))
-    for _ in range(times):
-        plain = F.url_decode(plain)
-    return F.when(name.contains("%"), plain).otherwise(name)
+def _unescaped(name: Column) -> Column:
+    """A file's name from its form within a URI."""
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)

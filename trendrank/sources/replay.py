@@ -5,17 +5,17 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendrank.functions.time import whole_steps
 from trendrank.operators.events import with_valid_ts
-from trendrank.session import parallelism
 from trendrank.sources.lines import as_written
 from trendrank.sources.tables import folder_stream_reader
 from trendrank.sources.topics import decode_messages
 from trendrank.storage import Folder, scratch_folder
 
-ROWS_PER_TASK = 125_000
+SLICE_ROWS_SETTING = "spark.trendrank.sliceRows"
+SLICE_ROWS = 4_000_000
+ROWS_PER_FILE = 500_000
 MIN_SLICES = 2
-# Beyond this, files grow rather than their number.
-MAX_SLICES = 64
 
 # Spark's increasing ids count a partition's rows in their lower 33 bits.
 ROWS_PER_PARTITION_ID = 2**33
@@ -24,23 +24,24 @@ ROWS_PER_PARTITION_ID = 2**33
 class Replay:
     """A table cut into consecutive slices by its ``order`` column, which appear in the ``inbox`` folder one by one.
 
-    A slice is one micro-batch's worth of files, so a job holds the state of one slice at a time. The files are
-    Parquet, or with ``as_log_files`` the text of the column ``line_text``.
+    A slice is one micro-batch's worth of files. It holds about ``spark.trendrank.sliceRows`` rows at most, however
+    large the table is. For a job whose result depends on where batches end, ``span_s`` cuts a timestamp column at the
+    multiples of so many seconds instead. The files are Parquet, or with ``as_log_files`` the text of ``line_text``.
     """
 
-    def __init__(self, rows: DataFrame, order: str, as_log_files: bool = False, min_slices: int | None = None):
+    def __init__(self, rows: DataFrame, order: str, as_log_files: bool = False, span_s: int | None = None):
         spark = rows.sparkSession
         root = Folder(spark, scratch_folder(spark, "replay"))
         self._waiting = root / "waiting"
         self._inbox = (root / "inbox").create()
         self._schema = rows.schema
 
-        files_per_slice = parallelism(spark)
-        needed = math.ceil(rows.count() / (files_per_slice * ROWS_PER_TASK))
-        slices = max(min(needed, MAX_SLICES), min_slices or MIN_SLICES)
+        slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
+        slices, files_per_slice = math.ceil(rows.count() / slice_rows), math.ceil(slice_rows / ROWS_PER_FILE)
         # Breaking ties by input partition lets a crowded instant be cut too.
-        ordered = rows.repartitionByRange(slices * files_per_slice, order, F.spark_partition_id())
-        sliced = ordered.withColumn("slice", F.expr(f"spark_partition_id() div {files_per_slice}"))
+        ordered = rows.repartitionByRange(max(slices, MIN_SLICES) * files_per_slice, order, F.spark_partition_id())
+        by_size = whole_steps(F.spark_partition_id(), files_per_slice)
+        sliced = ordered.withColumn("slice", whole_steps(F.unix_seconds(order), span_s) if span_s else by_size)
         if as_log_files:
             numbered = sliced.withColumn("row_no", F.monotonically_increasing_id() % ROWS_PER_PARTITION_ID)
             line_text = as_written(F.col("line_text"), F.col("row_no") == 0)

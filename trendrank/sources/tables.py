@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+ACTIONS = (
+    "action_id BIGINT, user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, ts_s BIGINT, "
+    "received_at TIMESTAMP"
+)
+
 SCHEMAS = {
-    "shop_actions": (
-        "action_id BIGINT, user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, ts_s BIGINT, "
-        "received_at TIMESTAMP"
-    ),
+    "shop_actions": ACTIONS,
+    "referral_actions": ACTIONS,
     "action_lines": "file_name STRING, line_no BIGINT, line_text STRING",
     "action_messages": (
         "topic STRING, partition_no BIGINT, msg_offset BIGINT, appended_at TIMESTAMP, msg_key BINARY, msg_value BINARY"

@@ -5,20 +5,23 @@ Both kinds stream ``topic, partition_no, msg_offset, appended_at, msg_key, msg_v
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendrank.sources.tables import read_parquet, stream_parquet
+from trendrank.sinks.batch_log import BatchLog
+from trendrank.sources.tables import SCHEMAS, read_parquet, stream_parquet
+from trendrank.storage import Folder
 
 EARLIEST = "earliest"
 LATEST = "latest"
 
-# How Spark's Kafka source writes these two positions for a single partition.
-KAFKA_POSITIONS = {EARLIEST: -2, LATEST: -1}
+# A start that jobs resolve: where the consumer group stopped, and the latest offset where it has no position.
+COMMITTED = "committed"
 
 Start = str | Mapping[int, int]
 
@@ -33,6 +36,12 @@ class Topic(Protocol):
     def offsets(self, position: str) -> dict[int, int]:
         """For every partition, the offset that stands for ``"earliest"`` or ``"latest"``."""
 
+    def committed(self) -> dict[int, int]:
+        """The group's position, its first unread offset, in each partition where it has one."""
+
+    def commit(self, positions: Mapping[int, int]) -> None:
+        """Set the group's position in some partitions."""
+
     def pinned(self, start: Start) -> Start:
         """``start`` in a form that means the same when a job is restarted from its checkpoint."""
 
@@ -57,7 +66,27 @@ class KafkaTopic:
     redelivers: ClassVar[bool] = False
 
     def offsets(self, position: str) -> dict[int, int]:
-        return dict.fromkeys(self._partitions(), KAFKA_POSITIONS[position])
+        with self._admin() as (kafka, admin):
+            description = admin.describeTopics([self.name]).allTopicNames().get()[self.name]
+            wanted = getattr(kafka.clients.admin.OffsetSpec, position)()
+            asked = {kafka.common.TopicPartition(self.name, of.partition()): wanted for of in description.partitions()}
+            return {of.partition(): found.offset() for of, found in admin.listOffsets(asked).all().get().items()}
+
+    def committed(self) -> dict[int, int]:
+        with self._admin() as (_, admin):
+            commits = admin.listConsumerGroupOffsets(self.group).partitionsToOffsetAndMetadata().get().items()
+            return {of.partition(): at.offset() for of, at in commits if of.topic() == self.name and at is not None}
+
+    def commit(self, positions: Mapping[int, int]) -> None:
+        """The broker accepts this only while no other consumer of the group is running."""
+        if not positions:
+            return
+        with self._admin() as (kafka, admin):
+            commits = {
+                kafka.common.TopicPartition(self.name, partition): kafka.clients.consumer.OffsetAndMetadata(offset)
+                for partition, offset in positions.items()
+            }
+            admin.alterConsumerGroupOffsets(self.group, commits).all().get()
 
     def pinned(self, start: Start) -> Start:
         """The Kafka source records its own first offsets in the checkpoint."""
@@ -77,41 +106,61 @@ class KafkaTopic:
             **self.options,
         }
 
-    def _partitions(self) -> list[int]:
-        jvm = self.spark._jvm
-        client_settings = jvm.java.util.Properties()
-        for key, value in self.source_options(LATEST).items():
-            if key.startswith("kafka."):
-                client_settings.setProperty(key.removeprefix("kafka."), value)
-        admin = jvm.org.apache.kafka.clients.admin.AdminClient.create(client_settings)
+    @contextmanager
+    def _admin(self) -> Iterator[tuple]:
+        """Kafka's Java package, and an admin client with the source's own connection settings."""
+        kafka, options = kafka_package(self.spark), self.source_options(LATEST).items()
+        settings = {key.removeprefix("kafka."): value for key, value in options if key.startswith("kafka.")}
+        admin = kafka.clients.admin.AdminClient.create(settings)
         try:
-            description = admin.describeTopics([self.name]).allTopicNames().get()[self.name]
-            return [partition.partition() for partition in description.partitions()]
+            yield kafka, admin
         finally:
             admin.close()
 
 
 @dataclass(frozen=True)
 class RecordedTopic:
-    """A topic without a broker: ``stored`` holds the messages recorded so far, and ``feed`` streams all of them."""
+    """A topic without a broker: ``stored`` holds the messages recorded so far, and ``feed`` streams all of them.
+
+    ``commits`` holds the groups' recorded commits. New ones are kept in the folder ``commit_log`` and count as later.
+    """
 
     name: str
     stored: DataFrame
     feed: DataFrame
     group: str | None = None
+    commits: DataFrame | None = None
+    commit_log: str | None = None
 
     redelivers: ClassVar[bool] = True
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, name: str, group: str | None = None) -> "RecordedTopic":
-        """The topic whose messages appear as Parquet files in ``folder``."""
+    def in_folder(
+        cls, spark: SparkSession, folder: str, name: str, group: str | None = None, commits: DataFrame | None = None
+    ) -> "RecordedTopic":
+        """The topic whose messages appear as Parquet files in ``folder``, which also takes new commits."""
         stored, feed = read_parquet(spark, folder, "action_messages"), stream_parquet(spark, folder, "action_messages")
-        return cls(name, stored, feed, group)
+        return cls(name, stored, feed, group, commits, f"{folder}/_commits/log")
 
     def offsets(self, position: str) -> dict[int, int]:
         offset = {EARLIEST: F.min("msg_offset"), LATEST: F.max("msg_offset") + 1}[position]
         return dict(of_topic(self.stored, self.name).groupBy("partition_no").agg(offset).collect())
 
+    def committed(self) -> dict[int, int]:
+        positions = {} if self.commits is None else committed_offsets(self.commits, self.group, self.name)
+        if self.commit_log and Folder(self.stored.sparkSession, self.commit_log).exists():
+            positions |= committed_offsets(self._new_commits().read(), self.group, self.name)
+        return positions
+
+    def commit(self, positions: Mapping[int, int]) -> None:
+        if not positions:
+            return
+        log = self._new_commits()
+        commits = self.stored.sparkSession.range(0, 1, numPartitions=1).select(
+            F.lit(self.group), F.lit(self.name), F.explode(_as_map(positions)), F.current_timestamp()
+        )
+        log.append(commits.toDF(*log.schema.names), len(log.batch_ids()))
+
     def pinned(self, start: Start) -> Start:
         return self.offsets(LATEST) if start == LATEST else start
 
@@ -121,9 +170,27 @@ class RecordedTopic:
         start = self.pinned(start)
         if start == EARLIEST or not start:
             return messages
-        first_offsets = F.create_map(*[F.lit(number).cast("bigint") for pair in start.items() for number in pair])
-        first_offset = F.try_element_at(first_offsets, F.col("partition_no"))
-        return messages.where(F.col("msg_offset") >= F.coalesce(first_offset, "msg_offset"))
+        return messages.where(F.col("msg_offset") >= F.coalesce(position_in(start), "msg_offset"))
+
+    def _new_commits(self) -> BatchLog:
+        if self.commit_log is None:
+            raise ValueError("a recorded topic needs a commit_log to take commits")
+        return BatchLog(self.stored.sparkSession, self.commit_log, SCHEMAS["offset_commits"])
+
+
+def kafka_package(spark: SparkSession):
+    """The Java package of Kafka's client classes."""
+    return spark._jvm.org.apache.kafka
+
+
+def group_positions(topic: Topic, uncommitted: str) -> dict[int, int]:
+    """Where the topic's group would resume, with the ``uncommitted`` position in partitions where it has none."""
+    return topic.offsets(uncommitted) | topic.committed()
+
+
+def position_in(positions: Mapping[int, int]) -> Column:
+    """The position of each row's ``partition_no``, null if it has none."""
+    return F.try_element_at(_as_map(positions), F.col("partition_no"))
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
@@ -158,3 +225,7 @@ def committed_offsets(commits: DataFrame, group: str, topic: str) -> dict[int, i
     """Where a consumer group would resume: one offset for each partition that it has committed."""
     of_group = of_topic(commits, topic).where(F.col("group_name") == group)
     return dict(latest_commits(of_group).select("partition_no", "next_offset").collect())
+
+
+def _as_map(positions: Mapping[int, int]) -> Column:
+    return F.create_map(*(F.lit(number) for pair in positions.items() for number in pair)).cast("map<bigint, bigint>")

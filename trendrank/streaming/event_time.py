@@ -1,17 +1,12 @@
-"""Event time on streams: the watermark, repeats, and the end of input."""
-
-from collections.abc import Sequence
+"""Event time on streams: the watermark and the end of input."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trendrank.functions.time import last_window_end_ms
 from trendrank.operators.events import with_event_time
-from trendrank.spec import MAX_TS_S, RankingSpec
+from trendrank.spec import MAX_TS_S
 from trendrank.storage import Folder
 
 END_OF_TIME_S = 2 * MAX_TS_S
-SALTS = 4096
 
 
 class EndOfInput:
@@ -53,19 +48,3 @@ def retimed(events: DataFrame, event_time: Column) -> DataFrame:
     """Give watermarked events another time for the next stateful step to go by. The watermark itself is unchanged."""
     others = [name for name in events.columns if name != "event_time"]
     return events.select(*others, event_time.alias("event_time", metadata=events.schema["event_time"].metadata))
-
-
-def drop_repeats(events: DataFrame, identity: Sequence[str], spec: RankingSpec) -> DataFrame:
-    """Keep the first of the watermarked events that are equal in ``identity``, null being equal to null.
-
-    An event is remembered until its last window closes. That is as long as it can count anywhere, so one that is
-    late for only some of its windows still gets through, once.
-
-    Spark shuffles all rows before it drops any, so a flood of copies would meet in one task. They are first salted
-    and thinned to one per salt. The salts are seeded, so a retried task draws the same ones.
-    """
-    last_window_end = F.timestamp_millis(last_window_end_ms("ts_s", spec.size_s, spec.slide_s))
-    key = [*identity, "event_time"]
-    salt = F.floor(F.rand(seed=0) * SALTS)
-    thinned = retimed(events, last_window_end).withColumn("salt", salt).dropDuplicates([*key, "salt"])
-    return retimed(thinned.drop("salt").dropDuplicates(key), F.timestamp_seconds("ts_s"))

@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from trendrank.functions.time import utc_date
 from trendrank.operators.changelog import as_additions
 from trendrank.operators.events import valid_events, with_event_time
-from trendrank.operators.ranking import top_n
-from trendrank.operators.sql import RANK_COUNTS, create_counts_view, run_sql
-from trendrank.operators.windows import window_counts
+from trendrank.operators.ranking import top_n_of_spans
+from trendrank.operators.sql import COUNT_STREAM, RANK_COUNTS, create_counts_view, create_events_view, run_sql
+from trendrank.operators.windows import each_window
 from trendrank.schemas import COUNTS, COUNTS_LABEL, EVENTS, RANKING, RANKING_CHANGES, RESULT_LABEL
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.console import print_changes, print_rows
 from trendrank.sinks.output import labelled
-from trendrank.sinks.quarantine import quarantine_log, quarantine_rows
+from trendrank.sinks.quarantine import checked_events, quarantine_rows, quarantining
 from trendrank.sources.lines import stream_lines
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
+from trendrank.streaming.closing import closing_job
 from trendrank.streaming.event_time import EndOfInput, with_watermark
 from trendrank.streaming.job import StreamJob
 
@@ -26,7 +27,7 @@ def counts_output(spark: SparkSession, output: str) -> BatchLog:
 
 
 def result_output(spark: SparkSession, output: str) -> BatchLog:
-    """The ranking changelog that ``counts_and_ranking_job`` writes."""
+    """The ranking changelog that ``counts_and_ranking_job`` and ``sql_ranking_job`` write."""
     return BatchLog(spark, f"{output}/{RESULT_LABEL}", f"label STRING, {RANKING_CHANGES}")
 
 
@@ -38,29 +39,63 @@ def counts_and_ranking_job(
     strict: bool = False,
     console: bool = False,
     delay_s: int = 0,
-    max_files: int | None = None,
 ) -> StreamJob:
     """Stream log files into two outputs: each window's final counts, and a changelog of its leading items.
 
-    ``output`` receives ``agg``, ``result``, ``quarantine`` and the checkpoint. A window is ranked once its counts are
-    final, so the changelog never has to retract a row. ``finish`` closes the windows that the last file leaves open.
+    ``output`` receives ``agg``, ``result``, ``quarantine``, the late views and the checkpoint. The files that are
+    there together are counted together, so they may overlap in time and be of any size. A window is ranked once its
+    counts are final, so the changelog never has to retract a row. ``finish`` closes the windows that are left open.
     """
-    checkpoint = f"{output}/_checkpoint"
-    end_of_input = EndOfInput(spark, checkpoint)
     counts_log, result_log = counts_output(spark, output), result_output(spark, output)
-    lines = stream_lines(spark, input_dir, max_files)
-    counts = window_counts(with_watermark(end_of_input.follow(valid_events(lines)), delay_s), spec)
 
     def publish(closed: DataFrame, batch_id: int) -> None:
-        counts_log.append(labelled(create_counts_view(closed), COUNTS_LABEL), batch_id)
-        ranking = run_sql(closed.sparkSession, RANK_COUNTS, spec)
-        result_log.append(labelled(as_additions(ranking), RESULT_LABEL), batch_id)
+        counts_log.append(labelled(each_window(closed, spec.slide_ms), COUNTS_LABEL), batch_id)
+        counts = counts_output(closed.sparkSession, output).read([batch_id])
+        _append_sql_ranking(counts, result_log, batch_id, spec)
         if console:
-            print_rows(counts_log.read([batch_id]).orderBy("window_end_ms", "item_id"))
+            print_rows(counts.orderBy("window_end_ms", "item_id"))
             print_changes(result_log.read([batch_id]))
 
-    job = StreamJob(counts, publish, checkpoint, end_of_input=end_of_input)
-    return job.validating(lines, f"{output}/quarantine", strict)
+    events = checked_events(stream_lines(spark, input_dir))
+    on_reject = quarantining(spark, f"{output}/quarantine", strict)
+    return closing_job(events, publish, output, f"{output}/_checkpoint", spec, delay_s, on_reject=on_reject)
+
+
+def sql_ranking_job(
+    spark: SparkSession,
+    input_dir: str,
+    output: str,
+    checkpoint: str,
+    spec: RankingSpec = DEFAULT_SPEC,
+    strict: bool = False,
+    console: bool = False,
+    delay_s: int = 0,
+) -> StreamJob:
+    """Count and rank a stream of log files in SQL, and extend a changelog as windows close.
+
+    ``output`` receives ``result`` and ``quarantine``. The stream is the view ``item_events``, and only its open
+    windows are kept, so no earlier file or change is read again. ``finish`` closes the windows that are left open.
+    """
+    end_of_input, lines = EndOfInput(spark, checkpoint), stream_lines(spark, input_dir)
+    result_log, on_reject = result_output(spark, output), quarantining(spark, f"{output}/quarantine", strict)
+    create_events_view(with_watermark(end_of_input.follow(valid_events(lines)), delay_s))
+
+    # Counts and rejects travel in one stream, so that one checkpoint covers both.
+    rejects = quarantine_rows(lines).select(F.struct("*").alias("reject"))
+    rows = run_sql(spark, COUNT_STREAM, spec).unionByName(rejects, allowMissingColumns=True)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        on_reject(batch.where("reject IS NOT NULL").select("reject.*"), batch_id)
+        _append_sql_ranking(batch.where("reject IS NULL"), result_log, batch_id, spec)
+        if console:
+            print_changes(result_log.read([batch_id]))
+
+    return StreamJob(rows, publish, checkpoint, end_of_input=end_of_input)
+
+
+def _append_sql_ranking(counts: DataFrame, changelog: BatchLog, batch_id: int, spec: RankingSpec) -> None:
+    create_counts_view(counts)
+    changelog.append(labelled(as_additions(run_sql(counts.sparkSession, RANK_COUNTS, spec)), RESULT_LABEL), batch_id)
 
 
 def watched_ranking(spark: SparkSession, table: str) -> BatchLog:
@@ -77,23 +112,24 @@ def folder_watch_job(
     spec: RankingSpec = DEFAULT_SPEC,
     strict: bool = False,
     delay_s: int = 0,
-    max_files: int | None = None,
 ) -> StreamJob:
     """Watch a folder for log files and append each window's leading items when it closes.
 
+    A view that comes in a later batch than the event that closed one of its windows goes to the table's late views.
+    Files that overlap in time and arrive apart therefore need a ``delay_s`` as long as their overlap.
+
     ``finish`` closes the windows that are still open. Their rows are marked ``flushed``: event time never reached
     their end, so they may cover less than a whole window.
     """
-    end_of_input = EndOfInput(spark, checkpoint)
-    log = watched_ranking(spark, table)
-    lines = stream_lines(spark, input_dir, max_files)
-    counts = window_counts(with_watermark(end_of_input.follow(valid_events(lines)), delay_s), spec)
+    end_of_input, log = EndOfInput(spark, checkpoint), watched_ranking(spark, table)
 
     def publish(closed: DataFrame, batch_id: int) -> None:
+        leaders = top_n_of_spans(closed, spec.top_n, spec.slide_ms)
         # The end is declared only after all that event time closes is out, so whatever comes later was flushed.
-        log.append(top_n(closed, spec.top_n).withColumn("flushed", F.lit(end_of_input.is_declared())), batch_id)
+        log.append(leaders.withColumn("flushed", F.lit(end_of_input.is_declared())), batch_id)
 
-    return StreamJob(counts, publish, checkpoint, end_of_input=end_of_input).validating(lines, quarantine, strict)
+    events, on_reject = checked_events(stream_lines(spark, input_dir)), quarantining(spark, quarantine, strict)
+    return closing_job(events, publish, table, checkpoint, spec, delay_s, on_reject=on_reject)
 
 
 def event_table(spark: SparkSession, table: str) -> BatchLog:
@@ -109,10 +145,10 @@ def load_job(
     The table's checkpoint remembers the loaded files, and a later run opens only new ones. Loads only ever append,
     so late lines join their own date and leave its other rows alone.
     """
-    events_log, rejects_log = event_table(spark, table), quarantine_log(spark, quarantine)
+    events_log, on_reject = event_table(spark, table), quarantining(spark, quarantine)
 
     def publish(lines: DataFrame, batch_id: int) -> None:
-        rejects_log.append(quarantine_rows(lines).hint("rebalance"), batch_id)
+        on_reject(quarantine_rows(lines), batch_id)
         events_log.append(with_event_time(valid_events(lines)).withColumn("event_date", utc_date("ts_s")), batch_id)
 
     return StreamJob(stream_lines(spark, input_dir, max_files), publish, f"{table}/_checkpoint", stateful=False)

@@ -2,19 +2,18 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendrank.session import configured, stream_defaults
-from trendrank.sinks.quarantine import quarantine_log, quarantine_rows, refuse_any
 from trendrank.sources.replay import Replay
 from trendrank.storage import cached
 from trendrank.streaming.event_time import EndOfInput
 
 ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
+REPORT_EVERY_S = 5
 
 Publisher = Callable[[DataFrame, int], None]
 
@@ -35,7 +34,6 @@ class StreamJob:
     rows: DataFrame
     publish: Publisher
     checkpoint: str
-    output_mode: str = "append"
     stateful: bool = True
     end_of_input: EndOfInput | None = None
 
@@ -43,13 +41,20 @@ class StreamJob:
         """Start or resume the job and leave it running. Keywords are those of ``DataStreamWriter.trigger``."""
         return self._start(self._handle, **trigger)
 
+    def run(self, **trigger) -> None:
+        """Start the job and wait for it to end, warning on the way of any update that a watermark drops."""
+        query, reported_batch, is_over = self.start(**trigger), -1, False
+        while not is_over:
+            is_over = query.awaitTermination(REPORT_EVERY_S)
+            for batch in query.recentProgress:
+                dropped = sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+                if dropped and batch.batchId > reported_batch:
+                    logger.warning("%d updates came after their windows had closed and were dropped", dropped)
+                    reported_batch = batch.batchId
+
     def catch_up(self) -> None:
         """Process the input that is there now, then stop. Open windows stay in the checkpoint."""
-        query = self.start(availableNow=True)
-        query.awaitTermination()
-        states = [state for batch in query.recentProgress for state in batch.stateOperators]
-        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-            logger.warning("%d updates came after their windows had closed and were dropped", dropped)
+        self.run(availableNow=True)
 
     def finish(self) -> None:
         """Process the input that is there now as the last there will be, closing whatever is open."""
@@ -75,27 +80,6 @@ class StreamJob:
         finally:
             query.stop()
 
-    def validating(self, lines: DataFrame, quarantine: str, strict: bool = False) -> "StreamJob":
-        """This job, also quarantining the invalid ones of the ``lines`` it reads. A strict job fails on them instead.
-
-        Results and rejects travel in one stream, so that one checkpoint covers both.
-        """
-        log = quarantine_log(lines.sparkSession, quarantine)
-        rejects = quarantine_rows(lines).select(F.struct("*").alias("reject"))
-        may_be_redelivered = "msg_offset" in lines.columns
-
-        def publish_both(batch: DataFrame, batch_id: int) -> None:
-            row_count, reject_count = batch.agg(F.count("*"), F.count("reject")).first()
-            if reject_count:
-                rejected = batch.where(F.col("reject").isNotNull()).select("reject.*")
-                if strict:
-                    refuse_any(rejected)
-                log.append(rejected.distinct() if may_be_redelivered else rejected.hint("rebalance"), batch_id)
-            if row_count > reject_count:
-                self.publish(batch.where(F.col("reject").isNull()).drop("reject"), batch_id)
-
-        return replace(self, rows=self.rows.unionByName(rejects, allowMissingColumns=True), publish=publish_both)
-
     def _end_of_input(self) -> EndOfInput:
         if self.end_of_input is None:
             raise ValueError("this job cannot be finished; it has nothing open, or only event time closes it")
@@ -103,7 +87,7 @@ class StreamJob:
 
     def _start(self, handle: Publisher, **trigger) -> StreamingQuery:
         spark = self.rows.sparkSession
-        writer = self.rows.writeStream.outputMode(self.output_mode).option("checkpointLocation", str(self.checkpoint))
+        writer = self.rows.writeStream.option("checkpointLocation", str(self.checkpoint))
         if trigger:
             writer = writer.trigger(**trigger)
         with configured(spark, stream_defaults(spark)):

@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendrank.functions.time import utc_date_of_ms
+from trendrank.functions.time import DAY_S, first_window_end_ms, utc_date_of_ms, whole_steps
 from trendrank.operators.changelog import changes_between
-from trendrank.operators.events import select_behavior, with_event_time
-from trendrank.operators.ranking import top_n
-from trendrank.operators.windows import SPAN, window_counts, with_span
+from trendrank.operators.events import select_behavior
+from trendrank.operators.ranking import top_n, top_n_of_spans
+from trendrank.operators.windows import SPAN, add_spans, ending_before, ending_from, pane_totals
 from trendrank.schemas import RANKING, RANKING_CHANGES
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.output import by_partition
 from trendrank.sinks.versioned import VersionedTable
 from trendrank.spec import BUY, CART, DEFAULT_SPEC, FAVOURITE, VIEW, RankingSpec
 from trendrank.storage import cached
-from trendrank.streaming.event_time import retimed, with_watermark
+from trendrank.streaming.closing import closing_job
 from trendrank.streaming.job import StreamJob
 
-MAX_WINDOWS_PER_BLOCK = 24
+DAILY_PANES = "item_id BIGINT, first_end_ms BIGINT, last_end_ms BIGINT, cnt BIGINT, window_date DATE"
 TOTALS = {"view_count": VIEW, "fav_count": FAVOURITE, "cart_count": CART, "buy_count": BUY}
 
 
@@ -27,60 +27,50 @@ def live_ranking_table(spark: SparkSession, table: str) -> VersionedTable:
 
 
 def live_ranking_job(
-    events: DataFrame,
-    table: str,
-    changelog: str,
-    checkpoint: str,
-    spec: RankingSpec = DEFAULT_SPEC,
-    delay_s: int | None = None,
+    events: DataFrame, table: str, changelog: str, checkpoint: str, spec: RankingSpec = DEFAULT_SPEC
 ) -> StreamJob:
     """Keep every window's ranking current as views arrive, however late, and log each revision.
 
-    Counts only grow, so a window's new leaders are among its stored ones and the items whose counts just changed. A
-    batch therefore costs what it brings, not what came before. The counts stay in the stream's state for good,
-    unless a ``delay_s`` says how long after its end a window must stay open to revision.
+    The stream holds no state. Each batch appends its counts per pane to a table beside the checkpoint, and reads back
+    only the dates that it touches. Counts only grow, so a window's new leaders are among its stored ones and the items
+    of this batch. Its cost therefore does not depend on how much history there is.
     """
-    stored = live_ranking_table(events.sparkSession, table)
-    log = BatchLog(events.sparkSession, changelog, RANKING_CHANGES)
-    window_date = utc_date_of_ms("window_end_ms").alias("window_date")
+    spark = events.sparkSession
+    stored, log = live_ranking_table(spark, table), BatchLog(spark, changelog, RANKING_CHANGES)
+    counts = VersionedTable(spark, f"{checkpoint}/pane-counts", DAILY_PANES, "window_date")
+    item_day = ["item_id", "window_date"]
 
-    def publish(changed_blocks: DataFrame, batch_id: int) -> None:
+    def added_up(panes: DataFrame) -> DataFrame:
+        return by_partition(panes.groupBy(*item_day, *SPAN).agg(F.sum("cnt").alias("cnt")), ["window_date"])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
         if stored.has_batch(batch_id):
             return
-        with cached(top_n(_counts_in(changed_blocks, spec), spec.top_n)) as challengers:
-            dates = stored.partitions_of(challengers.select(window_date))
-            before = stored.read(dates).drop("window_date")
-            latest = challengers.unionByName(before).groupBy("item_id", "window_end_ms").agg(F.max("cnt").alias("cnt"))
-            after = top_n(latest, spec.top_n)
-            # The log comes first: once the table has the batch, a retry could no longer tell what changed.
-            log.append(changes_between(before, after), batch_id)
-            stored.replace(after.select("*", window_date), dates, batch_id=batch_id)
-
-    return StreamJob(_count_blocks(events, spec, delay_s), publish, checkpoint, output_mode="update")
-
-
-def _count_blocks(events: DataFrame, spec: RankingSpec, delay_s: int | None) -> DataFrame:
-    """Each item's ``counts`` for a block of consecutive windows, latest first. The latest ends at ``event_time``.
-
-    No window has to come out on its own, so a state row can hold many, and a view updates two rows and not twelve.
-    """
-    timed = events if delay_s is None else with_watermark(events, delay_s)
-    views = with_span(select_behavior(timed, spec.behavior), spec.size_s, spec.slide_s)
-    windows_per_block = min(spec.size_s // spec.slide_s, MAX_WINDOWS_PER_BLOCK)
-    block_ms = windows_per_block * spec.slide_ms
-    block_ends = [F.col(end) + F.pmod(spec.size_ms - F.col(end), F.lit(block_ms)) for end in SPAN]
-    blocks = views.withColumn("block_end_ms", F.explode(F.sequence(*block_ends, F.lit(block_ms).cast("bigint"))))
-
-    window_ends = [F.col("block_end_ms") - back * spec.slide_ms for back in range(windows_per_block)]
-    counts = F.array(*[F.count_if(end_ms.between(*map(F.col, SPAN))) for end_ms in window_ends])
-    by_block = retimed(with_event_time(blocks), F.timestamp_millis("block_end_ms")).groupBy("item_id", "event_time")
-    return by_block.agg(counts.alias("counts"))
-
-
-def _counts_in(blocks: DataFrame, spec: RankingSpec) -> DataFrame:
-    windows = blocks.select("item_id", "event_time", F.posexplode("counts").alias("back", "cnt"))
-    window_end_ms = F.unix_millis("event_time") - F.col("back").cast("bigint") * spec.slide_ms
-    return windows.where(F.col("cnt") > 0).select("item_id", window_end_ms.alias("window_end_ms"), "cnt")
+        with cached(_panes_by_date(batch, spec)) as arrived:
+            dates = stored.partitions_of(arrived)
+            if not counts.has_batch(batch_id):
+                counts.append(by_partition(arrived, ["window_date"]), batch_id=batch_id)
+            changed = counts.read(dates).join(arrived.select(*item_day), item_day, "left_semi")
+            spans = add_spans(changed, item_day, spec.slide_ms)
+            before = stored.read(dates)
+            entries = top_n_of_spans(spans, spec.top_n, spec.slide_ms).unionByName(before)
+            latest = entries.groupBy(*item_day, "window_end_ms").agg(F.max("cnt").alias("cnt"))
+            with cached(top_n(latest, spec.top_n)) as after:
+                # The log comes first: once the table has the batch, a retry could no longer tell what changed.
+                log.append(changes_between(before, after), batch_id)
+                stored.replace(by_partition(after, ["window_date"]), dates, batch_id=batch_id)
+        counts.merge_small_parts(added_up)
+
+    return StreamJob(select_behavior(events, spec.behavior), publish, checkpoint, stateful=False)
+
+
+def _panes_by_date(views: DataFrame, spec: RankingSpec) -> DataFrame:
+    """Each item's views per pane, with a pane's span cut where the UTC date of its windows' ends changes."""
+    days = F.sequence(*(whole_steps(end, DAY_S * 1000) for end in SPAN))
+    panes = pane_totals(views, ["item_id"], spec).withColumn("day", F.explode(days))
+    first_ms, next_ms = (first_window_end_ms((F.col("day") + n) * DAY_S - 1, spec.size_s, spec.slide_s) for n in (0, 1))
+    within_day = ending_before(ending_from(panes, first_ms), next_ms, spec.slide_ms).drop("day")
+    return within_day.withColumn("window_date", utc_date_of_ms("first_end_ms"))
 
 
 def category_leaderboard(spark: SparkSession, table: str) -> VersionedTable:
@@ -100,46 +90,52 @@ def category_leaderboard_job(
     def publish(counts: DataFrame, batch_id: int) -> None:
         if stored.has_batch(batch_id):
             return
-        entries = counts.where(F.col("category_id").isNotNull()).unionByName(stored.read().drop("row_num"))
+        # A category's latest window is the last one of every span that holds it.
+        latest = counts.where("category_id IS NOT NULL").withColumnRenamed("last_end_ms", "window_end_ms")
+        entries = latest.drop("first_end_ms").unionByName(stored.read().drop("row_num"))
         newest_first = Window.partitionBy("category_id").orderBy(F.desc("window_end_ms"), F.desc("cnt"), "item_id")
         leading = entries.withColumn("row_num", F.row_number().over(newest_first)).where(F.col("row_num") <= spec.top_n)
         newest = leading.withColumn("newest_ms", F.first("window_end_ms").over(newest_first))
         stored.replace(newest.where(F.col("window_end_ms") == F.col("newest_ms")), batch_id=batch_id)
 
-    counts = window_counts(with_watermark(events, delay_s), spec, ["category_id", "item_id"])
-    return StreamJob(counts, publish, checkpoint)
+    return closing_job(events, publish, table, checkpoint, spec, delay_s, keys=["category_id", "item_id"])
 
 
 def item_totals_table(spark: SparkSession, table: str) -> VersionedTable:
-    """The table that ``item_totals_job`` keeps. ``category`` holds the latest category and the action that named it."""
+    """The changes that ``item_totals_job`` stores. ``category`` holds a category and the action that named it."""
     counts = ", ".join(f"{name} BIGINT" for name in TOTALS)
     category = "STRUCT<ts_s: BIGINT, action_id: BIGINT, category_id: INT>"
-    schema = f"item_id BIGINT, {counts}, last_ts_s BIGINT, category {category}, bucket INT"
-    return VersionedTable(spark, table, schema, "bucket")
+    return VersionedTable(spark, table, f"item_id BIGINT, {counts}, last_ts_s BIGINT, category {category}")
+
+
+def read_item_totals(spark: SparkSession, table: str) -> DataFrame:
+    """One row for each item with its current totals, last event time and latest category."""
+    totals = _merged_totals(item_totals_table(spark, table).read())
+    return totals.select("item_id", *TOTALS, "last_ts_s", "category.category_id")
 
 
-def item_totals_job(events: DataFrame, table: str, checkpoint: str, buckets: int = 8) -> StreamJob:
+def item_totals_job(events: DataFrame, table: str, checkpoint: str) -> StreamJob:
     """Keep each item's all-time totals, last event time and latest category, from events in any order.
 
-    The table is the job's only state. It is split into hash buckets, as many as its first run asked for, and a batch
-    rewrites those that hold its items.
+    The table is the job's only state. A batch upserts by writing one row for each item that it changes, which
+    ``read_item_totals`` merges with the item's earlier rows. Those are folded together now and then, so they stay few.
     """
     stored = item_totals_table(events.sparkSession, table)
-    buckets = stored.progress().get("buckets", buckets)
     contributions = events.dropna(subset=["item_id", "ts_s"]).select(
         "item_id",
         *[F.col("behavior").eqNullSafe(behavior).cast("bigint").alias(name) for name, behavior in TOTALS.items()],
         F.col("ts_s").alias("last_ts_s"),
         F.when(F.col("category_id").isNotNull(), F.struct("ts_s", "action_id", "category_id")).alias("category"),
-        F.pmod(F.hash("item_id"), F.lit(buckets)).alias("bucket"),
     )
-    merged = [*[F.sum(name).alias(name) for name in TOTALS], *[F.max(n).alias(n) for n in ("last_ts_s", "category")]]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if stored.has_batch(batch_id):
-            return
-        touched = stored.partitions_of(batch)
-        totals = batch.unionByName(stored.read(touched)).groupBy("item_id", "bucket").agg(*merged)
-        stored.replace(by_partition(totals, ["bucket"]), touched, batch_id=batch_id, buckets=buckets)
+        if not stored.has_batch(batch_id):
+            stored.append(_merged_totals(batch), batch_id=batch_id)
+            stored.merge_small_parts(_merged_totals)
 
     return StreamJob(contributions, publish, checkpoint, stateful=False)
+
+
+def _merged_totals(rows: DataFrame) -> DataFrame:
+    latest = (F.max(name).alias(name) for name in ("last_ts_s", "category"))
+    return rows.groupBy("item_id").agg(*(F.sum(name).alias(name) for name in TOTALS), *latest)

@@ -9,11 +9,13 @@ from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.versioned import VersionedTable
 from trendrank.spec import VISIT_GAP_S
 from trendrank.storage import cached
+from trendrank.streaming.closing import late_views_table
 from trendrank.streaming.event_time import EndOfInput
 from trendrank.streaming.job import StreamJob
 
 SESSIONS = "user_id BIGINT, start_ts_s BIGINT, end_ts_s BIGINT, view_count BIGINT, viewed_items BIGINT"
 PIECES = "user_id BIGINT, slot_s BIGINT, item_id BIGINT, first_ts_s BIGINT, last_ts_s BIGINT, views BIGINT"
+LATE_VIEWS = "user_id BIGINT, item_id BIGINT, ts_s BIGINT"
 
 
 def sessions_job(
@@ -22,25 +24,30 @@ def sessions_job(
     """Append each session once event time is more than ``gap_s + delay_s`` past its last view.
 
     A crawler's session may never end, and ``session_window`` with a set of its items would gather them all in one
-    state row. Open sessions are kept as many small rows instead, in a table beside the checkpoint. A view that comes
-    after its session was written starts one of its own. ``finish`` ends the sessions that are still open.
+    state row. Open sessions are kept as many small rows instead, in a table beside the checkpoint. ``finish`` ends
+    them. A view more than ``delay_s`` behind earlier batches may belong to a session that is already written, and goes
+    to the table's late views.
     """
     spark = events.sparkSession
     end_of_input = EndOfInput(spark, checkpoint)
-    log = BatchLog(spark, table, SESSIONS)
+    log, late = BatchLog(spark, table, SESSIONS), late_views_table(spark, table, LATE_VIEWS)
     still_open = VersionedTable(spark, f"{checkpoint}/open-sessions", PIECES)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if still_open.has_batch(batch_id):
             return
-        now_s = batch.agg(F.max("ts_s")).first()[0]
-        if now_s is None:
+        earliest_s, latest_s = batch.agg(F.min("ts_s"), F.max("ts_s")).first()
+        if latest_s is None:
             return
+        before_s = still_open.progress().get("now_s", earliest_s)
+        now_s, views, is_late = max(before_s, latest_s), signed_in_views(batch), F.col("ts_s") < before_s - delay_s
+        if earliest_s < before_s - delay_s:
+            late.append(views.where(is_late), batch_id)
         is_over = F.col("end_ts_s") + (gap_s + delay_s) < now_s
-        pieces = merge_pieces(as_pieces(signed_in_views(batch), gap_s).unionByName(still_open.read()))
+        pieces = merge_pieces(as_pieces(views.where(~is_late), gap_s).unionByName(still_open.read()))
         with cached(with_session_bounds(pieces, gap_s)) as bounded:
             log.append(summarise_sessions(bounded.where(is_over)), batch_id)
-            still_open.replace(bounded.where(~is_over), batch_id=batch_id)
+            still_open.replace(bounded.where(~is_over), batch_id=batch_id, now_s=now_s)
 
     stream = end_of_input.follow(events.select("user_id", "item_id", "behavior", "ts_s"))
     return StreamJob(stream, publish, checkpoint, stateful=False, end_of_input=end_of_input)

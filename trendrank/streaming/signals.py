@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from trendrank.functions.time import first_window_end_ms
 from trendrank.operators.events import is_counted, select_behavior
-from trendrank.operators.ranking import top_n
+from trendrank.operators.joins import salted_join
+from trendrank.operators.ranking import top_n, top_n_of_spans
 from trendrank.operators.running import WINDOW_BLOCK_BITS, with_max_before
-from trendrank.operators.windows import aggregate_windows, window_counts, with_span
+from trendrank.operators.windows import aggregate_windows, with_span
 from trendrank.schemas import COUNTS
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.versioned import VersionedTable
 from trendrank.spec import BUY, DEFAULT_SPEC, RankingSpec
 from trendrank.storage import cached
+from trendrank.streaming.closing import closing_job
 from trendrank.streaming.event_time import EndOfInput, retimed, with_watermark
 from trendrank.streaming.job import StreamJob
 
@@ -40,12 +42,12 @@ def leader_changes_job(
         if latest.has_batch(batch_id):
             return
         before = latest.read()
-        with cached(top_n(counts, 1)) as leaders:
+        with cached(top_n_of_spans(counts, 1, spec.slide_ms)) as leaders:
             log.append(_leader_changes(leaders, before), batch_id)
         after = before.unionByName(log.read([batch_id])).orderBy(F.desc("window_end_ms")).limit(1)
         latest.replace(after, batch_id=batch_id)
 
-    return StreamJob(window_counts(with_watermark(events, delay_s), spec), publish, checkpoint)
+    return closing_job(events, publish, table, checkpoint, spec, delay_s)
 
 
 def _leader_changes(leaders: DataFrame, before: DataFrame) -> DataFrame:
@@ -133,6 +135,6 @@ def purchase_attribution_job(
     def publish(released: DataFrame, batch_id: int) -> None:
         ranking = top_n(released.where(F.col("ts_s").isNull()).drop("action_id", "ts_s"), spec.top_n)
         purchases = released.where(F.col("ts_s").isNotNull()).drop("cnt")
-        log.append(purchases.join(ranking, ITEM_WINDOW, "left"), batch_id)
+        log.append(salted_join(purchases, ranking, ITEM_WINDOW, "left"), batch_id)
 
     return StreamJob(held, publish, checkpoint, end_of_input=end_of_input)

@@ -1,28 +1,29 @@
 """Jobs that consume a message topic. A message that is delivered again counts once."""
 
-import bisect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendrank.functions.time import utc_date
-from trendrank.operators.events import valid_events
-from trendrank.operators.ranking import as_reports, top_n
-from trendrank.operators.windows import window_counts
+from trendrank.operators.ranking import as_reports, top_n_of_spans
 from trendrank.schemas import EVENTS, REPORTS
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.console import print_reports
-from trendrank.sinks.quarantine import quarantine_log, quarantine_rows
-from trendrank.sources.topics import EARLIEST, LATEST, Start, Topic, committed_offsets, decode_messages
+from trendrank.sinks.quarantine import checked_events, quarantine_log, quarantining
+from trendrank.sinks.versioned import VersionedTable
+from trendrank.sources.topics import COMMITTED, EARLIEST, LATEST, Start, Topic, decode_messages, group_positions
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
 from trendrank.storage import Folder, cached
-from trendrank.streaming.event_time import with_watermark
-from trendrank.streaming.job import StreamJob
-from trendrank.streaming.windows import distinct_counts, ranking_of_counts
+from trendrank.streaming.closing import closing_job
+from trendrank.streaming.job import Publisher, StreamJob
+from trendrank.streaming.windows import appending_leaders
 
 MESSAGE_ID = ["partition_no", "msg_offset"]
-START_FILE = "start-position.json"
+
+# Which batch stored which offsets, with a row for each block of 4,096 offsets that it had some of.
+OFFSET_BLOCK_BITS = 12
+OFFSET_INDEX = "partition_no BIGINT, block BIGINT, first_offset BIGINT, last_offset BIGINT, batch_id BIGINT"
 
 
 def report_job(
@@ -31,7 +32,7 @@ def report_job(
     table: str,
     quarantine: str,
     checkpoint: str,
-    start: Start = LATEST,
+    start: Start = COMMITTED,
     spec: RankingSpec = DEFAULT_SPEC,
     zone: str = "UTC",
     strict: bool = False,
@@ -39,23 +40,22 @@ def report_job(
     delay_s: int = 0,
 ) -> StreamJob:
     """Consume a topic without end and append each window's text report once event time has passed its end."""
-    lines = decode_messages(topic.stream(_first_start(spark, checkpoint, lambda: topic.pinned(start))))
-    # Times are whole seconds, so passing a window's end takes one second more than reaching it.
-    counts = _closed_counts(topic, lines, spec, delay_s + 1)
+    messages = topic.stream(_first_start(spark, checkpoint, lambda: _pinned(topic, start)))
     log = BatchLog(spark, table, REPORTS)
 
-    def publish(closed: DataFrame, batch_id: int) -> None:
-        log.append(as_reports(top_n(closed, spec.top_n), zone), batch_id)
+    def append_reports(closed: DataFrame, batch_id: int) -> None:
+        log.append(as_reports(top_n_of_spans(closed, spec.top_n, spec.slide_ms), zone), batch_id)
         if console:
             print_reports(log.read([batch_id]))
 
-    return StreamJob(counts, publish, checkpoint).validating(lines, quarantine, strict)
+    # Times are whole seconds, so passing a window's end takes one second more than reaching it.
+    on_reject = quarantining(spark, quarantine, strict)
+    return _counting_job(topic, messages, append_reports, on_reject, table, checkpoint, spec, delay_s + 1)
 
 
 def takeover_job(
     spark: SparkSession,
     topic: Topic,
-    commits: DataFrame,
     table: str,
     quarantine: str,
     checkpoint: str,
@@ -66,17 +66,55 @@ def takeover_job(
     """Take over from the topic's stopped consumer group and append the ranking of what it left unread.
 
     Each partition starts at the group's latest commit, or at the ``uncommitted`` position if it has none. Only the
-    first run looks at ``commits``; later runs continue from the checkpoint.
+    first run asks for the commits; later runs continue from the checkpoint.
     """
-    if topic.group is None:
-        raise ValueError("name the consumer group to take over from")
+    _require_group(topic)
+    messages = topic.stream(_first_start(spark, checkpoint, lambda: group_positions(topic, uncommitted)))
+    on_close, on_reject = appending_leaders(spark, table, spec), quarantining(spark, quarantine)
+    return _counting_job(topic, messages, on_close, on_reject, table, checkpoint, spec, delay_s)
+
+
+def consumed_table(spark: SparkSession, table: str) -> VersionedTable:
+    """The table that ``consume_job`` writes. ``run_no`` counts the checkpoints that have written to it, from 1."""
+    return VersionedTable(spark, table, "partition_no BIGINT, msg_offset BIGINT, run_no INT, line_text STRING")
+
+
+def consume_job(spark: SparkSession, topic: Topic, table: str, checkpoint: str, uncommitted: str = LATEST) -> StreamJob:
+    """Store a topic's messages as lines on behalf of a consumer group, and commit the progress back to the group.
 
-    def where_the_group_stopped() -> Start:
-        return topic.offsets(uncommitted) | committed_offsets(commits, topic.group, topic.name)
+    Partitions start at the group's positions, and those without one get the ``uncommitted`` position first. A commit
+    follows the write, so it never passes a message that is not stored. The table knows how far it reaches, so any
+    consumer can carry on with a new checkpoint, even after a stop between the two, and no message is stored twice.
+    """
+    _require_group(topic)
+    stored = consumed_table(spark, table)
+
+    def join_the_group() -> Start:
+        positions = group_positions(topic, uncommitted)
+        topic.commit(positions)
+        return positions
+
+    messages = topic.stream(_first_start(spark, checkpoint, join_the_group))
+    run = Folder(spark, checkpoint).settle("run.json", lambda: {"run_no": stored.progress().get("run_no", 0) + 1})
+    if run["run_no"] > stored.progress().get("run_no", 0):
+        stored.append(stored.read_parts([]), **run)
+
+    def publish(batch: DataFrame, _batch_id: int) -> None:
+        reached = {int(partition): offset for partition, offset in stored.progress().get("reached", {}).items()}
+        with cached(decode_messages(batch).select(*MESSAGE_ID, "line_text").distinct()) as lines:
+            spans = lines.groupBy("partition_no").agg(F.min("msg_offset"), F.max("msg_offset") + 1).collect()
+            overlaps = [
+                f"partition_no = {partition} AND msg_offset >= {first} AND msg_offset < {end}"
+                for partition, first, end in spans
+                if first < reached.get(partition, first)
+            ]
+            new = lines.join(stored.read().where(" OR ".join(overlaps)), MESSAGE_ID, "left_anti") if overlaps else lines
+            ends = {partition: end for partition, _, end in spans}
+            stored.append(new.withColumn("run_no", F.lit(run["run_no"])), reached=reached | _advances(reached, ends))
+        topic.commit(_advances(topic.committed(), ends))
+        stored.merge_small_parts(lambda rows: rows.orderBy(*MESSAGE_ID))
 
-    lines = decode_messages(topic.stream(_first_start(spark, checkpoint, where_the_group_stopped)))
-    counts = _closed_counts(topic, lines, spec, delay_s)
-    return ranking_of_counts(counts, table, checkpoint, spec.top_n).validating(lines, quarantine)
+    return StreamJob(messages, publish, checkpoint, stateful=False)
 
 
 def archive_table(spark: SparkSession, table: str) -> BatchLog:
@@ -89,56 +127,69 @@ def archive_job(
 ) -> StreamJob:
     """Archive a topic's messages as typed events partitioned by UTC event date, each exactly once.
 
-    A message may come again after any length of time, so the job keeps no list of those it has seen. It looks a
-    batch's messages up in what it has written, but only in the batches that had already reached their offsets.
+    A message may come again after any length of time, so the job keeps no list of those it has seen. A small index
+    tells which batch stored which range of offsets, and a message is looked up only there, under its own date.
     """
     archive, rejects = archive_table(spark, table), quarantine_log(spark, quarantine)
-    marks = Folder(spark, checkpoint) / "greatest-offsets"
+    index = VersionedTable(spark, f"{checkpoint}/offset-index", OFFSET_INDEX)
+
+    def without_stored(messages: DataFrame) -> DataFrame:
+        if not index.parts():
+            return messages
+        is_covered = F.col("msg_offset").between(F.col("first_offset"), F.col("last_offset"))
+        suspects = messages.select(*MESSAGE_ID, "block", "event_date").join(index.read(), ["partition_no", "block"])
+        batches, dates = suspects.where(is_covered).agg(*map(F.collect_set, ("batch_id", "event_date"))).first()
+        events = archive.read(batches).where(F.col("event_date").isin(dates))
+        stored = events.select(*MESSAGE_ID).union(rejects.read(batches).select(*MESSAGE_ID))
+        return messages.join(stored, MESSAGE_ID, "left_anti")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            overlapping = _overlapping_batches(marks, batch, batch_id)
-            lines = decode_messages(batch)
-            events = valid_events(lines).withColumn("event_date", utc_date("ts_s")).select(*archive.schema.names)
-            for log, rows in ((rejects, quarantine_rows(lines)), (archive, events)):
-                log.append(rows.distinct().join(log.read(overlapping), MESSAGE_ID, "left_anti"), batch_id)
-
-    messages = topic.stream(_first_start(spark, checkpoint, lambda: topic.pinned(start)))
+        if index.has_batch(batch_id):
+            return
+        places = {"block": F.shiftright("msg_offset", OFFSET_BLOCK_BITS), "event_date": utc_date("ts_s")}
+        with cached(checked_events(decode_messages(batch)).distinct().withColumns(places)) as messages:
+            new = without_stored(messages)
+            rejects.append(new.where("reject IS NOT NULL").select("reject.*"), batch_id)
+            archive.append(new.where("reject IS NULL"), batch_id)
+            ranges = new.groupBy("partition_no", "block").agg(F.min("msg_offset"), F.max("msg_offset"), F.lit(batch_id))
+            index.append(ranges.toDF(*index.schema.names), batch_id=batch_id)
+        index.merge_small_parts(lambda rows: rows.hint("rebalance"))
+
+    messages = topic.stream(_first_start(spark, checkpoint, lambda: _pinned(topic, start)))
     return StreamJob(messages, publish, checkpoint, stateful=False)
 
 
-def _closed_counts(topic: Topic, lines: DataFrame, spec: RankingSpec, delay_s: int) -> DataFrame:
-    if topic.redelivers:
-        return distinct_counts(valid_events(lines), MESSAGE_ID, spec, delay_s)
-    return window_counts(with_watermark(valid_events(lines), delay_s), spec)
+def _counting_job(
+    topic: Topic,
+    messages: DataFrame,
+    on_close: Publisher,
+    on_reject: Publisher,
+    table: str,
+    checkpoint: str,
+    spec: RankingSpec,
+    delay_s: int,
+) -> StreamJob:
+    events, identity = checked_events(decode_messages(messages)), MESSAGE_ID if topic.redelivers else ()
+    return closing_job(events, on_close, table, checkpoint, spec, delay_s, identity=identity, on_reject=on_reject)
 
 
-def _overlapping_batches(marks: Folder, batch: DataFrame, batch_id: int) -> range:
-    """The earlier batches that may hold one of this batch's messages.
+def _advances(positions: dict[int, int], ends: dict[int, int]) -> dict[int, int]:
+    """Those of ``ends`` that lie beyond their partition's position."""
+    return {partition: end for partition, end in ends.items() if end > positions.get(partition, end - 1)}
 
-    For that, each batch leaves a file in ``marks`` with the greatest offset so far of every partition.
-    """
-    ranges = batch.groupBy(F.col("partition_no").cast("string")).agg(F.min("msg_offset"), F.max("msg_offset")).collect()
 
-    def reached_by(number: int) -> dict[str, int]:
-        return marks.read_json(f"{number}.json") or {}
+def _require_group(topic: Topic) -> None:
+    if topic.group is None:
+        raise ValueError("name the consumer group")
 
-    def reaches_this_batch(number: int) -> bool:
-        reached = reached_by(number)
-        return any(partition in reached and first <= reached[partition] for partition, first, _ in ranges)
 
-    if not (marks / f"{batch_id}.json").exists():
-        greatest = reached_by(batch_id - 1)
-        for partition, _, last in ranges:
-            greatest[partition] = max(last, greatest.get(partition, last))
-        marks.write_json(f"{batch_id}.json", greatest)
-    return range(bisect.bisect_left(range(batch_id), True, key=reaches_this_batch), batch_id)
+def _pinned(topic: Topic, start: Start) -> Start:
+    if start == COMMITTED:
+        return group_positions(topic, LATEST) if topic.group else topic.pinned(LATEST)
+    return topic.pinned(start)
 
 
 def _first_start(spark: SparkSession, checkpoint: str, choose: Callable[[], Start]) -> Start:
     """The start position of a job's first run: chosen once, then kept with the checkpoint."""
-    folder = Folder(spark, checkpoint)
-    if folder.read_json(START_FILE) is None:
-        folder.write_json(START_FILE, {"start": choose()})
-    start = folder.read_json(START_FILE)["start"]
+    start = Folder(spark, checkpoint).settle("start-position.json", lambda: {"start": choose()})["start"]
     return start if isinstance(start, str) else {int(partition): offset for partition, offset in start.items()}

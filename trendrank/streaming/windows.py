@@ -5,20 +5,20 @@ a table.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendrank.operators.events import select_behavior
-from trendrank.operators.ranking import top_n
+from trendrank.operators.ranking import top_n_of_spans
 from trendrank.operators.sketches import distinct_estimate, distinct_sketch
-from trendrank.operators.windows import aggregate_windows, window_counts
-from trendrank.schemas import RANKING
+from trendrank.operators.windows import aggregate_windows, each_window
+from trendrank.schemas import COUNTS, RANKING
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
-from trendrank.streaming.event_time import EndOfInput, drop_repeats, with_watermark
-from trendrank.streaming.job import StreamJob
+from trendrank.streaming.closing import closing_job
+from trendrank.streaming.event_time import with_watermark
+from trendrank.streaming.job import Publisher, StreamJob
 
 EVENT_IDENTITY = ["user_id", "item_id", "category_id", "ts_s"]
 
@@ -42,7 +42,12 @@ def counts_job(
     events: DataFrame, table: str, checkpoint: str, spec: RankingSpec = DEFAULT_SPEC, delay_s: int = 0
 ) -> StreamJob:
     """Append each item's count per window, waiting ``delay_s`` of event time for stragglers."""
-    return aggregates_job(events, ["item_id"], [F.count("*").alias("cnt")], table, checkpoint, spec, delay_s)
+    log = BatchLog(events.sparkSession, table, COUNTS)
+
+    def append_counts(closed: DataFrame, batch_id: int) -> None:
+        log.append(each_window(closed, spec.slide_ms), batch_id)
+
+    return closing_job(events, append_counts, table, checkpoint, spec, delay_s)
 
 
 def category_audience_job(
@@ -60,25 +65,18 @@ def ranking_job(
     events: DataFrame, table: str, checkpoint: str, spec: RankingSpec = DEFAULT_SPEC, delay_s: int = 0
 ) -> StreamJob:
     """Append each window's leading items. ``finish`` closes the windows that are still open."""
-    end_of_input = EndOfInput(events.sparkSession, checkpoint)
-    counts = window_counts(with_watermark(end_of_input.follow(events), delay_s), spec)
-    return replace(ranking_of_counts(counts, table, checkpoint, spec.top_n), end_of_input=end_of_input)
+    return closing_job(events, appending_leaders(events.sparkSession, table, spec), table, checkpoint, spec, delay_s)
 
 
 def deduplicated_ranking_job(
     events: DataFrame, table: str, checkpoint: str, spec: RankingSpec = DEFAULT_SPEC, delay_s: int = 0
 ) -> StreamJob:
     """Append each window's leading items, counting an event that its sender retried only once."""
-    return ranking_of_counts(distinct_counts(events, EVENT_IDENTITY, spec, delay_s), table, checkpoint, spec.top_n)
-
-
-def distinct_counts(events: DataFrame, identity: Sequence[str], spec: RankingSpec, delay_s: int) -> DataFrame:
-    """The stream of closed windows' counts when events that are equal in the ``identity`` columns count once."""
-    counted = select_behavior(with_watermark(events, delay_s), spec.behavior)
-    return aggregate_windows(drop_repeats(counted, identity, spec), ["item_id"], [F.count("*").alias("cnt")], spec)
+    append_leaders = appending_leaders(events.sparkSession, table, spec)
+    return closing_job(events, append_leaders, table, checkpoint, spec, delay_s, identity=EVENT_IDENTITY)
 
 
-def ranking_of_counts(counts: DataFrame, table: str, checkpoint: str, n: int) -> StreamJob:
-    """Append the first ``n`` items of each window in a stream of closed windows' counts."""
-    log = BatchLog(counts.sparkSession, table, RANKING)
-    return StreamJob(counts, lambda closed, batch_id: log.append(top_n(closed, n), batch_id), checkpoint)
+def appending_leaders(spark: SparkSession, table: str, spec: RankingSpec) -> Publisher:
+    """What appends the leading items of closed windows to ``table``."""
+    log = BatchLog(spark, table, RANKING)
+    return lambda closed, batch_id: log.append(top_n_of_spans(closed, spec.top_n, spec.slide_ms), batch_id)
