@@ -101,7 +101,7 @@ def _followers(sketches: DataFrame, scratch: Scratch) -> DataFrame:
         F.min("doc_id").alias("leader"), F.max("doc_id").alias("last_id"), F.sum("weight").alias("bucket_weight")
     )
     buckets = scratch.table(buckets.where("leader < last_id").drop("last_id"))
-    return scratch.table(members.join(sized_for_join(buckets, buckets.count()), "bucket").where("doc_id > leader"))
+    return scratch.table(members.join(buckets, "bucket").where("doc_id > leader"))
 
 
 def _leader_tiles(followers: DataFrame) -> DataFrame:
@@ -109,37 +109,42 @@ def _leader_tiles(followers: DataFrame) -> DataFrame:
     pairs = followers.groupBy("leader", "doc_id").agg(_blocks(F.max("bucket_weight")).alias("blocks"))
     pairs = pairs.withColumn("tile", F.struct("leader", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block")))
     sides = pairs.selectExpr("tile", "stack(2, leader, true, doc_id, false) AS (doc_id, is_left)").distinct()
-    return sides.selectExpr("*", "NOT is_left AS is_right", "doc_id AS component", "CAST(NULL AS BIGINT) AS bucket")
+    return sides.selectExpr("*", "NOT is_left AS is_right", "doc_id AS component")
 
 
 def _remaining_tiles(followers: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
     """Tiles in which any two followers of a bucket meet if they lie in different components.
 
-    Members outside the bucket's heaviest component fill its first blocks, and only those are ever on the left. A huge
-    group of copies with a few strangers among it therefore costs time in proportion to its size.
+    A group of copies fills a bucket in every band, so the buckets with the same heaviest component, their hub, are
+    tiled together. Members outside the hub fill the first blocks, and only those are ever on the left. A huge group
+    with a few strangers among it is therefore shipped once, and costs time in proportion to its size.
     """
     members = followers.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     members = scratch.table(members.selectExpr("bucket", "doc_id", "weight", "nvl(component, doc_id) AS component"))
     parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-    mixed = parts.groupBy("bucket").agg(
-        F.max_by("component", "weight").alias("heaviest"),
-        _blocks(F.max("weight")).alias("inner_blocks"),
-        _blocks(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
+    heaviest = F.max(F.struct("weight", "component"))["component"]
+    hubs = parts.groupBy("bucket").agg(heaviest.alias("hub"), F.count("*").alias("n"))
+    members = members.join(scratch.table(hubs.where("n > 1")), "bucket").groupBy("hub", "doc_id", "weight", "component")
+    members = scratch.table(members.agg(F.collect_list("bucket").alias("buckets")))
+
+    blocks = members.groupBy("hub").agg(
+        _blocks(F.expr("sum(weight) FILTER (WHERE component = hub)")).alias("inner_blocks"),
+        _blocks(F.expr("sum(weight) FILTER (WHERE component <> hub)")).alias("outer_blocks"),
     )
-    placed = members.join(scratch.table(mixed.where("outer_blocks > 0")), "bucket").selectExpr(
+    placed = members.join(scratch.table(blocks), "hub").selectExpr(
         "*",
-        """if(component = heaviest,
+        """if(component = hub,
               outer_blocks + pmod(xxhash64(doc_id), inner_blocks),
               pmod(xxhash64(doc_id), outer_blocks)) AS block""",
-        "explode(sequence(0, outer_blocks + if(component = heaviest, 0, inner_blocks) - 1)) AS other",
+        "explode(sequence(0, outer_blocks + if(component = hub, 0, inner_blocks) - 1)) AS other",
     )
     return placed.selectExpr(
-        "struct(bucket, least(block, other) AS low, greatest(block, other) AS high) AS tile",
+        "struct(hub, least(block, other) AS low, greatest(block, other) AS high) AS tile",
         "doc_id",
         "block <= other AS is_left",
         "block >= other AS is_right",
         "component",
-        "bucket",
+        "buckets",
     )
 
 
@@ -177,7 +182,7 @@ class _Matcher:
         is_left, is_right = (tile[name].to_numpy(zero_copy_only=False) for name in ("is_left", "is_right"))
         registers = unpack(tile["registers"])[0].view(np.uint16).reshape(len(tile), -1)
         bands = tile["bands"].flatten().to_numpy().reshape(len(tile), -1)
-        bucket, threshold = tile["bucket"][0].as_py(), float(self.threshold)
+        threshold = float(self.threshold)
 
         partners = [doc_ids[:0]] * len(tile)
         is_needed = np.zeros(len(tile), bool)
@@ -185,9 +190,11 @@ class _Matcher:
             is_open = is_right & (components != components[row]) & (~is_left | (doc_ids > doc_ids[row]))
             may_fit = self._is_similar(np.minimum(sizes, sizes[row]), np.maximum(sizes, sizes[row]))
             others = np.flatnonzero(is_open & may_fit)
-            if bucket is not None:
+            if "buckets" in tile.schema.names:
                 # A pair may share many buckets, and is compared in the first of them only.
-                others = others[bands[row, (bands[others] == bands[row]).argmax(axis=1)] == bucket]
+                is_here = np.isin(bands[row], tile["buckets"][row].values.to_numpy())
+                is_shared = bands[others] == bands[row]
+                others = others[is_shared.any(axis=1) & is_here[is_shared.argmax(axis=1)]]
             estimate, occupied = hyperminhash.estimate_jaccard(
                 registers[row], registers[others], sizes[row], sizes[others]
             )
