@@ -7,7 +7,7 @@ from tests.llm.corpora import ODD_TEXTS, Writer, by_id, documents, with_clashing
 from trendrank.llm import queries, suffix_dedup
 from trendrank.llm.suffix_dedup import remove_repeats
 from trendrank.llm.tables import read_documents
-from trendrank.llm.ties import tied_rows
+from trendrank.llm.ties import tied_pairs
 from trendrank.session import configured
 
 
@@ -68,11 +68,14 @@ def test_tables_without_any_repeat(spark, texts):
     assert_exact(spark, texts, 50)
 
 
-def test_a_key_with_more_rows_than_a_batch_is_tied_throughout(spark):
-    rows = spark.range(300).selectExpr("if(id < 200, id % 2, id) AS key", "id")
-    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
-        found = set(map(tuple, tied_rows(rows, ["key"], ["id"], least="id").collect()))
-    assert found == {(number, number % 2) for number in range(200)}
+@pytest.mark.parametrize("least", [None, "position"])
+def test_pairs_with_more_rows_than_a_batch_and_the_same_left_rank_are_tied_throughout(spark, least):
+    pairs = spark.range(300).selectExpr("id % 2 AS left", "if(id < 200, id % 4, id) AS right", "id AS position")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = set(map(tuple, tied_pairs(pairs, least).collect()))
+    assert sorted(position for position, _ in found) == list(range(200))
+    assert len({rank for _, rank in found}) == 4 and all(rank % 4 == position % 4 for position, rank in found)
+    assert least is None or all(rank < 4 for _, rank in found)
 
 
 def test_the_query_on_sample_documents(spark, sample_dir):

@@ -2,7 +2,7 @@
 
 A window's anchor is the least hash of the shorter strings inside it (Schleimer et al., "Winnowing", 2003). Equal
 windows have equal anchors, so a window whose anchor occurs once is unique, and no repeat is lost by leaving it out.
-Neighbouring windows mostly share their anchor, which makes this one row for about ten bytes.
+Neighbouring windows mostly share their anchor, which makes this one record for about ten bytes.
 """
 
 from typing import NamedTuple
@@ -13,15 +13,33 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendrank.llm.arrays import eight_byte_words, mix, offsets_of, owners, pack, ranges, unlist, unpack
-from trendrank.llm.tasks import Columns, map_texts
-from trendrank.llm.ties import tied_rows
+from trendrank.llm.arrays import (
+    eight_byte_words,
+    lists,
+    mix,
+    offsets_of,
+    owners,
+    pack,
+    ranges,
+    run_heads,
+    run_offsets,
+    unlist,
+    unpack,
+)
+from trendrank.llm.tasks import Columns, map_groups, map_texts
+from trendrank.session import parallelism
+from trendrank.storage import Scratch
 
 ANCHOR_SHARE = 0.64
 ANCHORS_PER_SEGMENT = 32
 MAX_SEGMENT_WINDOWS = 1 << 16
 HOT_IN_BATCH = 4
 
+# Anchors travel as arrays of these records. A bucket takes those of so many bytes of text, and a task a few buckets.
+RECORD = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("start", "<i4")])
+BUCKET_TEXT_BYTES = 8 << 20
+BUCKETS_PER_TASK = 4
+
 # Hashing takes many passes over its bytes, which is fastest on as many as fit the processor's cache.
 CACHED_BYTES = 1 << 15
 
@@ -35,19 +53,20 @@ class Runs(NamedTuple):
     windows: np.ndarray
 
 
-def candidate_segments(docs: DataFrame, window: int) -> DataFrame:
+def candidate_segments(docs: DataFrame, n_bytes: int, window: int, scratch: Scratch) -> DataFrame:
     """``doc_id, digest, start, text, anchor`` of segments of ``docs`` that hold every window that occurs twice.
 
-    ``docs`` has ``doc_id``, ``digest`` and a binary ``text``. Segments are cut where their content says so, which
-    gives copies of a passage equal segments. ``anchor`` is a segment's least one; similar segments tend to share it.
+    ``docs`` has ``doc_id``, ``digest`` and a binary ``text``, with about ``n_bytes`` in all. Segments are cut where
+    their content says so, which gives copies of a passage equal segments. ``anchor`` is a segment's least one, which
+    similar segments tend to share.
     """
-    anchors = map_texts(
-        docs.select("doc_id", "text"),
-        lambda batch: _anchor_rows(batch, window),
-        "anchor BIGINT, doc_id BIGINT, start BIGINT",
+    n_buckets = max(n_bytes // BUCKET_TEXT_BYTES, BUCKETS_PER_TASK * parallelism(docs.sparkSession))
+    records = map_texts(
+        docs.select("doc_id", "text"), lambda batch: _records(batch, window, n_buckets), "bucket BIGINT, records BINARY"
     )
-    shared = tied_rows(anchors, ["anchor"], ["doc_id", "start"])
-    starts = shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    shared = map_groups(records, ["bucket"], _shared_starts, "doc_id BIGINT, starts ARRAY<INT>").repartition("doc_id")
+    # Storing this first frees the anchors' shuffle files before the texts are shuffled.
+    starts = scratch.table(shared.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
     return map_texts(
         docs.join(starts.hint("merge"), "doc_id"),
         lambda batch: _segment_rows(batch, window),
@@ -55,7 +74,7 @@ def candidate_segments(docs: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _anchor_rows(batch: pa.RecordBatch, window: int) -> Columns:
+def _records(batch: pa.RecordBatch, window: int, n_buckets: int) -> Columns:
     data, offsets = unpack(batch["text"])
     runs = _anchored_runs(data, offsets, window)
     doc_ids = batch["doc_id"].to_numpy()
@@ -68,8 +87,24 @@ def _anchor_rows(batch: pa.RecordBatch, window: int) -> Columns:
     hot_anchors, first = np.unique(runs.anchor[hot], return_index=True)
     keys = np.append(runs.anchor, hot_anchors)
     keys[hot] = mix(keys[hot], doc_ids[:1].view(np.uint64))
-    sent = np.append(np.arange(len(runs.anchor)), hot[first])
-    return keys.view(np.int64), doc_ids[runs.row[sent]], (runs.start - offsets[runs.row])[sent]
+
+    by_bucket = np.sort((keys.view(np.int64) >> 8) % n_buckets << 32 | np.arange(len(keys)))
+    buckets, order = by_bucket >> 32, by_bucket & 0xFFFFFFFF
+    sent = np.append(np.arange(len(runs.anchor)), hot[first])[order]
+    records, rows = np.empty(len(sent), RECORD), runs.row[sent]
+    records["key"], records["doc_id"], records["start"] = keys[order], doc_ids[rows], runs.start[sent] - offsets[rows]
+    borders = run_offsets(run_heads(buckets))
+    return buckets[borders[:-1]], pack(records.view(np.uint8), borders * RECORD.itemsize)
+
+
+def _shared_starts(bucket: pa.RecordBatch) -> Columns:
+    records = unpack(bucket["records"])[0].view(RECORD)
+    order = np.argsort(records["key"].copy())
+    sizes = np.diff(run_offsets(run_heads(records["key"][order])))
+    shared = records[order[np.repeat(sizes > 1, sizes)]]
+    shared = shared[np.argsort(shared["doc_id"])]
+    offsets = run_offsets(run_heads(shared["doc_id"]))
+    return shared["doc_id"][offsets[:-1]], lists(shared["start"].copy(), offsets)
 
 
 def _segment_rows(batch: pa.RecordBatch, window: int) -> Columns:

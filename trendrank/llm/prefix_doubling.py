@@ -5,7 +5,7 @@ and the rank some way further on, and equal pairs get one new rank, which stands
 suffix that has become unique is discarded (Dementiev et al., "Better External Memory Suffix Array Construction", 2008).
 
 Repeats depend only on which suffixes share an interval of the suffix array, not on the order of the intervals. So a
-rank is the first position in its interval, and in the last step the first document.
+rank is one of the positions in its interval, and in the last step the first document.
 
 Segments are kept in blocks. A task forms a block's pairs without a join, and sends each distinct pair to the sort once.
 """
@@ -35,7 +35,8 @@ from trendrank.llm.arrays import (
     unpack,
 )
 from trendrank.llm.tasks import Columns, map_cogroups, map_partitions, slices
-from trendrank.llm.ties import tied_rows
+from trendrank.llm.ties import NARROW_ROWS, tied_pairs
+from trendrank.session import configured
 from trendrank.storage import Scratch
 
 FIRST_PREFIX = 8
@@ -65,9 +66,10 @@ def repeated_spans(segments: DataFrame, window: int, sort_rows: int, scratch: Sc
     while prefix < window and (n_tied := blocks.agg(F.sum("n_tied")).first()[0]):
         step = _Step(prefix, window)
         passes = math.ceil(n_tied / sort_rows)
-        ties = [scratch.table(step.sort_pairs(blocks, share, passes)) for share in range(passes)]
-        by_block = reduce(DataFrame.union, ties).withColumn("block", F.shiftright("position", OFFSET_BITS))
-        before, blocks = blocks, scratch.table(map_cogroups(blocks, by_block, ["block"], step.rerank, BLOCK_SCHEMA))
+        with configured(blocks.sparkSession, NARROW_ROWS):
+            ties = [scratch.table(step.sort_pairs(blocks, share, passes)) for share in range(passes)]
+            by_block = reduce(DataFrame.union, ties).withColumn("block", F.shiftright("position", OFFSET_BITS))
+            before, blocks = blocks, scratch.table(map_cogroups(blocks, by_block, ["block"], step.rerank, BLOCK_SCHEMA))
         scratch.drop(before, *ties)
         prefix += step.offset
     return map_partitions(
@@ -79,7 +81,11 @@ def repeated_spans(segments: DataFrame, window: int, sort_rows: int, scratch: Sc
 
 @dataclass(frozen=True)
 class _Pairs:
-    """A block's distinct rank pairs. Pair ``i`` stands at ``places[offsets[i]:offsets[i + 1]]``, in rising order."""
+    """A block's distinct rank pairs. Pair ``i`` stands at ``places[offsets[i]:offsets[i + 1]]``, in rising order.
+
+    ``left`` is the left rank scrambled by the right one. That can be undone, so it keeps different pairs different, and
+    it lets a sort tell nearly all of them apart by one number.
+    """
 
     left: np.ndarray
     right: np.ndarray
@@ -107,13 +113,12 @@ class _Step:
         return self.prefix + self.offset == self.window
 
     def sort_pairs(self, blocks: DataFrame, share: int, shares: int) -> DataFrame:
-        """``position, least``: the new rank of each pair, among one share of them, that several blocks hold."""
+        """``position, rank``: the new rank of each pair, among one share of them, that several blocks hold."""
         names = ["left", "right", "position", *(["doc_id"] if self.is_last else [])]
 
         def rows_of(block: pa.RecordBatch) -> Columns:
             pairs = self._pairs(block)
-            hashes = mix(pairs.left.view(np.uint64), pairs.right.view(np.uint64))
-            chosen = (hashes >> np.uint64(32)) % np.uint64(shares) == share
+            chosen = np.flatnonzero((pairs.left >> 32) % shares == share)
             columns = [pairs.left, pairs.right, _first_position(block) + pairs.first_places]
             if self.is_last:
                 columns.append(self._ranks_within(block, pairs))
@@ -121,7 +126,7 @@ class _Step:
 
         schema = ", ".join(f"{name} BIGINT" for name in names)
         rows = map_partitions(blocks, lambda batches: map(rows_of, _each_row(batches)), schema)
-        return tied_rows(rows, ["left", "right"], ["position"], least=names[-1])
+        return tied_pairs(rows, least="doc_id" if self.is_last else None)
 
     def rerank(self, block: pa.RecordBatch, ties: pa.RecordBatch) -> Columns:
         """The block with its new ranks. A pair that occurs once in it and in no other block is unique."""
@@ -129,7 +134,7 @@ class _Step:
         counts = np.diff(pairs.offsets)
         ranks = np.full(_values(block, "sizes").sum(), UNIQUE)
         ranks[pairs.first_places] = np.where(counts > 1, self._ranks_within(block, pairs), UNIQUE)
-        ranks[ties["position"].to_numpy() - _first_position(block)] = ties["least"].to_numpy()
+        ranks[ties["position"].to_numpy() - _first_position(block)] = ties["rank"].to_numpy()
         ranks[pairs.places] = np.repeat(ranks[pairs.first_places], counts)
 
         # A repeated window holds no unique prefix, so it needs a whole stretch of tied positions.
@@ -150,14 +155,15 @@ class _Step:
             ranks = _stored_ranks(block)
             starts, ends = true_runs(ranks != UNIQUE)
         places = ranges(starts, ends - starts - self.offset)
+        right = ranks[places + self.offset]
+        left = mix(ranks[places].view(np.uint64), right.view(np.uint64)).view(np.int64)
 
-        # Ordering by hash brings equal pairs together. Should a collision split them, Spark's sort joins them again.
-        hashes = mix(ranks[places].view(np.uint64), ranks[places + self.offset].view(np.uint64)).view(np.int64)
+        # The upper bits bring equal pairs together. Should a collision split them, Spark's sort joins them again.
         mask = (1 << OFFSET_BITS) - 1
-        places = np.sort(hashes & ~mask | places) & mask
-        left, right = ranks[places], ranks[places + self.offset]
-        heads = run_heads(left, right)
-        return _Pairs(left[heads], right[heads], places, run_offsets(heads))
+        order = np.sort(left & ~mask | np.arange(len(left))) & mask
+        left, right = left[order], right[order]
+        offsets = run_offsets(run_heads(left, right))
+        return _Pairs(left[offsets[:-1]], right[offsets[:-1]], places[order], offsets)
 
     def _ranks_within(self, block: pa.RecordBatch, pairs: _Pairs) -> np.ndarray:
         """The new rank of each pair, if no other block holds it."""

@@ -63,8 +63,9 @@ def _spans_by_document(texts: DataFrame, window: int) -> DataFrame:
         copies = scratch.table(copies.selectExpr("doc_id", "digest", "0L AS start", "end"))
         originals = texts.join(sized_for_join(copies, copies.count()), ["doc_id", "digest"], "left_anti")
 
-        sort_rows = max((sizes.agg(F.sum("end")).first()[0] or 0) // BYTES_PER_SORTED_ROW, MIN_SORT_ROWS)
-        segments = scratch.table(candidate_segments(originals, window))
+        n_bytes = sizes.agg(F.sum("end")).first()[0] or 0
+        segments = scratch.table(candidate_segments(originals, n_bytes, window, scratch))
+        sort_rows = max(n_bytes // BYTES_PER_SORTED_ROW, MIN_SORT_ROWS)
         spans = repeated_spans(segments, window, sort_rows, scratch).unionByName(copies)
         return materialize(spans.groupBy("doc_id", "digest").agg(F.expr("collect_list(struct(start, end)) AS spans")))
 

@@ -1,6 +1,6 @@
-"""Finding the rows that share a key among very many, by one sort and one pass."""
+"""Sorting very many rank pairs, and finding those that are equal in one pass over the result."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,28 +9,31 @@ from pyspark.sql import DataFrame
 from trendrank.llm.arrays import run_heads, run_offsets
 from trendrank.llm.tasks import Columns, map_partitions
 
+# Rows of a few numbers need no limit on a batch's bytes, and weighing it after every row is as slow as sorting.
+NARROW_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
-def tied_rows(rows: DataFrame, keys: Sequence[str], keep: Sequence[str], least: str | None = None) -> DataFrame:
-    """The columns ``keep`` of the rows whose ``keys`` occur more than once. A row may be returned twice.
 
-    With ``least``, a further column ``least`` has the smallest value of that column under the row's key. All columns
-    are BIGINT and not null. No key's rows are held together in memory.
+def tied_pairs(pairs: DataFrame, least: str | None = None) -> DataFrame:
+    """``position, rank`` for the rows whose ``left, right`` occurs more than once. A row may be returned twice.
+
+    Equal pairs get the position of one of them as their rank, or else their smallest value of the column ``least``.
+    All columns are BIGINT and not null. No pair's rows are held together in memory.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         carried = []
         for batch in batches:
             batch = pa.concat_batches([*carried, batch])
-            offsets = run_offsets(run_heads(*(batch[key].to_numpy() for key in keys)))
+            left = batch["left"].to_numpy()
+            if (run_heads(batch["right"].to_numpy()) & ~run_heads(left)).any():
+                batch = batch.sort_by([("left", "ascending"), ("right", "ascending")])
+            offsets = run_offsets(run_heads(left, batch["right"].to_numpy()))
             heads, sizes = offsets[:-1], np.diff(offsets)
-            is_tied = np.repeat(sizes > 1, sizes)
-            columns = [batch[name].to_numpy()[is_tied] for name in keep]
-            if least:
-                columns.append(np.repeat(batch[least].to_numpy()[heads[sizes > 1]], sizes[sizes > 1]))
-            yield columns
-            # The last key may go on in the next batch, which needs no more of it than its first row.
-            carried = [batch.take(heads[-1:])]
-
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *([least] if least else []))
-    names = [*keep, "least"] if least else keep
-    return map_partitions(ordered, scan, ", ".join(f"{name} BIGINT" for name in names))
+            ranks = batch[least or "position"].to_numpy()[heads[sizes > 1]]
+            yield batch["position"].to_numpy()[np.repeat(sizes > 1, sizes)], np.repeat(ranks, sizes[sizes > 1])
+            # The last pairs may go on in the next batch, which needs no more of them than their first rows.
+            carried = [batch.take(heads[left[heads] == left[-1]])]
+
+    # Spark sorts by radix if there is a single key. Where ``left`` leaves the order open, the scan completes it.
+    order = ["left", "right", least] if least else ["left"]
+    return map_partitions(pairs.repartition("left").sortWithinPartitions(*order), scan, "position BIGINT, rank BIGINT")
