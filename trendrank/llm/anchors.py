@@ -26,7 +26,7 @@ from trendrank.llm.arrays import (
     unlist,
     unpack,
 )
-from trendrank.llm.tasks import Columns, map_groups, map_texts
+from trendrank.llm.tasks import Columns, in_fewer_files, map_groups, map_texts
 from trendrank.session import parallelism
 from trendrank.storage import Scratch
 
@@ -65,8 +65,9 @@ def candidate_segments(docs: DataFrame, n_bytes: int, window: int, scratch: Scra
         docs.select("doc_id", "text"), lambda batch: _records(batch, window, n_buckets), "bucket BIGINT, records BINARY"
     )
     shared = map_groups(records, ["bucket"], _shared_starts, "doc_id BIGINT, starts ARRAY<INT>").repartition("doc_id")
-    # Storing this first frees the anchors' shuffle files before the texts are shuffled.
-    starts = scratch.table(shared.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    starts = shared.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    # Storing these first frees the anchors' shuffle files before the texts are shuffled.
+    starts = scratch.table(in_fewer_files(starts))
     return map_texts(
         docs.join(starts.hint("merge"), "doc_id"),
         lambda batch: _segment_rows(batch, window),

@@ -34,7 +34,7 @@ from trendrank.llm.arrays import (
     true_runs,
     unpack,
 )
-from trendrank.llm.tasks import Columns, map_cogroups, map_partitions, slices
+from trendrank.llm.tasks import Columns, in_fewer_files, map_cogroups, map_partitions, slices
 from trendrank.llm.ties import NARROW_ROWS, tied_pairs
 from trendrank.session import configured
 from trendrank.storage import Scratch
@@ -61,15 +61,16 @@ def repeated_spans(segments: DataFrame, window: int, sort_rows: int, scratch: Sc
     the pairs, which bounds the shuffle files that exist at one time.
     """
     ordered = segments.repartitionByRange("anchor", "doc_id", "start").sortWithinPartitions("anchor", "doc_id", "start")
-    blocks = scratch.table(map_partitions(ordered.drop("anchor"), _form_blocks, BLOCK_SCHEMA))
+    blocks = scratch.table(map_partitions(in_fewer_files(ordered.drop("anchor")), _form_blocks, BLOCK_SCHEMA))
     prefix = FIRST_PREFIX
     while prefix < window and (n_tied := blocks.agg(F.sum("n_tied")).first()[0]):
         step = _Step(prefix, window)
         passes = math.ceil(n_tied / sort_rows)
         with configured(blocks.sparkSession, NARROW_ROWS):
-            ties = [scratch.table(step.sort_pairs(blocks, share, passes)) for share in range(passes)]
+            ties = [scratch.table(in_fewer_files(step.sort_pairs(blocks, share, passes))) for share in range(passes)]
             by_block = reduce(DataFrame.union, ties).withColumn("block", F.shiftright("position", OFFSET_BITS))
-            before, blocks = blocks, scratch.table(map_cogroups(blocks, by_block, ["block"], step.rerank, BLOCK_SCHEMA))
+            reranked = map_cogroups(blocks, by_block, ["block"], step.rerank, BLOCK_SCHEMA)
+            before, blocks = blocks, scratch.table(in_fewer_files(reranked))
         scratch.drop(before, *ties)
         prefix += step.offset
     return map_partitions(

@@ -15,6 +15,7 @@ from trendrank.llm.pivot_index import build_pivot_index, quantize, top_inner_pro
 from trendrank.llm.quality import fit_quality, score_quality
 from trendrank.llm.suffix_dedup import remove_repeats
 from trendrank.llm.tables import read_documents, read_embeddings, read_labels, tokenizer_file
+from trendrank.llm.tasks import in_fewer_files
 from trendrank.llm.toxicity import fit_toxicity, score_toxicity
 from trendrank.llm.vp_tree import build_trees, nearest_neighbours
 
@@ -45,7 +46,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies under 50-byte strings of earlier ones, and a digest of the rest."""
-    return remove_repeats(read_documents(spark, data_dir), min_bytes=50).selectExpr(
+    return in_fewer_files(remove_repeats(read_documents(spark, data_dir), min_bytes=50)).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",

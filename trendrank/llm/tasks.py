@@ -26,6 +26,7 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 
 SLICE_BYTES = 4 << 20
 SLICE_ROWS = 4096
+PARTITIONS_PER_FILE = 8
 
 _shipped_to: set[str] = set()
 
@@ -46,6 +47,12 @@ def slices(strings: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLIC
         start = stop
 
 
+def in_fewer_files(rows: DataFrame) -> DataFrame:
+    """Let a task take several partitions in turn, so that a small result is not spread over many tiny files."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(parallelism(spark) // PARTITIONS_PER_FILE, spark.sparkContext.defaultParallelism))
+
+
 def unused_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().hex}"
