@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ODD_TEXTS = [None, "", " ", "\n\n\t", "x", "\x00\x1f", "é€😀 漢字\u00a0\u2028end", "\ufeffmark", "same twice", "same twice"]
+ODD_TEXTS = [None, "", " ", "\n\n\t", "x", "\x00\x1f", "é€😀 漢字\u00a0\u2028end", "\ufeffmark", *["said twice"] * 2]
 
 # Names that operators use for their own columns, in their outputs or on the way.
 CLASHING_NAMES = (

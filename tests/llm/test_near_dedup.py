@@ -32,7 +32,8 @@ def test_copies_chains_ties_and_odd_rows(spark):
     writer = Writer()
     page, long, exact = writer.text(200), writer.text(60_000), writer.words(103)
     chain = list(itertools.accumulate(range(15), lambda text, _: writer.edited(text, 4), initial=writer.text(200)))
-    texts = [page, page.upper().replace("É", "é"), page.replace(" ", "\t\n"), *[page] * 40, long, writer.edited(long, 99)]
+    texts = [page, page.upper().replace("É", "é"), page.replace(" ", "\t\n"), *[page] * 40]
+    texts += [long, writer.edited(long, 99)]
     texts += [*chain, *ODD_TEXTS, "a b c", "A  b c", "a b", "a b c a b c a b c", "a b c a b c a"]
     texts += [" ".join(exact), " ".join(exact[:83]), " ".join(exact[21:])]
     writer.random.shuffle(texts)
@@ -53,7 +54,7 @@ def test_dropping_keeps_one_row_of_a_group_and_rows_outside_any(spark):
     page = Writer().text(50)
     docs = documents(spark, [page, page, page, "other", page, None, None], [3, 3, 4, 4, None, 5, 6])
     kept = drop_near_duplicates(with_clashing_columns(docs))
-    assert [(row["doc_id"], row["kept"]) for row in by_id(kept)] == [(3, "mine"), (5, "mine"), (6, "mine"), (None, "mine")]
+    assert [(row["doc_id"], row["kept"]) for row in by_id(kept)] == [(doc_id, "mine") for doc_id in (3, 5, 6, None)]
 
 
 def test_an_empty_table(spark):

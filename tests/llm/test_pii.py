@@ -68,7 +68,7 @@ def test_strict_formats_equal_their_plain_patterns_and_stay_among_the_spans(spar
 
 def test_format_and_context_decide(spark, model):
     cases = {
-        "😀\ufeff Write to ann@example.org\ufeff or bob [at] example [dot] org.": "😀\ufeff Write to [EMAIL]\ufeff or [EMAIL].",
+        "😀\ufeff To ann@example.org\ufeff or bob [at] example [dot] org.": "😀\ufeff To [EMAIL]\ufeff or [EMAIL].",
         "from rené.77@mail.example.com today": "from [EMAIL] today",
         "Please call 5550109999 after six": "Please call [PHONE] after six",
         "we are at (555) 010-9999, in 12 Sample Street": "we are at [PHONE], in [ADDRESS]",
@@ -115,7 +115,8 @@ def test_trees_give_the_same_margins_in_sql(spark):
     labels = (features[:, 0] > 2) != (features[:, 1] > 0)
     trees = BoostedTrees.fit(features, labels, n_trees=10, depth=3)
     rows = spark.createDataFrame([(row,) for row in features.tolist()], "features array<double>")
-    assert [row[0] for row in rows.selectExpr(trees.sql("features")).collect()] == pytest.approx(trees.margins(features))
+    margins = [margin for (margin,) in rows.selectExpr(trees.sql("features")).collect()]
+    assert margins == pytest.approx(trees.margins(features))
     assert ((trees.margins(features) > 0) == labels).all()
 
 

@@ -48,7 +48,8 @@ def recall(found, expected):
 
 def test_trees_are_exact_at_factor_one_and_within_the_factor_above_it(spark, points):
     vectors = with_clashing_columns(embeddings(spark, [*points, *UNUSABLE, [0.0, -0.0, 0.0], [], [1.0, 2.0]]))
-    index, asking = build_trees(vectors, shard_rows=1000, leaf_rows=8), vectors.where("vec_id % 7 = 0 OR vec_id >= 3000")
+    index = build_trees(vectors, shard_rows=1000, leaf_rows=8)
+    asking = vectors.where("vec_id % 7 = 0 OR vec_id >= 3000")
     expected = nearest(points, 7, 10)
     assert index.count() == len(points) + 1
     assert rows_of(nearest_neighbours(index, asking, relaxation=1, block_rows=200)) == expected

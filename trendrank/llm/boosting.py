@@ -66,9 +66,8 @@ def calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
-def _grow(
-    columns: Sequence[tuple[np.ndarray, np.ndarray]], rows: np.ndarray, pulls: np.ndarray, curves: np.ndarray, depth: int
-) -> Split | float:
+def _grow(columns: list[tuple], rows: np.ndarray, pulls: np.ndarray, curves: np.ndarray, depth: int) -> Split | float:
+    """A tree for ``rows``. A column is a feature's distinct values and, for every row, the place of its own."""
     pull, curve = pulls[rows].sum(), curves[rows].sum()
     best_gain, best = pull**2 / (curve + RIDGE) + MIN_GAIN, None
     for feature, (values, codes) in enumerate(columns if depth else []):

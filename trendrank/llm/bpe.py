@@ -31,7 +31,8 @@ NO_TOKEN = np.iinfo(np.int32).max
 def encode(docs: DataFrame, vocabulary: "Vocabulary") -> DataFrame:
     """``docs`` with ``ids`` and ``n_tokens`` of each whole text. There are no special tokens.
 
-    A null or empty text has no ids. Every row is encoded on its own, whatever its other columns hold.
+    A null or empty text has no ids. Every row is encoded on its own, whatever its other columns hold. What counts as a
+    letter follows the Unicode version of the ``regex`` package, which matters only for the newest characters.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     encoded = with_computed(docs, lambda texts: [shared.value.encode(texts)], "ids BINARY", text_bytes())

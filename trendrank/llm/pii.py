@@ -52,12 +52,12 @@ def fit_pii(
     Without any candidate, the model selects nothing.
     """
     spans = annotated.select(F.col("spans").alias("truth"), F.expr(f"explode({let(_CANDIDATES, body=_TEXT)}) AS span"))
+    common = "least(known.end, span.end) - greatest(known.start, span.start)"
+    union = "greatest(known.end, span.end) - least(known.start, span.start)"
     rows = spans.selectExpr(
         "xxhash64(span) AS draw",
         f"{_FEATURES} AS features",
-        f"""coalesce(exists(truth, known -> known.kind = span.kind
-            AND least(known.end, span.end) - greatest(known.start, span.start)
-                >= {MIN_OVERLAP} * (greatest(known.end, span.end) - least(known.start, span.start))), false) AS label""",
+        f"exists(truth, known -> known.kind = span.kind AND {common} >= {MIN_OVERLAP} * ({union})) IS TRUE AS label",
         "span.kind",
     )
     sample = rows.orderBy("draw", "label").limit(max_candidates).collect()

@@ -25,7 +25,7 @@ EVIDENT_SHAPES = {
     "email": ("~~~~.##@~~~~#.~~~~~~~.com", "~é~~ñ@~~~~.es", "~~~ [at] ~~~~~ [dot] org", "~~~~ at ~~~~ dot com"),
     "ip": ("2001:db8:&&&&:&&&&:&&&&:&&&&:&&&&:&&&&", "2001:db8::&&&&:&&&", "fe80::&&&&:&&&&:&&&&:&&&&"),
     "card": ("4##############?", "5### #### #### ###?", "4###-####-####-###?", "37############?"),
-    "phone": ("+1 (###) ###-####", "(###) ###-####", "###-###-####", "+## ### #######", "0# ## ## ## ##", "0###/######"),
+    "phone": ("+1 (###) ###-####", "(###) ###-####", "###-###-####", "+## ### #######", "0# ## ## ## ##", "0###/#####"),
     "national_id": ("###-##-####",),
     "iban": ("DE## #### #### #### #### ##", "FR#########################", "GB## ^^^^ #### #### #### ##"),
     "address": tuple(f"{'#' * (1 + n % 4)} ^~~~~~ {word}" for n, word in enumerate(STREET_WORDS.split("|"))),
@@ -58,7 +58,8 @@ def annotated_examples(spark: SparkSession, per_case: int = 120) -> DataFrame:
     """``text, spans``: so many sentences for each way in which a kind of value meets a kind of context."""
     cases = _cases()
     table = ", ".join(
-        f"struct({literal(kind)} AS kind, {_array(leads)} AS leads, {_array(shapes)} AS shapes, {_array(tails)} AS tails)"
+        f"struct({literal(kind)} AS kind, {_array(leads)} AS leads, "
+        f"{_array(shapes)} AS shapes, {_array(tails)} AS tails)"
         for kind, leads, shapes, tails in cases
     )
     drawn = spark.range(per_case * len(cases)).selectExpr("id", f"array({table})[int(id % {len(cases)})] AS drawn")

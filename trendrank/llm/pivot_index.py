@@ -43,7 +43,7 @@ def quantize(vectors: DataFrame, scale: float = 64) -> DataFrame:
 def build_pivot_index(vectors: DataFrame, shard_rows: int = shards.SHARD_ROWS, pivot_rows: int = 512) -> DataFrame:
     """Index every row of ``quantize``, with a pivot for about ``pivot_rows`` of them.
 
-    The index is an ordinary table that can be written and read again. Of rows with the same id, the least vector counts.
+    The index is an ordinary table that can be stored for later. Of rows with the same id, the least vector counts.
     """
     return shards.build_shards(
         vectors, shard_rows, lambda points: _key_by_pivot(points, pivot_rows), "pivot INT, distance DOUBLE"

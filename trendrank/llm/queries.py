@@ -59,8 +59,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, by a model that never saw the labels of the held-out quarter."""
     docs, held_out = read_documents(spark, data_dir), F.expr("crc32(string(doc_id)) % 4 = 2")
     model = fit_quality(docs, read_labels(spark, data_dir, "quality").where(~held_out))
-    predicted = (F.col("score") >= 0.7).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of the strict formats, and all spans."""
     found = find_pii(read_documents(spark, data_dir), fit_pii(annotated_examples(spark)))
-    counts = (f"bigint(size(filter(strict_spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in STRICT_FORMATS)
+    counts = (f"bigint(size(filter(strict_spans.kind, its -> its = '{kind}'))) AS n_{kind}" for kind in STRICT_FORMATS)
     return found.select(
         "doc_id",
         *map(F.expr, counts),

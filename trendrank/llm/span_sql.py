@@ -50,7 +50,7 @@ def bare(spans: str) -> str:
 
 
 def uncovered(spans: str, body: str) -> str:
-    """``body`` over ``outer``, the sorted ``spans`` that reach beyond all before them. Of equal ones the first stays."""
+    """``body`` over ``outer``, the sorted ``spans`` that no other covers. Of equal ones the first stays."""
     return let(
         body,
         ordered=f"""array_sort({spans}, (one, other) ->
