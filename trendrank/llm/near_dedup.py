@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trendrank.llm import hyperminhash
 from trendrank.llm.arrays import lists, offsets_of, pack, ranges, totals, unlist, unpack
-from trendrank.llm.tasks import Columns, map_groups, map_texts, text_bytes
+from trendrank.llm.tasks import Columns, in_fewer_files, map_groups, map_texts, text_bytes
 from trendrank.operators.graph import connected_components
 from trendrank.operators.joins import sized_for_join
 from trendrank.storage import Scratch, materialize, scratch_tables
@@ -57,10 +57,11 @@ def near_duplicates(
 
         def links_in(tiles: DataFrame) -> DataFrame:
             plausible = map_groups(tiles.join(distinct, "doc_id"), ["tile"], matcher.screen, matcher.PLAUSIBLE)
-            plausible = scratch.table(plausible)
+            plausible = scratch.table(in_fewer_files(plausible))
             needed = texts.join(sized_for_join(plausible.select("doc_id"), plausible.count()), "doc_id", "left_semi")
             with_texts = plausible.hint("merge").join(needed, "doc_id")
-            return scratch.table(map_groups(with_texts, ["tile"], matcher.confirm, "a BIGINT, b BIGINT"))
+            links = map_groups(with_texts, ["tile"], matcher.confirm, "a BIGINT, b BIGINT")
+            return scratch.table(in_fewer_files(links))
 
         components = connected_components(links_in(_leader_tiles(followers)))
         further = links_in(_remaining_tiles(followers, components, scratch))

@@ -1,7 +1,7 @@
 """Running NumPy functions on Arrow batches of bounded size inside Spark tasks.
 
 A function takes Arrow data and gives a sequence of columns, as NumPy arrays, Arrow arrays or lists, in the order of
-its schema.
+its schema. A session that has no limit on the bytes of an Arrow batch is given a small one.
 """
 
 import io
@@ -24,7 +24,11 @@ from trendrank.storage import Folder, scratch_folder
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
-SLICE_BYTES = 4 << 20
+# Spark's batches of 64 MB, and the buffers that follow their size on both sides, crowd a small executor.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+
+SLICE_BYTES = 3 << 20
 SLICE_ROWS = 4096
 PARTITIONS_PER_FILE = 8
 
@@ -127,6 +131,8 @@ def _whole(group: pa.Table) -> pa.RecordBatch:
 
 def _prepare(spark: SparkSession, schema: str) -> tuple[StructType, Callable[[Columns], pa.RecordBatch]]:
     _ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
     return fields, lambda columns: pa.record_batch(list(columns), schema=arrow_schema)

@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from trendrank.llm.arrays import run_heads, run_offsets
-from trendrank.llm.tasks import Columns, map_partitions
+from trendrank.llm.tasks import BATCH_BYTES_SETTING, Columns, map_partitions
 
 # Rows of a few numbers need no limit on a batch's bytes, and weighing it after every row is as slow as sorting.
-NARROW_ROWS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+NARROW_ROWS = {BATCH_BYTES_SETTING: str(2**31 - 1)}
 
 
 def tied_pairs(pairs: DataFrame, least: str | None = None) -> DataFrame:
