@@ -1,12 +1,14 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import json
+import os
 from array import array
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,7 +20,7 @@ from trendrank.llm.words import split_chunks
 # A worker remembers the ids of so many short chunks, and passes new ones to the tokenizer in small batches.
 REMEMBERED_CHUNKS = 750_000
 REMEMBERED_CHUNK_BYTES = 32
-TOKENIZER_BATCH = 2_000
+TOKENIZER_BATCH = 500
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str | Path, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -54,10 +56,12 @@ class _Encoder:
     def __init__(self, definition: str):
         self._definition = definition
         self._splits_at_chunks = _splits_at_chunks(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._known_chunks = self._known_ids = pa.array([], pa.binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -65,24 +69,30 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._splits_at_chunks:
-            return pa.array(self._tokenize(texts.to_pylist()), pa.binary())
+            return self._tokenize(texts)
         chunks = split_chunks(texts)
-        distinct = chunks.distinct.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, distinct))
-        missing = [place for place, found in enumerate(ids) if found is None]
-        for place, found in zip(missing, self._tokenize([distinct[place] for place in missing])):
-            ids[place] = found
-            if len(self._known) < REMEMBERED_CHUNKS and len(distinct[place]) <= REMEMBERED_CHUNK_BYTES:
-                self._known[distinct[place]] = found
-        return join_runs(pa.array(ids, pa.binary()).take(chunks.codes), chunks.offsets)
-
-    def _tokenize(self, texts: list[bytes]) -> list[bytes]:
+        places = pc.index_in(self._known_chunks, chunks.distinct)
+        known = places.drop_null().to_numpy()
+        new = np.flatnonzero(np.bincount(known, minlength=len(chunks.distinct)) == 0)
+        new_chunks = chunks.distinct.take(new)
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), self._tokenize(new_chunks)])
+        self._remember(new_chunks, ids[len(known) :])
+        return join_runs(ids.take(np.argsort(np.append(known, new))[chunks.codes]), chunks.offsets)
+
+    def _remember(self, chunks: pa.Array, ids: pa.Array) -> None:
+        if len(self._known_chunks) < REMEMBERED_CHUNKS:
+            is_short = pc.less_equal(pc.binary_length(chunks), REMEMBERED_CHUNK_BYTES)
+            self._known_chunks = pa.concat_arrays([self._known_chunks, chunks.filter(is_short)])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids.filter(is_short)])
+
+    def _tokenize(self, texts: pa.Array) -> pa.Array:
         ids = []
         for start in range(0, len(texts), TOKENIZER_BATCH):
-            batch = [text.decode("utf-8", "replace") for text in texts[start : start + TOKENIZER_BATCH]]
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            batch = texts[start : start + TOKENIZER_BATCH].to_numpy(zero_copy_only=False)
+            decoded = [text.decode("utf-8", "replace") for text in batch]
+            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
             ids += [array("I", encoding.ids).tobytes() for encoding in encodings]
-        return ids
+        return pa.array(ids, pa.binary())
 
 
 def _splits_at_chunks(definition: dict) -> bool:

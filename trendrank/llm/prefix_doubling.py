@@ -34,8 +34,8 @@ from trendrank.llm.arrays import (
     true_runs,
     unpack,
 )
-from trendrank.llm.tasks import Columns, in_fewer_files, map_cogroups, map_partitions, slices
-from trendrank.llm.ties import NARROW_ROWS, tied_pairs
+from trendrank.llm.tasks import BATCH_BYTES_SETTING, Columns, in_fewer_files, map_cogroups, map_partitions, slices
+from trendrank.llm.ties import tied_pairs
 from trendrank.session import configured
 from trendrank.storage import Scratch
 
@@ -53,6 +53,15 @@ BLOCK_SCHEMA = (
     "sizes ARRAY<BIGINT>, ranks BINARY, n_tied BIGINT"
 )
 
+SORT_SETTINGS = {
+    # Weighing an Arrow batch after every row is as slow as sorting the row, so batches are limited by their rows only.
+    BATCH_BYTES_SETTING: str(2**31 - 1),
+    # Blocks are kept from forming large batches, and from fanning out too far, by reading a few at a time.
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "4",
+    "spark.sql.files.maxPartitionBytes": str(4 << 20),
+}
+
 
 def repeated_spans(segments: DataFrame, window: int, sort_rows: int, scratch: Scratch) -> DataFrame:
     """``doc_id, digest, start, end`` of the bytes under windows that also occur in a document with a smaller id.
@@ -61,18 +70,18 @@ def repeated_spans(segments: DataFrame, window: int, sort_rows: int, scratch: Sc
     the pairs, which bounds the shuffle files that exist at one time.
     """
     ordered = segments.repartitionByRange("anchor", "doc_id", "start").sortWithinPartitions("anchor", "doc_id", "start")
-    blocks = scratch.table(map_partitions(in_fewer_files(ordered.drop("anchor")), _form_blocks, BLOCK_SCHEMA))
-    prefix = FIRST_PREFIX
-    while prefix < window and (n_tied := blocks.agg(F.sum("n_tied")).first()[0]):
-        step = _Step(prefix, window)
-        passes = math.ceil(n_tied / sort_rows)
-        with configured(blocks.sparkSession, NARROW_ROWS):
+    with configured(segments.sparkSession, SORT_SETTINGS):
+        blocks = scratch.table(map_partitions(in_fewer_files(ordered.drop("anchor")), _form_blocks, BLOCK_SCHEMA))
+        prefix = FIRST_PREFIX
+        while prefix < window and (n_tied := blocks.agg(F.sum("n_tied")).first()[0]):
+            step = _Step(prefix, window)
+            passes = math.ceil(n_tied / sort_rows)
             ties = [scratch.table(in_fewer_files(step.sort_pairs(blocks, share, passes))) for share in range(passes)]
             by_block = reduce(DataFrame.union, ties).withColumn("block", F.shiftright("position", OFFSET_BITS))
             reranked = map_cogroups(blocks, by_block, ["block"], step.rerank, BLOCK_SCHEMA)
             before, blocks = blocks, scratch.table(in_fewer_files(reranked))
-        scratch.drop(before, *ties)
-        prefix += step.offset
+            scratch.drop(before, *ties)
+            prefix += step.offset
     return map_partitions(
         blocks,
         lambda batches: (_spans(block, window) for block in _each_row(batches)),

@@ -8,6 +8,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -73,10 +74,11 @@ def with_computed(rows: DataFrame, function: Callable[..., Columns], schema: str
     fields, to_batch = _prepare(rows.sparkSession, schema)
 
     def compute(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            arrays = batch if isinstance(batch, tuple) else (batch,)
-            for part in slices(arrays[0]):
-                yield to_batch(function(*(array[part] for array in arrays))).to_struct_array()
+        with _memory_returned():
+            for batch in batches:
+                arrays = batch if isinstance(batch, tuple) else (batch,)
+                for part in slices(arrays[0]):
+                    yield to_batch(function(*(array[part] for array in arrays))).to_struct_array()
 
     # Marked so that the optimizer does not copy the call into filters on its result, which would run it twice.
     call = F.arrow_udf(compute, fields).asNondeterministic()
@@ -88,7 +90,12 @@ def map_partitions(
 ) -> DataFrame:
     """The rows that ``function`` yields while it goes through the batches of each partition."""
     fields, to_batch = _prepare(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: map(to_batch, function(batches)), fields)
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with _memory_returned():
+            yield from map(to_batch, function(batches))
+
+    return rows.mapInArrow(compute, fields)
 
 
 def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -120,6 +127,15 @@ def map_cogroups(
     return groups.applyInArrow(lambda one, other: pa.table(to_batch(function(_whole(one), _whole(other)))), fields)
 
 
+@contextmanager
+def _memory_returned() -> Iterator[None]:
+    """Let Arrow and NumPy share one heap, and give back what is free afterwards, since a worker outlives its task."""
+    pool = pa.system_memory_pool()
+    pa.set_memory_pool(pool)
+    yield
+    pool.release_unused()
+
+
 def _grouped(rows: DataFrame, keys: Sequence[str]):
     # A group costs far more than its bytes suggest, so adaptive execution must not merge its partitions.
     return rows.repartition(parallelism(rows.sparkSession), *keys).groupBy(*keys)
