@@ -44,8 +44,9 @@ def test_a_rerun_leaves_each_report_and_each_invalid_line_once(spark, logs, tmp_
         report_files(spark, logs, tmp_path)
     text = "".join(part.read_text("utf-8") for part in sorted(tmp_path.glob("reports/current/*.txt")))
     assert text.startswith(f"{FIRST_REPORT}\n") and text.count("========") == 13
-    rejected = spark.read.parquet(f"{tmp_path}/quarantine/current").select("file_name", "line_text", "reason")
-    assert rows_of(rejected) == [("shop.csv", BROKEN_LINE, "bad_item_id")]
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/current")
+    rejected = quarantine.select("file_name", "line_no", "line_text", "reason")
+    assert rows_of(rejected) == [("shop.csv", len(SMALL_LOG) + 1, BROKEN_LINE, "bad_item_id")]
 
 
 def test_reports_go_to_the_console_with_the_callers_settings(spark, logs, tmp_path, capsys):

@@ -47,6 +47,8 @@ def test_a_job_that_stops_inside_the_files_resumes_there(spark, odd_dir, tmp_pat
         replay_files(spark, folder, tmp_path, tmp_path / "checkpoint", piece_lines=80)
     for _ in range(2):
         replay_files(spark, folder, tmp_path, tmp_path / "checkpoint", piece_lines=7)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        replay_files(spark, folder, tmp_path, tmp_path / "new-checkpoint")
 
     assert_matches_sql(file_rankings(spark, tmp_path).read(), odd_dir, "trending_file_replay")
     invalid = ask(odd_dir, "SELECT (SELECT count(*) FROM action_lines) - count(*) FROM file_events")

@@ -20,6 +20,7 @@ NEED_CARE_WITHOUT_ROWS = [
     "merge_window_counts",
     "decayed_popularity",
     "browsed_item_groups",
+    "item_flow_rank",
     "forecast_hourly_views",
     "cluster_daily_profiles",
     "personalized_trending",

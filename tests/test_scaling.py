@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.helpers import T0, assert_matches_sql, rows_of
 from trendrank.analytics import lateness
-from trendrank.operators.joins import BROADCAST_ROWS_SETTING, ROWS_PER_SALT_SETTING, as_lookup, salted_join
+from trendrank.operators.joins import (
+    BROADCAST_ROWS_SETTING,
+    ROWS_PER_SALT_SETTING,
+    as_lookup,
+    joined_repeatedly,
+    salted_join,
+)
 from trendrank.plans.catalog import QUERIES
 from trendrank.session import SHUFFLE_PARTITIONS, configured
 
@@ -22,6 +28,7 @@ JOINS_WITH_HOT_KEYS = [
     "trailing_hour_views",
     "viewed_with_trending",
     "browsed_item_groups",
+    "item_flow_rank",
     "find_account_rings",
 ]
 
@@ -87,6 +94,13 @@ def test_a_key_with_a_third_of_the_rows_is_spread_without_adaptive_execution(spa
     assert sum(size for _, size in per_task) == 30_000 and max(size for _, size in per_task) < 5_000
 
 
+def test_rows_that_are_joined_again_and_again_stay_where_they_are(spark, capsys):
+    with configured(spark, NO_BROADCASTS), joined_repeatedly(spark.range(99), ["id"], max_rows=9) as rows_with:
+        rows_with(spark.range(9)).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+
+
 def test_views_that_came_in_time_are_not_shuffled_over_400_days(spark, capsys):
     views = spark.range(400 * 288).selectExpr("1L AS item_id", "'pv' AS behavior", f"{T0} + 300 * id AS ts_s")
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

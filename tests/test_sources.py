@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from tests.helpers import T0, arrow_table, drop_log, instant, message, rows_of
 from trendrank.session import configured
 from trendrank.sources import topics
-from trendrank.sources.lines import PART_LINE_BITS, read_lines, read_numbered_lines, write_lines
+from trendrank.sources.lines import (
+    PART_LINE_BITS,
+    line_shifts,
+    read_lines,
+    read_placed_lines,
+    with_line_numbers,
+    write_lines,
+)
 from trendrank.sources.replay import SLICE_ROWS_SETTING, Replay
 from trendrank.sources.tables import read_actions
 from trendrank.sources.topics import EARLIEST, LATEST, KafkaTopic, RecordedTopic, from_kafka_columns, group_positions
-from trendrank.storage import scratch_tables
+from trendrank.storage import materialize
 
 
 def test_lines_are_read_from_a_folder_or_a_single_file(spark, tmp_path):
@@ -39,9 +46,10 @@ def test_any_file_name_comes_back_unchanged(spark, tmp_path):
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     drop_log(tmp_path, map(str, range(1, 501)), "long.csv")
     drop_log(tmp_path, ["1"], "short.csv")
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "300"}), scratch_tables(spark) as scratch:
-        lines = rows_of(read_numbered_lines(spark, tmp_path, scratch))
-    assert lines == [*(("long.csv", n, n == 500, str(n)) for n in range(1, 501)), ("short.csv", 1, True, "1")]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        placed = materialize(read_placed_lines(spark, tmp_path))
+    expected = [*(("long.csv", str(n), n, n == 500) for n in range(1, 501)), ("short.csv", "1", 1, True)]
+    assert rows_of(with_line_numbers(placed, line_shifts(placed))) == sorted(expected)
 
 
 def test_a_replay_delivers_every_row_once_in_order(spark, sample_dir):

@@ -400,16 +400,18 @@ def test_the_archive_takes_a_message_once_however_late_it_comes_again(spark, rig
     assert rig.rejected("partition_no", "msg_offset", "msg_value") == [(0, 1, b"1,\xff")]
 
 
-def test_an_old_message_that_comes_again_opens_only_its_own_batch(spark, rig, monkeypatch):
+def test_the_archive_merges_its_files_and_opens_only_one_for_an_old_message(spark, rig, monkeypatch):
     job = topics.archive_job(spark, rig.topic(), rig.table, rig.quarantine, rig.checkpoint)
-    for offset in range(3):
+    for offset in range(PARTS_PER_MERGE + 2):
         rig.produce(message(0, offset, line(1, 0)))
         job.catch_up()
-    opened, read = set(), BatchLog.read
-    monkeypatch.setattr(BatchLog, "read", lambda log, batch_ids: opened.update(batch_ids) or read(log, batch_ids))
-    rig.produce(message(0, 0, line(1, 0)), message(0, 3, line(1, 0)))
+    archive, opened, read = topics.archive_table(spark, rig.table), set(), VersionedTable.read_parts
+    merged, *later = archive.parts()
+    monkeypatch.setattr(VersionedTable, "read_parts", lambda table, parts: opened.update(parts) or read(table, parts))
+    rig.produce(message(0, 1, line(1, 0)), message(0, 99, line(1, 0)))
     job.catch_up()
-    assert opened == {0} and read(topics.archive_table(spark, rig.table)).count() == 4
+    assert len(later) == 2 and opened & {merged, *later} == {merged}
+    assert archive.read().count() == PARTS_PER_MERGE + 3
 
 
 def test_a_consumer_that_stops_before_its_commit_is_followed_without_loss_or_doubling(spark, rig, monkeypatch):

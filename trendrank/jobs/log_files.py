@@ -1,8 +1,12 @@
 """Jobs that rank the lines of log files. Every line is validated, whatever its behavior.
 
-Invalid lines go to ``output/quarantine``. A strict job then fails before it publishes anything else.
+Invalid lines go to ``output/quarantine`` with their file and line number. A strict job then fails before it publishes
+anything else.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +19,12 @@ from trendrank.schemas import RANKING_CHANGES, RESULT_LABEL
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.console import print_changes, print_reports
 from trendrank.sinks.output import labelled, publish_table
-from trendrank.sinks.quarantine import publish_quarantine, quarantine_rows
+from trendrank.sinks.quarantine import checked_events, numbered_rejects, publish_quarantine, quarantine_rows
 from trendrank.sinks.reports import write_reports
-from trendrank.sources.lines import read_lines
+from trendrank.sources.lines import line_shifts, read_placed_lines, with_line_numbers
 from trendrank.sources.topics import decode_messages, of_topic
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
+from trendrank.storage import scratch_tables
 
 
 def report_files(
@@ -32,11 +37,12 @@ def report_files(
     console: bool = False,
 ) -> None:
     """Write a text report of every window's leading items to ``output/reports``, or to the console."""
-    reports = as_reports(top_items(_checked_events(spark, input_dir, output, strict), spec), zone)
-    if console:
-        print_reports(reports)
-    else:
-        write_reports(reports, f"{output}/reports")
+    with _validated(spark, input_dir, output, strict) as events:
+        reports = as_reports(top_items(events, spec), zone)
+        if console:
+            print_reports(reports)
+        else:
+            write_reports(reports, f"{output}/reports")
 
 
 def sql_changelog(spark: SparkSession, output: str) -> BatchLog:
@@ -53,12 +59,12 @@ def rank_files_with_sql(
     console: bool = False,
 ) -> None:
     """Rank log files with one SQL statement and append what changed since the last run, as add and retract rows."""
-    create_events_view(_checked_events(spark, input_dir, output, strict))
-    ranking = run_sql(spark, RANK_EVENTS, spec)
-    log = sql_changelog(spark, output)
-    changes = changes_between(net_rows(log.read().drop("label")), ranking)
-    run = max(log.batch_ids(), default=-1) + 1
-    log.append(labelled(changes, RESULT_LABEL), run)
+    with _validated(spark, input_dir, output, strict) as events:
+        log = sql_changelog(spark, output)
+        run = max(log.batch_ids(), default=-1) + 1
+        create_events_view(events)
+        changes = changes_between(net_rows(log.read().drop("label")), run_sql(spark, RANK_EVENTS, spec))
+        log.append(labelled(changes, RESULT_LABEL), run)
     if console:
         print_changes(log.read([run]))
 
@@ -91,7 +97,11 @@ def rank_all_feeds(
     return publish_table(ranking, f"{output}/ranking")
 
 
-def _checked_events(spark: SparkSession, input_dir: str, output: str, strict: bool) -> DataFrame:
-    lines = read_lines(spark, input_dir)
-    publish_quarantine(quarantine_rows(lines), f"{output}/quarantine", strict)
-    return valid_events(lines)
+@contextmanager
+def _validated(spark: SparkSession, input_dir: str, output: str, strict: bool) -> Iterator[DataFrame]:
+    """Parse the files in one pass, publish the quarantine, and hold the events for the length of a block."""
+    with scratch_tables(spark) as scratch:
+        checked = scratch.table(checked_events(read_placed_lines(spark, input_dir)).drop("user_id", "category_id"))
+        rejected = with_line_numbers(checked.where("reject IS NOT NULL"), line_shifts(checked))
+        publish_quarantine(numbered_rejects(rejected), f"{output}/quarantine", strict)
+        yield checked.select("item_id", "behavior", "ts_s")

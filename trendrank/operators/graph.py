@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from trendrank.operators.joins import join_stored
+from trendrank.operators.joins import join_stored, joined_repeatedly
 from trendrank.storage import materialize, scratch_tables
 
 
@@ -27,15 +27,15 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         links = scratch.table(links.unionByName(unreached).hint("rebalance", "dst"))
 
         scores, outdated = nodes.select("node", F.lit(1 / node_count).alias("score")), edges
-        for _ in range(iterations):
-            sent = join_stored(links, scores, ["node"], max_rows=node_count)
-            received = sent.groupBy("dst").agg(F.expr("sum(score * share) AS inflow"))
-            flow = Observation()
-            inflows = scratch.table(received.observe(flow, F.expr("coalesce(sum(inflow), 0) AS total")))
-            scratch.drop(outdated)
-            even_part = (1 - damping * flow.get.get("total", 0.0)) / node_count
-            scores = inflows.select("dst", even_part + damping * F.col("inflow")).toDF("node", "score")
-            outdated = inflows
+        with joined_repeatedly(links, ["node"], node_count) as links_with:
+            for _ in range(iterations):
+                received = links_with(scores).groupBy("dst").agg(F.expr("sum(score * share) AS inflow"))
+                flow = Observation()
+                inflows = scratch.table(received.observe(flow, F.expr("coalesce(sum(inflow), 0) AS total")))
+                scratch.drop(outdated)
+                even_part = (1 - damping * flow.get.get("total", 0.0)) / node_count
+                scores = inflows.select("dst", even_part + damping * F.col("inflow")).toDF("node", "score")
+                outdated = inflows
         return materialize(nodes.join(scores, "node").select("node", "score", "weight_in"))
 
 

@@ -1,11 +1,14 @@
 """Joining a large, possibly skewed table with a derived one that is usually small."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendrank.storage import materialize
+from trendrank.session import parallelism
+from trendrank.storage import cached, materialize
 
 BROADCAST_ROWS_SETTING = "spark.trendrank.broadcastRows"
 BROADCAST_ROWS = 1_000_000
@@ -57,15 +60,46 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
 
     Only the partners of hot keys are copied. Finding those keys takes a further pass over the keys of ``rows``.
     """
-    rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("key_hash")
-    sizes = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-    hot = F.broadcast(sizes.where("salts > 1").orderBy(F.desc("salts"), "key_hash").limit(SALTED_KEYS))
-
-    salts = F.coalesce("salts", F.lit(1))
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
-    left, right = (
-        side.select("*", key_hash).join(hot, "key_hash", "left").select(*side.columns, own_salt.alias("salt"))
-        for side, own_salt in ((rows, salt), (other, F.explode(F.sequence(F.lit(0), salts - 1))))
-    )
-    return left.join(right, [*keys, "salt"], how).drop("salt")
+    salting = Salting.of(rows, keys)
+    return salting.spread(rows).join(salting.copied(other), [*keys, "salt"], how).drop("salt")
+
+
+class Salting(NamedTuple):
+    """The number of ``salts`` of each hot key of a table, by ``key_hash``. Other keys have one."""
+
+    hot: DataFrame
+    key_hash: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
+        rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
+        key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("key_hash")
+        sizes = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
+        return cls(sizes.where("salts > 1").orderBy(F.desc("salts"), "key_hash").limit(SALTED_KEYS), key_hash)
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Each row with one ``salt`` of its key."""
+        return self._with_salt(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "salts"))
+
+    def copied(self, rows: DataFrame) -> DataFrame:
+        """Each row with every ``salt`` of its key."""
+        return self._with_salt(rows, F.expr("explode(sequence(0, salts - 1))"))
+
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        keyed = rows.select("*", self.key_hash).join(F.broadcast(self.hot), "key_hash", "left")
+        return keyed.fillna(1, ["salts"]).select(*rows.columns, salt.alias("salt"))
+
+
+@contextmanager
+def joined_repeatedly(rows: DataFrame, keys: Sequence[str], max_rows: int) -> Iterator[Callable]:
+    """A function that joins stored ``rows`` with a lookup of at most ``max_rows``, and never shuffles them twice."""
+    if fits_broadcast(rows, max_rows):
+        yield lambda lookup: rows.join(F.broadcast(lookup), list(keys))
+        return
+    salting, salted_keys = Salting.of(rows, keys), [*keys, "salt"]
+    salting = salting._replace(hot=materialize(salting.hot))
+    placed = salting.spread(rows).repartition(parallelism(rows.sparkSession), *salted_keys)
+    with cached(placed.sortWithinPartitions(*salted_keys)) as ready:
+        # Spark relies on the partitioning of a cached table only once it is filled.
+        ready.count()
+        yield lambda lookup: ready.join(salting.copied(lookup).hint("merge"), salted_keys).drop("salt")

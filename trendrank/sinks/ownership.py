@@ -12,10 +12,11 @@ def claim_for_stream(table: Folder) -> None:
     A new checkpoint numbers its batches from 0 again, and they would silently be taken for repeats.
     """
     query_id = table.spark.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
-    if query_id is None:
-        return
-    owner = table.read_json(OWNER_FILE)
-    if owner is None:
-        table.write_json(OWNER_FILE, {"query_id": query_id})
-    elif owner["query_id"] != query_id:
+    if query_id is not None:
+        claim(table, query_id)
+
+
+def claim(table: Folder, query_id: str) -> None:
+    """Refuse a table unless it is new or belongs to the checkpoint with this id."""
+    if table.settle(OWNER_FILE, lambda: {"query_id": query_id})["query_id"] != query_id:
         raise ValueError(f"{table.path} was written from another checkpoint; resume that one or choose a new table")

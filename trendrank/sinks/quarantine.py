@@ -39,6 +39,12 @@ def checked_events(lines: DataFrame) -> DataFrame:
     )
 
 
+def numbered_rejects(checked: DataFrame) -> DataFrame:
+    """The quarantine rows among ``checked_events`` that were given their ``line_no`` afterwards."""
+    numbered = F.col("reject").withField("line_no", F.col("line_no")).alias("reject")
+    return checked.where("reject IS NOT NULL").select(numbered).select("reject.*")
+
+
 def publish_quarantine(rejected: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
     """Publish a batch job's ``quarantine_rows``. A strict job then fails if there are any."""
     stored = publish_table(rejected, quarantine)

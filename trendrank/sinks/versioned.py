@@ -78,6 +78,18 @@ class VersionedTable:
         """The partitions that ``rows`` fall into."""
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
+    def version(self) -> int:
+        """The number of the latest update."""
+        return _manifest(self.folder).version
+
+    def holding(self, written: Collection[tuple[object, int]]) -> set[Part]:
+        """The parts that now hold what was appended to some partitions, each given with the version that did so."""
+        parts, found = self.parts([partition for partition, _ in written]), set()
+        for partition, version in written:
+            # A merge takes a partition's latest parts, so rows end up in the first part that is no older than they are.
+            found.update([part for part in parts if part.partition == str(partition) and part.version >= version][:1])
+        return found
+
     def progress(self) -> dict:
         """What the updates so far have recorded about themselves."""
         return _manifest(self.folder).progress

@@ -4,18 +4,19 @@ A log file is either a plain text file or, when it was written in parallel, a ``
 A name that no folder can safely have is replaced there by its digest, and kept in a table beside the files.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendrank.operators.joins import sized_for_join
 from trendrank.sources.tables import folder_stream_reader
-from trendrank.storage import Folder, Scratch
+from trendrank.storage import Folder
 
 PARTS_FOLDER = "file_name="
 PART_LINE_BITS = 18
 BYTE_ORDER_MARK = "\ufeff"
 
 PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,99}\z"
+DIGEST_MARK = "-"
 NAMES_TABLE = "_file_names/data"
 
 
@@ -24,23 +25,27 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _with_file_name(spark.read.text(str(folder), recursiveFileLookup=True), folder)
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, scratch: Scratch) -> DataFrame:
-    """Like ``read_lines``, with ``line_no``, from 1, and ``is_last``. The result reads tables of ``scratch``.
-
-    Tasks number the lines of their own splits of a file, and each split is then shifted by the lines before it.
-    """
+def read_placed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_lines``, with the ``split`` of the file that a line came from and a ``row_id`` rising within it."""
     text = spark.read.text(str(folder), recursiveFileLookup=True)
-    part = F.regexp_extract("_metadata.file_path", "/part=(-?[0-9]+)/[^/]*$", 1).try_cast("bigint").alias("part")
-    split = F.struct(part, "_metadata.file_path", "_metadata.file_block_start").alias("split")
-    lines = scratch.table(_with_file_name(text, folder, split, F.monotonically_increasing_id().alias("row_id")))
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    return _with_file_name(text, folder, split, F.monotonically_increasing_id().alias("row_id"))
+
 
+def line_shifts(placed: DataFrame) -> DataFrame:
+    """For each split in a stored table of all placed lines, what turns its row ids into line numbers."""
     in_file = Window.partitionBy("file_name")
-    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))
-    shift = F.sum("size").over(in_file.orderBy("split")) - F.col("last_id")
-    splits = scratch.table(splits.select("split", shift.alias("shift"), F.sum("size").over(in_file).alias("length")))
+    part = F.regexp_extract("split.file_path", "/part=(-?[0-9]+)/[^/]*$", 1).try_cast("bigint")
+    splits = placed.groupBy("file_name", "split").agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))
+    shift = F.sum("size").over(in_file.orderBy(part, "split")) - F.col("last_id")
+    return splits.select("split", shift.alias("shift"), F.sum("size").over(in_file).alias("length"))
+
+
+def with_line_numbers(some: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1, and ``is_last`` to ``some`` of the placed lines that ``shifts`` were taken from."""
     line_no = F.col("row_id") + F.col("shift")
-    return lines.join(sized_for_join(splits, splits.count()), "split").select(
-        "file_name", line_no.alias("line_no"), (line_no == F.col("length")).alias("is_last"), "line_text"
+    return some.join(shifts, "split").select(
+        *some.drop("split", "row_id").columns, line_no.alias("line_no"), (line_no == F.col("length")).alias("is_last")
     )
 
 
@@ -51,18 +56,13 @@ def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None)
 
 def write_lines(lines: DataFrame, folder: str) -> str:
     """Restore a table of lines to log files in a new folder, long ones in several parts, and return the folder."""
-    is_plain, digest = F.col("file_name").rlike(PLAIN_NAME), F.concat(F.lit("-"), F.sha2("file_name", 256))
-    renamed = Observation()
-    parts = lines.observe(renamed, F.count_if(~is_plain).alias("lines")).withColumns(
-        {
-            "file_name": F.when(is_plain, F.col("file_name")).otherwise(digest),
-            "part": F.shiftright("line_no", PART_LINE_BITS),
-        }
-    )
+    is_plain, digest = F.col("file_name").rlike(PLAIN_NAME), F.concat(F.lit(DIGEST_MARK), F.sha2("file_name", 256))
+    parts = lines.withColumn("part", F.shiftright("line_no", PART_LINE_BITS))
+    parts = parts.withColumn("file_name", F.when(is_plain, F.col("file_name")).otherwise(digest))
     is_first = F.row_number().over(Window.partitionBy("file_name", "part").orderBy("line_no")) == 1
     text = parts.select("file_name", "part", as_written(F.col("line_text"), is_first))
     text.write.partitionBy("file_name", "part").text(folder)
-    if renamed.get.get("lines"):
+    if Folder(lines.sparkSession, folder).holds(f"{PARTS_FOLDER}{DIGEST_MARK}*"):
         names = lines.where(~is_plain).select("file_name").distinct()
         names.select(digest, "file_name").toDF("file_name", "real_name").write.parquet(f"{folder}/{NAMES_TABLE}")
     return folder

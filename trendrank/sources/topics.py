@@ -13,8 +13,7 @@ from typing import ClassVar, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendrank.sinks.batch_log import BatchLog
-from trendrank.sources.tables import SCHEMAS, read_parquet, stream_parquet
+from trendrank.sources.tables import read_parquet, stream_parquet
 from trendrank.storage import Folder
 
 EARLIEST = "earliest"
@@ -147,19 +146,25 @@ class RecordedTopic:
         return dict(of_topic(self.stored, self.name).groupBy("partition_no").agg(offset).collect())
 
     def committed(self) -> dict[int, int]:
+        spark = self.stored.sparkSession
         positions = {} if self.commits is None else committed_offsets(self.commits, self.group, self.name)
-        if self.commit_log and Folder(self.stored.sparkSession, self.commit_log).exists():
-            positions |= committed_offsets(self._new_commits().read(), self.group, self.name)
+        if self.commit_log and Folder(spark, self.commit_log).exists():
+            newer = read_parquet(spark, self.commit_log, "offset_commits")
+            positions |= committed_offsets(newer, self.group, self.name)
         return positions
 
     def commit(self, positions: Mapping[int, int]) -> None:
         if not positions:
             return
-        log = self._new_commits()
+        if self.commit_log is None:
+            raise ValueError("a recorded topic needs a commit_log to take commits")
         commits = self.stored.sparkSession.range(0, 1, numPartitions=1).select(
-            F.lit(self.group), F.lit(self.name), F.explode(_as_map(positions)), F.current_timestamp()
+            F.lit(self.group).alias("group_name"),
+            F.lit(self.name).alias("topic"),
+            F.explode(_as_map(positions)).alias("partition_no", "next_offset"),
+            F.current_timestamp().alias("committed_at"),
         )
-        log.append(commits.toDF(*log.schema.names), len(log.batch_ids()))
+        commits.write.mode("append").parquet(self.commit_log)
 
     def pinned(self, start: Start) -> Start:
         return self.offsets(LATEST) if start == LATEST else start
@@ -172,11 +177,6 @@ class RecordedTopic:
             return messages
         return messages.where(F.col("msg_offset") >= F.coalesce(position_in(start), "msg_offset"))
 
-    def _new_commits(self) -> BatchLog:
-        if self.commit_log is None:
-            raise ValueError("a recorded topic needs a commit_log to take commits")
-        return BatchLog(self.stored.sparkSession, self.commit_log, SCHEMAS["offset_commits"])
-
 
 def kafka_package(spark: SparkSession):
     """The Java package of Kafka's client classes."""

@@ -48,6 +48,11 @@ class Folder:
         names = (status.getPath().getName() for status in files.listStatus(path))
         return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
 
+    def holds(self, pattern: str) -> bool:
+        """Whether the name of anything in this folder matches a glob pattern."""
+        files, path = (self / pattern)._hadoop
+        return bool(files.globStatus(path))
+
     def usage(self) -> tuple[int, int]:
         """The number of files under this folder, and their bytes."""
         files, path = self._hadoop

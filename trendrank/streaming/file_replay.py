@@ -5,6 +5,7 @@ between micro-batches and is shared by all files, so this job steps through the
 piece of every file, and finds every line's watermark within it. The result does not depend on the size of pieces.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,16 @@ from pyspark.sql import functions as F
 
 from trendrank.functions.time import first_window_end_ms, whole_steps
 from trendrank.operators.events import select_behavior
-from trendrank.operators.joins import salted_join
+from trendrank.operators.joins import as_lookup, salted_join
 from trendrank.operators.ranking import top_n_of_spans
 from trendrank.operators.running import LINE_BLOCK_BITS, with_max_before
 from trendrank.operators.windows import SPAN, add_spans, ending_before, ending_from, windows_before, with_span
 from trendrank.schemas import RANKING
 from trendrank.sinks.batch_log import BatchLog
-from trendrank.sinks.quarantine import checked_events, quarantining
+from trendrank.sinks.ownership import claim
+from trendrank.sinks.quarantine import checked_events, numbered_rejects, quarantining
 from trendrank.sinks.versioned import VersionedTable
-from trendrank.sources.lines import read_numbered_lines
+from trendrank.sources.lines import line_shifts, read_placed_lines, with_line_numbers
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
 from trendrank.storage import Folder, cached, scratch_tables
 from trendrank.streaming.closing import OPEN_PANES, late_views_table
@@ -54,7 +56,9 @@ def replay_files(
     """
     if piece_lines < 1:
         raise ValueError(f"need piece_lines >= 1, got {piece_lines}")
-    piece_lines = Folder(spark, checkpoint).settle("pieces.json", lambda: {"lines": piece_lines})["lines"]
+    first_run = Folder(spark, checkpoint).settle("replay.json", lambda: {"id": uuid.uuid4().hex, "lines": piece_lines})
+    claim(Folder(spark, output), first_run["id"])
+    piece_lines = first_run["lines"]
     reader = _PieceReader(
         VersionedTable(spark, f"{checkpoint}/{OPEN_PANES}", STATE),
         file_rankings(spark, output),
@@ -64,9 +68,11 @@ def replay_files(
     )
     next_piece = reader.state.progress().get("piece", -1) + 1
     with scratch_tables(spark) as scratch:
-        lines = read_numbered_lines(spark, input_dir, scratch)
+        checked = scratch.table(checked_events(read_placed_lines(spark, input_dir)).drop("user_id", "category_id"))
+        lines = with_line_numbers(checked, as_lookup(line_shifts(checked)))
         lines = lines.withColumn("piece", whole_steps(F.col("line_no") - 1, piece_lines))
-        pieces = scratch.table(checked_events(lines.where(F.col("piece") >= next_piece)), partition_by="piece")
+        pieces = scratch.table(lines.where(F.col("piece") >= next_piece), partition_by="piece")
+        scratch.drop(checked)
         (last_piece,) = pieces.agg(F.coalesce(F.max("piece"), F.lit(-1))).first()
         for piece in range(next_piece, last_piece + 1):
             reader.advance(pieces.where(F.col("piece") == piece), piece)
@@ -82,7 +88,7 @@ class _PieceReader:
 
     def advance(self, lines: DataFrame, piece: int) -> None:
         spec, carried = self.spec, self.state.read()
-        self.on_reject(lines.where("reject IS NOT NULL").select("reject.*"), piece)
+        self.on_reject(numbered_rejects(lines), piece)
 
         # A file's clock stands in for all its earlier lines, as an event ahead of the first.
         earlier = carried.where("clock_s IS NOT NULL").selectExpr("file_name", "0L AS line_no", "clock_s AS ts_s")

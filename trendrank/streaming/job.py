@@ -70,10 +70,12 @@ class StreamJob:
             self._handle(batch, batch_id)
             replay.deliver()
 
-        replay.deliver()
         query = self._start(handle_and_deliver)
         try:
+            # A batch that an earlier run left unfinished comes first, so that no two slices share a batch.
             query.processAllAvailable()
+            if replay.deliver():
+                query.processAllAvailable()
             if finish:
                 self._end_of_input().declare()
                 query.processAllAvailable()

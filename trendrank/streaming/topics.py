@@ -10,6 +10,7 @@ from trendrank.operators.ranking import as_reports, top_n_of_spans
 from trendrank.schemas import EVENTS, REPORTS
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.console import print_reports
+from trendrank.sinks.output import by_partition
 from trendrank.sinks.quarantine import checked_events, quarantine_log, quarantining
 from trendrank.sinks.versioned import VersionedTable
 from trendrank.sources.topics import COMMITTED, EARLIEST, LATEST, Start, Topic, decode_messages, group_positions
@@ -21,9 +22,11 @@ from trendrank.streaming.windows import appending_leaders
 
 MESSAGE_ID = ["partition_no", "msg_offset"]
 
-# Which batch stored which offsets, with a row for each block of 4,096 offsets that it had some of.
+# Which batch, and which version of the archive, stored which offsets: a row for each block of 4,096 that it touched.
 OFFSET_BLOCK_BITS = 12
-OFFSET_INDEX = "partition_no BIGINT, block BIGINT, first_offset BIGINT, last_offset BIGINT, batch_id BIGINT"
+OFFSET_INDEX = (
+    "partition_no BIGINT, block BIGINT, first_offset BIGINT, last_offset BIGINT, batch_id BIGINT, written_in BIGINT"
+)
 
 
 def report_job(
@@ -117,9 +120,10 @@ def consume_job(spark: SparkSession, topic: Topic, table: str, checkpoint: str,
     return StreamJob(messages, publish, checkpoint, stateful=False)
 
 
-def archive_table(spark: SparkSession, table: str) -> BatchLog:
+def archive_table(spark: SparkSession, table: str) -> VersionedTable:
     """The table that ``archive_job`` writes."""
-    return BatchLog(spark, table, f"partition_no BIGINT, msg_offset BIGINT, {EVENTS}, event_date DATE", ["event_date"])
+    schema = f"partition_no BIGINT, msg_offset BIGINT, {EVENTS}, event_date DATE"
+    return VersionedTable(spark, table, schema, "event_date")
 
 
 def archive_job(
@@ -128,18 +132,23 @@ def archive_job(
     """Archive a topic's messages as typed events partitioned by UTC event date, each exactly once.
 
     A message may come again after any length of time, so the job keeps no list of those it has seen. A small index
-    tells which batch stored which range of offsets, and a message is looked up only there, under its own date.
+    tells which batch stored which range of offsets, and a message is looked up only there, under its own date. The
+    small files that each batch adds to a date are merged as they gather.
     """
     archive, rejects = archive_table(spark, table), quarantine_log(spark, quarantine)
     index = VersionedTable(spark, f"{checkpoint}/offset-index", OFFSET_INDEX)
 
+    def by_date(events: DataFrame) -> DataFrame:
+        return by_partition(events.select(*archive.schema.names), ["event_date"])
+
     def without_stored(messages: DataFrame) -> DataFrame:
         if not index.parts():
             return messages
         is_covered = F.col("msg_offset").between(F.col("first_offset"), F.col("last_offset"))
         suspects = messages.select(*MESSAGE_ID, "block", "event_date").join(index.read(), ["partition_no", "block"])
-        batches, dates = suspects.where(is_covered).agg(*map(F.collect_set, ("batch_id", "event_date"))).first()
-        events = archive.read(batches).where(F.col("event_date").isin(dates))
+        where_stored = F.collect_set("batch_id"), F.collect_set(F.struct("event_date", "written_in"))
+        batches, written = suspects.where(is_covered).agg(*where_stored).first()
+        events = archive.read_parts(archive.holding(written))
         stored = events.select(*MESSAGE_ID).union(rejects.read(batches).select(*MESSAGE_ID))
         return messages.join(stored, MESSAGE_ID, "left_anti")
 
@@ -150,9 +159,13 @@ def archive_job(
         with cached(checked_events(decode_messages(batch)).distinct().withColumns(places)) as messages:
             new = without_stored(messages)
             rejects.append(new.where("reject IS NOT NULL").select("reject.*"), batch_id)
-            archive.append(new.where("reject IS NULL"), batch_id)
-            ranges = new.groupBy("partition_no", "block").agg(F.min("msg_offset"), F.max("msg_offset"), F.lit(batch_id))
+            if not archive.has_batch(batch_id):
+                archive.append(by_date(new.where("reject IS NULL")), batch_id=batch_id)
+            ranges = new.groupBy("partition_no", "block").agg(
+                F.min("msg_offset"), F.max("msg_offset"), F.lit(batch_id), F.lit(archive.version())
+            )
             index.append(ranges.toDF(*index.schema.names), batch_id=batch_id)
+        archive.merge_small_parts(by_date)
         index.merge_small_parts(lambda rows: rows.hint("rebalance"))
 
     messages = topic.stream(_first_start(spark, checkpoint, lambda: _pinned(topic, start)))
