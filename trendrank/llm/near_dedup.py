@@ -5,6 +5,8 @@ Documents that share a band form a bucket, and a bucket may hold a large part of
 1. Documents with equal sets are linked to the first of them, which alone goes on.
 2. Every member of a bucket is compared with the bucket's first document. That joins most groups in linear time.
 3. Members that are still in different components are compared in tiles of bounded size, so no link is given up.
+
+Hot keys are otherwise only aggregated, or joined with a stored table, where adaptive execution splits them over tasks.
 """
 
 from dataclasses import dataclass
