@@ -17,6 +17,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 STEP_SETTINGS = {
     # Once a step's result is stored, its shuffle files only take up disk.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A hot join key is split on any session, also where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
