@@ -39,10 +39,11 @@ def checked_events(lines: DataFrame) -> DataFrame:
     )
 
 
-def numbered_rejects(checked: DataFrame) -> DataFrame:
-    """The quarantine rows among ``checked_events`` that were given their ``line_no`` afterwards."""
-    numbered = F.col("reject").withField("line_no", F.col("line_no")).alias("reject")
-    return checked.where("reject IS NOT NULL").select(numbered).select("reject.*")
+def rejects_among(checked: DataFrame) -> DataFrame:
+    """The quarantine rows of ``checked_events``, with their ``line_no`` if the lines were numbered afterwards."""
+    if "line_no" in checked.columns:
+        checked = checked.withColumn("reject", F.col("reject").withField("line_no", F.col("line_no")))
+    return checked.where("reject IS NOT NULL").select("reject.*")
 
 
 def publish_quarantine(rejected: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:

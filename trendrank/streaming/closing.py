@@ -17,6 +17,7 @@ from trendrank.functions.time import first_window_end_ms
 from trendrank.operators.events import is_counted
 from trendrank.operators.windows import SPAN, add_spans, ending_before, ending_from, windows_before, with_span
 from trendrank.sinks.batch_log import BatchLog
+from trendrank.sinks.quarantine import rejects_among
 from trendrank.sinks.versioned import VersionedTable
 from trendrank.spec import RankingSpec
 from trendrank.storage import cached
@@ -85,7 +86,7 @@ class _Closer:
                 F.greatest(reached_ms, F.lit(was_open_ms)), F.expr("sum(cnt * windows_missed)"), F.count("reject")
             ).first()
             if rejects:
-                self.on_reject(tally.where("reject IS NOT NULL").select("reject.*"), batch_id)
+                self.on_reject(rejects_among(tally), batch_id)
 
             carried = self.state.read()
             if missed:

@@ -20,7 +20,7 @@ from trendrank.operators.windows import SPAN, add_spans, ending_before, ending_f
 from trendrank.schemas import RANKING
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.ownership import claim
-from trendrank.sinks.quarantine import checked_events, numbered_rejects, quarantining
+from trendrank.sinks.quarantine import checked_events, quarantining, rejects_among
 from trendrank.sinks.versioned import VersionedTable
 from trendrank.sources.lines import line_shifts, read_placed_lines, with_line_numbers
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
@@ -88,7 +88,7 @@ class _PieceReader:
 
     def advance(self, lines: DataFrame, piece: int) -> None:
         spec, carried = self.spec, self.state.read()
-        self.on_reject(numbered_rejects(lines), piece)
+        self.on_reject(rejects_among(lines), piece)
 
         # A file's clock stands in for all its earlier lines, as an event ahead of the first.
         earlier = carried.where("clock_s IS NOT NULL").selectExpr("file_name", "0L AS line_no", "clock_s AS ts_s")

@@ -13,9 +13,10 @@ from trendrank.schemas import COUNTS, COUNTS_LABEL, EVENTS, RANKING, RANKING_CHA
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.console import print_changes, print_rows
 from trendrank.sinks.output import labelled
-from trendrank.sinks.quarantine import checked_events, quarantine_rows, quarantining
+from trendrank.sinks.quarantine import checked_events, quarantine_rows, quarantining, rejects_among
 from trendrank.sources.lines import stream_lines
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
+from trendrank.storage import cached
 from trendrank.streaming.closing import closing_job
 from trendrank.streaming.event_time import EndOfInput, with_watermark
 from trendrank.streaming.job import StreamJob
@@ -75,6 +76,8 @@ def sql_ranking_job(
 
     ``output`` receives ``result`` and ``quarantine``. The stream is the view ``item_events``, and only its open
     windows are kept, so no earlier file or change is read again. ``finish`` closes the windows that are left open.
+
+    Spark closes windows only between micro-batches, so give a long backlog to ``StreamJob.play``, which cuts it up.
     """
     end_of_input, lines = EndOfInput(spark, checkpoint), stream_lines(spark, input_dir)
     result_log, on_reject = result_output(spark, output), quarantining(spark, f"{output}/quarantine", strict)
@@ -85,7 +88,7 @@ def sql_ranking_job(
     rows = run_sql(spark, COUNT_STREAM, spec).unionByName(rejects, allowMissingColumns=True)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        on_reject(batch.where("reject IS NOT NULL").select("reject.*"), batch_id)
+        on_reject(rejects_among(batch), batch_id)
         _append_sql_ranking(batch.where("reject IS NULL"), result_log, batch_id, spec)
         if console:
             print_changes(result_log.read([batch_id]))
@@ -148,7 +151,9 @@ def load_job(
     events_log, on_reject = event_table(spark, table), quarantining(spark, quarantine)
 
     def publish(lines: DataFrame, batch_id: int) -> None:
-        on_reject(quarantine_rows(lines), batch_id)
-        events_log.append(with_event_time(valid_events(lines)).withColumn("event_date", utc_date("ts_s")), batch_id)
+        with cached(checked_events(lines)) as checked:
+            on_reject(rejects_among(checked), batch_id)
+            events = with_event_time(checked.where("reject IS NULL"))
+            events_log.append(events.withColumn("event_date", utc_date("ts_s")), batch_id)
 
     return StreamJob(stream_lines(spark, input_dir, max_files), publish, f"{table}/_checkpoint", stateful=False)

@@ -11,7 +11,7 @@ from trendrank.schemas import EVENTS, REPORTS
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.console import print_reports
 from trendrank.sinks.output import by_partition
-from trendrank.sinks.quarantine import checked_events, quarantine_log, quarantining
+from trendrank.sinks.quarantine import checked_events, quarantine_log, quarantining, rejects_among
 from trendrank.sinks.versioned import VersionedTable
 from trendrank.sources.topics import COMMITTED, EARLIEST, LATEST, Start, Topic, decode_messages, group_positions
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
@@ -158,7 +158,7 @@ def archive_job(
         places = {"block": F.shiftright("msg_offset", OFFSET_BLOCK_BITS), "event_date": utc_date("ts_s")}
         with cached(checked_events(decode_messages(batch)).distinct().withColumns(places)) as messages:
             new = without_stored(messages)
-            rejects.append(new.where("reject IS NOT NULL").select("reject.*"), batch_id)
+            rejects.append(rejects_among(new), batch_id)
             if not archive.has_batch(batch_id):
                 archive.append(by_date(new.where("reject IS NULL")), batch_id=batch_id)
             ranges = new.groupBy("partition_no", "block").agg(
