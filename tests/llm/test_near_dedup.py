@@ -57,6 +57,16 @@ def test_dropping_keeps_one_row_of_a_group_and_rows_outside_any(spark):
     assert [(row["doc_id"], row["kept"]) for row in by_id(kept)] == [(doc_id, "mine") for doc_id in (3, 5, 6, None)]
 
 
+def test_ids_that_hold_most_rows_have_the_links_of_all_of_them(spark):
+    writer = Writer(2)
+    page, other, alone = (writer.text(120) for _ in range(3))
+    rows = [(1, page), (2, other), (3, alone), (3, None), *[(8, writer.edited(page, 1))] * 20_000]
+    rows += [(9, text) for text in (page, writer.edited(other, 1), *(writer.text(20) for _ in range(20_000)))]
+    docs = documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows])
+    found = [tuple(row.values()) for row in by_id(near_duplicates(docs))]
+    assert found == [(1, 116, 1, True), (2, 116, 1, False), (3, 116, 3, True), (8, 116, 1, False), (9, 116, 1, False)]
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from trendrank.llm import hyperminhash
 from trendrank.llm.arrays import lists, offsets_of, pack, ranges, totals, unlist, unpack
+from trendrank.llm.tables import has_repeated_ids
 from trendrank.llm.tasks import Columns, in_fewer_files, map_groups, map_texts, text_bytes
 from trendrank.operators.graph import connected_components
 from trendrank.operators.joins import sized_for_join
@@ -53,25 +54,8 @@ def near_duplicates(
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes()).where("doc_id IS NOT NULL")
 
     with scratch_tables(docs.sparkSession) as scratch:
-        sketches = scratch.table(map_texts(texts, matcher.sketch, matcher.SKETCHES))
-        equal, distinct = _collapse_equal_sets(sketches, scratch)
-        followers = _followers(distinct, scratch)
-
-        def links_in(tiles: DataFrame) -> DataFrame:
-            plausible = map_groups(tiles.join(distinct, "doc_id"), ["tile"], matcher.screen, matcher.PLAUSIBLE)
-            plausible = scratch.table(in_fewer_files(plausible))
-            needed = texts.join(sized_for_join(plausible.select("doc_id"), plausible.count()), "doc_id", "left_semi")
-            with_texts = plausible.hint("merge").join(needed, "doc_id")
-            links = map_groups(with_texts, ["tile"], matcher.confirm, "a BIGINT, b BIGINT")
-            return scratch.table(in_fewer_files(links))
-
-        components = connected_components(links_in(_leader_tiles(followers)))
-        further = links_in(_remaining_tiles(followers, components, scratch))
-        components = connected_components(components.toDF("a", "b").union(further).union(equal))
-
-        sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-        found = sizes.join(components.toDF("doc_id", "component_id"), "doc_id", "left")
-        found = found.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        group = _groups_by_owner if has_repeated_ids(texts) else _groups
+        found = group(texts, matcher, scratch)
         return materialize(found.withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
@@ -81,8 +65,44 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     Rows without an id or without words belong to no group and stay.
     """
     dropped = near_duplicates(docs, shingle_words, threshold).where("NOT kept").select("doc_id")
-    kept = docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    # Repeats go first: each task thins them before the shuffle, and a join that comes last may split a hot id.
+    rows = docs.dropDuplicates(["doc_id", "text"]) if has_repeated_ids(docs) else docs
+    return rows.join(dropped.hint("merge"), rows["doc_id"] == dropped["doc_id"], "left_anti")
+
+
+def _groups(texts: DataFrame, matcher: "_Matcher", scratch: Scratch) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of texts that each have an id of their own."""
+    sketches = scratch.table(map_texts(texts, matcher.sketch, matcher.SKETCHES))
+    equal, distinct = _collapse_equal_sets(sketches, scratch)
+    followers = _followers(distinct, scratch)
+
+    def links_in(tiles: DataFrame) -> DataFrame:
+        plausible = map_groups(tiles.join(distinct, "doc_id"), ["tile"], matcher.screen, matcher.PLAUSIBLE)
+        plausible = scratch.table(in_fewer_files(plausible))
+        needed = texts.join(sized_for_join(plausible.select("doc_id"), plausible.count()), "doc_id", "left_semi")
+        with_texts = plausible.hint("merge").join(needed, "doc_id")
+        links = map_groups(with_texts, ["tile"], matcher.confirm, "a BIGINT, b BIGINT")
+        return scratch.table(in_fewer_files(links))
+
+    components = connected_components(links_in(_leader_tiles(followers)))
+    further = links_in(_remaining_tiles(followers, components, scratch))
+    links = components.toDF("a", "b").union(further).union(equal)
+    return _with_component(sketches.select("doc_id", "n_shingles"), links)
+
+
+def _groups_by_owner(texts: DataFrame, matcher: "_Matcher", scratch: Scratch) -> DataFrame:
+    """The same where ids repeat. Each distinct row is matched under a number, so no tile gets all the rows of an id."""
+    numbered = texts.distinct().selectExpr("doc_id AS owner", "monotonically_increasing_id() AS doc_id", "text")
+    numbered = scratch.table(numbered)
+    found = scratch.table(_groups(numbered.drop("owner"), matcher, scratch).join(numbered.drop("text"), "doc_id"))
+    firsts = found.where("doc_id = component_id").selectExpr("component_id", "owner AS b")
+    links = found.join(firsts, "component_id").selectExpr("owner AS a", "b")
+    return _with_component(found.groupBy("owner").agg(F.max("n_shingles")).toDF("doc_id", "n_shingles"), links)
+
+
+def _with_component(docs: DataFrame, links: DataFrame) -> DataFrame:
+    found = docs.join(connected_components(links).toDF("doc_id", "component_id"), "doc_id", "left")
+    return found.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def _collapse_equal_sets(sketches: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:

@@ -22,6 +22,11 @@ def read_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", F.col(name).alias("label"))
 
 
+def has_repeated_ids(docs: DataFrame) -> bool:
+    """Whether several rows have the same ``doc_id``, or none. Only if not is a document's id a safe key to group by."""
+    return not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that the environment variable ``TOKENIZER_DIR`` names."""
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
