@@ -57,6 +57,13 @@ def test_texts_of_two_letters_in_small_batches_and_several_passes(spark, monkeyp
         assert_exact(spark, texts, window)
 
 
+def test_ids_that_hold_most_rows_with_equal_or_with_different_texts(spark):
+    writer = Writer(3)
+    page = writer.text(12)
+    texts = [page, *[page] * 5000, *[f"{page}!"] * 5000, *(f"{writer.text(3)} {page}" for _ in range(5000))]
+    assert_exact(spark, texts, 50, [1, *[2] * 5000, *[3] * 5000, *[4] * 5000])
+
+
 def test_a_cut_through_a_character_leaves_valid_text(spark):
     shared = "0123456789" * 5
     rows = {row.doc_id: row for row in assert_exact(spark, [f"x{shared}é", f"y{shared}è!"], 50)}

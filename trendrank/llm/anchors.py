@@ -36,7 +36,7 @@ MAX_SEGMENT_WINDOWS = 1 << 16
 HOT_IN_BATCH = 4
 
 # Anchors travel as arrays of these records. A bucket takes those of so many bytes of text, and a task a few buckets.
-RECORD = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("start", "<i4")])
+RECORD = np.dtype([("key", "<u8"), ("owner", "<i8"), ("start", "<i4")])
 BUCKET_TEXT_BYTES = 8 << 20
 BUCKETS_PER_TASK = 4
 
@@ -53,23 +53,26 @@ class Runs(NamedTuple):
     windows: np.ndarray
 
 
-def candidate_segments(docs: DataFrame, n_bytes: int, window: int, scratch: Scratch) -> DataFrame:
+def candidate_segments(docs: DataFrame, key: str, n_bytes: int, window: int, scratch: Scratch) -> DataFrame:
     """``doc_id, digest, start, text, anchor`` of segments of ``docs`` that hold every window that occurs twice.
 
-    ``docs`` has ``doc_id``, ``digest`` and a binary ``text``, with about ``n_bytes`` in all. Segments are cut where
-    their content says so, which gives copies of a passage equal segments. ``anchor`` is a segment's least one, which
-    similar segments tend to share.
+    ``docs`` has ``doc_id``, ``digest`` and a binary ``text``, with about ``n_bytes`` in all. ``key`` names the column
+    that tells its rows apart; two that share it by chance may only get more segments than they need.
+
+    Segments are cut where their content says so, which gives copies of a passage equal segments. ``anchor`` is a
+    segment's least one, which similar segments tend to share.
     """
     n_buckets = max(n_bytes // BUCKET_TEXT_BYTES, BUCKETS_PER_TASK * parallelism(docs.sparkSession))
+    docs = docs.withColumn("owner", F.col(key))
     records = map_texts(
-        docs.select("doc_id", "text"), lambda batch: _records(batch, window, n_buckets), "bucket BIGINT, records BINARY"
+        docs.select("owner", "text"), lambda batch: _records(batch, window, n_buckets), "bucket BIGINT, records BINARY"
     )
-    shared = map_groups(records, ["bucket"], _shared_starts, "doc_id BIGINT, starts ARRAY<INT>").repartition("doc_id")
-    starts = shared.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    shared = map_groups(records, ["bucket"], _shared_starts, "owner BIGINT, starts ARRAY<INT>").repartition("owner")
+    starts = shared.groupBy("owner").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     # Storing these first frees the anchors' shuffle files before the texts are shuffled.
     starts = scratch.table(in_fewer_files(starts))
     return map_texts(
-        docs.join(starts.hint("merge"), "doc_id"),
+        docs.join(starts.hint("merge"), "owner"),
         lambda batch: _segment_rows(batch, window),
         "doc_id BIGINT, digest BIGINT, start BIGINT, text BINARY, anchor BIGINT",
     )
@@ -78,7 +81,7 @@ def candidate_segments(docs: DataFrame, n_bytes: int, window: int, scratch: Scra
 def _records(batch: pa.RecordBatch, window: int, n_buckets: int) -> Columns:
     data, offsets = unpack(batch["text"])
     runs = _anchored_runs(data, offsets, window)
-    doc_ids = batch["doc_id"].to_numpy()
+    owner = batch["owner"].to_numpy()
 
     # An anchor that is frequent here is known to be shared. Its rows tie with each other under a key salted for this
     # batch, and just one of them also goes to the true key, for the sake of the other batches.
@@ -87,13 +90,13 @@ def _records(batch: pa.RecordBatch, window: int, n_buckets: int) -> Columns:
     hot = np.flatnonzero(pc.is_in(runs.anchor, pa.array(frequent)))
     hot_anchors, first = np.unique(runs.anchor[hot], return_index=True)
     keys = np.append(runs.anchor, hot_anchors)
-    keys[hot] = mix(keys[hot], doc_ids[:1].view(np.uint64))
+    keys[hot] = mix(keys[hot], owner[:1].view(np.uint64))
 
     by_bucket = np.sort((keys.view(np.int64) >> 8) % n_buckets << 32 | np.arange(len(keys)))
     buckets, order = by_bucket >> 32, by_bucket & 0xFFFFFFFF
     sent = np.append(np.arange(len(runs.anchor)), hot[first])[order]
     records, rows = np.empty(len(sent), RECORD), runs.row[sent]
-    records["key"], records["doc_id"], records["start"] = keys[order], doc_ids[rows], runs.start[sent] - offsets[rows]
+    records["key"], records["owner"], records["start"] = keys[order], owner[rows], runs.start[sent] - offsets[rows]
     borders = run_offsets(run_heads(buckets))
     return buckets[borders[:-1]], pack(records.view(np.uint8), borders * RECORD.itemsize)
 
@@ -103,9 +106,9 @@ def _shared_starts(bucket: pa.RecordBatch) -> Columns:
     order = np.argsort(records["key"].copy())
     sizes = np.diff(run_offsets(run_heads(records["key"][order])))
     shared = records[order[np.repeat(sizes > 1, sizes)]]
-    shared = shared[np.argsort(shared["doc_id"])]
-    offsets = run_offsets(run_heads(shared["doc_id"]))
-    return shared["doc_id"][offsets[:-1]], lists(shared["start"].copy(), offsets)
+    shared = shared[np.argsort(shared["owner"])]
+    offsets = run_offsets(run_heads(shared["owner"]))
+    return shared["owner"][offsets[:-1]], lists(shared["start"].copy(), offsets)
 
 
 def _segment_rows(batch: pa.RecordBatch, window: int) -> Columns:

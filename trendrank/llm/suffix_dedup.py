@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trendrank.llm.anchors import candidate_segments
 from trendrank.llm.arrays import lists, offsets_of, owners, pack, totals, unlist, unpack
 from trendrank.llm.prefix_doubling import repeated_spans
+from trendrank.llm.tables import has_repeated_ids
 from trendrank.llm.tasks import Columns, in_fewer_files, text_bytes, unused_name, with_computed
 from trendrank.operators.joins import sized_for_join
 from trendrank.storage import materialize, scratch_tables
@@ -57,13 +58,17 @@ def _spans_by_document(texts: DataFrame, window: int) -> DataFrame:
     with scratch_tables(texts.sparkSession) as scratch:
         whole_text = "unhex(sha2(text, 256)) AS sha", "bigint(octet_length(text)) AS end"
         sizes = scratch.table(in_fewer_files(texts.selectExpr("doc_id", "digest", *whole_text)))
+        key = "doc_id"
+        if has_repeated_ids(sizes):
+            # One id may then hold any number of rows. The digest tells them apart, though it compresses worse.
+            texts, sizes, key = texts.distinct(), scratch.table(sizes.distinct()), "digest"
         repeated = sizes.groupBy("sha").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
         copies = sizes.join(scratch.table(repeated.where("first_id < last_id")), "sha").where("doc_id > first_id")
         copies = scratch.table(copies.selectExpr("doc_id", "digest", "0L AS start", "end"))
         originals = texts.join(sized_for_join(copies, copies.count()), ["doc_id", "digest"], "left_anti")
 
         n_bytes = sizes.agg(F.sum("end")).first()[0] or 0
-        segments = scratch.table(in_fewer_files(candidate_segments(originals, n_bytes, window, scratch)))
+        segments = scratch.table(in_fewer_files(candidate_segments(originals, key, n_bytes, window, scratch)))
         sort_rows = max(n_bytes // BYTES_PER_SORTED_ROW, MIN_SORT_ROWS)
         spans = repeated_spans(segments, window, sort_rows, scratch).unionByName(copies)
         return materialize(spans.groupBy("doc_id", "digest").agg(F.expr("collect_list(struct(start, end)) AS spans")))
