@@ -69,6 +69,17 @@ def test_many_pools_with_odd_rows_pack_alike_in_any_partitioning(spark):
     assert count_gapless_sequences(packings[0], 100) < 1.05 * sum(row.length or 0 for row in packings[0]) / 100
 
 
+@pytest.mark.parametrize("hot_id", ["7", "NULL"])
+def test_a_third_of_all_pieces_that_are_alike_do_not_share_a_pool(spark, hot_id):
+    pieces = spark.range(3000).selectExpr(
+        f"if(id % 3 = 0, {hot_id}, id) AS doc_id", "0 AS piece", "if(id % 3 = 0, 30, id % 100) AS length", "id"
+    )
+    rows = pack_pieces(pieces, 100, Evolution(pool_pieces=300, children=2)).collect()
+    assert sorted(row.id for row in rows) == list(range(3000))
+    assert np.bincount([row.sequence_id >> 32 for row in rows]).max() < 400
+    assert count_gapless_sequences(rows, 100) < 1.05 * sum(row.length for row in rows) / 100
+
+
 @pytest.mark.parametrize("count", [0, 3])
 def test_no_pieces_or_only_full_ones(spark, count):
     pieces = spark.range(count).selectExpr("id AS doc_id", "0 AS piece", "2048L AS length")

@@ -21,6 +21,9 @@ from trendrank.storage import materialize
 
 PACKING_SCHEMA = "pool BIGINT, island INT, lengths ARRAY<INT>, bins ARRAY<INT>, n_bins INT, evenness BIGINT"
 
+# No pool may hold more than this multiple of its intended number of pieces.
+MAX_POOL_LOAD = 2
+
 
 @dataclass(frozen=True)
 class Evolution:
@@ -39,11 +42,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, evolution: Evolution =
 
     Needs ``doc_id``, ``piece`` and ``length``, as from ``cut_pieces``. Every row is placed once, also a repeated one
     or one without an id. A null length counts as 0, and one outside 0 to ``capacity`` fails the job. No pool takes
-    more sequences than best-fit decreasing would, and the result does not depend on how ``pieces`` is partitioned.
+    more sequences than best-fit decreasing would. The result does not depend on how ``pieces`` is partitioned, unless
+    so many rows agree in those three columns that they would overfill a pool.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
-    n_pools, pool = max(math.ceil(stored.count() / evolution.pool_pieces), 1), unused_name()
-    pooled = stored.withColumn(pool, F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(n_pools)))
+    stored, pool = materialize(pieces.drop("sequence_id", "offset")), unused_name()
+    pooled = _deal(stored, pool, evolution.pool_pieces)
 
     sizes = pooled.select(F.col(pool).alias("pool"), F.expr("int(coalesce(length, 0)) AS length"))
     # A piece that fills a sequence leaves nothing to decide.
@@ -69,6 +72,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _deal(pieces: DataFrame, pool: str, pool_pieces: int) -> DataFrame:
+    """``pieces`` with the column ``pool``: by what they hold or, if that does not spread them, by where they stand."""
+    n_pools = F.lit(max(math.ceil(pieces.count() / pool_pieces), 1))
+    by_content = pieces.withColumn(pool, F.pmod(F.xxhash64("doc_id", "piece", "length"), n_pools))
+    if by_content.groupBy(pool).count().where(F.col("count") > MAX_POOL_LOAD * pool_pieces).isEmpty():
+        return by_content
+    return materialize(pieces.withColumn(pool, F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_pools)))
+
+
 def _run_epoch(residents: pa.RecordBatch, capacity: int, evolution: Evolution, epoch: int) -> Columns:
     pool, number = residents["pool"][0].as_py(), residents["island"][0].as_py()
     lengths = residents["lengths"][0].values.to_numpy()
