@@ -1,20 +1,28 @@
 """From raw documents to packed training sequences.
 
 Every stage is a function of a session, the documents that the stage before it kept, and the data folder. All but the
-last return the columns that they were given.
+last return the columns that they were given. ``run`` gives the plan of the sequences, and ``write_training_set``, which
+this file also runs as a script, writes their tokens.
 """
 
+import argparse
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendrank.llm.near_dedup import drop_near_duplicates
+from trendrank.llm.packing import assemble_sequences, pack_pieces
 from trendrank.llm.pii import find_pii, fit_pii
 from trendrank.llm.pii_examples import annotated_examples
-from trendrank.llm.queries import packing_plan
+from trendrank.llm.queries import SEQUENCE_TOKENS, packing_plan, token_pieces
 from trendrank.llm.suffix_dedup import remove_repeats
 from trendrank.llm.tables import read_documents, read_labels
 from trendrank.llm.toxicity import fit_toxicity, score_toxicity
-from trendrank.storage import materialize, scratch_tables
+from trendrank.session import build_session
+from trendrank.sinks.output import current_path, publish_files
+from trendrank.storage import Folder, materialize, scratch_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,6 +78,50 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir))
 
 
+def write_training_set(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Write what each cleaning stage keeps, the ``sequences`` of token ids and a ``report``, and return the report.
+
+    Each is a Parquet table in ``output/<name>/current`` that appears whole. A rerun goes on after the last one that is
+    there, so give changed documents a new ``output``. The report has the ``n_rows`` and ``n_bytes`` of text, or of
+    ids, after each ``stage``, in the order of ``step``.
+    """
+    origin = {"input": Folder(spark, sf_dir).path}
+    if Folder(spark, output).create().settle("_origin.json", lambda: origin) != origin:
+        raise ValueError(f"{output} holds the tables of another corpus")
+
+    def table(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        stored = current_path(f"{output}/{name}")
+        if not Folder(spark, stored).exists():
+            publish_files(compute(), f"{output}/{name}", "parquet")
+        return spark.read.parquet(stored)
+
+    docs = read_documents(spark, sf_dir)
+    contents = {"input": docs.select("text")}
+    for name, stage in STAGES[:-1]:
+        docs = table(name, partial(stage, spark, docs, sf_dir))
+        contents[name] = docs.select("text")
+    sequences = table("sequences", lambda: assemble_sequences(pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)))
+    return table("report", partial(_sizes, contents | {"sequences": sequences.select("ids")}))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and write it as packed sequences of token ids.")
+    parser.add_argument("--data-dir", required=True, help="folder with the Parquet tables documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the results; a rerun resumes in it")
+    options = parser.parse_args(arguments)
+    write_training_set(build_session("corpus-pipeline"), options.data_dir, options.output).orderBy("step").show()
+
+
+def _sizes(contents: Mapping[str, DataFrame]) -> DataFrame:
+    """``step, stage, n_rows, n_bytes`` of tables with a single column."""
+    totals = "count(*) AS n_rows", "coalesce(sum(octet_length(content)), 0) AS n_bytes"
+    sizes = (
+        rows.toDF("content").selectExpr(f"{step} AS step", f"'{stage}' AS stage", *totals)
+        for step, (stage, rows) in enumerate(contents.items())
+    )
+    return reduce(DataFrame.union, sizes)
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and the whole row as ``given``, where no operator's output can replace a column of it."""
     return docs.select("doc_id", "text", F.struct("*").alias("given"))
@@ -82,3 +134,7 @@ def _with_text(rows: DataFrame, is_changed: Column, text: Column) -> DataFrame:
         if name in columns:
             columns[name] = F.when(is_changed, changed).otherwise(columns[name])
     return rows.select(*(column.alias(name) for name, column in columns.items()))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,12 +1,14 @@
 """The corpus here is made up, and so are its insult and its email address."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpora import Writer, by_id, with_clashing_columns
-from trendrank.llm.tables import read_documents
+from trendrank.llm.tables import read_documents, tokenizer_file
 from trendrank.storage import materialize
 
 
@@ -58,6 +60,32 @@ def test_every_stage_acts_and_leaves_the_rest_alone(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == set(expected)
 
 
+def test_an_interrupted_job_resumes_and_writes_the_tokens_of_what_was_kept(spark, tmp_path, monkeypatch):
+    writer = Writer()
+    page, long = writer.text(80), writer.text(1500)
+    folder, output = write_corpus(tmp_path, [page, page, "ask ann@example.org", long], []), str(tmp_path / "out")
+
+    def crash(*_):
+        raise InterruptedError
+
+    stages, crashing = corpus_pipeline.STAGES, [(name, crash) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + crashing[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.write_training_set(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", crashing[:2] + stages[2:])
+    report = sorted(corpus_pipeline.write_training_set(spark, folder, output).collect())
+
+    tokenizer = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
+    expected = [np.array([*tokenizer.encode(text).ids, 0], "<u4") for text in (page, "ask [EMAIL]", long)]
+    sequences = [row.ids for row in spark.read.parquet(f"{output}/sequences/current").collect()]
+    assert sorted(np.frombuffer(b"".join(sequences), "<u4")) == sorted(np.concatenate(expected))
+    assert all(any(ids[-2048:].tobytes() in sequence for sequence in sequences) for ids in expected)
+    assert [row.n_rows for row in report] == [4, 4, 3, 3, 3, len(sequences)]
+    assert report[-1].n_bytes == sum(ids.nbytes for ids in expected)
+    with pytest.raises(ValueError, match="another corpus"):
+        corpus_pipeline.write_training_set(spark, f"{folder}/other", output)
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_a_corpus_without_text(spark, tmp_path, texts):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, texts, []))

@@ -19,6 +19,8 @@ from trendrank.llm.tasks import in_fewer_files
 from trendrank.llm.toxicity import fit_toxicity, score_toxicity
 from trendrank.llm.vp_tree import build_trees, nearest_neighbours
 
+SEQUENCE_TOKENS = 2048
+
 # The result of ``exact_top_k`` in DuckDB SQL, by brute force.
 TOP_INNER_PRODUCTS_SQL = """
 WITH vectors AS (
@@ -118,10 +120,14 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_documents(spark, data_dir), shingle_words=4, threshold=0.8)
 
 
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' ids in the byte-level vocabulary, each ended by id 0, in pieces that fit a sequence."""
+    return cut_pieces(docs, tokenizer_file("byte_bpe_50k.json"), SEQUENCE_TOKENS, end_id=0)
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32, sequence_id, offset``. Only checksums of the ids are shuffled."""
-    pieces = cut_pieces(docs, tokenizer_file("byte_bpe_50k.json"), capacity=2048, end_id=0)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
+    return pack_pieces(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def _listed(spans: str) -> Column:
