@@ -3,10 +3,12 @@
 A user's marks are the distinct pairs of item and clock hour that they viewed, and users with nearly the same marks are
 linked. With all marks ordered from rare to common, two such users share one of their first few (Chaudhuri et al., "A
 Primitive Operator for Similarity Joins", 2006). Only users who meet in such a bucket are compared, which loses no link
-and keeps the crowds around popular items from being paired up.
+and keeps the crowds around popular items from being paired up. Two users cannot share more marks than either has left
+from their first common one on, which rules further pairs out unseen (Xiao et al., "Efficient Similarity Joins for
+Near Duplicate Detection", 2008).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendrank.functions.time import HOUR_S, floor_to
@@ -17,6 +19,7 @@ from trendrank.operators.ranking import top_n
 from trendrank.storage import Scratch, materialize, scratch_tables
 
 MARK = ["item_id", "hour_s"]
+MEMBER = ["user_id", "mark_count", "marks_left"]
 
 # Marks are ordered by the power of two of their audience, and then by so many hashed classes.
 CLASSES_PER_LEVEL = 256
@@ -38,7 +41,8 @@ def find_rings(actions: DataFrame, min_marks: int = 5, min_percent: int = 70) ->
         users = scratch.table(users.where(F.col("mark_count") >= min_marks))
         marks = scratch.table(join_stored(marks, users.drop("bucket"), ["user_id"]))
         # Users with equal marks also meet in a bucket of their own, where the first comparison joins them all.
-        members = scratch.table(_rarest_marks(marks, min_percent, scratch).unionByName(users))
+        by_all_marks = users.withColumn("marks_left", F.col("mark_count"))
+        members = scratch.table(_rarest_marks(marks, min_percent, scratch).unionByName(by_all_marks))
 
         def links_among(pairs: DataFrame) -> DataFrame:
             return _links(pairs, marks, min_percent, scratch)
@@ -50,9 +54,10 @@ def find_rings(actions: DataFrame, min_marks: int = 5, min_percent: int = 70) ->
 
 
 def _rarest_marks(marks: DataFrame, min_percent: int, scratch: Scratch) -> DataFrame:
-    """``user_id, mark_count, bucket`` for each user's rarest marks: one more than a linked user may lack.
+    """``user_id, mark_count, marks_left, bucket`` for each user's rarest marks: one more than a linked user may lack.
 
-    They are chosen by whole classes of marks, so no task has to sort all that a crawler has viewed.
+    They are chosen by whole classes of marks, so no task has to sort all that a crawler has viewed. ``marks_left``
+    counts those in the same or a more common class that anyone else has.
     """
     audiences = marks.groupBy(*MARK).agg(F.count("*").alias("users")).where("users > 1")
     order = F.floor(F.log2("users")) * CLASSES_PER_LEVEL + F.pmod(F.xxhash64(*MARK), F.lit(CLASSES_PER_LEVEL))
@@ -60,14 +65,14 @@ def _rarest_marks(marks: DataFrame, min_percent: int, scratch: Scratch) -> DataF
 
     classes = shared.groupBy("user_id", "mark_count", "class").count()
     from_here_on = F.sum("count").over(Window.partitionBy("user_id").orderBy(F.desc("class")))
-    classes = classes.withColumn("is_rare", 100 * from_here_on >= min_percent * F.col("mark_count"))
-    rarest = shared.join(classes.where("is_rare"), ["user_id", "class"], "left_semi")
-    return rarest.select("user_id", "mark_count", F.xxhash64(*MARK).alias("bucket"))
+    rare = classes.withColumn("marks_left", from_here_on).where(f"100 * marks_left >= {min_percent} * mark_count")
+    rarest = shared.join(rare, ["user_id", "mark_count", "class"])
+    return rarest.select(*MEMBER, F.xxhash64(*MARK).alias("bucket"))
 
 
 def _pairs_with_leaders(members: DataFrame, scratch: Scratch) -> DataFrame:
     """Every member of a bucket with its first user, which joins a ring of any size in linear time."""
-    buckets = members.groupBy("bucket").agg(F.min(F.struct("user_id", "mark_count")).alias("other"), F.count("*"))
+    buckets = members.groupBy("bucket").agg(F.min(F.struct(*MEMBER)).alias("other"), F.count("*"))
     return join_stored(members, scratch.table(buckets.toDF("bucket", "other", "size").where("size > 1")), ["bucket"])
 
 
@@ -77,20 +82,24 @@ def _pairs_across_rings(members: DataFrame, rings: DataFrame, scratch: Scratch)
     shares = placed.groupBy("bucket", "ring_id").count()
     mixed = shares.groupBy("bucket").agg(F.max_by("ring_id", "count").alias("largest"), F.count("*").alias("rings"))
     placed = scratch.table(join_stored(placed, scratch.table(mixed.where("rings > 1")), ["bucket"]))
-    outsiders = placed.where("ring_id <> largest").selectExpr("bucket", "struct(user_id, mark_count, ring_id) AS other")
+    outsiders = placed.where("ring_id <> largest").select("bucket", F.struct(*MEMBER, "ring_id").alias("other"))
     return salted_join(placed, outsiders, ["bucket"]).where("ring_id = largest OR ring_id < other.ring_id")
 
 
 def _links(pairs: DataFrame, marks: DataFrame, min_percent: int, scratch: Scratch) -> DataFrame:
     """``a, b`` for those pairs of a user and an ``other`` that share enough of all their marks."""
-    sizes, ids = ("mark_count", "other.mark_count"), ("user_id", "other.user_id")
-    pairs = pairs.where(100 * F.least(*sizes) >= min_percent * F.greatest(*sizes)).select(
-        F.least(*ids).alias("a"), F.greatest(*ids).alias("b"), F.expr(" + ".join(sizes)).alias("both")
+
+    def is_enough(common: Column, both: Column) -> Column:
+        return 100 * common >= min_percent * (both - common)
+
+    ids, both = ("user_id", "other.user_id"), F.expr("mark_count + other.mark_count")
+    pairs = pairs.where(is_enough(F.least("marks_left", "other.marks_left"), both)).select(
+        F.least(*ids).alias("a"), F.greatest(*ids).alias("b"), both.alias("both")
     )
     marks = marks.select("user_id", *MARK)
     of_one = join_stored(marks.toDF("b", *MARK), scratch.table(pairs.where("a < b").distinct()), ["b"])
     shared = salted_join(of_one, marks.toDF("a", *MARK), ["a", *MARK]).groupBy("a", "b", "both").count()
-    return shared.where(100 * F.col("count") >= min_percent * (F.col("both") - F.col("count"))).select("a", "b")
+    return shared.where(is_enough(F.col("count"), F.col("both"))).select("a", "b")
 
 
 def _describe(rings: DataFrame, users: DataFrame, marks: DataFrame, scratch: Scratch) -> DataFrame:
