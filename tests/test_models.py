@@ -5,14 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import T0, action, actions_frame, ask, rows_of
-from trendrank.functions.time import midnight_s
+from trendrank.functions.time import DAY_S, midnight_s
 from trendrank.models import inflation, next_hour, profiles, recommend
 from trendrank.plans import estimates
 from trendrank.sources.tables import read_actions
 
 CUTOFF_S = midnight_s(estimates.HELD_OUT_DAY)
 
-ACTIVE_ITEMS = f"""
+ACTIVE_ITEMS = """
     WITH hours AS (
         SELECT item_id, ts_s // 3600 * 3600000 AS from_ms, count(*) AS n,
                row_number() OVER (PARTITION BY from_ms ORDER BY n DESC, item_id) <= 5 AS leads
@@ -21,7 +21,7 @@ ACTIVE_ITEMS = f"""
     )
     SELECT p.item_id, p.from_ms + 3600000 AS hour_ms, p.n, p.leads, coalesce(h.n, 0), coalesce(h.leads, false)
     FROM hours AS p LEFT JOIN hours AS h ON h.item_id = p.item_id AND h.from_ms = p.from_ms + 3600000
-    WHERE hour_ms // 1000 BETWEEN {CUTOFF_S} AND {CUTOFF_S + 82800}
+    WHERE hour_ms // 1000 BETWEEN {cutoff_s} AND {cutoff_s} + 82800
 """
 
 HISTORY = f"""
@@ -39,7 +39,7 @@ def held_out_dir(data_root):
 
 def predictions_and_truth(result, data_dir):
     """Columns of the predictions, and of what really happened, for the same items and hours."""
-    rows, truth = rows_of(result), sorted(ask(data_dir, ACTIVE_ITEMS))
+    rows, truth = rows_of(result), sorted(ask(data_dir, ACTIVE_ITEMS.format(cutoff_s=CUTOFF_S)))
     assert rows and [row[:3] for row in rows] == [row[:3] for row in truth]
     return np.array([row[3:] for row in rows], float).T, np.array([row[2:] for row in truth], float).T
 
@@ -64,6 +64,14 @@ def test_chances_beat_a_constant_and_the_last_hours_leaders(spark, held_out_dir)
     assert ((chance - leads) ** 2).mean() < 0.8 * min(leads.var(), ((led - leads) ** 2).mean())
 
 
+def test_chances_also_beat_both_baselines_on_an_earlier_day(spark, held_out_dir):
+    actions = read_actions(spark, held_out_dir)
+    rows = rows_of(next_hour.predict_leaders(actions, CUTOFF_S - DAY_S))
+    truth = sorted(ask(held_out_dir, ACTIVE_ITEMS.format(cutoff_s=CUTOFF_S - DAY_S)))
+    chance, (_, led, _, leads) = np.array([row[3] for row in rows]), np.array([row[2:] for row in truth], float).T
+    assert ((chance - leads) ** 2).mean() < min(leads.var(), ((led - leads) ** 2).mean())
+
+
 @pytest.mark.parametrize("model", [next_hour.forecast_views, next_hour.predict_leaders])
 def test_a_prediction_does_not_see_its_own_hour_or_later_ones(spark, sample_dir, model):
     noon_s, actions = CUTOFF_S + 12 * 3600, read_actions(spark, sample_dir)
