@@ -30,6 +30,7 @@ from trendrank.operators.events import select_behavior
 from trendrank.operators.windows import aggregate_windows, each_window
 from trendrank.schemas import COUNTS, RANKING, RANKING_CHANGES, REPORTS
 from trendrank.session import CLUSTER_STREAM_DEFAULTS, configured
+from trendrank.session import configured
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.quarantine import quarantine_log
 from trendrank.sinks.versioned import PARTS_PER_MERGE, VersionedTable
@@ -322,6 +323,15 @@ def test_a_strict_stream_fails_before_it_writes(spark, rig):
     assert files.counts_output(spark, rig.table).batch_ids() == []
 
 
+def test_a_load_numbers_invalid_lines_also_in_files_that_several_tasks_read(spark, rig):
+    drop_log(rig.inbox, ["broken" if number % 100 == 1 else line(1, number) for number in range(1, 302)], "long.csv")
+    drop_log(rig.inbox, [line(1, 0), "broken"], "short.csv")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        files.load_job(spark, rig.inbox, rig.table, rig.quarantine).catch_up()
+    expected = [("long.csv", number) for number in (1, 101, 201, 301)] + [("short.csv", 2)]
+    assert rig.rejected("file_name", "line_no") == expected
+
+
 def test_a_file_of_any_age_is_loaded_once_and_late_lines_join_their_own_date(spark, rig):
     drop_log(rig.inbox, [line(1, 0), line(1, 0), "header"], "monday.csv")
     files.load_job(spark, rig.inbox, rig.table, rig.quarantine).catch_up()

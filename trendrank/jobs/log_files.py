@@ -19,9 +19,9 @@ from trendrank.schemas import RANKING_CHANGES, RESULT_LABEL
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.console import print_changes, print_reports
 from trendrank.sinks.output import labelled, publish_table
-from trendrank.sinks.quarantine import checked_events, publish_quarantine, quarantine_rows, rejects_among
+from trendrank.sinks.quarantine import checked_events, numbered_rejects, publish_quarantine, quarantine_rows
 from trendrank.sinks.reports import write_reports
-from trendrank.sources.lines import line_shifts, read_placed_lines, with_line_numbers
+from trendrank.sources.lines import read_placed_lines
 from trendrank.sources.topics import decode_messages, of_topic
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
 from trendrank.storage import scratch_tables
@@ -102,6 +102,5 @@ def _validated(spark: SparkSession, input_dir: str, output: str, strict: bool) -
     """Parse the files in one pass, publish the quarantine, and hold the events for the length of a block."""
     with scratch_tables(spark) as scratch:
         checked = scratch.table(checked_events(read_placed_lines(spark, input_dir)).drop("user_id", "category_id"))
-        rejected = with_line_numbers(checked.where("reject IS NOT NULL"), line_shifts(checked))
-        publish_quarantine(rejects_among(rejected), f"{output}/quarantine", strict)
+        publish_quarantine(numbered_rejects(checked), f"{output}/quarantine", strict)
         yield checked.select("item_id", "behavior", "ts_s")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from trendrank.operators.events import EVENT_FIELDS, invalid_lines, parse_lines
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.output import publish_table
+from trendrank.sources.lines import line_shifts, with_line_numbers
 
 QUARANTINE_SCHEMA = (
     "source STRING, file_name STRING, line_no BIGINT, topic STRING, partition_no BIGINT, msg_offset BIGINT, "
@@ -46,6 +47,11 @@ def rejects_among(checked: DataFrame) -> DataFrame:
     return checked.where("reject IS NOT NULL").select("reject.*")
 
 
+def numbered_rejects(checked: DataFrame) -> DataFrame:
+    """The quarantine rows, with line numbers, of the stored or cached ``checked_events`` of whole placed files."""
+    return rejects_among(with_line_numbers(checked.where("reject IS NOT NULL"), line_shifts(checked)))
+
+
 def publish_quarantine(rejected: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
     """Publish a batch job's ``quarantine_rows``. A strict job then fails if there are any."""
     stored = publish_table(rejected, quarantine)

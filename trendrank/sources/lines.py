@@ -28,8 +28,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_placed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Like ``read_lines``, with the ``split`` of the file that a line came from and a ``row_id`` rising within it."""
     text = spark.read.text(str(folder), recursiveFileLookup=True)
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
-    return _with_file_name(text, folder, split, F.monotonically_increasing_id().alias("row_id"))
+    return with_row_ids(_with_file_name(text, folder, _split()))
+
+
+def with_row_ids(lines: DataFrame) -> DataFrame:
+    """Place lines that have their ``split`` and are still in the order in which they were read."""
+    return lines.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def line_shifts(placed: DataFrame) -> DataFrame:
@@ -49,9 +53,13 @@ def with_line_numbers(some: DataFrame, shifts: DataFrame) -> DataFrame:
     )
 
 
-def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The lines of log files as they appear under a folder: each file once, oldest first."""
-    return _with_file_name(folder_stream_reader(spark, max_files).text(str(folder)), folder)
+def stream_lines(spark: SparkSession, folder: str, max_files: int | None = None, with_split: bool = False) -> DataFrame:
+    """The lines of log files as they appear under a folder: each file once, oldest first.
+
+    A micro-batch holds whole files, so ``with_split`` lets ``with_row_ids`` place its lines.
+    """
+    text = folder_stream_reader(spark, max_files).text(str(folder))
+    return _with_file_name(text, folder, *([_split()] if with_split else []))
 
 
 def write_lines(lines: DataFrame, folder: str) -> str:
@@ -74,6 +82,10 @@ def as_written(line_text: Column, is_first_in_file: Column) -> Column:
     return F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), line_text)).otherwise(line_text).alias("line_text")
 
 
+def _split() -> Column:
+    return F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+
+
 def _with_file_name(text: DataFrame, root: str, *more: Column) -> DataFrame:
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
     parts_of = F.substr(folder, F.lit(len(PARTS_FOLDER) + 1))

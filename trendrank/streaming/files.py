@@ -13,8 +13,8 @@ from trendrank.schemas import COUNTS, COUNTS_LABEL, EVENTS, RANKING, RANKING_CHA
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.console import print_changes, print_rows
 from trendrank.sinks.output import labelled
-from trendrank.sinks.quarantine import checked_events, quarantine_rows, quarantining, rejects_among
-from trendrank.sources.lines import stream_lines
+from trendrank.sinks.quarantine import checked_events, numbered_rejects, quarantine_rows, quarantining, rejects_among
+from trendrank.sources.lines import stream_lines, with_row_ids
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
 from trendrank.storage import cached
 from trendrank.streaming.closing import closing_job
@@ -146,14 +146,15 @@ def load_job(
     """Load log files into a typed event table partitioned by UTC event date, so that they are parsed only once.
 
     The table's checkpoint remembers the loaded files, and a later run opens only new ones. Loads only ever append,
-    so late lines join their own date and leave its other rows alone.
+    so late lines join their own date and leave its other rows alone. Invalid lines are kept with their line numbers.
     """
     events_log, on_reject = event_table(spark, table), quarantining(spark, quarantine)
 
     def publish(lines: DataFrame, batch_id: int) -> None:
-        with cached(checked_events(lines)) as checked:
-            on_reject(rejects_among(checked), batch_id)
+        with cached(checked_events(with_row_ids(lines))) as checked:
+            on_reject(numbered_rejects(checked), batch_id)
             events = with_event_time(checked.where("reject IS NULL"))
             events_log.append(events.withColumn("event_date", utc_date("ts_s")), batch_id)
 
-    return StreamJob(stream_lines(spark, input_dir, max_files), publish, f"{table}/_checkpoint", stateful=False)
+    source = stream_lines(spark, input_dir, max_files, with_split=True)
+    return StreamJob(source, publish, f"{table}/_checkpoint", stateful=False)
