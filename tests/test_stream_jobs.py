@@ -30,7 +30,6 @@ from trendrank.operators.events import select_behavior
 from trendrank.operators.windows import aggregate_windows, each_window
 from trendrank.schemas import COUNTS, RANKING, RANKING_CHANGES, REPORTS
 from trendrank.session import CLUSTER_STREAM_DEFAULTS, configured
-from trendrank.session import configured
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.quarantine import quarantine_log
 from trendrank.sinks.versioned import PARTS_PER_MERGE, VersionedTable
@@ -323,6 +322,24 @@ def test_a_strict_stream_fails_before_it_writes(spark, rig):
     assert files.counts_output(spark, rig.table).batch_ids() == []
 
 
+def test_a_strict_stream_names_the_line_that_it_fails_on(spark, rig):
+    drop_log(rig.inbox, [line(1, 0), line(1, 1), "broken", line(1, 2)], "monday.csv")
+    with pytest.raises(StreamingQueryException, match="in monday.csv at line 3"):
+        files.counts_and_ranking_job(spark, rig.inbox, rig.table, strict=True, line_numbers=True).catch_up()
+
+
+def test_a_watched_folder_numbers_invalid_lines_in_the_pass_that_counts_the_others(spark, rig):
+    drop_log(rig.inbox, ["broken" if number % 100 == 1 else line(1, number) for number in range(1, 302)], "long.csv")
+    drop_log(rig.inbox, [line(1, 0), "broken"], "short.csv")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        job = files.folder_watch_job(spark, rig.inbox, rig.table, rig.quarantine, rig.checkpoint, line_numbers=True)
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+    expected = [("long.csv", number) for number in (1, 101, 201, 301)] + [("short.csv", 2)]
+    assert rig.rejected("file_name", "line_no") == expected
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 303
+
+
 def test_a_load_numbers_invalid_lines_also_in_files_that_several_tasks_read(spark, rig):
     drop_log(rig.inbox, ["broken" if number % 100 == 1 else line(1, number) for number in range(1, 302)], "long.csv")
     drop_log(rig.inbox, [line(1, 0), "broken"], "short.csv")

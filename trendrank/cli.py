@@ -97,6 +97,7 @@ HELP = {
     "quarantine": "folder for invalid lines and messages",
     "checkpoint": "folder for the job's progress; give the same one to resume",
     "strict": "fail on an invalid line",
+    "line_numbers": "give invalid lines their line numbers, which takes a further step per batch",
     "console": "print the results",
     "zone": "time zone of the reports",
     "delay_s": "seconds of event time to wait for stragglers",

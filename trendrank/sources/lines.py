@@ -38,9 +38,14 @@ def with_row_ids(lines: DataFrame) -> DataFrame:
 
 def line_shifts(placed: DataFrame) -> DataFrame:
     """For each split in a stored table of all placed lines, what turns its row ids into line numbers."""
+    splits = placed.groupBy("file_name", "split").agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))
+    return split_shifts(splits)
+
+
+def split_shifts(splits: DataFrame) -> DataFrame:
+    """``line_shifts`` from the ``file_name``, the ``size`` in lines and the ``last_id`` of every ``split``."""
     in_file = Window.partitionBy("file_name")
     part = F.regexp_extract("split.file_path", "/part=(-?[0-9]+)/[^/]*$", 1).try_cast("bigint")
-    splits = placed.groupBy("file_name", "split").agg(F.count("*").alias("size"), F.max("row_id").alias("last_id"))
     shift = F.sum("size").over(in_file.orderBy(part, "split")) - F.col("last_id")
     return splits.select("split", shift.alias("shift"), F.sum("size").over(in_file).alias("length"))
 

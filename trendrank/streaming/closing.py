@@ -19,8 +19,9 @@ from trendrank.operators.windows import SPAN, add_spans, ending_before, ending_f
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.quarantine import rejects_among
 from trendrank.sinks.versioned import VersionedTable
+from trendrank.sources.lines import split_shifts, with_line_numbers, with_row_ids
 from trendrank.spec import RankingSpec
-from trendrank.storage import cached
+from trendrank.storage import cached, scratch_tables
 from trendrank.streaming.event_time import EndOfInput
 from trendrank.streaming.job import Publisher, StreamJob
 
@@ -53,7 +54,8 @@ def closing_job(
     counts in its open windows, and goes to the ``late_views_table`` of ``output``.
 
     With ``identity``, views that are equal in those columns count once; each is remembered until its last window
-    closes. With ``on_reject``, the events come from ``checked_events`` and it gets their rejects.
+    closes. With ``on_reject``, the events come from ``checked_events`` and it gets their rejects. Those have line
+    numbers if the lines have their ``split``.
     """
     spark = events.sparkSession
     end_of_input = EndOfInput(spark, checkpoint)
@@ -86,7 +88,7 @@ class _Closer:
                 F.greatest(reached_ms, F.lit(was_open_ms)), F.expr("sum(cnt * windows_missed)"), F.count("reject")
             ).first()
             if rejects:
-                self.on_reject(rejects_among(tally), batch_id)
+                self._report_rejects(tally, batch_id)
 
             carried = self.state.read()
             if missed:
@@ -100,22 +102,44 @@ class _Closer:
             self.state.replace(self._merged(ending_from(panes, open_ms)), batch_id=batch_id, open_from_ms=open_ms)
 
     def _tally(self, batch: DataFrame, open_ms: int) -> DataFrame:
-        """All that is needed of a batch: its views per pane, late ones per second, its latest time, and its rejects."""
+        """All that is needed of a batch: its views per pane, late ones per second, its latest time, and its rejects.
+
+        Where lines have their ``split``, each split also gets a row that counts them.
+        """
         is_view, is_late = is_counted(self.spec.behavior), F.col("first_end_ms") < open_ms
         reject = F.col("reject") if self.on_reject else F.lit(None).cast("boolean")
         # Equal lines of a file are separate rejects, while a message is the same one however often it comes.
         is_line = reject["source"] == "file" if self.on_reject else F.lit(False)
-        marked = with_span(batch, self.spec.size_s, self.spec.slide_s).select(
-            *(F.when(is_view, F.col(name)).alias(name) for name in (*self.view, *SPAN)),
-            F.when(is_view & is_late, F.col("ts_s")).alias("late_ts_s"),
-            reject.alias("reject"),
-            F.when(is_line, F.monotonically_increasing_id()).alias("reject_no"),
-            F.col("ts_s").alias("latest_s"),
-        )
-        tally = marked.groupBy(*marked.columns[:-1]).agg(F.count("*").alias("cnt"), F.max("latest_s").alias("latest_s"))
+        keys = {
+            **{name: F.when(is_view, F.col(name)) for name in (*self.view, *SPAN)},
+            "late_ts_s": F.when(is_view & is_late, F.col("ts_s")),
+            "reject": reject,
+            "reject_id": F.when(is_line, F.col("row_id")),
+        }
+        spanned = with_span(with_row_ids(batch), self.spec.size_s, self.spec.slide_s)
+        marked = spanned.withColumns(keys | {"latest_s": F.col("ts_s")})
+        totals = F.count("*").alias("cnt"), F.max("latest_s").alias("latest_s")
+        if "split" in batch.columns:
+            marked = marked.withColumn("reject_split", F.when(is_line, F.col("split")))
+            by_pane, by_split = [*keys, "reject_split"], ["file_name", "split"]
+            groups = marked.groupingSets([by_pane, by_split], *by_pane, *by_split)
+            tally = groups.agg(*totals, F.max("row_id").alias("last_id"))
+        else:
+            tally = marked.groupBy(*keys).agg(*totals)
         missed = F.when(F.col("late_ts_s").isNotNull(), windows_before(open_ms, self.spec.slide_ms))
         return tally.withColumn("windows_missed", missed)
 
+    def _report_rejects(self, tally: DataFrame, batch_id: int) -> None:
+        if "split" not in tally.columns:
+            self.on_reject(rejects_among(tally), batch_id)
+            return
+        with scratch_tables(tally.sparkSession) as scratch:
+            # Stored first, because a join of the tally with itself would miss the cache and read the files again.
+            shifts = scratch.table(split_shifts(tally.where("split IS NOT NULL").withColumnRenamed("cnt", "size")))
+            rejects = tally.where("reject IS NOT NULL")
+            placed = rejects.selectExpr("reject", "reject_split AS split", "reject_id AS row_id")
+            self.on_reject(rejects_among(with_line_numbers(placed, shifts)), batch_id)
+
     def _late_views(self, tally: DataFrame, carried: DataFrame) -> DataFrame:
         late = tally.where("windows_missed > 0")
         if self.drops_repeats:

@@ -40,12 +40,15 @@ def counts_and_ranking_job(
     strict: bool = False,
     console: bool = False,
     delay_s: int = 0,
+    line_numbers: bool = False,
 ) -> StreamJob:
     """Stream log files into two outputs: each window's final counts, and a changelog of its leading items.
 
     ``output`` receives ``agg``, ``result``, ``quarantine``, the late views and the checkpoint. The files that are
     there together are counted together, so they may overlap in time and be of any size. A window is ranked once its
     counts are final, so the changelog never has to retract a row. ``finish`` closes the windows that are left open.
+
+    With ``line_numbers``, invalid lines are kept with their place in the file, at the cost of a further step per batch.
     """
     counts_log, result_log = counts_output(spark, output), result_output(spark, output)
 
@@ -57,7 +60,7 @@ def counts_and_ranking_job(
             print_rows(counts.orderBy("window_end_ms", "item_id"))
             print_changes(result_log.read([batch_id]))
 
-    events = checked_events(stream_lines(spark, input_dir))
+    events = checked_events(stream_lines(spark, input_dir, with_split=line_numbers))
     on_reject = quarantining(spark, f"{output}/quarantine", strict)
     return closing_job(events, publish, output, f"{output}/_checkpoint", spec, delay_s, on_reject=on_reject)
 
@@ -115,6 +118,7 @@ def folder_watch_job(
     spec: RankingSpec = DEFAULT_SPEC,
     strict: bool = False,
     delay_s: int = 0,
+    line_numbers: bool = False,
 ) -> StreamJob:
     """Watch a folder for log files and append each window's leading items when it closes.
 
@@ -122,7 +126,7 @@ def folder_watch_job(
     Files that overlap in time and arrive apart therefore need a ``delay_s`` as long as their overlap.
 
     ``finish`` closes the windows that are still open. Their rows are marked ``flushed``: event time never reached
-    their end, so they may cover less than a whole window.
+    their end, so they may cover less than a whole window. ``line_numbers`` is as in ``counts_and_ranking_job``.
     """
     end_of_input, log = EndOfInput(spark, checkpoint), watched_ranking(spark, table)
 
@@ -131,7 +135,8 @@ def folder_watch_job(
         # The end is declared only after all that event time closes is out, so whatever comes later was flushed.
         log.append(leaders.withColumn("flushed", F.lit(end_of_input.is_declared())), batch_id)
 
-    events, on_reject = checked_events(stream_lines(spark, input_dir)), quarantining(spark, quarantine, strict)
+    events = checked_events(stream_lines(spark, input_dir, with_split=line_numbers))
+    on_reject = quarantining(spark, quarantine, strict)
     return closing_job(events, publish, table, checkpoint, spec, delay_s, on_reject=on_reject)
 
 
