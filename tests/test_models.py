@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.helpers import T0, action, actions_frame, ask, rows_of
 from trendrank.functions.time import DAY_S, midnight_s
 from trendrank.models import inflation, next_hour, profiles, recommend
+from trendrank.operators.events import signed_in_views
 from trendrank.plans import estimates
 from trendrank.sources.tables import read_actions
 
@@ -31,6 +32,31 @@ HISTORY = f"""
     )
 """
 
+BEST_OF_ALL_ITEMS = """
+    WITH seen AS (SELECT user_id, item_id, count(*) AS n FROM page_views WHERE user_id IS NOT NULL GROUP BY ALL),
+    weights AS (SELECT user_id, item_id AS src, n / (sum(n) OVER (PARTITION BY user_id) + 3) AS weight FROM seen),
+    shares AS (
+        SELECT item_id, n / (n + 2) * n / (sum(n) OVER () + 10) AS share
+        FROM (SELECT item_id, count(*) AS n FROM seen GROUP BY ALL)
+    ),
+    chances AS (
+        SELECT src, dst AS item_id, n / (n + 2) * n / (sum(n) OVER (PARTITION BY src) + 10) AS chance
+        FROM (
+            SELECT src, dst, count(*) AS n
+            FROM (SELECT src, dst FROM steps UNION ALL SELECT dst, src FROM steps) GROUP BY ALL
+        )
+    ),
+    lifts AS (
+        SELECT user_id, item_id, sum(weight * greatest(chance - share, 0)) AS lift
+        FROM weights JOIN chances USING (src) JOIN shares USING (item_id) GROUP BY ALL
+    )
+    SELECT user_id, row_number() OVER by_score AS place, item_id
+    FROM (SELECT DISTINCT user_id FROM seen) CROSS JOIN shares
+        LEFT JOIN lifts USING (user_id, item_id) ANTI JOIN seen USING (user_id, item_id)
+    WINDOW by_score AS (PARTITION BY user_id ORDER BY round(share + coalesce(lift, 0), 12) DESC, item_id)
+    QUALIFY place <= 5
+"""
+
 
 @pytest.fixture
 def held_out_dir(data_root):
@@ -162,6 +188,24 @@ def test_a_list_is_read_as_far_down_as_a_user_has_seen_it(spark):
     assert rows_of(lists.where("user_id = 0")) == [(0, 1, 199), (0, 2, 200)]
 
 
+@pytest.mark.parametrize("data", ["held_out_dir", "odd_dir"])
+def test_personal_lists_equal_those_from_scoring_every_item(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    lists = recommend.recommend(signed_in_views(read_actions(spark, data_dir)))
+    assert rows_of(lists) == sorted(ask(data_dir, BEST_OF_ALL_ITEMS))
+
+
+def test_an_item_far_down_in_several_lists_beats_the_top_of_any_one(spark):
+    own_items, shared = range(1, 7), 9999
+    steps = [(own, 1000 * own + other) for own in own_items for other in range(130) for _ in range(3)]
+    steps += [(own, shared) for own in own_items for _ in range(2)]
+    others = [action(item, T0 + at, user=user) for user, step in enumerate(steps, 1) for at, item in enumerate(step)]
+    others += [action(-user, T0, user=-user) for user in range(1, 5000)]
+    visitor = [action(own, T0 + 3600 * own, user=0) for own in own_items]
+    lists = recommend.recommend(actions_frame(spark, others + visitor))
+    assert [item for _, _, item in rows_of(lists.where("user_id = 0"))] == [shared, 1000, 1001, 1002, 1003]
+
+
 def test_forged_audiences_are_flagged_and_a_real_rush_is_not(spark, sample_dir):
     actions = read_actions(spark, sample_dir)
     shoppers = [user for (user,) in ask(sample_dir, "SELECT user_id FROM steps GROUP BY 1 ORDER BY 1 LIMIT 50")]

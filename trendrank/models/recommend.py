@@ -1,15 +1,16 @@
 """A personal list of items for each user, from what users with the same items went on to view.
 
-Every item has a list of all its neighbours, by the chance that a step from it leads there, and one more list holds all
-items by their share of the viewers. A user follows that list and those of their own items.
-
-A user's shortlist holds the unseen items that any one of their lists rates highest. Lists are read from the top, a page
-at a time, until nothing further down can enter it (Fagin et al., "Optimal Aggregation Algorithms for Middleware",
-2001), so the many viewers of a hub are not paired with all its neighbours. The shortlist is then ranked by the evidence
-of the user's whole history together.
+Every item has a list of its neighbours, by how far the chance that a step from it leads there exceeds their share of
+the viewers, and one more list holds all items by that share. A user follows that list and those of their own items,
+and an item's score is a weighted sum over all of these.
+
+Lists are read from the top, ever deeper, until a user's best items beat what all unread entries together could give
+(Fagin et al., "Optimal Aggregation Algorithms for Middleware", 2001), so the many viewers of a hub are not paired with
+all its neighbours. Every item read that could still place then gets its full score. The result is that of scoring
+every item for every user.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendrank.functions.time import DAY_S
@@ -27,8 +28,12 @@ PRIOR_STEPS = 10
 PRIOR_MEETINGS = 2
 PRIOR_VIEWS = 3
 
-SHORTLISTED_PER_PLACE = 3
-PAGE_GROWTH = 8
+# How deep the lists are read at first, and how much deeper each time after. No result depends on these.
+FIRST_DEPTH_PER_PLACE = 3
+DEPTH_GROWTH = 8
+
+# Scores are compared rounded, so that the order in which a sum is taken does not break a tie.
+SCORE_DIGITS = 12
 
 
 def recommend(history: DataFrame, n: int = 5) -> DataFrame:
@@ -40,13 +45,10 @@ def recommend(history: DataFrame, n: int = 5) -> DataFrame:
     with scratch_tables(history.sparkSession) as scratch:
         seen = scratch.table(history.groupBy(*PAIR).agg(F.count("*").alias("views")))
         lists, readers = _lists(history, seen, scratch), _readers(seen, scratch)
-        shares = lists.where("NOT is_personal").selectExpr("item_id", "chance AS share")
-        shortlists = _shortlists(readers, lists, seen, SHORTLISTED_PER_PLACE * n, scratch)
-        shortlists = scratch.table(join_stored(shortlists, shares, ["item_id"]))
+        contenders = _contenders(readers, lists, seen, n, scratch)
 
-        evidence = join_stored(join_stored(readers, shortlists, ["user_id"]), lists, [*LIST, "item_id"])
-        part = F.expr("if(is_personal, weight * greatest(chance - share, 0), share)")
-        scored = evidence.groupBy(*PAIR).agg(F.round(F.sum(part), 12).alias("score"))
+        evidence = join_stored(join_stored(readers, contenders, ["user_id"]), lists, [*LIST, "item_id"])
+        scored = evidence.groupBy(*PAIR).agg(_weighted_sum("gain").alias("score"))
         return materialize(top_n(scored, n, ["user_id"], by="score").select("user_id", "row_num", "item_id"))
 
 
@@ -60,7 +62,7 @@ def backtest_recommendations(actions: DataFrame, cutoff_s: int, n: int = 5) -> D
 
 
 def _lists(history: DataFrame, seen: DataFrame, scratch: Scratch) -> DataFrame:
-    """The entries of all lists: ``item_id``, its ``place`` in the list, and a ``chance`` that falls with the place."""
+    """The entries of all lists: ``item_id``, its ``place`` in the list, and a ``gain`` that falls with the place."""
     both_ways = item_steps(history).selectExpr("stack(2, src, dst, dst, src) AS (source_id, item_id)")
     entries = both_ways.selectExpr("true AS is_personal", "*").union(seen.selectExpr("false", "0L", "item_id"))
     counts = scratch.table(entries.groupBy(*LIST, "item_id").agg(F.count("*").alias("cnt")))
@@ -69,35 +71,62 @@ def _lists(history: DataFrame, seen: DataFrame, scratch: Scratch) -> DataFrame:
     # Any two items may meet once or twice by chance, so few meetings count for less than their number.
     credible = F.col("cnt") / (F.col("cnt") + PRIOR_MEETINGS) * F.col("cnt")
     chance = credible / (F.col("total") + PRIOR_STEPS)
-    placed = join_stored(number_all(counts, key_ranges(seen, "item_id"), LIST), totals, LIST)
-    return scratch.table(placed.select(*LIST, "item_id", F.col("row_num").alias("place"), chance.alias("chance")))
+    chances = join_stored(counts, totals, LIST).select(*LIST, "item_id", chance.alias("chance"))
+    shares = scratch.table(chances.where("NOT is_personal").selectExpr("item_id", "chance AS share"))
+
+    # A neighbour that is no likelier than its share adds nothing to any score.
+    gain = F.expr("if(is_personal, chance - share, share)").alias("gain")
+    gains = scratch.table(join_stored(chances, shares, ["item_id"]).select(*LIST, "item_id", gain).where("gain > 0"))
+    placed = number_all(gains, key_ranges(shares, "item_id"), LIST, by="gain")
+    return scratch.table(placed.withColumnRenamed("row_num", "place"))
 
 
 def _readers(seen: DataFrame, scratch: Scratch) -> DataFrame:
-    """Which lists each user follows, with a ``weight``. The popular items weigh as much as a user's only view would."""
+    """Which lists each user follows, with the ``weight`` of each in their scores."""
     totals = scratch.table(seen.groupBy("user_id").agg(F.sum("views").alias("total")))
     weight = F.col("views") / (F.col("total") + PRIOR_VIEWS)
     personal = join_stored(seen, totals, ["user_id"]).select("user_id", F.lit(True), "item_id", weight)
-    popular = totals.selectExpr("user_id", "false", "0L", f"1 / {1 + PRIOR_VIEWS}")
+    popular = totals.selectExpr("user_id", "false", "0L", "1D")
     return scratch.table(personal.union(popular).toDF("user_id", *LIST, "weight").hint("rebalance", "user_id"))
 
 
-def _shortlists(readers: DataFrame, lists: DataFrame, seen: DataFrame, size: int, scratch: Scratch) -> DataFrame:
-    """Exactly the ``size`` unseen items of each user with the highest weighted chance in any one of their lists."""
-
-    def offers(first_place: int, last_place: int) -> DataFrame:
-        page = lists.where(F.col("place").between(first_place, last_place))
-        return join_stored(readers, page, LIST).withColumn("score", F.col("weight") * F.col("chance"))
-
-    best, read, depth = seen.selectExpr(*PAIR, "0D AS score").limit(0), 0, size
-    merit = F.struct("score", F.bitwise_not("item_id").alias("lowness"))
+def _contenders(readers: DataFrame, lists: DataFrame, seen: DataFrame, n: int, scratch: Scratch) -> DataFrame:
+    """The unseen items of each user, but for those that ``n`` others are sure to beat."""
+    contenders, depth = seen.select(*PAIR).limit(0), FIRST_DEPTH_PER_PLACE * n
     while not readers.isEmpty():
-        unseen = offers(read + 1, depth).select(*PAIR, "score").join(seen, PAIR, "left_anti")
-        scored = unseen.union(best.select(*PAIR, "score")).groupBy(*PAIR).agg(F.max("score").alias("score"))
-        best = scratch.table(top_n(scored, size, ["user_id"], by="score"))
-
-        to_beat = best.where(F.col("row_num") == size).select("user_id", merit.alias("to_beat"))
-        last_read = join_stored(offers(depth, depth), to_beat, ["user_id"], "left")
-        going_on = last_read.where(F.col("to_beat").isNull() | (merit > F.col("to_beat")))
-        readers, read, depth = scratch.table(going_on.select(*readers.columns)), depth, depth * PAGE_GROWTH
-    return best.select(*PAIR)
+        first_unread = lists.where(F.col("place") == depth + 1)
+        rests = first_unread.selectExpr(*LIST, "gain AS rest")
+        tops = join_stored(lists.where(F.col("place") <= depth), rests, LIST, "left").fillna(0, ["rest"])
+        sums = _weighted_sum("gain").alias("score"), _weighted_sum("rest").alias("ruled_out")
+        offers = join_stored(readers, scratch.table(tops), LIST).groupBy(*PAIR).agg(*sums)
+        read = scratch.table(offers.join(seen, PAIR, "left_anti"))
+        users = scratch.table(_standings(read, readers, first_unread, n))
+
+        # An item can gain more only from the lists that have not shown it yet. The margin covers the rounding.
+        at_most = F.col("score") + F.col("unread") - F.col("ruled_out") + 10.0 ** (1 - SCORE_DIGITS)
+        may_place = join_stored(read, users.where("is_settled"), ["user_id"]).where(at_most >= F.col("to_beat"))
+        contenders = contenders.union(scratch.table(may_place.select(*PAIR)))
+        going_on = join_stored(readers, users.where("NOT is_settled").select("user_id"), ["user_id"])
+        readers, depth = scratch.table(going_on), depth * DEPTH_GROWTH
+        scratch.drop(read, users)
+    return contenders
+
+
+def _standings(read: DataFrame, readers: DataFrame, first_unread: DataFrame, n: int) -> DataFrame:
+    """Each user's ``n``-th score so far as ``to_beat``, and the most that their ``unread`` entries can give one item.
+
+    A user ``is_settled`` once no item that is still unread in all their lists can place.
+    """
+    # To tie with the bound, an unread item must be as popular as the next popular one, so its id is no lower.
+    next_id = F.expr("max(if(is_personal, NULL, item_id)) AS next_id")
+    ahead = join_stored(readers, first_unread, LIST, "left").fillna(0, ["gain"])
+    bounds = ahead.groupBy("user_id").agg(_weighted_sum("gain").alias("unread"), next_id)
+    last = top_n(read, n, ["user_id"], by="score").where(F.col("row_num") == n)
+    users = bounds.join(last.selectExpr("user_id", "score AS to_beat", "item_id AS last_id"), "user_id", "left")
+    beats_unread = "to_beat > unread OR (to_beat = unread AND last_id < next_id)"
+    is_settled = F.expr(f"next_id IS NULL OR coalesce({beats_unread}, false)").alias("is_settled")
+    return users.select("user_id", "unread", "to_beat", is_settled).fillna(0, ["to_beat"])
+
+
+def _weighted_sum(column: str) -> Column:
+    return F.round(F.sum(F.col("weight") * F.col(column)), SCORE_DIGITS)
