@@ -23,7 +23,7 @@ def notices_in(text, templates, percent):
     for number, template in enumerate(words_of(wording) for wording, _ in templates):
         stride = 1 << (len(template) - 1).bit_length()
         for start in range(0, len(words), stride):
-            overlap = len(set(words[start : start + 2 * stride]) & set(template))
+            overlap = max(len(set(words[at : at + 2 * stride]) & set(template)) for at in range(start, start + stride))
             if 100 * overlap >= percent * len(set(template)):
                 found.append((start, number, overlap / len(set(template))))
     return sorted(found)
@@ -56,6 +56,22 @@ def test_reworded_notices_names_and_odd_rows(spark):
     assert [[tuple(hit.values()) for hit in row["mentions"]] for row in rows] == list(map(mentions_in, texts))
 
 
+@pytest.mark.parametrize(
+    "notice, labels",
+    [
+        # Wordings made up for the test. The last two spread a template of 8 words over 16 and 17.
+        ("Licensed under the terms of the Apache Software License, Version 2.0", ["apache"]),
+        ("GNU Free and Open Source Documentation License", ["gfdl"]),
+        (f"Licensed under the Apache {'x ' * 8}License, Version 2.0", ["apache"]),
+        (f"Licensed under the Apache {'x ' * 9}License, Version 2.0", []),
+    ],
+)
+def test_a_reworded_notice_gets_the_same_labels_at_every_offset(spark, notice, labels):
+    texts = [f"{'x ' * offset}{notice}{' x' * after}" for offset in range(33) for after in (0, 30)]
+    rows = by_id(scan_licenses(documents(spark, texts)))
+    assert [(row["labels"], row["score"]) for row in rows] == [(labels, 1 if labels else 0)] * len(texts)
+
+
 def test_an_empty_table_and_unusable_templates(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):

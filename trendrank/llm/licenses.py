@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendrank.llm.arrays import lists, offsets_of, owners, ranges, run_heads, run_offsets, totals
+from trendrank.llm.arrays import lists, offsets_of, owners, ranges, run_heads, run_offsets
 from trendrank.llm.license_notices import LICENSE_NAMES, LICENSE_NOTICES
 from trendrank.llm.tasks import Columns, map_texts, text_bytes, with_computed
 from trendrank.llm.words import NOT_ALPHANUMERIC, Words, split_words
@@ -26,6 +26,10 @@ Wordings = Sequence[tuple[str, str]]
 # Every task gets the templates, so their size is bounded.
 MAX_TEMPLATE_WORDS = 1_000_000
 
+# A block starts at every stride and is one stride longer than a span, so it holds all spans that start in its first.
+SPAN_STRIDES = 2
+BLOCK_STRIDES = SPAN_STRIDES + 1
+
 SCAN_SCHEMA = (
     "n_words BIGINT, mentions ARRAY<STRUCT<label: STRING, word: BIGINT>>, "
     "notices ARRAY<STRUCT<label: STRING, template: INT, word: BIGINT, containment: DOUBLE>>"
@@ -38,13 +42,14 @@ def scan_licenses(
     """``docs`` with the licenses that each whole text declares. ``templates`` and ``names`` pair wordings with labels.
 
     Words are runs of letters, digits and characters outside ASCII, with A to Z in lower case, and count from 0.
-    A template is compared with blocks of at least twice its length that overlap by half, so any copy of it lies
-    within a block. The added columns are:
+    A template's stride is its length rounded up to a power of two. It is compared with the span of two strides from
+    every word on, so a wording may have at least twice its length, and is found or not wherever it starts. The spans
+    that start within one stride form a block. The added columns are:
 
     - ``n_words``;
     - ``mentions``: the ``label`` and first ``word`` of each place where a name's words stand consecutively;
-    - ``notices``: ``label``, ``template``, first ``word`` and ``containment`` for each block that holds at least
-      ``threshold`` of a template's distinct words;
+    - ``notices``: ``label``, ``template``, first ``word`` and ``containment`` for each block whose best span holds at
+      least ``threshold`` of a template's distinct words;
     - ``labels``: the sorted labels of both;
     - ``score``: the highest containment, where a mention counts as 1, or 0 if nothing was found.
 
@@ -74,7 +79,7 @@ def scan_licenses(
 
 
 class TemplateIndex:
-    """The templates that are compared with blocks of ``2 * stride`` words, with an inverted index of their prefixes.
+    """The templates that are compared with blocks ``stride`` words apart, with an inverted index of their prefixes.
 
     A token is a word's place in the order from rare to common.
     """
@@ -103,10 +108,10 @@ class TemplateIndex:
             groups.setdefault(1 << (len(tokens) - 1).bit_length(), {})[number] = tokens
         return [cls(group, stride, threshold) for stride, group in groups.items()]
 
-    def join(self, blocks: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Block, template and containment of all matches, given which ``blocks`` hold which ``tokens``."""
+    def join(self, blocks: np.ndarray, tokens: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Block, template and containment of all matches, given ``at`` which words ``blocks`` hold which ``tokens``."""
         is_promising = np.isin(blocks, blocks[np.isin(tokens, self._posted_tokens)])
-        entries = np.unique(blocks[is_promising] << 32 | tokens[is_promising])
+        entries, entry_of = np.unique(blocks[is_promising] << 32 | tokens[is_promising], return_inverse=True)
         blocks, tokens = entries >> 32, entries & 0xFFFFFFFF
         sizes = np.diff(run_offsets(run_heads(blocks)))
         block_size, place = np.repeat(sizes, sizes), ranges(0, sizes)
@@ -130,10 +135,27 @@ class TemplateIndex:
 
         sizes = self._sizes[template]
         wanted = np.repeat(block, sizes) << 32 | self._tokens[ranges(self._starts[template], sizes)]
-        overlap = totals(np.isin(wanted, entries), offsets_of(sizes))
+        is_held = np.isin(wanted, entries)
+        pair, entry = owners(offsets_of(sizes))[is_held], np.searchsorted(entries, wanted[is_held])
+
+        # As a span slides through its block, each common token counts but for its gap.
+        gap_starts, gap_ends = self._gaps(entry_of, at[is_promising], len(entries))
+        changes = np.zeros((len(block), self.stride + 1), np.int64)
+        for span, change in ((0, 1), (gap_starts[entry], -1), (gap_ends[entry], 1)):
+            np.add.at(changes, (pair, span), change)
+        overlap = changes[:, :-1].cumsum(axis=1).max(axis=1)
         matches = overlap >= self._needed[template]
         return block[matches], self._numbers[template[matches]], (overlap / sizes)[matches]
 
+    def _gaps(self, entry_of: np.ndarray, at: np.ndarray, n_entries: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each token of a block, the start and exclusive end of the one run of the block's spans that lack it."""
+        span_size = SPAN_STRIDES * self.stride
+        in_first = at < span_size
+        starts, ends = np.zeros(n_entries, np.int64), np.full(n_entries, self.stride)
+        np.maximum.at(starts, entry_of[in_first], at[in_first] + 1)
+        np.minimum.at(ends, entry_of[~in_first], at[~in_first] - span_size + 1)
+        return np.minimum(starts, ends), ends
+
 
 @dataclass(frozen=True)
 class _Scanner:
@@ -163,10 +185,11 @@ class _Scanner:
         places = _in_text(known, offsets)
         found = [(known[:0], known[:0], np.zeros(0))]
         for index in self.indexes:
-            # A block is named by its first word. A word lies in the block that starts at or before it, and the last.
-            latest, has_earlier = known - places % index.stride, places >= index.stride
-            blocks = np.append(latest, latest[has_earlier] - index.stride)
-            found.append(index.join(blocks, tokens[np.append(known, known[has_earlier])]))
+            # A block is named by its first word. A word lies in the last few of its text that start at or before it.
+            at = places % index.stride + index.stride * np.arange(BLOCK_STRIDES)[:, None]
+            in_text = at <= places
+            words, at = np.broadcast_to(known, at.shape)[in_text], at[in_text]
+            found.append(index.join(words - at, tokens[words], at))
         starts, numbers, containment = map(np.concatenate, zip(*found))
         return _by_text(
             starts,
