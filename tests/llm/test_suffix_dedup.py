@@ -4,7 +4,7 @@ import itertools
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, Writer, by_id, documents, with_clashing_columns
-from trendrank.llm import queries, suffix_dedup
+from trendrank.llm import prefix_doubling, queries, suffix_dedup
 from trendrank.llm.suffix_dedup import remove_repeats
 from trendrank.llm.tables import read_documents
 from trendrank.llm.ties import tied_pairs
@@ -91,3 +91,18 @@ def test_the_query_on_sample_documents(spark, sample_dir):
     for row, (spans, kept) in zip(by_id(queries.suffix_dedup(spark, sample_dir)), expected, strict=True):
         assert (row["n_spans"], row["n_bytes"] - row["n_removed"]) == (len(spans), len(kept))
         assert row["kept_sha256"] == hashlib.sha256(kept).hexdigest()
+
+
+def test_ties_between_blocks_travel_in_far_fewer_rows_than_there_are_positions(spark, monkeypatch):
+    rows, map_cogroups = [], prefix_doubling.map_cogroups
+
+    def counting(blocks, ties, *others):
+        rows.append(ties.count())
+        return map_cogroups(blocks, ties, *others)
+
+    monkeypatch.setattr(prefix_doubling, "map_cogroups", counting)
+    writer = Writer(5)
+    passages = [writer.text(15) for _ in range(200)]
+    texts = [" ".join(writer.random.sample(passages, 20)) for _ in range(400)]
+    assert_exact(spark, texts, 50)
+    assert 0 < max(rows) < sum(map(len, passages)) / 20

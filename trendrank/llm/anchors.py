@@ -5,6 +5,7 @@ windows have equal anchors, so a window whose anchor occurs once is unique, and
 Neighbouring windows mostly share their anchor, which makes this one record for about ten bytes.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,8 @@ from trendrank.llm.arrays import (
     unlist,
     unpack,
 )
-from trendrank.llm.tasks import Columns, in_fewer_files, map_groups, map_texts
+from trendrank.llm.records import BUCKETS_PER_TASK, PACKED, as_records, by_bucket, gathered, records_of
+from trendrank.llm.tasks import Columns, in_fewer_files, map_groups, map_partitions, map_texts, slices
 from trendrank.session import parallelism
 from trendrank.storage import Scratch
 
@@ -37,8 +39,8 @@ HOT_IN_BATCH = 4
 
 # Anchors travel as arrays of these records. A bucket takes those of so many bytes of text, and a task a few buckets.
 RECORD = np.dtype([("key", "<u8"), ("owner", "<i8"), ("start", "<i4")])
+START = np.dtype([("owner", "<i8"), ("start", "<i4")])
 BUCKET_TEXT_BYTES = 8 << 20
-BUCKETS_PER_TASK = 4
 
 # Hashing takes many passes over its bytes, which is fastest on as many as fit the processor's cache.
 CACHED_BYTES = 1 << 15
@@ -64,11 +66,14 @@ def candidate_segments(docs: DataFrame, key: str, n_bytes: int, window: int, scr
     """
     n_buckets = max(n_bytes // BUCKET_TEXT_BYTES, BUCKETS_PER_TASK * parallelism(docs.sparkSession))
     docs = docs.withColumn("owner", F.col(key))
-    records = map_texts(
-        docs.select("owner", "text"), lambda batch: _records(batch, window, n_buckets), "bucket BIGINT, records BINARY"
-    )
-    shared = map_groups(records, ["bucket"], _shared_starts, "owner BIGINT, starts ARRAY<INT>").repartition("owner")
-    starts = shared.groupBy("owner").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        parts = (_records(batch[part], window) for batch in batches for part in slices(batch["text"]))
+        return (by_bucket(records, (records["key"].view(np.int64) >> 8) % n_buckets) for records in gathered(parts))
+
+    anchors = map_partitions(docs.select("owner", "text"), deal, PACKED)
+    shared = map_groups(anchors, ["bucket"], lambda bucket: _shared_starts(bucket, n_buckets), PACKED)
+    starts = map_groups(shared, ["bucket"], _starts_by_owner, "owner BIGINT, starts ARRAY<INT>")
     # Storing these first frees the anchors' shuffle files before the texts are shuffled.
     starts = scratch.table(in_fewer_files(starts))
     return map_texts(
@@ -78,7 +83,7 @@ def candidate_segments(docs: DataFrame, key: str, n_bytes: int, window: int, scr
     )
 
 
-def _records(batch: pa.RecordBatch, window: int, n_buckets: int) -> Columns:
+def _records(batch: pa.RecordBatch, window: int) -> np.ndarray:
     data, offsets = unpack(batch["text"])
     runs = _anchored_runs(data, offsets, window)
     owner = batch["owner"].to_numpy()
@@ -92,21 +97,26 @@ def _records(batch: pa.RecordBatch, window: int, n_buckets: int) -> Columns:
     keys = np.append(runs.anchor, hot_anchors)
     keys[hot] = mix(keys[hot], owner[:1].view(np.uint64))
 
-    by_bucket = np.sort((keys.view(np.int64) >> 8) % n_buckets << 32 | np.arange(len(keys)))
-    buckets, order = by_bucket >> 32, by_bucket & 0xFFFFFFFF
-    sent = np.append(np.arange(len(runs.anchor)), hot[first])[order]
-    records, rows = np.empty(len(sent), RECORD), runs.row[sent]
-    records["key"], records["owner"], records["start"] = keys[order], owner[rows], runs.start[sent] - offsets[rows]
-    borders = run_offsets(run_heads(buckets))
-    return buckets[borders[:-1]], pack(records.view(np.uint8), borders * RECORD.itemsize)
+    sent = np.append(np.arange(len(runs.anchor)), hot[first])
+    rows = runs.row[sent]
+    return as_records(RECORD, keys, owner[rows], runs.start[sent] - offsets[rows])
 
 
-def _shared_starts(bucket: pa.RecordBatch) -> Columns:
-    records = unpack(bucket["records"])[0].view(RECORD)
+def _shared_starts(bucket: pa.RecordBatch, n_buckets: int) -> Columns:
+    """The starts of the anchors that occur more than once, packed again into buckets of their owners."""
+    records = records_of(bucket, RECORD)
     order = np.argsort(records["key"].copy())
-    sizes = np.diff(run_offsets(run_heads(records["key"][order])))
-    shared = records[order[np.repeat(sizes > 1, sizes)]]
-    shared = shared[np.argsort(shared["owner"])]
+    heads = run_heads(records["key"][order])
+    is_shared = np.zeros(len(records), bool)
+    is_shared[order[~(heads & np.roll(heads, -1))]] = True
+    shared = records.compress(is_shared)
+    homes = (mix(shared["owner"].view(np.uint64), 0) >> np.uint64(32)).view(np.int64) % n_buckets
+    return by_bucket(as_records(START, shared["owner"], shared["start"]), homes)
+
+
+def _starts_by_owner(bucket: pa.RecordBatch) -> Columns:
+    shared = records_of(bucket, START)
+    shared = shared.take(np.argsort(shared["owner"].copy()))
     offsets = run_offsets(run_heads(shared["owner"]))
     return shared["owner"][offsets[:-1]], lists(shared["start"].copy(), offsets)
 

@@ -1,6 +1,6 @@
 """Ranking the suffixes of text segments by prefix doubling with discarding.
 
-Every position starts with its first eight bytes as its rank. In each step Spark sorts the pairs of a position's rank
+Every position starts with its first eight bytes as its rank. Each step shuffles and sorts the pairs of a position's rank
 and the rank some way further on, and equal pairs get one new rank, which stands for a prefix up to twice as long. A
 suffix that has become unique is discarded (Dementiev et al., "Better External Memory Suffix Array Construction", 2008).
 
@@ -11,7 +11,7 @@ Segments are kept in blocks. A task forms a block's pairs without a join, and se
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendrank.llm.arrays import (
+    GOLDEN,
     eight_byte_words,
     lists,
     mix,
@@ -34,8 +35,9 @@ from trendrank.llm.arrays import (
     true_runs,
     unpack,
 )
+from trendrank.llm.records import as_records, records_of
 from trendrank.llm.tasks import BATCH_BYTES_SETTING, Columns, in_fewer_files, map_cogroups, map_partitions, slices
-from trendrank.llm.ties import tied_pairs
+from trendrank.llm.ties import PAIR, REGION_BITS, TIE, VALUED_PAIR, packed_ties
 from trendrank.session import configured
 from trendrank.storage import Scratch
 
@@ -76,9 +78,10 @@ def repeated_spans(segments: DataFrame, window: int, sort_rows: int, scratch: Sc
         while prefix < window and (n_tied := blocks.agg(F.sum("n_tied")).first()[0]):
             step = _Step(prefix, window)
             passes = math.ceil(n_tied / sort_rows)
-            ties = [scratch.table(in_fewer_files(step.sort_pairs(blocks, share, passes))) for share in range(passes)]
-            by_block = reduce(DataFrame.union, ties).withColumn("block", F.shiftright("position", OFFSET_BITS))
-            reranked = map_cogroups(blocks, by_block, ["block"], step.rerank, BLOCK_SCHEMA)
+            sorts = (step.sort_pairs(blocks, share, passes, n_tied) for share in range(passes))
+            ties = [scratch.table(in_fewer_files(found)) for found in sorts]
+            regions = blocks.withColumn("bucket", F.shiftright("block", REGION_BITS - OFFSET_BITS))
+            reranked = map_cogroups(regions, reduce(DataFrame.union, ties), ["bucket"], step.rerank, BLOCK_SCHEMA)
             before, blocks = blocks, scratch.table(in_fewer_files(reranked))
             scratch.drop(before, *ties)
             prefix += step.offset
@@ -122,41 +125,46 @@ class _Step:
     def is_last(self) -> bool:
         return self.prefix + self.offset == self.window
 
-    def sort_pairs(self, blocks: DataFrame, share: int, shares: int) -> DataFrame:
-        """``position, rank``: the new rank of each pair, among one share of them, that several blocks hold."""
-        names = ["left", "right", "position", *(["doc_id"] if self.is_last else [])]
+    def sort_pairs(self, blocks: DataFrame, share: int, shares: int, n_tied: int) -> DataFrame:
+        """Packed ties: the new rank of each pair, among one share of at most ``n_tied``, that several blocks hold."""
+        record = VALUED_PAIR if self.is_last else PAIR
 
-        def rows_of(block: pa.RecordBatch) -> Columns:
-            pairs = self._pairs(block)
-            chosen = np.flatnonzero((pairs.left >> 32) % shares == share)
+        def pairs_of(block: pa.RecordBatch) -> np.ndarray:
+            pairs = self._pairs(block, share, shares)
             columns = [pairs.left, pairs.right, _first_position(block) + pairs.first_places]
             if self.is_last:
                 columns.append(self._ranks_within(block, pairs))
-            return [column[chosen] for column in columns]
-
-        schema = ", ".join(f"{name} BIGINT" for name in names)
-        rows = map_partitions(blocks, lambda batches: map(rows_of, _each_row(batches)), schema)
-        return tied_pairs(rows, least="doc_id" if self.is_last else None)
-
-    def rerank(self, block: pa.RecordBatch, ties: pa.RecordBatch) -> Columns:
-        """The block with its new ranks. A pair that occurs once in it and in no other block is unique."""
+            return as_records(record, *columns)
+
+        return packed_ties(blocks, lambda batches: map(pairs_of, _each_row(batches)), record, n_tied // shares)
+
+    def rerank(self, blocks: pa.RecordBatch, packed: pa.RecordBatch) -> Columns:
+        """The blocks of one region with their new ranks."""
+        ties, stored, n_tied = records_of(packed, TIE), [], []
+        tied_blocks = ties["position"] >> OFFSET_BITS
+        for block in _each_row([blocks]):
+            ranks = self._new_ranks(block, ties.compress(tied_blocks == block["block"][0].as_py()))
+            # Ranks rise by one along a repeat, so their differences compress well.
+            stored.append(zstandard.compress(np.diff(ranks, prepend=0).tobytes(), level=1))
+            n_tied.append(np.count_nonzero(ranks != UNIQUE))
+        return [*blocks.drop_columns(["ranks", "n_tied", "bucket"]).columns, stored, n_tied]
+
+    def _new_ranks(self, block: pa.RecordBatch, ties: np.ndarray) -> np.ndarray:
+        """A pair that occurs once in the block and in no other is unique."""
         pairs = self._pairs(block)
         counts = np.diff(pairs.offsets)
         ranks = np.full(_values(block, "sizes").sum(), UNIQUE)
         ranks[pairs.first_places] = np.where(counts > 1, self._ranks_within(block, pairs), UNIQUE)
-        ranks[ties["position"].to_numpy() - _first_position(block)] = ties["rank"].to_numpy()
+        ranks[ties["position"] - _first_position(block)] = ties["rank"]
         ranks[pairs.places] = np.repeat(ranks[pairs.first_places], counts)
 
         # A repeated window holds no unique prefix, so it needs a whole stretch of tied positions.
         starts, ends = true_runs(ranks != UNIQUE)
         is_short = ends - starts <= self.window - self.prefix - self.offset
         ranks[ranges(starts[is_short], (ends - starts)[is_short])] = UNIQUE
+        return ranks
 
-        # Ranks rise by one along a repeat, so their differences compress well.
-        stored = zstandard.compress(np.diff(ranks, prepend=0).tobytes(), level=1)
-        return [*block.drop_columns(["ranks", "n_tied"]).columns, [stored], [np.count_nonzero(ranks != UNIQUE)]]
-
-    def _pairs(self, block: pa.RecordBatch) -> _Pairs:
+    def _pairs(self, block: pa.RecordBatch, share: int = 0, shares: int = 1) -> _Pairs:
         if self.prefix == FIRST_PREFIX:
             ranks = eight_byte_words(unpack(block["ranks"])[0]).view(np.int64)
             borders = offsets_of(_values(block, "sizes"))
@@ -165,6 +173,13 @@ class _Step:
             ranks = _stored_ranks(block)
             starts, ends = true_runs(ranks != UNIQUE)
         places = ranges(starts, ends - starts - self.offset)
+        if shares > 1:
+            # Chosen first, so that all passes together sort a block only once.
+            hashes = ranks.view(np.uint64) * GOLDEN
+            hashes[: -self.offset] += ranks.view(np.uint64)[self.offset :]
+            hashes *= GOLDEN
+            hashes >>= np.uint64(32)
+            places = places.compress((hashes.view(np.int64) * shares >> 32 == share)[places])
         right = ranks[places + self.offset]
         left = mix(ranks[places].view(np.uint64), right.view(np.uint64)).view(np.int64)
 
@@ -206,7 +221,7 @@ def _spans(block: pa.RecordBatch, window: int) -> Columns:
     return doc_ids[found], _values(block, "digests")[found], starts + shift, ends + shift + window - 1
 
 
-def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
 

@@ -1,36 +1,76 @@
-"""Sorting very many rank pairs, and finding those that are equal in one pass over the result."""
+"""Finding the equal ones among very many rank pairs. Spark deals them out to buckets, and a task sorts each bucket."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trendrank.llm.arrays import run_heads, run_offsets
-from trendrank.llm.tasks import Columns, map_partitions
+from trendrank.llm.arrays import mix, run_heads, run_offsets
+from trendrank.llm.records import BUCKETS_PER_TASK, PACKED, as_records, by_bucket, gathered, records_of
+from trendrank.llm.tasks import Columns, map_groups, map_partitions
+from trendrank.session import parallelism
+
+# Equal pairs get the least value of their last field as their rank.
+PAIR = np.dtype([("left", "<i8"), ("right", "<i8"), ("position", "<i8")])
+VALUED_PAIR = np.dtype([*PAIR.descr, ("value", "<i8")])
+TIE = np.dtype([("position", "<i8"), ("rank", "<i8")])
+
+BUCKET_PAIRS = 1 << 20
+
+# Ties are sent back in one bucket if their positions differ only in so many lower bits.
+REGION_BITS = 23
+
+
+def packed_ties(
+    rows: DataFrame,
+    pairs_in: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
+    record: np.dtype,
+    max_pairs: int,
+) -> DataFrame:
+    """Packed ``TIE`` records, by region of their positions, for the pairs whose ``left, right`` occurs more than once.
+
+    ``pairs_in`` gives the pairs of a partition of ``rows`` as arrays of ``record``, about ``max_pairs`` in all at most.
+    The number of buckets follows that, so their size stays the same but for the copies of a single pair.
+    """
+    n_buckets = max(max_pairs // BUCKET_PAIRS, BUCKETS_PER_TASK * parallelism(rows.sparkSession))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for pairs in gathered(pairs_in(batches)):
+            hashes = mix(pairs["left"].view(np.uint64), pairs["right"].view(np.uint64))
+            yield by_bucket(pairs, (hashes >> np.uint64(33)).view(np.int64) * n_buckets >> 31)
+
+    def sort(bucket: pa.RecordBatch) -> Columns:
+        ties = _ties(records_of(bucket, record))
+        return by_bucket(ties, ties["position"] >> REGION_BITS)
+
+    return map_groups(map_partitions(rows, deal, PACKED), ["bucket"], sort, PACKED)
 
 
 def tied_pairs(pairs: DataFrame, least: str | None = None) -> DataFrame:
-    """``position, rank`` for the rows whose ``left, right`` occurs more than once. A row may be returned twice.
+    """``packed_ties`` for plain rows: ``position, rank`` of those whose ``left, right`` occurs more than once.
 
-    Equal pairs get the position of one of them as their rank, or else their smallest value of the column ``least``.
-    All columns are BIGINT and not null. No pair's rows are held together in memory.
+    Equal pairs get their first position as their rank, or else their smallest value of the column ``least``.
+    All columns are BIGINT and not null.
     """
+    record, names = (VALUED_PAIR, [*PAIR.names, least]) if least else (PAIR, PAIR.names)
+
+    def pairs_in(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (as_records(record, *(batch[name].to_numpy() for name in names)) for batch in batches)
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ([records_of(batch, TIE)[name].copy() for name in TIE.names] for batch in batches)
+
+    return map_partitions(packed_ties(pairs, pairs_in, record, pairs.count()), unpacked, "position BIGINT, rank BIGINT")
+
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        carried = []
-        for batch in batches:
-            batch = pa.concat_batches([*carried, batch])
-            left = batch["left"].to_numpy()
-            if (run_heads(batch["right"].to_numpy()) & ~run_heads(left)).any():
-                batch = batch.sort_by([("left", "ascending"), ("right", "ascending")])
-            offsets = run_offsets(run_heads(left, batch["right"].to_numpy()))
-            heads, sizes = offsets[:-1], np.diff(offsets)
-            ranks = batch[least or "position"].to_numpy()[heads[sizes > 1]]
-            yield batch["position"].to_numpy()[np.repeat(sizes > 1, sizes)], np.repeat(ranks, sizes[sizes > 1])
-            # The last pairs may go on in the next batch, which needs no more of them than their first rows.
-            carried = [batch.take(heads[left[heads] == left[-1]])]
-
-    # Spark sorts by radix if there is a single key. Where ``left`` leaves the order open, the scan completes it.
-    order = ["left", "right", least] if least else ["left"]
-    return map_partitions(pairs.repartition("left").sortWithinPartitions(*order), scan, "position BIGINT, rank BIGINT")
+def _ties(pairs: np.ndarray) -> np.ndarray:
+    pairs = pairs.take(np.argsort(pairs["left"].copy()))
+    heads = run_heads(pairs["left"])
+    if (run_heads(pairs["right"]) & ~heads).any():
+        pairs = pairs.take(np.lexsort((pairs["right"], pairs["left"])))
+        heads = run_heads(pairs["left"], pairs["right"])
+    tied = np.flatnonzero(~(heads & np.roll(heads, -1)))
+    offsets = run_offsets(heads[tied])
+    ranks = np.minimum.reduceat(pairs[pairs.dtype.names[-1]][tied], offsets[:-1])
+    return as_records(TIE, pairs["position"][tied], np.repeat(ranks, np.diff(offsets)))
