@@ -458,3 +458,11 @@ def test_a_consumer_that_stops_before_its_commit_is_followed_without_loss_or_dou
     assert consumed == [(0, 4, 1, "a"), (0, 6, 1, "b"), (0, 7, 2, "c"), (1, 0, 2, None)]
     assert rig.topic().committed() == {0: 8, 1: 1}
     assert replace(rig.topic(), group="others").committed() == replace(rig.topic(), name="other").committed() == {}
+
+
+def test_alerts_hold_a_second_of_views_once_and_know_the_count_before_a_restart(spark, rig):
+    job = signals.threshold_alerts_job(rig.events(), rig.table, rig.checkpoint)
+    assert rig.send(job, *[action(1, T0)] * 5, *[action(2, T0)] * 3, action(2, T0 + 300)) == []
+    assert VersionedTable(spark, f"{rig.checkpoint}/{OPEN_PANES}", "item_id BIGINT").read().count() == 3
+    rig.send(job, action(1, T0 + 300), action(2, T0 + 300), action(2, T0 + 301), action(9, T0 + 600, "buy"))
+    assert rig.written(signals.ALERTS) == [(1, end_ms(300), 5, 0, T0), (2, end_ms(600), 6, 3, T0 + 300)]

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from trendrank.functions.time import first_window_end_ms
 from trendrank.operators.events import is_counted
 from trendrank.operators.windows import SPAN, add_spans, ending_before, ending_from, windows_before, with_span
+from trendrank.session import configured
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.quarantine import rejects_among
 from trendrank.sinks.versioned import VersionedTable
 from trendrank.sources.lines import split_shifts, with_line_numbers, with_row_ids
 from trendrank.spec import RankingSpec
-from trendrank.storage import cached, scratch_tables
+from trendrank.storage import STEP_SETTINGS, cached, scratch_tables
 from trendrank.streaming.event_time import EndOfInput
 from trendrank.streaming.job import Publisher, StreamJob
 
@@ -29,6 +30,9 @@ OPEN_PANES = "open-panes"
 LATE_VIEWS = "item_id BIGINT, ts_s BIGINT, views BIGINT, windows_missed BIGINT"
 NOTHING_CLOSED_MS = -(2**62)
 
+# A batch's tally is read several times, so it is cached in no more partitions than its size calls for.
+BATCH_SETTINGS = STEP_SETTINGS | {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 logger = logging.getLogger(__name__)
 
 
@@ -57,12 +61,39 @@ def closing_job(
     closes. With ``on_reject``, the events come from ``checked_events`` and it gets their rejects. Those have line
     numbers if the lines have their ``split``.
     """
+    view = list(dict.fromkeys([*keys, *identity]))
+
+    def count(panes: DataFrame, batch_id: int) -> None:
+        if identity:
+            panes = panes.select(*view, *SPAN).distinct().groupBy(*keys, *SPAN).agg(F.count("*").alias("cnt"))
+        on_close(add_spans(panes, keys, spec.slide_ms), batch_id)
+
+    spanned = with_span(events, spec.size_s, spec.slide_s)
+    views = spanned.withColumns({end: F.when(is_counted(spec.behavior), F.col(end)) for end in SPAN})
+    return holding_job(views, count, output, checkpoint, spec, delay_s, view, bool(identity), on_reject)
+
+
+def holding_job(
+    events: DataFrame,
+    on_close: Publisher,
+    output: str,
+    checkpoint: str,
+    spec: RankingSpec,
+    delay_s: int,
+    view: Sequence[str] = ("item_id",),
+    drops_repeats: bool = False,
+    on_reject: Publisher | None = None,
+) -> StreamJob:
+    """Like ``closing_job``, for events that bring their own span, which is null for those that only move time on.
+
+    Events with the same span and ``view`` columns are held as one pane with their ``cnt``. ``on_close`` gets the panes,
+    cut down to the windows that close but not added up, so one pane may come in several rows.
+    """
     spark = events.sparkSession
     end_of_input = EndOfInput(spark, checkpoint)
-    view = list(dict.fromkeys([*keys, *identity]))
     panes = events.select(*view, *(F.lit(0).cast("bigint").alias(name) for name in (*SPAN, "cnt"))).schema
     state, late = VersionedTable(spark, f"{checkpoint}/{OPEN_PANES}", panes), late_views_table(spark, output)
-    closer = _Closer(state, late, on_close, on_reject, spec, delay_s, keys, view, drops_repeats=bool(identity))
+    closer = _Closer(state, late, on_close, on_reject, spec, delay_s, view, drops_repeats)
     return StreamJob(end_of_input.follow(events), closer.advance, checkpoint, stateful=False, end_of_input=end_of_input)
 
 
@@ -74,7 +105,6 @@ class _Closer:
     on_reject: Publisher | None
     spec: RankingSpec
     delay_s: int
-    keys: Sequence[str]
     view: Sequence[str]
     drops_repeats: bool
 
@@ -82,7 +112,7 @@ class _Closer:
         if self.state.has_batch(batch_id):
             return
         spec, was_open_ms = self.spec, self.state.progress().get("open_from_ms", NOTHING_CLOSED_MS)
-        with cached(self._tally(batch, was_open_ms)) as tally:
+        with configured(batch.sparkSession, BATCH_SETTINGS), cached(self._tally(batch, was_open_ms)) as tally:
             reached_ms = first_window_end_ms(F.max("latest_s") - self.delay_s, spec.size_s, spec.slide_s)
             open_ms, missed, rejects = tally.agg(
                 F.greatest(reached_ms, F.lit(was_open_ms)), F.expr("sum(cnt * windows_missed)"), F.count("reject")
@@ -98,7 +128,7 @@ class _Closer:
             panes = tally.select(*carried.columns).unionByName(carried)
             panes = ending_from(panes.where("last_end_ms IS NOT NULL"), was_open_ms)
             if open_ms > was_open_ms:
-                self.on_close(self._counts(ending_before(panes, open_ms, spec.slide_ms)), batch_id)
+                self.on_close(ending_before(panes, open_ms, spec.slide_ms), batch_id)
             self.state.replace(self._merged(ending_from(panes, open_ms)), batch_id=batch_id, open_from_ms=open_ms)
 
     def _tally(self, batch: DataFrame, open_ms: int) -> DataFrame:
@@ -106,7 +136,7 @@ class _Closer:
 
         Where lines have their ``split``, each split also gets a row that counts them.
         """
-        is_view, is_late = is_counted(self.spec.behavior), F.col("first_end_ms") < open_ms
+        is_view, is_late = F.col("first_end_ms").isNotNull(), F.col("first_end_ms") < open_ms
         reject = F.col("reject") if self.on_reject else F.lit(None).cast("boolean")
         # Equal lines of a file are separate rejects, while a message is the same one however often it comes.
         is_line = reject["source"] == "file" if self.on_reject else F.lit(False)
@@ -116,8 +146,7 @@ class _Closer:
             "reject": reject,
             "reject_id": F.when(is_line, F.col("row_id")),
         }
-        spanned = with_span(with_row_ids(batch), self.spec.size_s, self.spec.slide_s)
-        marked = spanned.withColumns(keys | {"latest_s": F.col("ts_s")})
+        marked = with_row_ids(batch).withColumns(keys | {"latest_s": F.col("ts_s")})
         totals = F.count("*").alias("cnt"), F.max("latest_s").alias("latest_s")
         if "split" in batch.columns:
             marked = marked.withColumn("reject_split", F.when(is_line, F.col("split")))
@@ -149,8 +178,3 @@ class _Closer:
 
     def _merged(self, panes: DataFrame) -> DataFrame:
         return panes.groupBy(*self.view, *SPAN).agg((F.lit(1) if self.drops_repeats else F.sum("cnt")).alias("cnt"))
-
-    def _counts(self, panes: DataFrame) -> DataFrame:
-        if self.drops_repeats:
-            panes = self._merged(panes).groupBy(*self.keys, *SPAN).agg(F.count("*").alias("cnt"))
-        return add_spans(panes, self.keys, self.spec.slide_ms)

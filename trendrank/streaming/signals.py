@@ -1,22 +1,20 @@
 """Jobs that turn closing windows into notifications and tags."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendrank.functions.time import first_window_end_ms
-from trendrank.operators.events import is_counted, select_behavior
+from trendrank.functions.time import first_window_end_ms, last_window_end_ms
+from trendrank.operators.events import is_counted
 from trendrank.operators.joins import salted_join
 from trendrank.operators.ranking import top_n, top_n_of_spans
 from trendrank.operators.running import WINDOW_BLOCK_BITS, with_max_before
-from trendrank.operators.windows import aggregate_windows, with_span
+from trendrank.operators.windows import SPAN, add_spans, with_span
 from trendrank.schemas import COUNTS
 from trendrank.sinks.batch_log import BatchLog
 from trendrank.sinks.versioned import VersionedTable
 from trendrank.spec import BUY, DEFAULT_SPEC, RankingSpec
 from trendrank.storage import cached
-from trendrank.streaming.closing import closing_job
+from trendrank.streaming.closing import closing_job, holding_job
 from trendrank.streaming.event_time import EndOfInput, retimed, with_watermark
 from trendrank.streaming.job import StreamJob
 
@@ -72,33 +70,44 @@ def threshold_alerts_job(
 ) -> StreamJob:
     """Append an alert when an item's count reaches ``threshold``, and no other until it has been below again.
 
-    A window stretched back by one slide holds both a count and the one before it, so no history is needed. A count
-    that was below the threshold a slide ago can only have reached it within the newest slide, so only that slide's
-    events are also counted by the second, until the same window closes.
+    Views are held as one count per item and second, for a slide beyond their last window, so a closing window finds
+    both its own count and the one before it. A count that was below the threshold a slide ago can only have reached it
+    within the newest slide, so only those seconds are searched. Late views go to the table's ``late_views_table``.
     """
-    counted = select_behavior(with_watermark(events, delay_s), spec.behavior)
-    age_s = F.unix_seconds("window.end") - F.col("ts_s")
-    both_counts = [F.count_if(age_s <= spec.size_s).alias("cnt"), F.count_if(age_s > spec.slide_s).alias("prev_cnt")]
-    counts = aggregate_windows(counted, ["item_id"], both_counts, replace(spec, size_s=spec.size_s + spec.slide_s))
-    crossings = counts.where((F.col("cnt") >= threshold) & (F.col("prev_cnt") < threshold))
-
-    by_first_window = retimed(counted, F.timestamp_millis(first_window_end_ms("ts_s", spec.size_s, spec.slide_s)))
-    seconds = by_first_window.groupBy("event_time", "item_id", "ts_s").agg(F.count("*").alias("views"))
-    seconds = seconds.withColumn("window_end_ms", F.unix_millis("event_time")).drop("event_time")
     log = BatchLog(events.sparkSession, table, ALERTS)
 
-    def publish(closed: DataFrame, batch_id: int) -> None:
-        alerts, newest_seconds = (closed.select(*part.columns).dropna() for part in (crossings, seconds))
-        log.append(_with_reached_ts(alerts, newest_seconds, threshold), batch_id)
+    def publish(seconds: DataFrame, batch_id: int) -> None:
+        newest = seconds.where(F.col("first_end_ms") == first_window_end_ms("ts_s", spec.size_s, spec.slide_s))
+        newest = newest.selectExpr("item_id", "first_end_ms AS window_end_ms", "ts_s", "cnt AS views")
+        log.append(_with_reached_ts(_crossings(seconds, threshold, spec), newest, threshold), batch_id)
+
+    stretched = with_span(events, spec.size_s + spec.slide_s, spec.slide_s)
+    views = stretched.withColumns({end: F.when(is_counted(spec.behavior), F.col(end)) for end in SPAN})
+    return holding_job(views, publish, table, checkpoint, spec, delay_s, ["item_id", "ts_s"])
+
 
-    return StreamJob(crossings.unionByName(seconds, allowMissingColumns=True), publish, checkpoint)
+def _crossings(seconds: DataFrame, threshold: int, spec: RankingSpec) -> DataFrame:
+    """Where counts rise to the threshold, in the closing windows and, as if from zero, in the one before them."""
+    panes = seconds.groupBy(
+        "item_id",
+        F.greatest(first_window_end_ms("ts_s", spec.size_s, spec.slide_s), F.col("first_end_ms") - spec.slide_ms),
+        F.least(last_window_end_ms("ts_s", spec.size_s, spec.slide_s), "last_end_ms"),
+    )
+    counts = add_spans(panes.sum("cnt").toDF("item_id", *SPAN, "cnt"), ["item_id"], spec.slide_ms)
+    in_time = Window.partitionBy("item_id").orderBy("first_end_ms")
+    follows = F.lag("last_end_ms").over(in_time) + spec.slide_ms == F.col("first_end_ms")
+    return (
+        counts.withColumn("prev_cnt", F.when(follows, F.lag("cnt").over(in_time)).otherwise(0))
+        .where((F.col("cnt") >= threshold) & (F.col("prev_cnt") < threshold))
+        .selectExpr("item_id", "first_end_ms AS window_end_ms", "cnt", "prev_cnt")
+    )
 
 
 def _with_reached_ts(alerts: DataFrame, newest_seconds: DataFrame, threshold: int) -> DataFrame:
     """Add the first second by which each alert's count, less the views of later seconds, was at the threshold."""
     later = Window.partitionBy(*ITEM_WINDOW).orderBy(F.desc("ts_s")).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        alerts.join(newest_seconds, ITEM_WINDOW)
+        alerts.join(newest_seconds.hint("merge"), ITEM_WINDOW)
         .withColumn("cnt_by_then", F.col("cnt") - F.zeroifnull(F.sum("views").over(later)))
         .where(F.col("cnt_by_then") >= threshold)
         .groupBy(*alerts.columns)
