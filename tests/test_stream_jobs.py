@@ -466,3 +466,13 @@ def test_alerts_hold_a_second_of_views_once_and_know_the_count_before_a_restart(
     assert VersionedTable(spark, f"{rig.checkpoint}/{OPEN_PANES}", "item_id BIGINT").read().count() == 3
     rig.send(job, action(1, T0 + 300), action(2, T0 + 300), action(2, T0 + 301), action(9, T0 + 600, "buy"))
     assert rig.written(signals.ALERTS) == [(1, end_ms(300), 5, 0, T0), (2, end_ms(600), 6, 3, T0 + 300)]
+
+
+@pytest.mark.parametrize("behavior", ["pv", "buy"])
+def test_purchases_wait_beside_one_count_per_pane(spark, rig, behavior):
+    job = signals.purchase_attribution_job(rig.events(), rig.table, rig.checkpoint, RankingSpec(behavior))
+    assert rig.send(job, action(1, T0, behavior), action(1, T0 + 1, behavior), action(1, T0 + 300, "buy")) == []
+    held = VersionedTable(spark, f"{rig.checkpoint}/{OPEN_PANES}", "cnt BIGINT").read()
+    assert rows_of(held) == ([(1,), (2,)] if behavior == "pv" else [(1,), (1,), (2,)])
+    job.finish()
+    assert rig.written(signals.TAGGED_PURCHASES)[-1] == (2, 1, T0 + 300, end_ms(300), 1, 2)

@@ -15,7 +15,6 @@ from trendrank.sinks.versioned import VersionedTable
 from trendrank.spec import BUY, DEFAULT_SPEC, RankingSpec
 from trendrank.storage import cached
 from trendrank.streaming.closing import closing_job, holding_job
-from trendrank.streaming.event_time import EndOfInput, retimed, with_watermark
 from trendrank.streaming.job import StreamJob
 
 LEADER_CHANGES = "window_end_ms BIGINT, item_id BIGINT, cnt BIGINT, prev_item_id BIGINT"
@@ -122,28 +121,28 @@ def purchase_attribution_job(
 
     A window's ranking is on show for the slide that follows its end. Its counts and the purchases of that slide are
     all held until the slide is over, so that they meet in one micro-batch. ``finish`` releases the last of them.
+
+    A view is held once, in its pane, however many windows it lies in. Views and purchases that come after their slide
+    is over go to the table's ``late_views_table``.
     """
-    end_of_input = EndOfInput(events.sparkSession, checkpoint)
-    timed = with_span(with_watermark(end_of_input.follow(events), delay_s), spec.size_s, spec.slide_s)
-
-    # A view belongs to the windows that hold it, and a purchase to the one that ended just before those.
-    ends = F.sequence(F.col("first_end_ms") - spec.slide_ms, "last_end_ms", F.lit(spec.slide_ms).cast("bigint"))
-    on_show = F.col("window_end_ms") < F.col("first_end_ms")
-    entries = timed.withColumn("window_end_ms", F.explode(ends))
-    entries = entries.where(F.when(on_show, is_counted(BUY)).otherwise(is_counted(spec.behavior)))
-    purchase = [F.when(on_show, F.col(name)).alias(name) for name in ("action_id", "ts_s")]
-    held = (
-        retimed(entries, F.timestamp_millis(F.col("window_end_ms") + spec.slide_ms))
-        .groupBy("event_time", "item_id", *purchase)
-        .agg(F.count("*").alias("cnt"))
-        .withColumn("window_end_ms", F.unix_millis("event_time") - spec.slide_ms)
-        .drop("event_time")
-    )
     log = BatchLog(events.sparkSession, table, TAGGED_PURCHASES)
 
     def publish(released: DataFrame, batch_id: int) -> None:
-        ranking = top_n(released.where(F.col("ts_s").isNull()).drop("action_id", "ts_s"), spec.top_n)
-        purchases = released.where(F.col("ts_s").isNotNull()).drop("cnt")
-        log.append(salted_join(purchases, ranking, ITEM_WINDOW, "left"), batch_id)
-
-    return StreamJob(held, publish, checkpoint, end_of_input=end_of_input)
+        shown = released.withColumns({end: F.col(end) - spec.slide_ms for end in SPAN})
+        counts = add_spans(shown.where("bought_s IS NULL").select("item_id", *SPAN, "cnt"), ["item_id"], spec.slide_ms)
+        ranking = top_n_of_spans(counts, spec.top_n, spec.slide_ms)
+        purchases = shown.where("bought_s IS NOT NULL").selectExpr(
+            "action_id", "item_id", "bought_s AS ts_s", "first_end_ms AS window_end_ms"
+        )
+        log.append(salted_join(purchases.distinct(), ranking, ITEM_WINDOW, "left"), batch_id)
+
+    # A view is due a slide after each window that holds it, and a purchase when the first of those windows ends.
+    is_purchase = F.col("is_purchase")
+    entries = with_span(events, spec.size_s, spec.slide_s).withColumn(
+        "is_purchase", F.explode(F.lit([True, False])) if spec.behavior == BUY else F.col("behavior") == BUY
+    )
+    purchase_due = F.when(is_purchase & is_counted(BUY), F.col("first_end_ms"))
+    due = {end: purchase_due.when(is_counted(spec.behavior), F.col(end) + spec.slide_ms) for end in SPAN}
+    purchase = {"action_id": F.when(is_purchase, F.col("action_id")), "bought_s": F.when(is_purchase, F.col("ts_s"))}
+    held = entries.withColumns(due | purchase)
+    return holding_job(held, publish, table, checkpoint, spec, delay_s, ["item_id", *purchase])
