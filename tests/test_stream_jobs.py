@@ -476,3 +476,14 @@ def test_purchases_wait_beside_one_count_per_pane(spark, rig, behavior):
     assert rows_of(held) == ([(1,), (2,)] if behavior == "pv" else [(1,), (1,), (2,)])
     job.finish()
     assert rig.written(signals.TAGGED_PURCHASES)[-1] == (2, 1, T0 + 300, end_ms(300), 1, 2)
+
+
+def test_the_sql_stream_holds_one_count_per_pane_and_lists_late_views(spark, rig):
+    job = files.sql_ranking_job(spark, rig.inbox, rig.table, rig.checkpoint)
+    drop_log(rig.inbox, [line(1, 0), line(1, 1), line(9, 300, "buy")])
+    job.catch_up()
+    assert rows_of(VersionedTable(spark, f"{rig.checkpoint}/{OPEN_PANES}", "cnt BIGINT").read()) == [(2,)]
+    drop_log(rig.inbox, [line(1, 2)])
+    job.finish()
+    assert [row[4] for row in rows_of(files.result_output(spark, rig.table).read())] == [2, *[3] * 11]
+    assert rig.late() == [(1, T0 + 2, 1, 1)]

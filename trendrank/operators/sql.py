@@ -10,20 +10,29 @@ from trendrank.session import parallelism
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
 
 EVENTS_VIEW = "item_events"
+PANES_VIEW = "item_panes"
 COUNTS_VIEW = "agg"
 
+SPAN_OF_EVENT = """
+    event_ms - pmod(event_ms - :size_ms, :slide_ms) + :slide_ms AS first_end_ms,
+    event_ms - pmod(event_ms, :slide_ms) + :size_ms AS last_end_ms
+"""
+
+PANES = f"""
+    {PANES_VIEW} AS (
+        SELECT item_id, {SPAN_OF_EVENT}, count(item_id) AS cnt
+        FROM (SELECT item_id, unix_millis(event_time) AS event_ms FROM {EVENTS_VIEW} WHERE behavior = :behavior)
+        WHERE item_id IS NOT NULL AND event_ms IS NOT NULL
+        GROUP BY ALL
+    )
+"""
+
 # Each item's count as runs of windows, by the method of the windows module. Grouping by window() gives the same
 # counts, but shuffles a row for every window.
 SPANS = f"""
     panes AS (
-        SELECT /*+ REPARTITION(:partitions, item_id) */
-            item_id,
-            event_ms - pmod(event_ms - :size_ms, :slide_ms) + :slide_ms AS first_end_ms,
-            event_ms - pmod(event_ms, :slide_ms) + :size_ms AS last_end_ms,
-            count(item_id) AS views
-        FROM (SELECT item_id, unix_millis(event_time) AS event_ms FROM {EVENTS_VIEW} WHERE behavior = :behavior)
-        WHERE item_id IS NOT NULL AND event_ms IS NOT NULL
-        GROUP BY ALL
+        SELECT /*+ REPARTITION(:partitions, item_id) */ item_id, first_end_ms, last_end_ms, cnt AS views
+        FROM {PANES_VIEW}
     ),
     edges AS (
         SELECT item_id, stack(2, first_end_ms, views, last_end_ms + :slide_ms, -views) AS (edge_ms, change) FROM panes
@@ -41,17 +50,30 @@ SPANS = f"""
 
 EACH_WINDOW = "SELECT item_id, explode(sequence(first_end_ms, last_end_ms, :slide_ms)) AS window_end_ms, cnt"
 
-COUNT_EVENTS = f"WITH {SPANS} {EACH_WINDOW} FROM spans"
+COUNT_EVENTS = f"WITH {PANES}, {SPANS} {EACH_WINDOW} FROM spans"
+
+# The windows that each event of a stream counts in. The others stay, without any, since they move time forward.
+STREAM_SPANS = f"""
+    SELECT item_id, unix_seconds(event_time) AS ts_s, {SPAN_OF_EVENT}
+    FROM (
+        SELECT *, if(behavior = :behavior AND item_id IS NOT NULL, unix_millis(event_time), NULL) AS event_ms
+        FROM {EVENTS_VIEW}
+    )
+"""
 
-# Streams allow no analytic windows, so their counts come from grouping by window(), which a watermark can close.
-COUNT_STREAM = f"""
-    SELECT item_id, unix_millis(window.end) AS window_end_ms, count(item_id) AS cnt
-    FROM {EVENTS_VIEW}
-    -- Naming the event time keeps this filter above the watermark, so that every behavior moves time forward.
-    WHERE if(behavior = :behavior AND item_id IS NOT NULL, event_time, NULL) IS NOT NULL
-    GROUP BY item_id, window(event_time, :size, :slide)
+# A span that enough others with the same bounds beat cannot place in any of its windows.
+CONTENDERS = f"""
+    {EACH_WINDOW}
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY first_end_ms, last_end_ms ORDER BY cnt DESC, item_id) AS place
+        FROM spans
+    )
+    WHERE place <= :top_n
 """
 
+# The counts that can place, in the windows that a stream's batch closes.
+COUNT_STREAM = f"WITH {SPANS} {CONTENDERS}"
+
 RANK_COUNTS = f"""
     SELECT item_id, window_end_ms, cnt, CAST(place AS BIGINT) AS row_num
     FROM (
@@ -61,15 +83,7 @@ RANK_COUNTS = f"""
     WHERE place <= :top_n
 """
 
-RANK_EVENTS = f"""
-    WITH {SPANS},
-    placed_spans AS (
-        SELECT *, row_number() OVER (PARTITION BY first_end_ms, last_end_ms ORDER BY cnt DESC, item_id) AS place
-        FROM spans
-    ),
-    {COUNTS_VIEW} AS ({EACH_WINDOW} FROM placed_spans WHERE place <= :top_n)
-    {RANK_COUNTS}
-"""
+RANK_EVENTS = f"WITH {PANES}, {SPANS}, {COUNTS_VIEW} AS ({CONTENDERS}) {RANK_COUNTS}"
 
 
 def create_events_view(events: DataFrame, name: str = EVENTS_VIEW) -> DataFrame:

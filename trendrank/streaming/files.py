@@ -7,7 +7,15 @@ from trendrank.functions.time import utc_date
 from trendrank.operators.changelog import as_additions
 from trendrank.operators.events import valid_events, with_event_time
 from trendrank.operators.ranking import top_n_of_spans
-from trendrank.operators.sql import COUNT_STREAM, RANK_COUNTS, create_counts_view, create_events_view, run_sql
+from trendrank.operators.sql import (
+    COUNT_STREAM,
+    PANES_VIEW,
+    RANK_COUNTS,
+    STREAM_SPANS,
+    create_counts_view,
+    create_events_view,
+    run_sql,
+)
 from trendrank.operators.windows import each_window
 from trendrank.schemas import COUNTS, COUNTS_LABEL, EVENTS, RANKING, RANKING_CHANGES, RESULT_LABEL
 from trendrank.sinks.batch_log import BatchLog
@@ -17,8 +25,8 @@ from trendrank.sinks.quarantine import checked_events, numbered_rejects, quarant
 from trendrank.sources.lines import stream_lines, with_row_ids
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
 from trendrank.storage import cached
-from trendrank.streaming.closing import closing_job
-from trendrank.streaming.event_time import EndOfInput, with_watermark
+from trendrank.streaming.closing import closing_job, holding_job
+from trendrank.streaming.event_time import EndOfInput
 from trendrank.streaming.job import StreamJob
 
 
@@ -77,26 +85,25 @@ def sql_ranking_job(
 ) -> StreamJob:
     """Count and rank a stream of log files in SQL, and extend a changelog as windows close.
 
-    ``output`` receives ``result`` and ``quarantine``. The stream is the view ``item_events``, and only its open
-    windows are kept, so no earlier file or change is read again. ``finish`` closes the windows that are left open.
-
-    Spark closes windows only between micro-batches, so give a long backlog to ``StreamJob.play``, which cuts it up.
+    ``output`` receives ``result``, ``quarantine`` and the late views. The stream is the view ``item_events``, and only
+    the panes of its open windows are kept, so no earlier file or change is read again. ``finish`` closes the windows
+    that are left open.
     """
-    end_of_input, lines = EndOfInput(spark, checkpoint), stream_lines(spark, input_dir)
+    lines = stream_lines(spark, input_dir)
     result_log, on_reject = result_output(spark, output), quarantining(spark, f"{output}/quarantine", strict)
-    create_events_view(with_watermark(end_of_input.follow(valid_events(lines)), delay_s))
+    create_events_view(valid_events(lines))
 
-    # Counts and rejects travel in one stream, so that one checkpoint covers both.
+    # Events and rejects travel in one stream, so that one checkpoint covers both.
     rejects = quarantine_rows(lines).select(F.struct("*").alias("reject"))
-    rows = run_sql(spark, COUNT_STREAM, spec).unionByName(rejects, allowMissingColumns=True)
+    rows = run_sql(spark, STREAM_SPANS, spec).unionByName(rejects, allowMissingColumns=True)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        on_reject(rejects_among(batch), batch_id)
-        _append_sql_ranking(batch.where("reject IS NULL"), result_log, batch_id, spec)
+    def publish(panes: DataFrame, batch_id: int) -> None:
+        panes.createOrReplaceTempView(PANES_VIEW)
+        _append_sql_ranking(run_sql(panes.sparkSession, COUNT_STREAM, spec), result_log, batch_id, spec)
         if console:
             print_changes(result_log.read([batch_id]))
 
-    return StreamJob(rows, publish, checkpoint, end_of_input=end_of_input)
+    return holding_job(rows, publish, output, checkpoint, spec, delay_s, on_reject=on_reject)
 
 
 def _append_sql_ranking(counts: DataFrame, changelog: BatchLog, batch_id: int, spec: RankingSpec) -> None:
