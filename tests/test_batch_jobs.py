@@ -145,3 +145,12 @@ def test_history_is_folded_step_by_step_and_never_twice(spark, tmp_path):
     folded = [(DAY_1, 86400, 3), (DAY_2, 3600, 1), (DAY_2, 3600, 2)]
     assert periods_after(DAY_3, DAY_2) == periods_after(DAY_3, DAY_2) == periods_after(DAY_2, DAY_1) == folded
     assert len(list(tmp_path.glob("version=*"))) == 3
+
+
+def test_no_task_of_a_merge_takes_much_more_than_its_share_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("trendrank.jobs.count_table.ROWS_PER_TASK", 600, raising=False)
+    merge_load(actions_frame(spark, [action(item, midnight_s(DAY_1)) for item in range(1000)]), tmp_path, DAY_1)
+    merge_load(actions_frame(spark, [action(0, midnight_s(DAY_1))]), tmp_path, DAY_2)
+    per_file = count_table(spark, tmp_path).read().selectExpr("input_file_name() AS file").groupBy("file").count()
+    sizes = [size for _, size in per_file.collect()]
+    assert sum(sizes) == 12_000 and max(sizes) < 1200

@@ -1,5 +1,6 @@
 """A stored table of window counts, kept current by merging in one day's arrivals at a time."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from trendrank.sinks.versioned import VersionedTable
 from trendrank.spec import DEFAULT_SPEC, RankingSpec
 from trendrank.storage import Folder, scratch_folder
 
+ROWS_PER_TASK = 1_000_000
+
 
 def count_table(spark: SparkSession, table: str) -> VersionedTable:
     """The counts, with the first and last load that added to each, partitioned by the UTC date of the window's end."""
@@ -22,7 +25,8 @@ def count_table(spark: SparkSession, table: str) -> VersionedTable:
 def merge_load(actions: DataFrame, table: str, load_date: date, spec: RankingSpec = DEFAULT_SPEC) -> None:
     """Add one load of actions to the stored counts, unless a load of that date has been merged.
 
-    Only the dates that the load's windows end on are read and rewritten, all in one step.
+    Only the dates that the load's windows end on are read and rewritten, all in one step. Counts compress so well
+    that their bytes say little about the memory they need, so the merge is cut into tasks by their number.
     """
     stored = count_table(actions.sparkSession, table)
     loads = stored.progress().get("loads", [])
@@ -37,8 +41,13 @@ def merge_load(actions: DataFrame, table: str, load_date: date, spec: RankingSpe
     additions = window_counts(actions, spec).withColumns(
         {"first_load": F.lit(load_date), "last_load": F.lit(load_date), "window_date": utc_date_of_ms("window_end_ms")}
     )
+    before = stored.read(dates)
+    max_rows = before.count() + spans.count() * math.ceil(spec.size_s / spec.slide_s)
+    tasks = max(math.ceil(max_rows / ROWS_PER_TASK), actions.sparkSession.sparkContext.defaultParallelism)
     merged = (
-        additions.unionByName(stored.read(dates))
+        additions.unionByName(before)
+        # An item has at most two rows for each window of a date, however often it is viewed.
+        .repartition(tasks, "window_date", "item_id")
         .groupBy("window_date", "window_end_ms", "item_id")
         .agg(F.sum("cnt").alias("cnt"), F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load"))
     )
