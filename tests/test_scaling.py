@@ -116,3 +116,11 @@ def test_lateness_on_a_stream_does_not_depend_on_the_number_of_partitions(spark,
         with configured(spark, {SHUFFLE_PARTITIONS: partitions}):
             results.append(rows_of(QUERIES["stream_lateness_counts"](spark, sample_dir)))
     assert results[0] == results[1]
+
+
+def test_rows_that_are_joined_again_and_again_are_not_spread_thinner_than_their_number_calls_for(spark):
+    cores = spark.sparkContext.defaultParallelism
+    with configured(spark, NO_BROADCASTS | {SHUFFLE_PARTITIONS: str(5 * cores)}):
+        with joined_repeatedly(spark.range(999), ["id"], max_rows=999) as rows_with:
+            per_task = rows_with(spark.range(999)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in per_task) == 999 and len(per_task) <= cores

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from trendrank.operators.joins import join_stored, joined_repeatedly
+from trendrank.operators.joins import fits_broadcast, join_stored, joined_repeatedly
 from trendrank.storage import materialize, scratch_tables
 
 
@@ -23,8 +23,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         unreached = nodes.where(F.col("weight_in") == 0).selectExpr("node", "node AS dst", "0D AS share")
         links = join_stored(edges, nodes, ["node"], max_rows=node_count)
         links = links.select("node", "dst", (F.col("weight") / F.col("weight_out")).alias("share"))
-        # With links stored by their target, an iteration adds nearly everything up before its shuffle.
-        links = scratch.table(links.unionByName(unreached).hint("rebalance", "dst"))
+        links = links.unionByName(unreached)
+        # Where scores are broadcast to links stored by their target, nearly everything is added up before the shuffle.
+        links = scratch.table(links.hint("rebalance", "dst") if fits_broadcast(nodes, node_count) else links)
 
         scores, outdated = nodes.select("node", F.lit(1 / node_count).alias("score")), edges
         with joined_repeatedly(links, ["node"], node_count) as links_with:

@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendrank.session import parallelism
 from trendrank.storage import cached, materialize
 
 BROADCAST_ROWS_SETTING = "spark.trendrank.broadcastRows"
@@ -15,6 +14,7 @@ BROADCAST_ROWS = 1_000_000
 
 ROWS_PER_SALT_SETTING = "spark.trendrank.rowsPerSalt"
 ROWS_PER_SALT = 1_000_000
+PLACED_ROWS_PER_TASK = 4_000_000
 
 # Bounds the list of salted keys that is broadcast. A key beyond it holds at most one in so many rows.
 SALTED_KEYS = 10_000
@@ -98,8 +98,15 @@ def joined_repeatedly(rows: DataFrame, keys: Sequence[str], max_rows: int) -> It
         return
     salting, salted_keys = Salting.of(rows, keys), [*keys, "salt"]
     salting = salting._replace(hot=materialize(salting.hot))
-    placed = salting.spread(rows).repartition(parallelism(rows.sparkSession), *salted_keys)
+    # The fewer tasks there are, the more each can add up before the shuffle that follows every join.
+    tasks = max(rows.count() // PLACED_ROWS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    placed = salting.spread(rows).repartition(tasks, *salted_keys)
     with cached(placed.sortWithinPartitions(*salted_keys)) as ready:
         # Spark relies on the partitioning of a cached table only once it is filled.
         ready.count()
-        yield lambda lookup: ready.join(salting.copied(lookup).hint("merge"), salted_keys).drop("salt")
+
+        def join(lookup: DataFrame) -> DataFrame:
+            partners = salting.copied(lookup).repartition(tasks, *salted_keys)
+            return ready.join(partners.hint("merge"), salted_keys).drop("salt")
+
+        yield join

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendrank.functions.time import floor_to
-from trendrank.operators.joins import salted_join
+from trendrank.operators.joins import Salting, salted_join
 from trendrank.session import parallelism
 from trendrank.spec import VISIT_GAP_S
 from trendrank.storage import materialize
@@ -12,6 +12,8 @@ from trendrank.storage import materialize
 # Stretches are hashed to tasks, which evens out only if there are several for each.
 RANGES_PER_TASK = 4
 
+VIEW_ORDER = ["ts_s", "action_id"]
+
 
 def as_pieces(views: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
     """Views as pieces of sessions. A piece lies in one slot of ``gap_s`` seconds, in which a session cannot break."""
@@ -58,10 +60,25 @@ def summarise_sessions(pieces: DataFrame) -> DataFrame:
 def item_steps(views: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
     """``user_id, src, dst`` for every two consecutive views of different items at most ``gap_s`` apart.
 
+    Most users' views are put in order in one shuffle. Only those of users with too many for one task take more.
+    """
+    views = views.select("user_id", *VIEW_ORDER, "item_id")
+    salting = Salting.of(views, ["user_id"])
+    busy, keyed = F.broadcast(materialize(salting.hot)), views.select("*", salting.key_hash)
+    by_user = Window.partitionBy("user_id").orderBy(*VIEW_ORDER)
+    steps = _steps(_with_previous_view(keyed.join(busy, "key_hash", "left_anti"), by_user), gap_s)
+    if not busy.isEmpty():
+        steps = steps.union(_steps(_linked_in_ranges(keyed.join(busy, "key_hash", "left_semi")), gap_s))
+    return materialize(steps)
+
+
+def _linked_in_ranges(views: DataFrame) -> DataFrame:
+    """Views with the one before each.
+
     Views are cut into even ranges of user, time and action id, so a crawler's views spread over many tasks. Each
     range links its own views, and a second pass over only the ends of those stretches links across the cuts.
     """
-    order = ["ts_s", "action_id"]
+    order = VIEW_ORDER
     ranged = views.select("user_id", *order, "item_id").repartitionByRange(
         RANGES_PER_TASK * parallelism(views.sparkSession), "user_id", *order
     )
@@ -72,12 +89,12 @@ def item_steps(views: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
         .drop("range_no")
     )
     ends = _with_previous_view(linked.where("is_first OR is_last"), Window.partitionBy("user_id").orderBy(*order))
-    return (
-        linked.where("NOT is_first")
-        .unionByName(ends.where("is_first"))
-        .where((F.col("src") != F.col("item_id")) & (F.col("pause_s") <= gap_s))
-        .select("user_id", "src", F.col("item_id").alias("dst"))
-    )
+    return linked.where("NOT is_first").unionByName(ends.where("is_first"))
+
+
+def _steps(linked: DataFrame, gap_s: int) -> DataFrame:
+    is_step = (F.col("src") != F.col("item_id")) & (F.col("pause_s") <= gap_s)
+    return linked.where(is_step).select("user_id", "src", F.col("item_id").alias("dst"))
 
 
 def _with_previous_view(views: DataFrame, in_order: WindowSpec) -> DataFrame:
