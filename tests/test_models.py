@@ -220,3 +220,13 @@ def test_forged_audiences_are_flagged_and_a_real_rush_is_not(spark, sample_dir):
     assert [verdicts[item].reason for item in audiences] == ["reloads", "signed_out_flood", "throwaway_accounts", None]
     assert (verdicts[-14].row_num, verdicts[-14].fair_row_num, verdicts[-14].plausible_cnt) == (4, 1, 50)
     assert all(row.cnt > 3 * row.viewers for row in audit if row.is_inflated and row.item_id not in audiences)
+
+
+def test_a_user_spread_over_tasks_gets_the_same_list_as_one_who_fits_a_task(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "ENTRIES_PER_TASK", 45)
+    monkeypatch.setattr(recommend, "PAGE_ENTRIES", 4)
+    steps = [(0, item) for item in range(1, 21) for _ in range(item)]
+    others = [action(item, T0 + at, user=user) for user, step in enumerate(steps, 1) for at, item in enumerate(step)]
+    busy = [action(item, T0 + 3600 * item, user=-1) for item in (0, 101, 102, 103)]
+    lists = recommend.recommend(actions_frame(spark, [*others, *busy, action(0, T0, user=0)]))
+    assert rows_of(lists.where("user_id <= 0")) == [(user, at, 21 - at) for user in (-1, 0) for at in range(1, 6)]

@@ -10,14 +10,15 @@ all its neighbours. Every item read that could still place then gets its full sc
 every item for every user.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendrank.functions.time import DAY_S
+from trendrank.functions.time import DAY_S, whole_steps
 from trendrank.operators.events import signed_in_views
-from trendrank.operators.joins import join_stored
+from trendrank.operators.joins import Salting, join_stored
 from trendrank.operators.ranking import key_ranges, number_all, top_n
 from trendrank.operators.sessions import item_steps
+from trendrank.session import configured, parallelism
 from trendrank.storage import Scratch, materialize, scratch_tables
 
 PAIR = ["user_id", "item_id"]
@@ -31,6 +32,12 @@ PRIOR_VIEWS = 3
 # How deep the lists are read at first, and how much deeper each time after. No result depends on these.
 FIRST_DEPTH_PER_PLACE = 3
 DEPTH_GROWTH = 8
+CONTENDERS_PER_DEPTH = 3
+KNOWN_SHARES = 5000
+
+# Entries go to their readers a page to a row. A user who may read more than a task's worth is spread over many tasks.
+PAGE_ENTRIES = 128
+ENTRIES_PER_TASK = 2_000_000
 
 # Scores are compared rounded, so that the order in which a sum is taken does not break a tie.
 SCORE_DIGITS = 12
@@ -45,10 +52,7 @@ def recommend(history: DataFrame, n: int = 5) -> DataFrame:
     with scratch_tables(history.sparkSession) as scratch:
         seen = scratch.table(history.groupBy(*PAIR).agg(F.count("*").alias("views")))
         lists, readers = _lists(history, seen, scratch), _readers(seen, scratch)
-        contenders = _contenders(readers, lists, seen, n, scratch)
-
-        evidence = join_stored(join_stored(readers, contenders, ["user_id"]), lists, [*LIST, "item_id"])
-        scored = evidence.groupBy(*PAIR).agg(_weighted_sum("gain").alias("score"))
+        scored = _contenders(readers, lists, n, scratch)
         return materialize(top_n(scored, n, ["user_id"], by="score").select("user_id", "row_num", "item_id"))
 
 
@@ -64,19 +68,20 @@ def backtest_recommendations(actions: DataFrame, cutoff_s: int, n: int = 5) -> D
 def _lists(history: DataFrame, seen: DataFrame, scratch: Scratch) -> DataFrame:
     """The entries of all lists: ``item_id``, its ``place`` in the list, and a ``gain`` that falls with the place."""
     both_ways = item_steps(history).selectExpr("stack(2, src, dst, dst, src) AS (source_id, item_id)")
-    entries = both_ways.selectExpr("true AS is_personal", "*").union(seen.selectExpr("false", "0L", "item_id"))
-    counts = scratch.table(entries.groupBy(*LIST, "item_id").agg(F.count("*").alias("cnt")))
-    totals = scratch.table(counts.groupBy(*LIST).agg(F.sum("cnt").alias("total")))
+    meetings = scratch.table(both_ways.groupBy("source_id", "item_id").agg(F.count("*").alias("cnt")))
+    totals = scratch.table(meetings.groupBy("source_id").agg(F.sum("cnt").alias("total")))
+    viewers = seen.groupBy("item_id").agg(F.count("*").alias("cnt")).withColumn("total", F.lit(seen.count()))
 
     # Any two items may meet once or twice by chance, so few meetings count for less than their number.
     credible = F.col("cnt") / (F.col("cnt") + PRIOR_MEETINGS) * F.col("cnt")
-    chance = credible / (F.col("total") + PRIOR_STEPS)
-    chances = join_stored(counts, totals, LIST).select(*LIST, "item_id", chance.alias("chance"))
-    shares = scratch.table(chances.where("NOT is_personal").selectExpr("item_id", "chance AS share"))
+    chance = credible / (F.col("total").cast("bigint") + PRIOR_STEPS)
+    shares = scratch.table(viewers.select("item_id", chance.alias("share")))
 
     # A neighbour that is no likelier than its share adds nothing to any score.
-    gain = F.expr("if(is_personal, chance - share, share)").alias("gain")
-    gains = scratch.table(join_stored(chances, shares, ["item_id"]).select(*LIST, "item_id", gain).where("gain > 0"))
+    neighbours = join_stored(scratch.table(join_stored(meetings, shares, ["item_id"])), totals, ["source_id"])
+    personal = neighbours.select(F.lit(True), "source_id", "item_id", chance - F.col("share"))
+    gains = personal.union(shares.selectExpr("false", "0L", "item_id", "share")).toDF(*LIST, "item_id", "gain")
+    gains = scratch.table(gains.where("gain > 0"))
     placed = number_all(gains, key_ranges(shares, "item_id"), LIST, by="gain")
     return scratch.table(placed.withColumnRenamed("row_num", "place"))
 
@@ -87,46 +92,141 @@ def _readers(seen: DataFrame, scratch: Scratch) -> DataFrame:
     weight = F.col("views") / (F.col("total") + PRIOR_VIEWS)
     personal = join_stored(seen, totals, ["user_id"]).select("user_id", F.lit(True), "item_id", weight)
     popular = totals.selectExpr("user_id", "false", "0L", "1D")
-    return scratch.table(personal.union(popular).toDF("user_id", *LIST, "weight").hint("rebalance", "user_id"))
+    return scratch.table(personal.union(popular).toDF("user_id", *LIST, "weight"))
 
 
-def _contenders(readers: DataFrame, lists: DataFrame, seen: DataFrame, n: int, scratch: Scratch) -> DataFrame:
-    """The unseen items of each user, but for those that ``n`` others are sure to beat."""
-    contenders, depth = seen.select(*PAIR).limit(0), FIRST_DEPTH_PER_PLACE * n
+def _contenders(readers: DataFrame, lists: DataFrame, n: int, scratch: Scratch) -> DataFrame:
+    """The unseen items of each user with their full ``score``, but for those that ``n`` others are sure to beat."""
+    parts = readers.selectExpr("user_id", "source_id AS item_id", "0D AS score").limit(0)
+    depth = FIRST_DEPTH_PER_PLACE * n
     while not readers.isEmpty():
-        first_unread = lists.where(F.col("place") == depth + 1)
-        rests = first_unread.selectExpr(*LIST, "gain AS rest")
-        tops = join_stored(lists.where(F.col("place") <= depth), rests, LIST, "left").fillna(0, ["rest"])
-        sums = _weighted_sum("gain").alias("score"), _weighted_sum("rest").alias("ruled_out")
-        offers = join_stored(readers, scratch.table(tops), LIST).groupBy(*PAIR).agg(*sums)
-        read = scratch.table(offers.join(seen, PAIR, "left_anti"))
-        users = scratch.table(_standings(read, readers, first_unread, n))
-
-        # An item can gain more only from the lists that have not shown it yet. The margin covers the rounding.
-        at_most = F.col("score") + F.col("unread") - F.col("ruled_out") + 10.0 ** (1 - SCORE_DIGITS)
-        may_place = join_stored(read, users.where("is_settled"), ["user_id"]).where(at_most >= F.col("to_beat"))
-        contenders = contenders.union(scratch.table(may_place.select(*PAIR)))
-        going_on = join_stored(readers, users.where("NOT is_settled").select("user_id"), ["user_id"])
-        readers, depth = scratch.table(going_on), depth * DEPTH_GROWTH
-        scratch.drop(read, users)
-    return contenders
-
-
-def _standings(read: DataFrame, readers: DataFrame, first_unread: DataFrame, n: int) -> DataFrame:
-    """Each user's ``n``-th score so far as ``to_beat``, and the most that their ``unread`` entries can give one item.
-
-    A user ``is_settled`` once no item that is still unread in all their lists can place.
+        read = _read_down_to(depth, readers, lists, n, scratch)
+        followed, contenders = read.where("weight IS NOT NULL"), read.where("weight IS NULL AND is_settled")
+        followed = followed.withColumns({"is_personal": F.isnotnull("item_id"), "source_id": F.zeroifnull("item_id")})
+
+        # What a contender still lacks can only lie in the unread ends of the lists that have one.
+        unfinished = followed.where("is_settled AND rest > 0").select("user_id", *LIST, "weight")
+        items = contenders.groupBy("user_id").agg(F.collect_list("item_id").alias("items"))
+        wanted = join_stored(unfinished, items, ["user_id"], max_rows=contenders.count())
+        lacking = _looked_up(wanted, unfinished, lists.where(F.col("place") > depth), scratch)
+        parts = parts.union(contenders.select(*PAIR, "score")).union(lacking)
+        readers = scratch.table(followed.where("NOT is_settled").select(*readers.columns))
+        depth *= DEPTH_GROWTH
+    return parts.groupBy(*PAIR).agg(F.round(F.sum("score"), SCORE_DIGITS).alias("score"))
+
+
+def _looked_up(wanted: DataFrame, readers: DataFrame, ends: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``score`` that the ``ends`` of lists give the ``items`` that their ``readers`` have ``wanted``.
+
+    A reader's items go to a list in one row. Only a list too long or too much read for one task is split by item.
+    """
+    salting = Salting.of(readers.select(*LIST).union(ends.select(*LIST)), LIST)
+    hot = F.broadcast(scratch.table(salting.hot))
+    tasks = max(ends.count() // ENTRIES_PER_TASK, parallelism(ends.sparkSession))
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return rows.select("*", salting.key_hash).join(hot, "key_hash", "left")
+
+    pieces = F.expr("explode(if(salts IS NULL, array(items), transform(items, item -> array(item))))")
+    asked = marked(wanted).withColumn("items", pieces).withColumn("lane", F.expr("if(salts IS NULL, 0L, items[0])"))
+    known = marked(ends).withColumn("lane", F.expr("if(salts IS NULL, 0L, item_id)"))
+    asked, known = (side.repartition(tasks, *LIST, "lane") for side in (asked, known))
+    asked = asked.select("user_id", "weight", *LIST, "lane", F.explode("items").alias("item_id"))
+    found = asked.join(known.hint("shuffle_hash"), [*LIST, "lane", "item_id"])
+    with configured(ends.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        return scratch.table(found.selectExpr(*PAIR, "weight * gain AS score"))
+
+
+def _read_down_to(depth: int, readers: DataFrame, lists: DataFrame, n: int, scratch: Scratch) -> DataFrame:
+    """Of the ``_offers`` down to ``depth``: a user's lists and, if the user ``is_settled``, the items that may place.
+
+    A user is settled once no item that is still unread in all their lists can place, and few enough others can.
+    """
+    top = lists.where(F.col("place") <= depth + 1)
+    pages, entries = scratch.table(_pages(top, depth)), top.count()
+    next_popular = top.where(~F.col("is_personal") & (F.col("place") > depth)).first()
+    sizes = readers.groupBy("user_id").count()
+    busy = scratch.table(sizes.where(F.col("count") > ENTRIES_PER_TASK // depth))
+    marked = join_stored(readers, busy, ["user_id"], "left")
+
+    def opened(users: str) -> DataFrame:
+        return join_stored(marked.where(users).drop("count"), pages, LIST, "left", max_rows=entries)
+
+    tasks = max(marked.where("count IS NULL").count() * depth // ENTRIES_PER_TASK, parallelism(readers.sparkSession))
+    offers = _with_standing_in_one_task(_offers(opened("count IS NULL").repartition(tasks, "user_id")), n)
+    if not busy.isEmpty():
+        spread_out = scratch.table(_offers(opened("count IS NOT NULL")))
+        offers = offers.unionByName(join_stored(spread_out, scratch.table(_standings(spread_out, n)), ["user_id"]))
+
+    is_settled = F.lit(True)
+    if next_popular:
+        offers = _with_share_bounded(offers, lists, next_popular.gain)
+        # To tie with the bound, an unread item must be as popular as the next popular one, so its id is no lower.
+        beats_unread = f"to_beat > unread OR (to_beat = unread AND last_id < {next_popular.item_id})"
+        is_settled = F.expr(f"coalesce({beats_unread}, false)")
+    # An item can gain more only from the lists that have not shown it yet. The margin covers the rounding.
+    at_most = F.col("score") + F.col("unread") - F.col("ruled_out") + 10.0 ** (1 - SCORE_DIGITS)
+    kept = offers.where(F.isnotnull("weight") | (is_settled & (at_most >= F.zeroifnull("to_beat"))))
+    kept = scratch.table(kept.select(*PAIR, "score", "weight", "rest", is_settled.alias("is_settled")))
+
+    # Looking many items up in each list costs more than reading on.
+    contenders = kept.where("weight IS NULL").groupBy("user_id").count()
+    crowds = contenders.where(F.col("count") > CONTENDERS_PER_DEPTH * depth)
+    read = join_stored(kept, scratch.table(crowds), ["user_id"], "left")
+    return read.withColumn("is_settled", F.expr("is_settled AND count IS NULL")).drop("count")
+
+
+def _with_share_bounded(offers: DataFrame, lists: DataFrame, next_share: float) -> DataFrame:
+    """Also rule out how far an item's share is known to lie below ``next_share``, from a look at the leading items."""
+    leading = lists.where(~F.col("is_personal") & (F.col("place") <= KNOWN_SHARES)).select("item_id", "gain")
+    at_most = F.coalesce("gain", F.lit(leading.agg(F.min("gain")).first()[0]))
+    ruled_out = F.col("ruled_out") + F.greatest(next_share - at_most, F.lit(0))
+    return offers.join(F.broadcast(leading), "item_id", "left").withColumn("ruled_out", ruled_out).drop("gain")
+
+
+def _pages(top: DataFrame, depth: int) -> DataFrame:
+    """The first ``depth`` entries of each list as arrays of bounded length, with the gain of the next as ``rest``."""
+    last_page = (depth - 1) // PAGE_ENTRIES
+    is_read = F.col("place") <= depth
+    pages = F.when(is_read, F.array(whole_steps(F.col("place") - 1, PAGE_ENTRIES)))
+    paged = top.withColumn("page", F.explode(pages.otherwise(F.expr(f"sequence(0L, {last_page}L)"))))
+    entries = F.collect_list(F.when(is_read, F.struct("item_id", "gain"))).alias("entries")
+    packed = paged.groupBy(*LIST, "page").agg(entries, F.max(F.when(~is_read, F.col("gain"))).alias("rest"))
+    return packed.selectExpr(*LIST, "entries.item_id AS items", "entries.gain AS gains", "rest")
+
+
+def _offers(opened: DataFrame) -> DataFrame:
+    """Each user's items on their pages, with the ``score`` so far and the part of the bound that is ``ruled_out``.
+
+    A row with a ``weight`` and a ``rest`` stands for a list: that of a seen item, or with no item the popular one.
     """
-    # To tie with the bound, an unread item must be as popular as the next popular one, so its id is no lower.
-    next_id = F.expr("max(if(is_personal, NULL, item_id)) AS next_id")
-    ahead = join_stored(readers, first_unread, LIST, "left").fillna(0, ["gain"])
-    bounds = ahead.groupBy("user_id").agg(_weighted_sum("gain").alias("unread"), next_id)
-    last = top_n(read, n, ["user_id"], by="score").where(F.col("row_num") == n)
-    users = bounds.join(last.selectExpr("user_id", "score AS to_beat", "item_id AS last_id"), "user_id", "left")
-    beats_unread = "to_beat > unread OR (to_beat = unread AND last_id < next_id)"
-    is_settled = F.expr(f"next_id IS NULL OR coalesce({beats_unread}, false)").alias("is_settled")
-    return users.select("user_id", "unread", "to_beat", is_settled).fillna(0, ["to_beat"])
-
-
-def _weighted_sum(column: str) -> Column:
-    return F.round(F.sum(F.col("weight") * F.col(column)), SCORE_DIGITS)
+    own_item = F.array(F.when(F.col("is_personal"), F.col("source_id")))
+    items = F.coalesce(F.concat(own_item, "items"), own_item)
+    entries = opened.fillna(0, ["rest"]).select("*", F.posexplode(items).alias("line", "item_id"))
+    sums = entries.groupBy(*PAIR).agg(
+        F.expr("sum(if(line > 0, weight * gains[line - 1], 0)) AS score"),
+        F.expr("sum(if(line > 0, weight * rest, 0)) AS ruled_out"),
+        *[F.expr(f"max(if(line = 0, {name}, NULL)) AS {name}") for name in ("weight", "rest")],
+    )
+    return sums.withColumn("score", F.when(F.isnull("weight"), F.col("score")))
+
+
+def _standings(offers: DataFrame, n: int) -> DataFrame:
+    """Each user's ``n``-th score so far as ``to_beat``, and the most their ``unread`` entries can give an item."""
+    unread = F.round(F.expr("sum(weight * rest)"), SCORE_DIGITS).alias("unread")
+    unseen = offers.where("weight IS NULL").withColumn("score", F.round("score", SCORE_DIGITS))
+    last = top_n(unseen, n, ["user_id"], by="score").where(F.col("row_num") == n)
+    bounds = offers.groupBy("user_id").agg(unread)
+    return bounds.join(last.selectExpr("user_id", "score AS to_beat", "item_id AS last_id"), "user_id", "left")
+
+
+def _with_standing_in_one_task(offers: DataFrame, n: int) -> DataFrame:
+    """Offers that are partitioned by user with their ``_standings``, which then take no shuffle."""
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("rounded"), "item_id")
+    user = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    standing = {
+        "unread": F.round(F.expr("sum(weight * rest)").over(user), SCORE_DIGITS),
+        "to_beat": F.nth_value("rounded", n).over(user),
+        "last_id": F.nth_value("item_id", n).over(user),
+    }
+    return offers.withColumn("rounded", F.round("score", SCORE_DIGITS)).withColumns(standing).drop("rounded")
