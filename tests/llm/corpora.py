@@ -5,7 +5,7 @@ import string
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 ODD_TEXTS = [None, "", " ", "\n\n\t", "x", "\x00\x1f", "é€😀 漢字\u00a0\u2028end", "\ufeffmark", *["said twice"] * 2]
@@ -45,6 +45,20 @@ def by_id(rows: DataFrame) -> list[dict]:
     return rows.toArrow().sort_by("doc_id").to_pylist()
 
 
+def count_packed_rows(monkeypatch) -> list[int]:
+    """A list that from now on gets the number of rows of each step in which buckets send records to other buckets."""
+    counts, apply = [], GroupedData.applyInArrow
+
+    def counting(groups, function, schema):
+        rows = apply(groups, function, schema)
+        if rows.columns == ["bucket", "records"]:
+            counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting)
+    return counts
+
+
 class Writer:
     """Random prose from a random vocabulary."""
 

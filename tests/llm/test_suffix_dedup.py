@@ -3,11 +3,11 @@ import itertools
 
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, Writer, by_id, documents, with_clashing_columns
-from trendrank.llm import prefix_doubling, queries, suffix_dedup
+from tests.llm.corpora import ODD_TEXTS, Writer, by_id, count_packed_rows, documents, with_clashing_columns
+from trendrank.llm import anchors, prefix_doubling, queries, records, suffix_dedup
 from trendrank.llm.suffix_dedup import remove_repeats
 from trendrank.llm.tables import read_documents
-from trendrank.llm.ties import tied_pairs
+from trendrank.llm.ties import REGION_BITS, tied_pairs
 from trendrank.session import configured
 
 
@@ -106,3 +106,31 @@ def test_ties_between_blocks_travel_in_far_fewer_rows_than_there_are_positions(s
     texts = [" ".join(writer.random.sample(passages, 20)) for _ in range(400)]
     assert_exact(spark, texts, 50)
     assert 0 < max(rows) < sum(map(len, passages)) / 20
+
+
+def test_shared_anchors_do_not_take_a_row_for_every_two_buckets(spark, monkeypatch):
+    writer, n_buckets = Writer(6), 400
+    passages = [writer.text(40) for _ in range(2000)]
+    texts = [" ".join(writer.random.sample(passages, 4)) for _ in range(1200)]
+    monkeypatch.setattr(anchors, "BUCKET_TEXT_BYTES", len("".join(texts).encode()) // n_buckets)
+    counts = count_packed_rows(monkeypatch)
+    assert_exact(spark, texts, 50)
+    assert 0 < sum(counts) < n_buckets**2 / 5
+
+
+def test_ties_do_not_take_a_row_for_every_bucket_and_region(spark, monkeypatch):
+    n_pairs, n_regions = 100_000, 2000
+    gap = (n_regions << REGION_BITS) // n_pairs
+    pairs = spark.range(n_pairs).selectExpr("id % 40000 AS left", "0L AS right", f"id * {gap} AS position")
+    counts = count_packed_rows(monkeypatch)
+    found = sorted(map(tuple, tied_pairs(pairs).collect()))
+    assert found == [(number * gap, number % 40_000 * gap) for number in range(n_pairs)]
+    assert 0 < sum(counts) < n_pairs / 5
+
+
+@pytest.mark.parametrize("fan_out", [2, 6])
+def test_repeats_are_exact_however_many_relays_lie_between_buckets(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(records, "MAX_FAN_OUT", fan_out)
+    writer = Writer(7)
+    passages = [writer.text(15) for _ in range(200)]
+    assert_exact(spark, [*(" ".join(writer.random.sample(passages, 3)) for _ in range(150)), *ODD_TEXTS], 50)

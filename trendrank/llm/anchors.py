@@ -27,7 +27,16 @@ from trendrank.llm.arrays import (
     unlist,
     unpack,
 )
-from trendrank.llm.records import BUCKETS_PER_TASK, PACKED, as_records, by_bucket, gathered, records_of
+from trendrank.llm.records import (
+    BUCKETS_PER_TASK,
+    PACKED,
+    as_records,
+    by_bucket,
+    gathered,
+    hashed_buckets,
+    map_buckets,
+    records_of,
+)
 from trendrank.llm.tasks import Columns, in_fewer_files, map_groups, map_partitions, map_texts, slices
 from trendrank.session import parallelism
 from trendrank.storage import Scratch
@@ -71,8 +80,11 @@ def candidate_segments(docs: DataFrame, key: str, n_bytes: int, window: int, scr
         parts = (_records(batch[part], window) for batch in batches for part in slices(batch["text"]))
         return (by_bucket(records, (records["key"].view(np.int64) >> 8) % n_buckets) for records in gathered(parts))
 
+    def homes(starts: np.ndarray) -> np.ndarray:
+        return hashed_buckets(starts["owner"], n_buckets)
+
     anchors = map_partitions(docs.select("owner", "text"), deal, PACKED)
-    shared = map_groups(anchors, ["bucket"], lambda bucket: _shared_starts(bucket, n_buckets), PACKED)
+    shared = map_buckets(anchors, _shared_starts, START, homes, n_buckets, n_buckets)
     starts = map_groups(shared, ["bucket"], _starts_by_owner, "owner BIGINT, starts ARRAY<INT>")
     # Storing these first frees the anchors' shuffle files before the texts are shuffled.
     starts = scratch.table(in_fewer_files(starts))
@@ -102,16 +114,15 @@ def _records(batch: pa.RecordBatch, window: int) -> np.ndarray:
     return as_records(RECORD, keys, owner[rows], runs.start[sent] - offsets[rows])
 
 
-def _shared_starts(bucket: pa.RecordBatch, n_buckets: int) -> Columns:
-    """The starts of the anchors that occur more than once, packed again into buckets of their owners."""
+def _shared_starts(bucket: pa.RecordBatch) -> np.ndarray:
+    """The starts of the anchors that occur more than once."""
     records = records_of(bucket, RECORD)
     order = np.argsort(records["key"].copy())
     heads = run_heads(records["key"][order])
     is_shared = np.zeros(len(records), bool)
     is_shared[order[~(heads & np.roll(heads, -1))]] = True
     shared = records.compress(is_shared)
-    homes = (mix(shared["owner"].view(np.uint64), 0) >> np.uint64(32)).view(np.int64) % n_buckets
-    return by_bucket(as_records(START, shared["owner"], shared["start"]), homes)
+    return as_records(START, shared["owner"], shared["start"])
 
 
 def _starts_by_owner(bucket: pa.RecordBatch) -> Columns:

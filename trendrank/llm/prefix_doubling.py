@@ -74,13 +74,15 @@ def repeated_spans(segments: DataFrame, window: int, sort_rows: int, scratch: Sc
     ordered = segments.repartitionByRange("anchor", "doc_id", "start").sortWithinPartitions("anchor", "doc_id", "start")
     with configured(segments.sparkSession, SORT_SETTINGS):
         blocks = scratch.table(map_partitions(in_fewer_files(ordered.drop("anchor")), _form_blocks, BLOCK_SCHEMA))
+        region = F.shiftright("block", REGION_BITS - OFFSET_BITS)
+        n_regions = blocks.agg(F.approx_count_distinct(region)).first()[0]
         prefix = FIRST_PREFIX
         while prefix < window and (n_tied := blocks.agg(F.sum("n_tied")).first()[0]):
             step = _Step(prefix, window)
             passes = math.ceil(n_tied / sort_rows)
-            sorts = (step.sort_pairs(blocks, share, passes, n_tied) for share in range(passes))
+            sorts = (step.sort_pairs(blocks, share, passes, n_tied, n_regions) for share in range(passes))
             ties = [scratch.table(in_fewer_files(found)) for found in sorts]
-            regions = blocks.withColumn("bucket", F.shiftright("block", REGION_BITS - OFFSET_BITS))
+            regions = blocks.withColumn("bucket", region)
             reranked = map_cogroups(regions, reduce(DataFrame.union, ties), ["bucket"], step.rerank, BLOCK_SCHEMA)
             before, blocks = blocks, scratch.table(in_fewer_files(reranked))
             scratch.drop(before, *ties)
@@ -125,7 +127,7 @@ class _Step:
     def is_last(self) -> bool:
         return self.prefix + self.offset == self.window
 
-    def sort_pairs(self, blocks: DataFrame, share: int, shares: int, n_tied: int) -> DataFrame:
+    def sort_pairs(self, blocks: DataFrame, share: int, shares: int, n_tied: int, n_regions: int) -> DataFrame:
         """Packed ties: the new rank of each pair, among one share of at most ``n_tied``, that several blocks hold."""
         record = VALUED_PAIR if self.is_last else PAIR
 
@@ -136,7 +138,8 @@ class _Step:
                 columns.append(self._ranks_within(block, pairs))
             return as_records(record, *columns)
 
-        return packed_ties(blocks, lambda batches: map(pairs_of, _each_row(batches)), record, n_tied // shares)
+        max_pairs = n_tied // shares
+        return packed_ties(blocks, lambda batches: map(pairs_of, _each_row(batches)), record, max_pairs, n_regions)
 
     def rerank(self, blocks: pa.RecordBatch, packed: pa.RecordBatch) -> Columns:
         """The blocks of one region with their new ranks."""

@@ -1,12 +1,15 @@
 """Shuffling very many small records as a few large rows, each an array of those that go to one bucket."""
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from trendrank.llm.arrays import pack, run_heads, run_offsets, unpack
-from trendrank.llm.tasks import Columns
+from trendrank.llm.arrays import mix, pack, run_heads, run_offsets, unpack
+from trendrank.llm.tasks import Columns, map_groups
 
 PACKED = "bucket BIGINT, records BINARY"
 
@@ -14,6 +17,47 @@ PACKED = "bucket BIGINT, records BINARY"
 BUCKETS_PER_TASK = 4
 GATHERED_RECORDS = 1 << 19
 
+# A bucket hands its records on in about so many rows at most, however many buckets are to get them.
+MAX_FAN_OUT = 256
+
+
+def map_buckets(
+    packed: DataFrame,
+    function: Callable[[pa.RecordBatch], np.ndarray],
+    record: np.dtype,
+    targets_of: Callable[[np.ndarray], np.ndarray],
+    n_senders: int,
+    n_targets: int,
+) -> DataFrame:
+    """The array of ``record`` that ``function`` gives for each bucket, packed anew into the buckets ``targets_of`` it.
+
+    A row from every bucket to each of about ``n_targets`` would make the rows grow with the square of the buckets, and
+    leave them nearly empty. So for more than ``MAX_FAN_OUT`` targets, records go by way of relays: buckets that collect
+    from a share of the senders for a share of the targets. A relay holds about as much as a sender or a target.
+    """
+    hops = math.ceil(math.log(max(n_targets, 2), MAX_FAN_OUT))
+    fan_out = math.ceil(n_targets ** (1 / hops))
+
+    def send(records_in: Callable[[pa.RecordBatch], np.ndarray], lanes: int, bucket: pa.RecordBatch) -> Columns:
+        records = records_in(bucket)
+        targets = targets_of(records)
+        if lanes > 1:
+            # The target picks a set of relays, and the sender one lane among them. Few senders share few lanes.
+            slots = hashed_buckets(targets, fan_out**hops)
+            lane = bucket["bucket"][0].as_py() % lanes % math.ceil(lanes * n_senders / n_targets)
+            targets = slots - slots % lanes + lane
+        return by_bucket(records, targets)
+
+    for hop in range(1, hops + 1):
+        records_in = function if hop == 1 else partial(records_of, record=record)
+        packed = map_groups(packed, ["bucket"], partial(send, records_in, fan_out ** (hops - hop)), PACKED)
+    return packed
+
+
+def hashed_buckets(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    """One of ``n_buckets`` for each 64-bit key."""
+    return (mix(keys.view(np.uint64), 0) >> np.uint64(32)).view(np.int64) % n_buckets
+
 
 def by_bucket(records: np.ndarray, buckets: np.ndarray) -> Columns:
     """``PACKED`` rows: each of the ``buckets`` once, with its records."""

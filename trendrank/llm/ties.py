@@ -5,10 +5,11 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trendrank.llm.arrays import mix, run_heads, run_offsets
-from trendrank.llm.records import BUCKETS_PER_TASK, PACKED, as_records, by_bucket, gathered, records_of
-from trendrank.llm.tasks import Columns, map_groups, map_partitions
+from trendrank.llm.records import BUCKETS_PER_TASK, PACKED, as_records, by_bucket, gathered, map_buckets, records_of
+from trendrank.llm.tasks import Columns, map_partitions
 from trendrank.session import parallelism
 
 # Equal pairs get the least value of their last field as their rank.
@@ -27,11 +28,13 @@ def packed_ties(
     pairs_in: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
     record: np.dtype,
     max_pairs: int,
+    n_regions: int,
 ) -> DataFrame:
     """Packed ``TIE`` records, by region of their positions, for the pairs whose ``left, right`` occurs more than once.
 
     ``pairs_in`` gives the pairs of a partition of ``rows`` as arrays of ``record``, about ``max_pairs`` in all at most.
-    The number of buckets follows that, so their size stays the same but for the copies of a single pair.
+    The number of buckets follows that, so their size stays the same but for the copies of a single pair. The positions
+    lie in about ``n_regions`` regions.
     """
     n_buckets = max(max_pairs // BUCKET_PAIRS, BUCKETS_PER_TASK * parallelism(rows.sparkSession))
 
@@ -40,11 +43,11 @@ def packed_ties(
             hashes = mix(pairs["left"].view(np.uint64), pairs["right"].view(np.uint64))
             yield by_bucket(pairs, (hashes >> np.uint64(33)).view(np.int64) * n_buckets >> 31)
 
-    def sort(bucket: pa.RecordBatch) -> Columns:
-        ties = _ties(records_of(bucket, record))
-        return by_bucket(ties, ties["position"] >> REGION_BITS)
+    def sort(bucket: pa.RecordBatch) -> np.ndarray:
+        return _ties(records_of(bucket, record))
 
-    return map_groups(map_partitions(rows, deal, PACKED), ["bucket"], sort, PACKED)
+    dealt = map_partitions(rows, deal, PACKED)
+    return map_buckets(dealt, sort, TIE, lambda ties: ties["position"] >> REGION_BITS, n_buckets, n_regions)
 
 
 def tied_pairs(pairs: DataFrame, least: str | None = None) -> DataFrame:
@@ -61,7 +64,9 @@ def tied_pairs(pairs: DataFrame, least: str | None = None) -> DataFrame:
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return ([records_of(batch, TIE)[name].copy() for name in TIE.names] for batch in batches)
 
-    return map_partitions(packed_ties(pairs, pairs_in, record, pairs.count()), unpacked, "position BIGINT, rank BIGINT")
+    n_pairs, n_regions = pairs.agg(F.count("*"), F.approx_count_distinct(F.shiftright("position", REGION_BITS))).first()
+    ties = packed_ties(pairs, pairs_in, record, n_pairs, n_regions)
+    return map_partitions(ties, unpacked, "position BIGINT, rank BIGINT")
 
 
 def _ties(pairs: np.ndarray) -> np.ndarray:
