@@ -7,7 +7,8 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import Writer, by_id, with_clashing_columns
+from tests.llm.corpora import Writer, by_id, count_packed_rows, with_clashing_columns
+from trendrank.llm import anchors
 from trendrank.llm.tables import read_documents, tokenizer_file
 from trendrank.storage import materialize
 
@@ -90,3 +91,15 @@ def test_an_interrupted_job_resumes_and_writes_the_tokens_of_what_was_kept(spark
 def test_a_corpus_without_text(spark, tmp_path, texts):
     packed = corpus_pipeline.run(spark, write_corpus(tmp_path, texts, []))
     assert [row.length for row in packed.collect()] == [1] * len(texts)
+
+
+def test_cutting_passages_does_not_take_a_row_for_every_two_buckets(spark, tmp_path, monkeypatch):
+    writer, n_buckets = Writer(), 400
+    pages = [writer.text(80) for _ in range(800)]
+    texts = [*pages, *(f"<{page}>" for page in pages)]
+    folder = write_corpus(tmp_path, texts, [])
+    monkeypatch.setattr(anchors, "BUCKET_TEXT_BYTES", len("".join(texts).encode()) // n_buckets)
+    counts = count_packed_rows(monkeypatch)
+    kept = by_id(corpus_pipeline.cut_repeated_passages(spark, read_documents(spark, folder), folder))
+    assert [row["text"] for row in kept] == [*pages, *["<>"] * len(pages)]
+    assert 0 < sum(counts) < n_buckets**2 / 5
